@@ -44,4 +44,5 @@ def single_object(documents: Column, payload: Column) -> Column:
 def field_text(value: Column) -> Column:
     """A JSON string as it is, a boolean as ``True`` or ``False``, and null for any other value."""
     kind, text = F.schema_of_variant(value), value.try_cast("string")
-    return F.when(kind == "STRING", text).when(kind == "BOOLEAN", F.initcap(text))
+    capitalised = F.when(text == "true", "True").otherwise("False")
+    return F.when(kind == "STRING", text).when(kind == "BOOLEAN", capitalised)

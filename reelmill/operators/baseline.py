@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.factorization import SIDES
+from reelmill.operators.factorization import SIDES, by_side
 from reelmill.operators.least_squares import OTHER_SIDE, stored_pairs
 from reelmill.sources.storage import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 3
-
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> DataFrame:
     """``n_ratings`` and ``estimate``, the mean plus the offset, per ``side`` and ``id``.
@@ -20,30 +18,23 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    pairs = stored_pairs(ratings)
-    mean = pairs.rows.agg(F.sum("stars") / F.sum("n")).first()[0] or 0.0
-
-    def offsets(key: str, other_offsets: DataFrame | None) -> DataFrame:
-        if other_offsets is None:
-            rows = pairs.rows.withColumn("offset", F.lit(0.0))
-        else:
-            rows = pairs.join(other_offsets.drop("n_ratings"), OTHER_SIDE[key])
+    with stored_pairs(ratings) as pairs:
+        counts = (F.count_distinct(key).alias(key) for key in SIDES.values())
+        sizes = pairs.rows.agg((F.sum("stars") / F.sum("n")).alias("mean"), *counts).first()
+        mean = sizes.mean or 0.0
+        n_ratings = F.sum("n")
         unexplained = F.sum(F.col("stars") - F.col("n") * (F.col("offset") + mean))
-        return rows.groupBy(key).agg(
-            F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("offset")
-        )
-
-    users = None
-    for _ in range(iterations):
-        movies = materialize(offsets("movie_id", users))
-        users = offsets("user_id", movies)
-    user_rows, movie_rows = (
-        fitted.select(
-            F.lit(side).alias("side"),
-            F.col(key).alias("id"),
-            "n_ratings",
-            (F.col("offset") + mean).alias("estimate"),
-        )
-        for fitted, (side, key) in zip((users, movies), SIDES.items())
-    )
-    return user_rows.unionByName(movie_rows)
+        fitted = n_ratings.alias("n_ratings"), (unexplained / (n_ratings + damping)).alias("offset")
+
+        def offsets(key: str, fixed: DataFrame) -> DataFrame:
+            other = OTHER_SIDE[key]
+            rows = pairs.join(fixed.select(other, "offset"), other, n_lookup_rows=sizes[other])
+            return rows.groupBy(key).agg(*fitted)
+
+        movies = pairs.rows.withColumn("offset", F.lit(0.0)).groupBy("movie_id").agg(*fitted)
+        for _ in range(iterations - 1):
+            movies = materialize(offsets("movie_id", offsets("user_id", movies)))
+        users = materialize(offsets("user_id", movies))
+
+    estimate = (F.col("offset") + mean).alias("estimate")
+    return by_side(users.select("user_id", "n_ratings", estimate), movies.select("movie_id", "n_ratings", estimate))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import uniform_hash
 from reelmill.functions.vectors import dot, is_vector
-from reelmill.operators.joins import FactTable
+from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.operators.least_squares import rated_pairs, solve_side, stored_pairs
 from reelmill.operators.ordering import number_rows
 from reelmill.session import concurrently, task_slots
@@ -101,6 +101,15 @@ def score_pairs(
     return joined.select(*pairs.columns, dot("_user", "_movie", model.rank).cast(data_type).alias(name))
 
 
+def by_side(users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rows about users and rows about movies in one table, under ``side`` and ``id``."""
+    user_rows, movie_rows = (
+        rows.select(F.lit(side).alias("side"), F.col(key).alias("id"), *rows.drop(key).columns)
+        for rows, (side, key) in zip((users, movies), SIDES.items())
+    )
+    return user_rows.unionByName(movie_rows)
+
+
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """``n_ratings`` and their sum of ``stars`` for each ``side`` (user or movie) and ``id``."""
     ends = ratings.unpivot("rating", [F.col(key).alias(side) for side, key in SIDES.items()], "side", "id")
@@ -189,21 +198,17 @@ class TrainingSet:
             for factors, (numbered, key) in zip(self._fit_with_mllib(short, settings), lookups)
         ]
 
-    @cached_property
-    def _pairs(self) -> FactTable:
-        return stored_pairs(self._ratings)
-
     def _fit_with_joins(self, settings: FitSettings) -> list[DataFrame]:
-        draws = (uniform_hash(settings.seed, "user_id", F.lit(i)) for i in range(settings.rank))
-        users = self._pairs.rows.select("user_id").distinct().withColumn("features", F.array(*draws))
-
         def solve(key: str, fixed: DataFrame) -> DataFrame:
-            solved = solve_side(self._pairs, key, fixed, settings.rank, settings.regularisation)
+            solved = solve_side(pairs, key, fixed, settings.rank, settings.regularisation)
             return storage.materialize(solved.select(key, F.col("features").cast("array<float>")))
 
-        for _ in range(settings.iterations):
-            movies = solve("movie_id", users)
-            users = solve("user_id", movies)
+        draws = (uniform_hash(settings.seed, "user_id", F.lit(i)) for i in range(settings.rank))
+        with stored_pairs(self._ratings) as pairs:
+            users = pairs.rows.select("user_id").distinct().withColumn("features", F.array(*draws))
+            for _ in range(settings.iterations):
+                movies = solve("movie_id", users)
+                users = solve("user_id", movies)
         return [users, movies]
 
 
@@ -216,7 +221,8 @@ def fold_in_users(
     model: FactorModel, ratings: DataFrame, regularisation: float = FitSettings.regularisation
 ) -> DataFrame:
     """Solve for the users that the model lacks, from their ratings of movies that it knows."""
-    rated = FactTable(ratings.select("user_id", "movie_id", "rating"), ["movie_id", "rating"])
-    unknown = FactTable(rated_pairs(rated.rows), ["movie_id"]).join(model.users, "user_id", "left_anti")
-    pairs = FactTable(unknown, ["user_id"])
+    unknown = lookup_join(
+        ratings, model.users.select("user_id"), "user_id", "left_anti", spread_by=["row_id"]
+    )
+    pairs = FactTable(rated_pairs(unknown), ["user_id"])
     return solve_side(pairs, "user_id", model.movies, model.rank, regularisation)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.factorization import SIDES
+from reelmill.operators.factorization import SIDES, by_side
 from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.sources.storage import materialize
 
@@ -30,16 +30,14 @@ def components(ratings: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Data
     movies = materialize(_label_nodes(edges, edges_per_task))
 
     users = lookup_join(anchors, movies.toDF("anchor", "label"), "anchor", spread_by=["user_id"])
-    nodes = users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "label").union(
-        movies.select(F.lit("movie"), "node", "label")
-    )
+    nodes = by_side(users.drop("anchor"), movies.toDF("movie_id", "label"))
     is_user = F.col("side") == "user"
     sizes = nodes.groupBy("label").agg(
         F.min(F.when(is_user, F.col("id"))).alias("component"),
         F.count_if(is_user).alias("n_users"),
         F.count_if(~is_user).alias("n_movies"),
     )
-    return lookup_join(nodes, materialize(sizes), "label", spread_by=["id"]).drop("label")
+    return lookup_join(nodes, sizes, "label", spread_by=["id"]).drop("label")
 
 
 def _label_nodes(edges: DataFrame, edges_per_task: int) -> DataFrame:

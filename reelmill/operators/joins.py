@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
+from reelmill.session import shuffle_partitions
+from reelmill.sources.storage import materialize
 
 _SAMPLE_SHARE = 0.01
 _MOST_HOT_KEYS = 1000
+# More salts than partitions, so that a hot key's rows fill the partitions evenly.
+_SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
-    """Whether the rows are within the session's broadcast limit.
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size is taken from ``n_rows`` where the caller has counted them, else from Spark's estimate.
+    The size is Spark's estimate, or follows from ``n_rows`` if all columns are plain numbers.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if n_rows is not None:
@@ -32,51 +33,79 @@ def fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
 class FactTable:
     """A large table that is joined to lookup tables without any task receiving a whole hot key.
 
-    A lookup table within the broadcast limit is broadcast. Beyond it, the most frequent keys are
-    found in a sample, their rows are spread over all shuffle partitions by a hash of ``spread_by``,
-    and only their lookup rows are repeated. The sample steers the placement of rows and never the
-    result. Spark's own skew handling does not cover these joins, since it passes over any join with
-    an aggregate directly beneath it.
+    A lookup table within the broadcast limit is broadcast, and the large table stays where it is.
+    Beyond the limit, the most frequent keys are found in a sample, their rows are spread over all
+    partitions by a hash of ``spread_by``, and only their lookup rows are repeated. The sample steers
+    the placement of rows and never the result.
+
+    Spark's own skew handling does not cover these joins: it passes over any join that has an
+    aggregate directly beneath it, or whose partitioning is used again.
     """
 
     def __init__(self, rows: DataFrame, spread_by: Sequence[str]) -> None:
         self.rows = rows
         self._spread_by = list(spread_by)
         self._hot_keys: dict[str, list[int]] = {}
+        self._shuffled: dict[str, DataFrame] | None = None
 
     def join(
         self, lookup: DataFrame, key: str, how: str = "inner", n_lookup_rows: int | None = None
     ) -> DataFrame:
         """Join on an integer key; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        return self.join_all([(lookup, key)], how, n_lookup_rows)
+        return self._join(self.rows, lookup, key, how, n_lookup_rows)
 
-    def join_all(
-        self,
-        lookups: Sequence[tuple[DataFrame, str]],
-        how: str = "inner",
-        n_lookup_rows: int | None = None,
-    ) -> DataFrame:
+    def join_all(self, lookups: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
         """Join several ``(lookup, key)`` in turn, each on a column of this table."""
         joined = self.rows
         for lookup, key in lookups:
-            if fits_broadcast(lookup, n_lookup_rows):
-                joined = joined.join(F.broadcast(lookup), key, how)
-            else:
-                joined = self._salted_join(joined, lookup, key, how)
+            joined = self._join(joined, lookup, key, how, None)
         return joined
 
-    def _salted_join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-        salts, hot = _shuffle_partitions(rows), self._is_hot(key)
+    @contextmanager
+    def reusing_shuffles(self) -> Iterator[FactTable]:
+        """Within the block, shuffle the table at most once per key, however often it is joined."""
+        self._shuffled = {}
+        try:
+            yield self
+        finally:
+            for cached in self._shuffled.values():
+                cached.unpersist()
+            self._shuffled = None
+
+    def _join(
+        self, rows: DataFrame, lookup: DataFrame, key: str, how: str, n_lookup_rows: int | None
+    ) -> DataFrame:
+        if n_lookup_rows is None and not fits_broadcast(lookup):
+            # Spark takes a filter or an aggregate to be as large as its input. Storing the lookup
+            # shows its true size, at far less cost than shuffling the large table in vain.
+            lookup = materialize(lookup)
+        if fits_broadcast(lookup, n_lookup_rows):
+            return rows.join(F.broadcast(lookup), key, how)
+        n_salts = F.when(self._is_hot(key), self._n_salts()).otherwise(1)
+        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return self._salted(rows, key).join(repeated, [key, _SALT], how).drop(_SALT)
+
+    def _n_salts(self) -> int:
+        return _SALTS_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
+
+    def _salted(self, rows: DataFrame, key: str) -> DataFrame:
         # An outer join keeps rows without a key, and those would all meet in one task too.
-        salt = F.when(hot | F.col(key).isNull(), hash_bucket(salts, *self._spread_by)).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-        salted_lookup = lookup.withColumn(_SALT, F.explode(every_salt))
-        return rows.withColumn(_SALT, salt).join(salted_lookup, [key, _SALT], how).drop(_SALT)
+        crowded = self._is_hot(key) | F.col(key).isNull()
+        salt = F.when(crowded, hash_bucket(self._n_salts(), *self._spread_by)).otherwise(0)
+        salted = rows.withColumn(_SALT, salt)
+        if self._shuffled is None or rows is not self.rows:
+            return salted
+        if key not in self._shuffled:
+            placed = salted.repartition(shuffle_partitions(rows.sparkSession), key, _SALT)
+            self._shuffled[key] = placed.sortWithinPartitions(key, _SALT).persist()
+            # Spark relies on the order and placement of cached rows only once they exist.
+            self._shuffled[key].count()
+        return self._shuffled[key]
 
     def _is_hot(self, key: str) -> Column:
         if key not in self._hot_keys:
             # Only a key with more than one partition's share matters, and there are few of those.
-            n_keys = min(_shuffle_partitions(self.rows), _MOST_HOT_KEYS)
+            n_keys = min(shuffle_partitions(self.rows.sparkSession), _MOST_HOT_KEYS)
             sample = self.rows.select(key).dropna().sample(_SAMPLE_SHARE, seed=0)
             frequent = sample.groupBy(key).count().orderBy(F.desc("count")).take(n_keys)
             self._hot_keys[key] = [row[key] for row in frequent]

@@ -12,6 +12,7 @@ Netflix Prize" (2008).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -40,9 +41,16 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-def stored_pairs(ratings: DataFrame) -> FactTable:
-    """``rated_pairs``, stored for the many joins of an iterative fit."""
-    return FactTable(materialize(rated_pairs(ratings)), ["user_id", "movie_id"])
+@contextmanager
+def stored_pairs(ratings: DataFrame) -> Iterator[FactTable]:
+    """``rated_pairs``, stored for the many joins of an iterative fit.
+
+    They are stored by ranges of users, so that most users' sums are complete before any shuffle.
+    """
+    pair = ["user_id", "movie_id"]
+    stored = materialize(rated_pairs(ratings).repartitionByRange(*pair))
+    with FactTable(stored, pair).reusing_shuffles() as pairs:
+        yield pairs
 
 
 def solution_schema(key: str) -> str:
@@ -68,7 +76,8 @@ def solve_side(
     gram = ", ".join(f"sum(n * v{i} * v{j})" for i, j in zip(*np.triu_indices(rank)))
     target = ", ".join(f"sum(stars * v{i})" for i in range(rank))
     equations = (
-        pairs.join(fixed.selectExpr(other, *elements), other)
+        pairs.join(fixed.select(other, "features"), other)
+        .selectExpr(key, "n", "stars", "squares", *elements)
         .groupBy(key)
         .agg(
             F.sum("n").alias("n_ratings"),

@@ -28,7 +28,6 @@ from reelmill.sources.storage import materialize
 
 BLOCK_ROWS = 32_768
 
-_FEWEST_SCORES_PER_TILE = 1_000_000
 _MOST_EXCLUDED_PER_TILE = 4_000_000
 _SCORES_IN_CACHE = 131_072
 _MOST_CELLS = 262_144
@@ -65,10 +64,7 @@ def best_matches(
     n_queries, n_items, n_excluded = concurrently(
         spark, queries.count, items.count, lambda: 0 if excluded is None else excluded.count()
     )
-    n_tiles = max(
-        min(task_slots(spark), n_queries * n_items // _FEWEST_SCORES_PER_TILE),
-        n_excluded // _MOST_EXCLUDED_PER_TILE,
-    )
+    n_tiles = max(task_slots(spark), n_excluded // _MOST_EXCLUDED_PER_TILE)
     query_blocks, item_blocks = (max(math.ceil(n / block_rows), 1) for n in (n_queries, n_items))
     # Any further cuts go through the longer side, so that it is the shorter one that is repeated.
     if n_queries >= n_items:
@@ -83,6 +79,8 @@ def best_matches(
         own_tile = {
             "query_block": hash_bucket(query_blocks, "query_id"),
             "item_block": hash_bucket(item_blocks, "item_id"),
+            # Spark converts a long run of null arrays to Arrow in quadratic time.
+            "features": F.array(),
         }
         tiles = tiles.unionByName(pairs.withColumns(own_tile), allowMissingColumns=True)
     tile_no = F.col("query_block").cast("long") * item_blocks + F.col("item_block")

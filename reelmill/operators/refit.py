@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import cache, reduce
+from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.factorization import FactorModel
-from reelmill.operators.joins import FactTable
+from reelmill.operators.factorization import SIDES, FactorModel
+from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.operators.least_squares import solution_schema, solve_side, stored_pairs, total_loss
 from reelmill.sources import storage
 from reelmill.sources.files import write_table
 
-_FINISHED = "_FINISHED"
-
 
 def refit(
     start: FactorModel, ratings: DataFrame, folder: str, iterations: int, regularisation: float
@@ -28,25 +27,28 @@ def refit(
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     spark = ratings.sparkSession
-
-    @cache
-    def pairs() -> FactTable:
-        known = FactTable(ratings, ["row_id"]).join(start.movies.select("movie_id"), "movie_id", "left_semi")
-        return stored_pairs(known)
-
-    def solved(key: str, fixed: DataFrame, place: str, finished: bool) -> DataFrame:
-        path = storage.child(place, key.removesuffix("_id"))
-        if finished:
-            return spark.read.schema(solution_schema(key)).parquet(path)
-        return write_table(solve_side(pairs(), key, fixed, start.rank, regularisation), path)
-
-    movies, losses = start.movies, []
-    for iteration in range(1, iterations + 1):
-        place = storage.child(folder, str(iteration))
-        finished = storage.exists(spark, storage.child(place, _FINISHED))
-        users = solved("user_id", movies, place, finished)
-        movies = solved("movie_id", users, place, finished)
-        storage.write_text(spark, storage.child(place, _FINISHED), "")
-        losses.append(total_loss(movies).select(F.lit(iteration).alias("round_no"), "*"))
-    report = reduce(DataFrame.union, losses).where(F.col("n_ratings") > 0)
-    return FactorModel(users, movies, start.rank), report
+    places = [storage.child(folder, str(number)) for number in range(1, iterations + 1)]
+
+    def saved(place: str, side: str) -> DataFrame:
+        return spark.read.schema(solution_schema(SIDES[side])).parquet(storage.child(place, side))
+
+    def solve(pairs: FactTable, place: str, side: str, fixed: DataFrame) -> DataFrame:
+        solved = solve_side(pairs, SIDES[side], fixed, start.rank, regularisation)
+        return write_table(solved, storage.child(place, side))
+
+    finished = list(takewhile(lambda place: storage.is_finished(spark, place), places))
+    if finished != places:
+        movies = saved(finished[-1], "movie") if finished else start.movies
+        known = start.movies.select("movie_id")
+        used = lookup_join(ratings, known, "movie_id", "left_semi", spread_by=["row_id"])
+        with stored_pairs(used) as pairs:
+            for place in places[len(finished) :]:
+                movies = solve(pairs, place, "movie", solve(pairs, place, "user", movies))
+                storage.mark_finished(spark, place)
+
+    losses = (
+        total_loss(saved(place, "movie")).select(F.lit(number).alias("round_no"), "*")
+        for number, place in enumerate(places, start=1)
+    )
+    model = FactorModel(saved(places[-1], "user"), saved(places[-1], "movie"), start.rank)
+    return model, reduce(DataFrame.union, losses).where(F.col("n_ratings") > 0)

@@ -7,15 +7,19 @@ its output, whether that is a table or a stream.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.clock import floor_div, micros, period_number, period_start
 from reelmill.functions.labels import bound_label, endpoint_label, measured_duration, status_class
 from reelmill.operators.ordering import with_running_total
+from reelmill.session import shuffle_partitions
+from reelmill.sources.storage import materialize
 
 # The upper bounds of the duration histogram's buckets, in seconds.
 DURATION_BOUNDS = (
@@ -41,6 +45,9 @@ def distinct_requests(
     if not rows.isStreaming:
         # Copies are equal throughout, and whole rows are dropped in a hash table before the shuffle.
         return rows.distinct()
+    # A stream's deduplication has no step before the shuffle, so a request that was logged a million
+    # times would flood one task. Each task first drops the copies within its own batches of rows.
+    rows = rows.mapInArrow(_without_neighbouring_copies, rows.schema)
     if copy_horizon is None:
         return rows.dropDuplicates(["request_id"])
     return (
@@ -65,26 +72,27 @@ def duration_totals(bounds: Sequence[float] = DURATION_BOUNDS) -> list[Column]:
     ]
 
 
-def one_row_per_bucket(
-    totals: DataFrame, labels: Sequence[str], bounds: Sequence[float] = DURATION_BOUNDS
+def latency_histogram(
+    requests: DataFrame,
+    labels: Sequence[str] = ROUTE_LABELS,
+    bounds: Sequence[float] = DURATION_BOUNDS,
 ) -> DataFrame:
-    """Turn ``duration_totals`` into a cumulative histogram, for the groups that have a duration."""
+    """The cumulative duration histogram per combination of labels, with its count and sum.
+
+    The buckets are columns while counting, and become rows only afterwards.
+    """
     buckets = (
         F.struct(F.lit(bound_label(bound)).alias("le"), F.col(f"bucket_{i}").alias("bucket_count"))
         for i, bound in enumerate(bounds)
     )
-    return totals.where(F.col("total_count") > 0).select(
-        *labels, F.inline(F.array(*buckets)), "total_count", "total_sum"
+    return (
+        requests.where(F.col("duration_s").isNotNull())
+        .groupBy(*labels)
+        .agg(*duration_totals(bounds))
+        .select(*labels, F.inline(F.array(*buckets)), "total_count", "total_sum")
     )
 
 
-def latency_histogram(
-    requests: DataFrame, labels: Sequence[str] = ROUTE_LABELS, bounds: Sequence[float] = DURATION_BOUNDS
-) -> DataFrame:
-    """The cumulative duration histogram per combination of labels, with its count and sum."""
-    return one_row_per_bucket(requests.groupBy(*labels).agg(*duration_totals(bounds)), labels, bounds)
-
-
 def handler_metrics(requests: DataFrame) -> DataFrame:
     """Requests, time spent and bytes moved per endpoint, method and class of status."""
     sizes = ("request_bytes", "response_bytes")
@@ -163,46 +171,52 @@ def sample_counters(
     """
     series = ["instance", *labels]
     tick, slice_no = F.col("tick"), F.col("slice_no")
-    counts = (
+    counts = materialize(
         requests.groupBy(*series, (period_number("ts", interval) + 1).alias("tick"))
         .agg(F.count("*").alias("n"))
         .withColumn("slice_no", floor_div(tick, _TICKS_PER_SLICE))
     )
+    # Ranges leave each task with a short stretch of time, so the result can be written as it is.
+    changes = counts.unionByName(materialize(_slice_limits(counts, series))).repartitionByRange(
+        shuffle_partitions(requests.sparkSession), "slice_no", *series
+    )
+    in_slice = Window.partitionBy("slice_no", *series).orderBy("tick")
+    next_change = F.coalesce(F.lead(tick).over(in_slice), (slice_no + 1) * _TICKS_PER_SLICE)
+    return (
+        changes.withColumns({"total": F.sum("n").over(in_slice), "until": next_change - 1})
+        .where(F.col("n").isNotNull() & (tick <= F.col("until")))
+        .select(*series, F.explode(F.sequence(tick, "until")).alias("tick"), "total")
+        .withColumn("tick", F.timestamp_micros(tick * micros(interval)))
+    )
+
+
+def _slice_limits(counts: DataFrame, series: list[str]) -> DataFrame:
+    """Rows that open each later slice of a series with its total so far, and one that ends it.
 
-    busy_slices = counts.groupBy(*series, "slice_no").agg(F.sum("n").alias("n"), F.max(tick).alias("tick"))
+    The ending row has a null ``n``, and stands at the tick after the instance's last.
+    """
+    slice_no, end = F.col("slice_no"), F.col("end")
+    busy = counts.groupBy(*series, "slice_no").agg(F.sum("n").alias("n"), F.max("tick").alias("tick"))
     over_time = Window.partitionBy(*series).orderBy("slice_no")
-    last_ticks = busy_slices.groupBy("instance").agg(F.max(tick).alias("last_tick"))
-    last_slice = floor_div(F.col("last_tick"), _TICKS_PER_SLICE)
-    # Each busy slice hands the total on to the slices up to and including the next busy one.
+    handed_on = busy.select(
+        *series,
+        "slice_no",
+        F.sum("n").over(over_time).alias("n"),
+        F.lead(slice_no).over(over_time).alias("next_busy"),
+    ).join(busy.groupBy("instance").agg((F.max("tick") + 1).alias("end")), "instance")
+
+    until = F.coalesce("next_busy", floor_div(end - 1, _TICKS_PER_SLICE))
     openings = (
-        busy_slices.select(
-            *series,
-            "slice_no",
-            F.sum("n").over(over_time).alias("n"),
-            F.lead(slice_no).over(over_time).alias("next_busy"),
-        )
-        .join(last_ticks, "instance")
-        .withColumn("until", F.coalesce("next_busy", last_slice))
-        .where(slice_no < F.col("until"))
-        .select(*series, "n", F.explode(F.sequence(slice_no + 1, "until")).alias("slice_no"))
+        handed_on.where(slice_no < until)
+        .select(*series, "n", F.explode(F.sequence(slice_no + 1, until)).alias("slice_no"))
         .withColumn("tick", slice_no * _TICKS_PER_SLICE)
     )
-
-    in_slice = Window.partitionBy(*series, "slice_no").orderBy("tick")
-    slice_end = (slice_no + 1) * _TICKS_PER_SLICE
-    steps = (
-        counts.unionByName(openings)
-        .select(
-            *series,
-            "tick",
-            F.sum("n").over(in_slice).alias("total"),
-            (F.lead(tick, default=None).over(in_slice)).alias("next_tick"),
-            slice_end.alias("slice_end"),
-        )
-        .join(last_ticks, "instance")
-        .withColumn("until", F.least(F.col("next_tick") - 1, F.col("slice_end") - 1, "last_tick"))
-        .where(tick <= F.col("until"))
-    )
-    return steps.select(*series, F.explode(F.sequence(tick, "until")).alias("tick"), "total").withColumn(
-        "tick", F.timestamp_micros(tick * micros(interval))
+    endings = handed_on.where(F.col("next_busy").isNull()).select(
+        *series, floor_div(end, _TICKS_PER_SLICE).alias("slice_no"), end.alias("tick")
     )
+    return openings.unionByName(endings, allowMissingColumns=True)
+
+
+def _without_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])

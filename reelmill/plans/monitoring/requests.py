@@ -58,4 +58,4 @@ def sample_request_counters(
     """Record each server's running request totals at every interval, in ``samples`` by the hour."""
     folder = output_folder(spark, output_dir, "sample_request_counters")
     samples = requests.sample_counters(_requests(spark, data_dir, "ts", "instance", *COUNTER_LABELS), interval)
-    return write_by_hour(samples, child(folder, "samples"), "tick")
+    return write_by_hour(samples, child(folder, "samples"), "tick", rebalance=False)

@@ -20,7 +20,6 @@ from reelmill.sources.files import read_ratings
 from reelmill.sources.tables import read_table
 
 _RUN_PREFIX = "run-"
-_FINISHED = "_FINISHED"
 
 
 def _run_names(spark: SparkSession, root: str) -> list[str]:
@@ -34,15 +33,10 @@ def start_run(spark: SparkSession, root: str) -> str:
     return storage.make_folder(spark, storage.child(root, f"{_RUN_PREFIX}{last + 1:06}"))
 
 
-def finish_run(spark: SparkSession, run: str) -> None:
-    """Make the run the one that readers see."""
-    storage.write_text(spark, storage.child(run, _FINISHED), "")
-
-
 def current_run(spark: SparkSession, root: str) -> str | None:
     """The folder of the latest finished run, if there is one."""
     runs = (storage.child(root, name) for name in reversed(_run_names(spark, root)))
-    return next((run for run in runs if storage.exists(spark, storage.child(run, _FINISHED))), None)
+    return next((run for run in runs if storage.is_finished(spark, run)), None)
 
 
 def _published(spark: SparkSession, run: str) -> tuple[DataFrame, DataFrame]:
@@ -79,5 +73,5 @@ def full_refresh(
     publish_splits(read_table(spark, data_dir, "dataset_archives"), run, train_share)
     train_stage(spark, run, FitSettings(seed=seed))
     metrics = score_stage(spark, run)
-    finish_run(spark, run)
+    storage.mark_finished(spark, run)
     return metrics

@@ -15,10 +15,10 @@ from reelmill.functions.ratings import is_valid_rating
 from reelmill.operators.baseline import fit_biases
 from reelmill.operators.evaluation import rmse_against_mean
 from reelmill.operators.factorization import (
-    SIDES,
     FactorModel,
     FitSettings,
     TrainingSet,
+    by_side,
     fit_als,
     rating_counts,
     save_model,
@@ -128,12 +128,8 @@ def fit_factor_model(
         lambda: fit_and_save(ratings, folder, FitSettings(seed=seed)),
         lambda: set_invalid_aside(ratings, folder),
     )
-    users, movies = (
-        vectors.select(F.lit(side).alias("side"), F.col(key).alias("id"), "features")
-        for vectors, (side, key) in zip((model.users, model.movies), SIDES.items())
-    )
     counts = rating_counts(ratings.where(is_valid_rating())).select("side", "id", "n_ratings")
-    return counts.join(users.union(movies), ["side", "id"])
+    return counts.join(by_side(model.users, model.movies), ["side", "id"])
 
 
 def train_and_recommend(

@@ -118,17 +118,15 @@ def publish_tables(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(measure, tables, concurrently(spark, *writes)))
 
 
-def write_by_hour(rows: DataFrame, path: str, time_column: str) -> DataFrame:
-    """Replace the hours that the rows fall in, keep all others, and return the whole table."""
-    (
-        rows.withColumn(_HOUR_COLUMN, period_number(time_column, _HOUR))
-        # Few files per hour, while Spark still splits an hour that is too large for one task.
-        .hint("rebalance", _HOUR_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_HOUR_COLUMN)
-        .parquet(path)
-    )
+def write_by_hour(rows: DataFrame, path: str, time_column: str, rebalance: bool = True) -> DataFrame:
+    """Replace the hours that the rows fall in, keep all others, and return the whole table.
+
+    Every task writes a file for each hour it holds, so the rows are first gathered by hour. Turn
+    ``rebalance`` off if they are partitioned by time already.
+    """
+    hourly = rows.withColumn(_HOUR_COLUMN, period_number(time_column, _HOUR))
+    writer = (hourly.hint("rebalance", _HOUR_COLUMN) if rebalance else hourly).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", _HOUR_COLUMN)
     return read_by_hour(rows.sparkSession, path, time_column, schema=rows.schema)
 
 

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FINISHED = "_FINISHED"
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -87,6 +88,16 @@ def create_atomically(spark: SparkSession, folder: str, name: str, text: str) ->
         raise FileExistsError(f"Another writer has already created {child(folder, name)}")
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that everything meant for the folder has been written."""
+    write_text(spark, child(folder, _FINISHED), "")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether ``mark_finished`` has been called for the folder."""
+    return exists(spark, child(folder, _FINISHED))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 

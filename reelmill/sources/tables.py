@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.sources.storage import child
+from reelmill.sources.storage import child, exists
 
 _RATING = "row_id bigint, user_id bigint, movie_id bigint, rating float, rated_at int"
 
@@ -47,6 +47,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as a stream, oldest first, with its declared schema."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"The table {table_path(data_dir, name)} does not exist")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,7 +23,9 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 def adding_up(keys: Sequence[str], counts: Sequence[str]) -> Merge:
@@ -66,7 +69,7 @@ class TableStream(ABC):
             .trigger(**trigger)
             .foreachBatch(self._apply_once)
         )
-        with _defaults(self.spark, _STATE_STORE):
+        with _settings_lock, _defaults(self.spark, _STATE_STORE):
             return writer.start()
 
     def run(self, rows: DataFrame, follow: bool = False) -> DataFrame:

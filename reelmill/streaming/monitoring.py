@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.clock import micros, micros_between, period_start
+from reelmill.functions.labels import bound_label
 from reelmill.functions.numbers import is_finite
 from reelmill.operators.requests import (
     COUNTER_LABELS,
+    DURATION_BOUNDS,
     ROUTE_LABELS,
     distinct_requests,
     duration_totals,
-    one_row_per_bucket,
     request_counts,
 )
 from reelmill.sources.tables import SCHEMAS
@@ -60,28 +61,24 @@ class ServiceMetrics(RequestStream):
         return requests.groupBy(*COUNTER_LABELS).agg(F.count("*").alias("n_requests"), *duration_totals())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def samples(rows: DataFrame, metric: str, detail: Column, value: str) -> DataFrame:
-            return rows.select(
-                F.lit(metric).alias("metric"),
-                *ROUTE_LABELS,
-                detail.cast("string").alias("detail"),
-                F.col(value).cast("double").alias("val"),
-            )
-
-        totals = batch.persist()
-        try:
-            figures = [name for name in totals.columns if name not in COUNTER_LABELS]
-            routes = adding_up(ROUTE_LABELS, figures)(totals).where(F.col("total_count") > 0)
-            buckets = one_row_per_bucket(routes, ROUTE_LABELS)
-            exposed = (
-                samples(totals, COUNTER_METRIC, F.col("http_status"), "n_requests")
-                .union(samples(routes, f"{HISTOGRAM_METRIC}_count", F.lit(""), "total_count"))
-                .union(samples(routes, f"{HISTOGRAM_METRIC}_sum", F.lit(""), "total_sum"))
-                .union(samples(buckets, f"{HISTOGRAM_METRIC}_bucket", F.col("le"), "bucket_count"))
-            )
-            self.table.replace(exposed.repartition(1), batch_id=batch_id)
-        finally:
-            totals.unpersist()
+        def sample(metric: str, detail: Column, value: str) -> Column:
+            val = F.col(value).cast("double").alias("val")
+            return F.struct(F.lit(metric).alias("metric"), detail.alias("detail"), val)
+
+        counter = F.array(sample(COUNTER_METRIC, F.col("http_status").cast("string"), "n_requests"))
+        histogram = F.array(
+            sample(f"{HISTOGRAM_METRIC}_count", F.lit(""), "total_count"),
+            sample(f"{HISTOGRAM_METRIC}_sum", F.lit(""), "total_sum"),
+            *(
+                sample(f"{HISTOGRAM_METRIC}_bucket", F.lit(bound_label(bound)), f"bucket_{i}")
+                for i, bound in enumerate(DURATION_BOUNDS)
+            ),
+        )
+        exposed = F.when(F.col("total_count") > 0, F.concat(counter, histogram)).otherwise(counter)
+        # The histogram has no status label, so its samples are added up over the statuses.
+        over_statuses = adding_up(["metric", *ROUTE_LABELS, "detail"], ["val"])
+        samples = over_statuses(batch.select(*ROUTE_LABELS, F.inline(exposed)))
+        self.table.replace(samples.coalesce(1), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
