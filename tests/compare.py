@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -66,3 +68,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples sorted with nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan that Spark starts with, one node per line."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.select("*").explain()
+    return printed.getvalue()
