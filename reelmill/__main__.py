@@ -12,7 +12,6 @@ from typing import Any
 
 from reelmill.plans import Job, all_jobs
 from reelmill.session import build_session
-from reelmill.sources.files import write_table
 
 # How a parameter is read from text, by its annotation, and how the help names that form.
 _READERS: dict[str, tuple[Callable[[str], Any], str]] = {
@@ -46,9 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
+        command.set_defaults(run=job)
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         _add_parameters(command, job)
     return parser
 
@@ -56,12 +55,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, save = (options.pop(name) for name in ("job", "data_dir", "save"))
+    job, data_dir, save = (options.pop(name) for name in ("run", "data_dir", "save"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
     result = job(build_session(), data_dir, **options)
     if save:
-        write_table(result, save)
+        result.write.parquet(save)
     else:
         result.show(truncate=False)
 

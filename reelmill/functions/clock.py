@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.numbers import floor_div
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -22,11 +24,6 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(moment)))
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Whole-number division that rounds down, also below zero and beyond 2**53."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
 def period_number(ts: Column | str, length: timedelta) -> Column:
     """Which of the epoch-aligned periods of that length holds the instant."""
     return floor_div(F.unix_micros(ts), micros(length))

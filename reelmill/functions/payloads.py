@@ -41,8 +41,19 @@ def single_object(documents: Column, payload: Column) -> Column:
     return F.when(intact, F.get(documents, 0))
 
 
-def field_text(value: Column) -> Column:
-    """A JSON string as it is, a boolean as ``True`` or ``False``, and null for any other value."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    capitalised = F.when(text == "true", "True").otherwise("False")
-    return F.when(kind == "STRING", text).when(kind == "BOOLEAN", capitalised)
+def field_texts(body: Column, payload: Column) -> list[Column]:
+    """The fields of a ``single_object`` as text, with the default for an omitted ``completed``.
+
+    A string stays as it is, a boolean becomes ``True`` or ``False``, and any other value null.
+    """
+
+    def text_of(value: Column) -> Column:
+        kind, text = F.schema_of_variant(value), value.try_cast("string")
+        capitalised = F.when(text == "true", "True").otherwise("False")
+        return F.when(kind == "STRING", text).when(kind == "BOOLEAN", capitalised)
+
+    texts = {field: text_of(body[field]) for field in FIELD_LENGTHS}
+    # A value that no variant can hold looks omitted too, so the keys have the last word.
+    omitted = body["completed"].isNull() & ~F.array_contains(F.json_object_keys(payload), "completed")
+    texts["completed"] = F.when(omitted, DEFAULT_COMPLETED).otherwise(texts["completed"])
+    return [text.alias(field) for field, text in texts.items()]

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.factorization import SIDES, by_side
-from reelmill.operators.least_squares import OTHER_SIDE, stored_pairs
+from reelmill.operators.least_squares import OTHER_SIDE, store_pairs
 from reelmill.sources.storage import materialize
 
+# An id and its offset.
+_OFFSET_BYTES = 16
+
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> DataFrame:
     """``n_ratings`` and ``estimate``, the mean plus the offset, per ``side`` and ``id``.
@@ -18,7 +21,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    with stored_pairs(ratings) as pairs:
+    with store_pairs(ratings).reusing_shuffles() as pairs:
         counts = (F.count_distinct(key).alias(key) for key in SIDES.values())
         sizes = pairs.rows.agg((F.sum("stars") / F.sum("n")).alias("mean"), *counts).first()
         mean = sizes.mean or 0.0
@@ -28,7 +31,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
 
         def offsets(key: str, fixed: DataFrame) -> DataFrame:
             other = OTHER_SIDE[key]
-            rows = pairs.join(fixed.select(other, "offset"), other, n_lookup_rows=sizes[other])
+            rows = pairs.join(fixed.select(other, "offset"), other, lookup_bytes=_OFFSET_BYTES * sizes[other])
             return rows.groupBy(key).agg(*fitted)
 
         movies = pairs.rows.withColumn("offset", F.lit(0.0)).groupBy("movie_id").agg(*fitted)
@@ -37,4 +40,4 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
         users = materialize(offsets("user_id", movies))
 
     estimate = (F.col("offset") + mean).alias("estimate")
-    return by_side(users.select("user_id", "n_ratings", estimate), movies.select("movie_id", "n_ratings", estimate))
+    return by_side(users, movies).select("side", "id", "n_ratings", estimate)

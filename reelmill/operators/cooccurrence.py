@@ -29,6 +29,8 @@ _STRIPE_SCHEMA = (
     "others array<bigint>, other_fans array<bigint>, n_common array<bigint>"
 )
 _ENTRIES_PER_BATCH = 1_000_000
+# How many empty places of a tally can be passed over in the time it takes to sort one value.
+_SORTING_COST = 16
 
 
 class _Stripe(NamedTuple):
@@ -109,10 +111,18 @@ def _stripes(likes: pa.Table, lane: int, n_lanes: int) -> Iterator[tuple[int, in
     for movie in range(lane, len(movie_ids), n_lanes):
         starts, sizes = user_starts[fans_by_movie[movie]], user_sizes[fans_by_movie[movie]]
         their_likes = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        counts = np.bincount(movie_at[their_likes])
-        counts[movie] = 0
-        others = np.flatnonzero(counts)
-        yield movie_ids[movie], n_fans[movie], _Stripe(movie_ids[others], n_fans[others], counts[others])
+        also_liked = movie_at[their_likes]
+        others, counts = _count(also_liked[also_liked != movie], len(movie_ids))
+        yield movie_ids[movie], n_fans[movie], _Stripe(movie_ids[others], n_fans[others], counts)
+
+
+def _count(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, all below ``limit``, and their counts: sorted if few, else tallied."""
+    if len(values) * _SORTING_COST < limit:
+        return np.unique(values, return_counts=True)
+    tally = np.bincount(values)
+    distinct = np.flatnonzero(tally)
+    return distinct, tally[distinct]
 
 
 def _sum(batches: Iterator[pa.RecordBatch]) -> _Stripe:

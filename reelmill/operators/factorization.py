@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import uniform_hash
 from reelmill.functions.vectors import dot, is_vector
 from reelmill.operators.joins import FactTable, lookup_join
-from reelmill.operators.least_squares import rated_pairs, solve_side, stored_pairs
+from reelmill.operators.least_squares import rated_pairs, solve_side, store_pairs
 from reelmill.operators.ordering import number_rows
 from reelmill.session import concurrently, task_slots
 from reelmill.sources import storage
@@ -39,6 +38,10 @@ class FitSettings:
     regularisation: float = 0.1
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.rank < 1 or self.iterations < 1 or self.regularisation <= 0:
+            raise ValueError(f"Rank, iterations and regularisation must be positive: {self}")
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -110,58 +113,77 @@ def by_side(users: DataFrame, movies: DataFrame) -> DataFrame:
     return user_rows.unionByName(movie_rows)
 
 
+def both_ends(pairs: DataFrame) -> DataFrame:
+    """Each row twice, under ``side`` and ``id``: once for its user and once for its movie."""
+    sides = [F.col(key).alias(side) for side, key in SIDES.items()]
+    return pairs.unpivot(pairs.drop(*SIDES.values()).columns, sides, "side", "id")
+
+
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """``n_ratings`` and their sum of ``stars`` for each ``side`` (user or movie) and ``id``."""
-    ends = ratings.unpivot("rating", [F.col(key).alias(side) for side, key in SIDES.items()], "side", "id")
-    return ends.groupBy("side", "id").agg(
-        F.count("*").alias("n_ratings"), F.sum("rating").alias("stars")
-    )
+    ends = both_ends(ratings.select(*SIDES.values(), "rating"))
+    return ends.groupBy("side", "id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("stars"))
 
 
 class TrainingSet:
-    """Valid ratings, measured once so that any number of models can be fitted to them.
+    """Valid ratings, measured and prepared once so that any number of models can be fitted to them.
 
-    MLlib's ALS does the fit where it can. Where one user or movie has more ratings than a task
-    should hold, the same alternating least squares runs as joins and aggregates, which split it.
+    MLlib's ALS does the fit where it can, on renumbered ids if they need more than 32 bits. Where one
+    user or movie has more ratings than a task should hold, the same alternating least squares runs as
+    joins and aggregates, which split it.
     """
 
     def __init__(self, ratings: DataFrame, most_ratings_per_id: int = MOST_RATINGS_PER_ID) -> None:
-        self._ratings = ratings.select("user_id", "movie_id", "rating")
-        shape = rating_counts(self._ratings).agg(
+        self._ratings = ratings.select(*SIDES.values(), "rating")
+        figures = (
             F.count("*").alias("n_ids"),
             F.min("id").alias("lowest_id"),
             F.max("id").alias("highest_id"),
             F.max("n_ratings").alias("most_ratings"),
             F.sum("n_ratings").alias("n_ends"),
             (F.sum("stars") / F.sum("n_ratings")).alias("mean"),
-        ).first()
+        )
+        shape = rating_counts(self._ratings).agg(*figures).first()
         self.n_ratings: int = (shape.n_ends or 0) // len(SIDES)
         self.mean_rating: float | None = shape.mean
-        self._suits_mllib = 0 < shape.n_ids < _INT_LIMIT and shape.most_ratings <= most_ratings_per_id
-        self._has_wide_ids = self._suits_mllib and not (
-            -_INT_LIMIT <= shape.lowest_id and shape.highest_id < _INT_LIMIT
-        )
+
+        self._pairs: FactTable | None = None
+        self._short_ids: dict[str, DataFrame] = {}
+        if self.n_ratings == 0:
+            return
+        if shape.most_ratings > most_ratings_per_id or shape.n_ids >= _INT_LIMIT:
+            self._pairs = store_pairs(self._ratings)
+        elif shape.lowest_id < -_INT_LIMIT or shape.highest_id >= _INT_LIMIT:
+            self._shorten_ids()
 
     def fit(self, settings: FitSettings = FitSettings()) -> FactorModel:
         """Fit non-negative factors to the ratings as explicit ones; repeats all count."""
         if self.n_ratings == 0:
             none = self._ratings.withColumn("features", F.lit(None).cast("array<float>"))
             users, movies = (none.select(key, "features") for key in SIDES.values())
-        elif not self._suits_mllib:
-            users, movies = self._fit_with_joins(settings)
-        elif self._has_wide_ids:
-            users, movies = self._fit_with_short_ids(settings)
+        elif self._pairs is None:
+            users, movies = self._fit_with_mllib(settings)
         else:
-            users, movies = self._fit_with_mllib(self._ratings, settings)
+            users, movies = self._fit_with_joins(settings)
         return FactorModel(users, movies, settings.rank)
 
-    def _fit_with_mllib(self, ratings: DataFrame, settings: FitSettings) -> list[DataFrame]:
+    def _shorten_ids(self) -> None:
+        """Replace the ids in the ratings by numbers from 0, and keep the tables that undo this."""
+        for key in SIDES.values():
+            self._short_ids[key] = number_rows(self._ratings.select(key).distinct(), [key], "id").rows
+        lookups = [(ids.withColumnRenamed("id", f"short_{key}"), key) for key, ids in self._short_ids.items()]
+        renumbered = FactTable(self._ratings, self._ratings.columns).join_all(lookups)
+        short = (F.col(f"short_{key}").alias(key) for key in SIDES.values())
+        self._ratings = renumbered.select(*short, "rating")
+
+    def _fit_with_mllib(self, settings: FitSettings) -> tuple[DataFrame, DataFrame]:
+        spark = self._ratings.sparkSession
         # One block per core, unless that makes the blocks too small to pay off or too large to hold.
         blocks = max(
-            min(task_slots(ratings.sparkSession), self.n_ratings // _FEWEST_RATINGS_PER_BLOCK),
+            min(task_slots(spark), self.n_ratings // _FEWEST_RATINGS_PER_BLOCK),
             math.ceil(self.n_ratings / _MOST_RATINGS_PER_BLOCK),
         )
-        storage.shared_folder(ratings.sparkSession)
+        storage.enable_checkpoints(spark)
         model = ALS(
             userCol="user_id",
             itemCol="movie_id",
@@ -173,43 +195,28 @@ class TrainingSet:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-        ).fit(ratings)
-        return [
-            factors.select(F.col("id").cast("bigint").alias(key), "features")
-            for factors, key in zip((model.userFactors, model.itemFactors), SIDES.values())
-        ]
-
-    @cached_property
-    def _short_ids(self) -> dict[str, DataFrame]:
-        """For each side, its ids numbered from 0 in the column ``short_<key>``."""
-        return {
-            key: number_rows(self._ratings.select(key).distinct(), [key], f"short_{key}").rows
-            for key in SIDES.values()
-        }
-
-    def _fit_with_short_ids(self, settings: FitSettings) -> list[DataFrame]:
-        lookups = [(numbered, key) for key, numbered in self._short_ids.items()]
-        renumbered = FactTable(self._ratings, self._ratings.columns).join_all(lookups)
-        short = renumbered.select(*(F.col(f"short_{key}").alias(key) for _, key in lookups), "rating")
-        return [
-            factors.withColumnRenamed(key, f"short_{key}")
-            .join(numbered, f"short_{key}")
-            .select(key, "features")
-            for factors, (numbered, key) in zip(self._fit_with_mllib(short, settings), lookups)
-        ]
-
-    def _fit_with_joins(self, settings: FitSettings) -> list[DataFrame]:
+        ).fit(self._ratings)
+
+        def under_own_ids(factors: DataFrame, key: str) -> DataFrame:
+            if self._short_ids:
+                return factors.join(self._short_ids[key], "id").select(key, "features")
+            return factors.select(F.col("id").cast("bigint").alias(key), "features")
+
+        return under_own_ids(model.userFactors, "user_id"), under_own_ids(model.itemFactors, "movie_id")
+
+    def _fit_with_joins(self, settings: FitSettings) -> tuple[DataFrame, DataFrame]:
         def solve(key: str, fixed: DataFrame) -> DataFrame:
-            solved = solve_side(pairs, key, fixed, settings.rank, settings.regularisation)
+            solved = solve_side(self._pairs, key, fixed, settings.rank, settings.regularisation)
             return storage.materialize(solved.select(key, F.col("features").cast("array<float>")))
 
-        draws = (uniform_hash(settings.seed, "user_id", F.lit(i)) for i in range(settings.rank))
-        with stored_pairs(self._ratings) as pairs:
-            users = pairs.rows.select("user_id").distinct().withColumn("features", F.array(*draws))
+        draws = F.array(*(uniform_hash(settings.seed, "user_id", F.lit(i)) for i in range(settings.rank)))
+        users = self._pairs.rows.select("user_id").distinct().withColumn("features", draws)
+        users = storage.materialize(users)
+        with self._pairs.reusing_shuffles():
             for _ in range(settings.iterations):
                 movies = solve("movie_id", users)
                 users = solve("user_id", movies)
-        return [users, movies]
+        return users, movies
 
 
 def fit_als(ratings: DataFrame, settings: FitSettings = FitSettings()) -> FactorModel:

@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.factorization import SIDES, by_side
+from reelmill.operators.factorization import SIDES, both_ends, by_side
 from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.sources.storage import materialize
 
 EDGES_PER_TASK = 500_000
 
+_ID_BYTES = 8
+
 
 def components(ratings: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each user's and movie's ``component``, named by its lowest user, and that component's size.
@@ -89,8 +91,7 @@ def support_core(ratings: DataFrame, least_links: int = 5) -> DataFrame:
     rewritten: each pass looks up those of the nodes just peeled, and lowers their neighbours' counts.
     """
     links = FactTable(materialize(ratings.select(*SIDES.values()).distinct()), SIDES.values())
-    ends = links.rows.unpivot([], [F.col(key).alias(side) for side, key in SIDES.items()], "side", "id")
-    degrees = ends.groupBy("side", "id").agg(F.count("*").alias("n_links"))
+    degrees = both_ends(links.rows).groupBy("side", "id").agg(F.count("*").alias("n_links"))
     nodes = materialize(degrees.withColumns({"n_left": F.col("n_links"), "peeled": F.lit(False)}))
     is_weak = ~F.col("peeled") & (F.col("n_left") < least_links)
 
@@ -117,7 +118,7 @@ def _links_lost(links: FactTable, weak: DataFrame, n_weak: int) -> DataFrame:
 
     def neighbours(side: str, other_side: str) -> DataFrame:
         ids = weak.where(F.col("side") == side).select(F.col("id").alias(SIDES[side]))
-        touched = links.join(ids, SIDES[side], "left_semi", n_weak)
+        touched = links.join(ids, SIDES[side], "left_semi", lookup_bytes=_ID_BYTES * n_weak)
         return touched.select(F.lit(other_side).alias("side"), F.col(SIDES[other_side]).alias("id"))
 
     both = neighbours("user", "movie").union(neighbours("movie", "user"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
-from reelmill.session import shuffle_partitions
+from reelmill.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from reelmill.sources.storage import materialize
 
 _SAMPLE_SHARE = 0.01
@@ -19,24 +19,13 @@ _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size is Spark's estimate, or follows from ``n_rows`` if all columns are plain numbers.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if n_rows is not None:
-        return n_rows * rows._jdf.schema().defaultSize() <= limit
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 class FactTable:
     """A large table that is joined to lookup tables without any task receiving a whole hot key.
 
-    A lookup table within the broadcast limit is broadcast, and the large table stays where it is.
-    Beyond the limit, the most frequent keys are found in a sample, their rows are spread over all
-    partitions by a hash of ``spread_by``, and only their lookup rows are repeated. The sample steers
-    the placement of rows and never the result.
+    A lookup table within the session's broadcast limit is broadcast, and the large table stays where
+    it is. Beyond the limit, the most frequent keys are found in a sample, their rows are spread over
+    all partitions by a hash of ``spread_by``, and only their lookup rows are repeated. The sample
+    steers the placement of rows and never the result.
 
     Spark's own skew handling does not cover these joins: it passes over any join that has an
     aggregate directly beneath it, or whose partitioning is used again.
@@ -45,14 +34,20 @@ class FactTable:
     def __init__(self, rows: DataFrame, spread_by: Sequence[str]) -> None:
         self.rows = rows
         self._spread_by = list(spread_by)
-        self._hot_keys: dict[str, list[int]] = {}
+        self._limit = broadcast_limit(rows.sparkSession)
+        self._partitions = shuffle_partitions(rows.sparkSession)
+        self._salts = _SALTS_PER_PARTITION * self._partitions
+        self._hot_keys: dict[str, list] = {}
         self._shuffled: dict[str, DataFrame] | None = None
 
     def join(
-        self, lookup: DataFrame, key: str, how: str = "inner", n_lookup_rows: int | None = None
+        self, lookup: DataFrame, key: str, how: str = "inner", lookup_bytes: int | None = None
     ) -> DataFrame:
-        """Join on an integer key; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        return self._join(self.rows, lookup, key, how, n_lookup_rows)
+        """Join on one column; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        Pass ``lookup_bytes`` where the size of the lookup is known, to save measuring it.
+        """
+        return self._join(self.rows, lookup, key, how, lookup_bytes)
 
     def join_all(self, lookups: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
         """Join several ``(lookup, key)`` in turn, each on a column of this table."""
@@ -73,41 +68,51 @@ class FactTable:
             self._shuffled = None
 
     def _join(
-        self, rows: DataFrame, lookup: DataFrame, key: str, how: str, n_lookup_rows: int | None
+        self, rows: DataFrame, lookup: DataFrame, key: str, how: str, lookup_bytes: int | None
     ) -> DataFrame:
-        if n_lookup_rows is None and not fits_broadcast(lookup):
-            # Spark takes a filter or an aggregate to be as large as its input. Storing the lookup
-            # shows its true size, at far less cost than shuffling the large table in vain.
-            lookup = materialize(lookup)
-        if fits_broadcast(lookup, n_lookup_rows):
+        if lookup_bytes is None:
+            lookup = self._measured(lookup, key)
+            lookup_bytes = estimated_bytes(lookup)
+        if lookup_bytes <= self._limit:
             return rows.join(F.broadcast(lookup), key, how)
-        n_salts = F.when(self._is_hot(key), self._n_salts()).otherwise(1)
+        n_salts = F.when(self._is_hot(key), self._salts).otherwise(1)
         repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return self._salted(rows, key).join(repeated, [key, _SALT], how).drop(_SALT)
 
-    def _n_salts(self) -> int:
-        return _SALTS_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
+    def _measured(self, lookup: DataFrame, key: str) -> DataFrame:
+        """The lookup in a form whose estimated size is either small or true.
+
+        Spark takes a filter or an aggregate to be as large as its input. Storing the lookup shows its
+        true size, at far less cost than shuffling the large table in vain.
+        """
+        if estimated_bytes(lookup) <= self._limit:
+            return lookup
+        keys = self.rows.select(key)
+        if estimated_bytes(keys) <= self._limit:
+            # A small batch needs only its own keys, and Spark drops the others as it scans.
+            lookup = lookup.join(F.broadcast(keys), key, "left_semi")
+        return materialize(lookup)
 
     def _salted(self, rows: DataFrame, key: str) -> DataFrame:
         # An outer join keeps rows without a key, and those would all meet in one task too.
         crowded = self._is_hot(key) | F.col(key).isNull()
-        salt = F.when(crowded, hash_bucket(self._n_salts(), *self._spread_by)).otherwise(0)
+        salt = F.when(crowded, hash_bucket(self._salts, *self._spread_by)).otherwise(0)
         salted = rows.withColumn(_SALT, salt)
         if self._shuffled is None or rows is not self.rows:
             return salted
         if key not in self._shuffled:
-            placed = salted.repartition(shuffle_partitions(rows.sparkSession), key, _SALT)
-            self._shuffled[key] = placed.sortWithinPartitions(key, _SALT).persist()
+            placed = salted.repartition(self._partitions, key, _SALT).sortWithinPartitions(key, _SALT)
+            self._shuffled[key] = placed.persist()
             # Spark relies on the order and placement of cached rows only once they exist.
-            self._shuffled[key].count()
+            placed.count()
         return self._shuffled[key]
 
     def _is_hot(self, key: str) -> Column:
         if key not in self._hot_keys:
             # Only a key with more than one partition's share matters, and there are few of those.
-            n_keys = min(shuffle_partitions(self.rows.sparkSession), _MOST_HOT_KEYS)
             sample = self.rows.select(key).dropna().sample(_SAMPLE_SHARE, seed=0)
-            frequent = sample.groupBy(key).count().orderBy(F.desc("count")).take(n_keys)
+            by_frequency = sample.groupBy(key).count().orderBy(F.desc("count"))
+            frequent = by_frequency.take(min(self._partitions, _MOST_HOT_KEYS))
             self._hot_keys[key] = [row[key] for row in frequent]
         return F.col(key).isin(self._hot_keys[key])
 

@@ -12,7 +12,6 @@ Netflix Prize" (2008).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.vectors import element_sql
 from reelmill.operators.joins import FactTable
+from reelmill.session import estimated_bytes
 from reelmill.sources.storage import materialize
 
 OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
@@ -41,16 +41,13 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def stored_pairs(ratings: DataFrame) -> Iterator[FactTable]:
+def store_pairs(ratings: DataFrame) -> FactTable:
     """``rated_pairs``, stored for the many joins of an iterative fit.
 
     They are stored by ranges of users, so that most users' sums are complete before any shuffle.
     """
     pair = ["user_id", "movie_id"]
-    stored = materialize(rated_pairs(ratings).repartitionByRange(*pair))
-    with FactTable(stored, pair).reusing_shuffles() as pairs:
-        yield pairs
+    return FactTable(materialize(rated_pairs(ratings).repartitionByRange(*pair)), pair)
 
 
 def solution_schema(key: str) -> str:
@@ -76,7 +73,7 @@ def solve_side(
     gram = ", ".join(f"sum(n * v{i} * v{j})" for i, j in zip(*np.triu_indices(rank)))
     target = ", ".join(f"sum(stars * v{i})" for i in range(rank))
     equations = (
-        pairs.join(fixed.select(other, "features"), other)
+        pairs.join(fixed.select(other, "features"), other, lookup_bytes=estimated_bytes(fixed))
         .selectExpr(key, "n", "stars", "squares", *elements)
         .groupBy(key)
         .agg(

@@ -1,8 +1,8 @@
 """For each query vector, the items with the highest dot product.
 
-Queries and items are hashed into blocks of bounded size, and one task multiplies a block of queries
-with a block of items. Pairs never become rows: each task returns only the best ``k`` per query.
-Nothing is broadcast, so either side may grow without limit.
+Queries and items are hashed into blocks of bounded size, and one task takes a tile: a block of
+queries with a block of items. Pairs never become rows, since each tile returns only its best ``k``
+per query. Neither side is broadcast, so either may grow without limit.
 
 Queries are ``(query_id, features)``, items ``(item_id, features)``, and results
 ``(query_id, place, item_id, score)`` with the lowest ``item_id`` first among equal scores.
@@ -12,34 +12,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
 from reelmill.functions.vectors import dot
 from reelmill.operators.ordering import top_k
+from reelmill.operators.tile_scores import MATCH_SCHEMA, Ranking, as_matrix, match_tile
 from reelmill.session import concurrently, task_slots
 from reelmill.sources.storage import materialize
 
 BLOCK_ROWS = 32_768
 
 _MOST_EXCLUDED_PER_TILE = 4_000_000
-_SCORES_IN_CACHE = 131_072
+_MOST_TASKS = 100_000
+# The centres of this many cells take some 20 MB at rank 10, and are all that is ever broadcast.
 _MOST_CELLS = 262_144
-
-
-@dataclass(frozen=True)
-class Ranking:
-    """How many items to keep, the decimals to compare scores at, and whether ids may match."""
-
-    k: int = 10
-    decimals: int | None = None
-    skip_self: bool = False
+_CELL_SCORES_AT_ONCE = 1_000_000
+_DIRECTION_DECIMALS = 7
 
 
 def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
@@ -64,30 +59,27 @@ def best_matches(
     n_queries, n_items, n_excluded = concurrently(
         spark, queries.count, items.count, lambda: 0 if excluded is None else excluded.count()
     )
-    n_tiles = max(task_slots(spark), n_excluded // _MOST_EXCLUDED_PER_TILE)
-    query_blocks, item_blocks = (max(math.ceil(n / block_rows), 1) for n in (n_queries, n_items))
-    # Any further cuts go through the longer side, so that it is the shorter one that is repeated.
-    if n_queries >= n_items:
-        query_blocks = max(query_blocks, math.ceil(n_tiles / item_blocks))
-    else:
-        item_blocks = max(item_blocks, math.ceil(n_tiles / query_blocks))
+    fewest_tiles = max(task_slots(spark), n_excluded // _MOST_EXCLUDED_PER_TILE)
+    query_blocks, item_blocks = _grid(n_queries, n_items, fewest_tiles, block_rows)
 
-    grid = F.lit(query_blocks), F.lit(item_blocks)
-    tiles = _tile_rows(queries, items, *grid)
+    tiles = _tile_rows(queries, items, F.lit(query_blocks), F.lit(item_blocks))
     if excluded is not None:
         pairs = excluded.select("query_id", "item_id").dropna().distinct()
-        own_tile = {
-            "query_block": hash_bucket(query_blocks, "query_id"),
-            "item_block": hash_bucket(item_blocks, "item_id"),
+        in_their_tile = pairs.select(
+            "*",
+            hash_bucket(query_blocks, "query_id").alias("query_block"),
+            hash_bucket(item_blocks, "item_id").alias("item_block"),
             # Spark converts a long run of null arrays to Arrow in quadratic time.
-            "features": F.array(),
-        }
-        tiles = tiles.unionByName(pairs.withColumns(own_tile), allowMissingColumns=True)
+            F.array().alias("features"),
+        )
+        tiles = tiles.unionByName(in_their_tile)
+
+    # Tiles are small in bytes and large in work, so they are dealt out in turn and not by size.
+    n_tasks = min(query_blocks * item_blocks, _MOST_TASKS)
     tile_no = F.col("query_block").cast("long") * item_blocks + F.col("item_block")
-    n_tasks = min(query_blocks * item_blocks, 64 * task_slots(spark))
-    tiles = tiles.withColumns({"tile": tile_no, "task": (tile_no % n_tasks).cast("int")})
-    matches = _match_tiles(tiles.repartitionById(n_tasks, "task"), ["task", "tile"], ranking)
-    return matches if item_blocks == 1 else _merge(matches, ranking.k)
+    dealt = tiles.withColumn("task", (tile_no % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    matches = _match_tiles(dealt, "task", ranking)
+    return matches if item_blocks == 1 else _best_of_tiles(matches, ranking.k)
 
 
 def approximate_neighbours(
@@ -101,161 +93,92 @@ def approximate_neighbours(
     """
     spark = vectors.sparkSession
     # Of vectors that point the same way, k + 1 stand in for all as neighbours without any loss.
-    directed = vectors.withColumn("direction", F.transform("features", lambda x: F.round(x, 7)))
-    items = materialize(top_k(directed, ["direction"], ["id"], k + 1).select("id", "features", "place"))
-    n_items = items.count()
-    n_cells = min(math.ceil(math.sqrt(n_items) / 2), _MOST_CELLS)
-    drawn = items.where(F.col("place") == 1).sample(min(1.0, 4 * (k + 1) * n_cells / max(n_items, 1)), 0)
-    centres = [row.features for row in drawn.orderBy(F.xxhash64("id")).take(n_cells)]
-    shared_centres = spark.sparkContext.broadcast(np.array(centres))
-
-    def in_cells(rows: DataFrame, key: str, n_nearest: int) -> DataFrame:
-        assign = partial(_nearest_cells, centres=shared_centres, n_nearest=n_nearest)
-        schema = "id bigint, features array<double>, cells array<int>"
-        placed = materialize(rows.select("id", "features").mapInArrow(assign, schema))
-        return placed.select(F.explode("cells").alias("cell"), F.col("id").alias(key), "features")
-
-    queries, spilled = concurrently(
+    direction = F.transform("features", lambda x: F.round(x, _DIRECTION_DECIMALS))
+    stand_ins = top_k(vectors.withColumn("direction", direction), ["direction"], ["id"], k + 1)
+    candidates = materialize(stand_ins.drop("direction"))
+    centres = spark.sparkContext.broadcast(_draw_centres(candidates.where(F.col("place") == 1)))
+
+    queries, items = concurrently(
         spark,
-        lambda: in_cells(vectors, "query_id", 1),
-        lambda: in_cells(items, "item_id", cells_per_item),
+        lambda: _in_cells(vectors, centres, 1).toDF("cell", "query_id", "features"),
+        lambda: _in_cells(candidates, centres, cells_per_item).toDF("cell", "item_id", "features"),
     )
     # A few items join every cell, so that even the loneliest one has enough of them.
-    every_cell = F.explode(F.sequence(F.lit(0), F.lit(max(len(centres) - 1, 0))))
-    fillers = items.orderBy("id").limit(k + 1).select(every_cell, "id", "features")
-    spilled = spilled.union(fillers)
+    every_cell = F.explode(F.sequence(F.lit(0), F.lit(max(len(centres.value) - 1, 0))))
+    items = items.union(candidates.orderBy("id").limit(k + 1).select(every_cell, "id", "features"))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
 
-    # One row per cell, of which there are at most _MOST_CELLS. Crowded cells are cut into tiles.
-    grid = F.broadcast(blocks(queries, "query_blocks").join(blocks(spilled, "item_blocks"), "cell"))
+    # A crowded cell is cut into tiles like a whole problem. This table has one row per cell.
+    grids = F.broadcast(blocks(queries, "query_blocks").join(blocks(items, "item_blocks"), "cell"))
     tiles = _tile_rows(
-        queries.join(grid, "cell"), spilled.join(grid, "cell"), F.col("query_blocks"), F.col("item_blocks")
+        queries.join(grids, "cell"), items.join(grids, "cell"), F.col("query_blocks"), F.col("item_blocks")
     )
-    tile = ["cell", "query_block", "item_block"]
-    n_tasks = max(task_slots(spark), n_items * cells_per_item // (16 * block_rows))
-    return _merge(_match_tiles(tiles.repartition(n_tasks, *tile), tile, Ranking(k, skip_self=True)), k)
+    n_tasks = max(task_slots(spark), min(len(centres.value) // 32, _MOST_TASKS))
+    dealt = tiles.repartition(n_tasks, "cell", "query_block", "item_block")
+    return _best_of_tiles(_match_tiles(dealt, "cell", Ranking(k, skip_self=True)), k)
 
 
-def _tile_rows(
-    queries: DataFrame, items: DataFrame, query_blocks: Column, item_blocks: Column
-) -> DataFrame:
+def _grid(n_queries: int, n_items: int, fewest_tiles: int, block_rows: int) -> tuple[int, int]:
+    """The numbers of query blocks and item blocks."""
+    query_blocks, item_blocks = (max(math.ceil(n / block_rows), 1) for n in (n_queries, n_items))
+    # Any further cuts go through the longer side, so that it is the shorter one that is repeated.
+    if n_queries >= n_items:
+        return max(query_blocks, math.ceil(fewest_tiles / item_blocks)), item_blocks
+    return query_blocks, max(item_blocks, math.ceil(fewest_tiles / query_blocks))
+
+
+def _tile_rows(queries: DataFrame, items: DataFrame, query_blocks: Column, item_blocks: Column) -> DataFrame:
     """Send each query to every tile in its row of the grid, and each item to those in its column."""
 
     def every(blocks: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), blocks - 1))
 
-    query_rows = queries.select(
-        "*", hash_bucket(query_blocks, "query_id").alias("query_block"), every(item_blocks).alias("item_block")
+    query_rows = queries.withColumn("query_block", hash_bucket(query_blocks, "query_id"))
+    item_rows = items.withColumn("item_block", hash_bucket(item_blocks, "item_id"))
+    return query_rows.withColumn("item_block", every(item_blocks)).unionByName(
+        item_rows.withColumn("query_block", every(query_blocks)), allowMissingColumns=True
     )
-    item_rows = items.select(
-        "*", hash_bucket(item_blocks, "item_id").alias("item_block"), every(query_blocks).alias("query_block")
-    )
-    return query_rows.unionByName(item_rows, allowMissingColumns=True)
 
 
-def _match_tiles(tiles: DataFrame, tile: list[str], ranking: Ranking) -> DataFrame:
+def _match_tiles(tiles: DataFrame, group: str, ranking: Ranking) -> DataFrame:
     def match(rows: pa.Table) -> pa.Table:
-        return _match_tile(rows, ranking)
+        return match_tile(rows, ranking)
 
-    return (
-        tiles.select(*tile, "query_id", "item_id", "features")
-        .groupBy(*tile)
-        .applyInArrow(match, "query_id bigint, place int, item_id bigint, score double")
-    )
+    tile = [group, "query_block", "item_block"]
+    rows = tiles.select(*tile, "query_id", "item_id", "features")
+    return rows.groupBy(*tile).applyInArrow(match, MATCH_SCHEMA)
 
 
-def _merge(matches: DataFrame, k: int) -> DataFrame:
+def _best_of_tiles(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["query_id"], [F.desc("score"), "item_id"], k)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return values.flatten().to_numpy().astype(np.float64).reshape(len(values), -1)
+def _draw_centres(directions: DataFrame) -> np.ndarray:
+    """Some of the vectors at random, so that cells are small where vectors are dense."""
+    n_directions = directions.count()
+    n_cells = min(math.ceil(math.sqrt(n_directions) / 2), _MOST_CELLS)
+    shortlist = directions.sample(min(1.0, 2 * (n_cells + 50) / max(n_directions, 1)), seed=0)
+    return np.array([row.features for row in shortlist.orderBy(F.xxhash64("id")).take(n_cells)])
+
+
+def _in_cells(vectors: DataFrame, centres: Broadcast, n_nearest: int) -> DataFrame:
+    """``(cell, id, features)`` for each vector and each of its nearest cells."""
+    assign = partial(_nearest_cells, centres=centres, n_nearest=n_nearest)
+    schema = "id bigint, features array<double>, cells array<int>"
+    placed = materialize(vectors.select("id", "features").mapInArrow(assign, schema))
+    return placed.select(F.explode("cells"), "id", "features")
 
 
 def _nearest_cells(
-    batches: Iterator[pa.RecordBatch], centres, n_nearest: int
+    batches: Iterator[pa.RecordBatch], centres: Broadcast, n_nearest: int
 ) -> Iterator[pa.RecordBatch]:
-    matrix = centres.value
-    n_nearest = min(n_nearest, len(matrix))
-    step = max(8 * _SCORES_IN_CACHE // max(len(matrix), 1), 1)
     for batch in batches:
-        vectors = _matrix(batch["features"])
-        nearest = [
-            np.argpartition(vectors[start : start + step] @ matrix.T, -n_nearest)[:, -n_nearest:].ravel()
-            for start in range(0, len(vectors), step)
-        ]
-        offsets = np.arange(len(vectors) + 1) * n_nearest
+        vectors, n_cells = as_matrix(batch["features"]), len(centres.value)
+        kept = min(n_nearest, n_cells)
+        pieces = np.array_split(vectors, math.ceil(len(vectors) * n_cells / _CELL_SCORES_AT_ONCE))
+        nearest = [np.argpartition(piece @ centres.value.T, -kept)[:, -kept:].ravel() for piece in pieces]
+        offsets = np.arange(len(vectors) + 1) * kept
         cells = pa.ListArray.from_arrays(offsets, np.concatenate(nearest).astype(np.int32))
         yield batch.append_column("cells", cells)
-
-
-def _match_tile(rows: pa.Table, ranking: Ranking) -> pa.Table:
-    """Rank a tile's items for its queries. A row with both ids is an excluded pair."""
-    has_query, has_item = (rows[key].is_valid().to_numpy() for key in ("query_id", "item_id"))
-    query_rows, item_rows = rows.filter(has_query & ~has_item), rows.filter(has_item & ~has_query)
-    if not (query_rows.num_rows and item_rows.num_rows):
-        return _matches([], [], [], [])
-    query_ids, at = np.unique(query_rows["query_id"].to_numpy(), return_index=True)
-    queries = _matrix(query_rows["features"])[at]
-    item_ids, at = np.unique(item_rows["item_id"].to_numpy(), return_index=True)
-    items = _matrix(item_rows["features"])[at]
-
-    pairs = rows.filter(has_query & has_item)
-    banned = [pairs[key].to_numpy() for key in ("query_id", "item_id")]
-    if ranking.skip_self:
-        banned = [np.concatenate([ids, query_ids]) for ids in banned]
-    best, found = _best_columns(queries, items, _flat_cells(query_ids, item_ids, *banned), ranking)
-
-    # A matrix product may round a pair differently from one tile to the next. This sum does not.
-    scores = _rounded(sum(queries[:, [i]] * items[best, i] for i in range(items.shape[1])), ranking)
-    order = np.lexsort((best, np.where(found, -scores, np.inf)))
-    best, found, scores = (np.take_along_axis(a, order, axis=1) for a in (best, found, scores))
-    query_at, place = np.nonzero(found)
-    return _matches(query_ids[query_at], place + 1, item_ids[best[found]], scores[found])
-
-
-def _matches(query_ids, places, item_ids, scores) -> pa.Table:
-    schema = {"query_id": pa.int64(), "place": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
-    return pa.table([query_ids, places, item_ids, scores], schema=pa.schema(schema))
-
-
-def _rounded(scores: np.ndarray, ranking: Ranking) -> np.ndarray:
-    return scores if ranking.decimals is None else np.round(scores, ranking.decimals)
-
-
-def _flat_cells(
-    row_ids: np.ndarray, column_ids: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """The sorted positions of id pairs in the flattened score matrix, for those that are in it."""
-    row_at = np.searchsorted(row_ids, rows).clip(max=len(row_ids) - 1)
-    column_at = np.searchsorted(column_ids, columns).clip(max=len(column_ids) - 1)
-    inside = (row_ids[row_at] == rows) & (column_ids[column_at] == columns)
-    return np.sort((row_at * len(column_ids) + column_at)[inside])
-
-
-def _best_columns(
-    queries: np.ndarray, items: np.ndarray, banned: np.ndarray, ranking: Ranking
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per query the columns of its best items, and which of those places could be filled."""
-    width = len(items)
-    _, first, group = np.unique(items, axis=0, return_index=True, return_inverse=True)
-    copies = np.flatnonzero(first[group] != np.arange(width))
-    best = np.empty((len(queries), min(ranking.k, width)), dtype=np.int64)
-    found = np.empty(best.shape, dtype=bool)
-    step = max(_SCORES_IN_CACHE // width, 4)
-    for start in range(0, len(queries), step):
-        stop = min(start + step, len(queries))
-        scores = _rounded(queries[start:stop] @ items.T, ranking)
-        # Equal vectors must tie exactly, wherever in the matrix they stand.
-        scores[:, copies] = scores[:, first[group[copies]]]
-        low, high = np.searchsorted(banned, [start * width, stop * width])
-        np.put(scores, banned[low:high] - start * width, -np.inf)
-        each = np.arange(stop - start)
-        for place in range(best.shape[1]):
-            best[start:stop, place] = winners = scores.argmax(axis=1)
-            found[start:stop, place] = scores[each, winners] > -np.inf
-            scores[each, winners] = -np.inf
-    return best, found

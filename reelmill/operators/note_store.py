@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.notes import NOTE_FIELDS, OK, highest_id, is_method, replay_calls
+from reelmill.operators.note_calls import NOTE_FIELDS, OK, is_method
+from reelmill.operators.note_replay import replay_calls
+from reelmill.operators.notes import highest_id
 from reelmill.sources import storage
 from reelmill.sources.files import write_table
 from reelmill.sources.tables import SCHEMAS
@@ -62,26 +64,32 @@ class NoteStore:
         An earlier call is ignored if it has been seen. If not, history cannot be rewritten for it,
         and it is set aside as ``out_of_order``.
         """
+        last_id = self.table.properties.get("last_id", 0)
         last_call_id = self.table.properties.get("last_call_id")
         is_new = F.lit(True) if last_call_id is None else F.col("call_id") > last_call_id
-        last_id = self.table.properties.get("last_id", 0)
-        outcomes, last_id = replay_calls(self.notes().select("id"), last_id, calls.where(is_new))
-        if last_call_id is not None:
-            outcomes = outcomes.unionByName(self._unseen(calls.where(~is_new)), allowMissingColumns=True)
-
+        newest, oldest_of_the_rest = calls.agg(
+            F.max(F.when(is_new, F.col("call_id"))), F.min(F.when(~is_new, F.col("call_id")))
+        ).first()
+
+        outcomes, last_id = replay_calls(self.notes(), last_id, calls.where(is_new))
+        if oldest_of_the_rest is not None:
+            stragglers = self._unseen(calls.where(~is_new), oldest_of_the_rest)
+            outcomes = outcomes.unionByName(stragglers, allowMissingColumns=True)
         written = write_table(outcomes, storage.child(self._journal, f"version={self.table.version + 1}"))
-        changes = written.where((F.col("outcome") == OK) & ~is_method("GET"))
-        newest = written.where(is_new).agg(F.max("call_id")).first()[0]
+
+        writes = written.where((F.col("outcome") == OK) & ~is_method("GET"))
         self.table.upsert(
-            changes.withColumns({"id": F.col("note_id"), "deleted": is_method("DELETE")}),
+            writes.withColumns({"id": F.col("note_id"), "deleted": is_method("DELETE")}),
             last_id=last_id,
             last_call_id=last_call_id if newest is None else newest,
             **properties,
         )
 
-    def _unseen(self, earlier: DataFrame) -> DataFrame:
-        earlier = earlier.select("call_id", "http_method", "id_text", "payload")
-        lowest = earlier.agg(F.min("call_id")).first()[0]
-        seen = self.calls().where(F.col("call_id") >= F.lit(lowest)).select("call_id")
-        verdict = {"outcome": F.lit(OUT_OF_ORDER), "reason": F.lit("later calls were applied first")}
-        return earlier.distinct().join(seen, "call_id", "left_anti").withColumns(verdict)
+    def _unseen(self, calls: DataFrame, oldest: int) -> DataFrame:
+        seen = self.calls().where(F.col("call_id") >= oldest)
+        return (
+            calls.select("call_id", "http_method", "id_text", "payload")
+            .distinct()
+            .join(seen, "call_id", "left_anti")
+            .withColumns({"outcome": F.lit(OUT_OF_ORDER), "reason": F.lit("later calls were applied first")})
+        )

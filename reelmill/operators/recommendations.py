@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.ratings import is_like
 from reelmill.operators.factorization import FactorModel
-from reelmill.operators.joins import FactTable, lookup_join
-from reelmill.operators.matching import Ranking, approximate_neighbours, best_matches, unit_vectors
+from reelmill.operators.joins import lookup_join
+from reelmill.operators.matching import approximate_neighbours, best_matches, unit_vectors
 from reelmill.operators.ordering import number_rows, top_k
+from reelmill.operators.tile_scores import Ranking
 from reelmill.sources.storage import materialize
 
 SIMILARITY_DECIMALS = 9
@@ -72,18 +73,18 @@ def popular_unseen(ratings: DataFrame, known_users: DataFrame, k: int = 10) -> D
     fans = likes.agg((-F.count_distinct("user_id")).alias("minus_fans"))
     chart, chart_size = number_rows(fans, ["minus_fans", "movie_id"], "chart_no")
 
-    pairs = ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id").distinct()
-    cold = lookup_join(pairs, known_users.select("user_id"), "user_id", "left_anti", spread_by=["movie_id"])
-    rated = FactTable(materialize(cold), ["user_id"]).join(chart, "movie_id", "left", chart_size)
-    depth = F.least(F.count("chart_no") + k, F.lit(chart_size))
+    named = ratings.where(F.col("user_id").isNotNull())
+    cold = lookup_join(named, known_users.select("user_id"), "user_id", "left_anti", spread_by=["row_id"])
+    pairs = materialize(cold.select("user_id", "movie_id").distinct())
+    rated = lookup_join(pairs, chart, "movie_id", "left", spread_by=["user_id"])
     candidates = (
         rated.groupBy("user_id")
-        .agg(depth.alias("depth"))
+        .agg(F.least(F.count("chart_no") + k, F.lit(chart_size)).alias("depth"))
         .where(F.col("depth") > 0)
         .select("user_id", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)).alias("chart_no"))
         .join(rated, ["user_id", "chart_no"], "left_anti")
     )
-    chosen = FactTable(top_k(candidates, ["user_id"], ["chart_no"], k), ["user_id"])
-    return chosen.join(chart, "chart_no", n_lookup_rows=chart_size).select(
+    chosen = top_k(candidates, ["user_id"], ["chart_no"], k)
+    return lookup_join(chosen, chart, "chart_no", spread_by=["user_id"]).select(
         "user_id", "place", "movie_id", (-F.col("minus_fans")).alias("n_fans")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.factorization import SIDES, FactorModel
 from reelmill.operators.joins import FactTable, lookup_join
-from reelmill.operators.least_squares import solution_schema, solve_side, stored_pairs, total_loss
+from reelmill.operators.least_squares import solution_schema, solve_side, store_pairs, total_loss
 from reelmill.sources import storage
 from reelmill.sources.files import write_table
 
@@ -41,7 +41,7 @@ def refit(
         movies = saved(finished[-1], "movie") if finished else start.movies
         known = start.movies.select("movie_id")
         used = lookup_join(ratings, known, "movie_id", "left_semi", spread_by=["row_id"])
-        with stored_pairs(used) as pairs:
+        with store_pairs(used).reusing_shuffles() as pairs:
             for place in places[len(finished) :]:
                 movies = solve(pairs, place, "movie", solve(pairs, place, "user", movies))
                 storage.mark_finished(spark, place)

@@ -12,23 +12,18 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.clock import floor_div, micros, period_number, period_start
+from reelmill.functions.clock import micros, period_start
 from reelmill.functions.labels import bound_label, endpoint_label, measured_duration, status_class
 from reelmill.operators.ordering import with_running_total
-from reelmill.session import shuffle_partitions
-from reelmill.sources.storage import materialize
 
 # The upper bounds of the duration histogram's buckets, in seconds.
-DURATION_BOUNDS = (
-    0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, math.inf,
-)
+DURATION_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, math.inf)
 ROUTE_LABELS = ("http_method", "endpoint")
 COUNTER_LABELS = (*ROUTE_LABELS, "http_status")
 
-_TICKS_PER_SLICE = 360
 _PATHS_TRACKED = 10_000
 
 
@@ -158,65 +153,6 @@ def frequent_paths(requests: DataFrame, least_share: float = 0.0015) -> DataFram
     )
 
 
-def sample_counters(
-    requests: DataFrame,
-    interval: timedelta = timedelta(seconds=10),
-    labels: Sequence[str] = COUNTER_LABELS,
-) -> DataFrame:
-    """Each instance's running ``total`` per combination of labels, as a scraper would have read it.
-
-    A series has a row at every ``tick`` from its first request to its instance's last, counting the
-    requests strictly before the tick. Time is cut into slices that each start from the total so far,
-    so the running sums and the filling of quiet ticks are spread over series and slices alike.
-    """
-    series = ["instance", *labels]
-    tick, slice_no = F.col("tick"), F.col("slice_no")
-    counts = materialize(
-        requests.groupBy(*series, (period_number("ts", interval) + 1).alias("tick"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("slice_no", floor_div(tick, _TICKS_PER_SLICE))
-    )
-    # Ranges leave each task with a short stretch of time, so the result can be written as it is.
-    changes = counts.unionByName(materialize(_slice_limits(counts, series))).repartitionByRange(
-        shuffle_partitions(requests.sparkSession), "slice_no", *series
-    )
-    in_slice = Window.partitionBy("slice_no", *series).orderBy("tick")
-    next_change = F.coalesce(F.lead(tick).over(in_slice), (slice_no + 1) * _TICKS_PER_SLICE)
-    return (
-        changes.withColumns({"total": F.sum("n").over(in_slice), "until": next_change - 1})
-        .where(F.col("n").isNotNull() & (tick <= F.col("until")))
-        .select(*series, F.explode(F.sequence(tick, "until")).alias("tick"), "total")
-        .withColumn("tick", F.timestamp_micros(tick * micros(interval)))
-    )
-
-
-def _slice_limits(counts: DataFrame, series: list[str]) -> DataFrame:
-    """Rows that open each later slice of a series with its total so far, and one that ends it.
-
-    The ending row has a null ``n``, and stands at the tick after the instance's last.
-    """
-    slice_no, end = F.col("slice_no"), F.col("end")
-    busy = counts.groupBy(*series, "slice_no").agg(F.sum("n").alias("n"), F.max("tick").alias("tick"))
-    over_time = Window.partitionBy(*series).orderBy("slice_no")
-    handed_on = busy.select(
-        *series,
-        "slice_no",
-        F.sum("n").over(over_time).alias("n"),
-        F.lead(slice_no).over(over_time).alias("next_busy"),
-    ).join(busy.groupBy("instance").agg((F.max("tick") + 1).alias("end")), "instance")
-
-    until = F.coalesce("next_busy", floor_div(end - 1, _TICKS_PER_SLICE))
-    openings = (
-        handed_on.where(slice_no < until)
-        .select(*series, "n", F.explode(F.sequence(slice_no + 1, until)).alias("slice_no"))
-        .withColumn("tick", slice_no * _TICKS_PER_SLICE)
-    )
-    endings = handed_on.where(F.col("next_busy").isNull()).select(
-        *series, floor_div(end, _TICKS_PER_SLICE).alias("slice_no"), end.alias("tick")
-    )
-    return openings.unionByName(endings, allowMissingColumns=True)
-
-
 def _without_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])

@@ -1,12 +1,11 @@
-"""Queries over time series: an index of ``(series_id, metric, label_set)`` and its samples.
+"""Selecting, aligning and summarising time series.
 
-No operator orders a whole series in one task. Windows run within slices of time, and only one or
-two rows per slice are brought together per series to join the slices up.
+The store is an index of ``(series_id, metric, label_set)`` and samples of ``(series_id, ts, val)``.
+No operator orders a whole series in one task: windows run within slices of time.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -14,26 +13,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.clock import (
-    floor_div,
-    instant,
-    micros,
-    micros_between,
-    period_number,
-    period_start,
-)
-from reelmill.functions.labels import bound_value, label, label_text, present_labels
-from reelmill.functions.numbers import is_finite
+from reelmill.functions.clock import instant, micros, period_number, period_start
+from reelmill.functions.labels import label, label_text, present_labels
+from reelmill.functions.numbers import floor_div, is_finite
 from reelmill.operators.joins import lookup_join
 
 FIVE_MINUTES = timedelta(minutes=5)
-COUNTER_SUFFIXES = ("_total", "_count", "_sum", "_bucket")
+SLICE = timedelta(minutes=15)
 
-# How often the monitor scrapes the targets of a job.
-SCRAPE_INTERVALS = {"api": timedelta(seconds=10)}
-DEFAULT_SCRAPE_INTERVAL = timedelta(seconds=15)
-
-_SLICE = timedelta(minutes=15)
 _STEPS_PER_SLICE = 256
 
 
@@ -178,9 +165,13 @@ def cardinality(series: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def spans(samples: DataFrame) -> DataFrame:
-    """Each clean sample with the ``next_ts`` and ``next_val`` of its series; null at the end."""
+    """Each clean sample with the ``next_ts`` and ``next_val`` of its series; null at the end.
+
+    A slice's last sample finds its successor in a table with one row per slice, so that is all that
+    is ever ordered per series.
+    """
     slice_key = ["series_id", "slice_no"]
-    sliced = clean_samples(samples).withColumn("slice_no", period_number("ts", _SLICE))
+    sliced = clean_samples(samples).withColumn("slice_no", period_number("ts", SLICE))
     sliced = sliced.repartition(*slice_key)
     in_slice = Window.partitionBy(*slice_key).orderBy("ts")
     inner = sliced.select(
@@ -206,184 +197,3 @@ def spans(samples: DataFrame) -> DataFrame:
         F.lead("first_val").over(over_slices),
     )
     return inner.union(bridges)
-
-
-def counter_gains(samples: DataFrame) -> DataFrame:
-    """What a counter gained over each span. After a ``restart`` from zero that is its new value."""
-    restart = F.col("next_val") < F.col("val")
-    gain = F.when(restart, F.col("next_val")).otherwise(F.col("next_val") - F.col("val"))
-    closed = spans(samples).where(F.col("next_ts").isNotNull())
-    return closed.select("series_id", "ts", "next_ts", gain.alias("gain"), restart.alias("restart"))
-
-
-def is_counter() -> Column:
-    """Whether a row of the series index is a counter, going by its name."""
-    return F.greatest(*(F.col("metric").endswith(suffix) for suffix in COUNTER_SUFFIXES))
-
-
-def counter_rates(samples: DataFrame, window: timedelta = FIVE_MINUTES) -> DataFrame:
-    """Each counter's increase per window. A gain belongs to the window of its later sample."""
-    return (
-        counter_gains(samples)
-        .groupBy("series_id", period_start("next_ts", window).alias("window_start"))
-        .agg(
-            F.sum("gain").alias("increase"),
-            (F.sum("gain") / window.total_seconds()).alias("per_second"),
-            F.count_if("restart").alias("n_restarts"),
-        )
-    )
-
-
-def _increases(series: DataFrame, samples: DataFrame, window: timedelta) -> DataFrame:
-    """``counter_rates`` of some series, with their columns."""
-    return with_series(counter_rates(samples_of(samples, series), window), series, "window_start")
-
-
-def error_ratios(series: DataFrame, samples: DataFrame, window: timedelta = FIVE_MINUTES) -> DataFrame:
-    """Traffic and server errors per handler and window, from the request counters of all servers."""
-    counters = series.select(
-        "series_id", label("handler").alias("handler"), (label("status") == "5xx").alias("failed")
-    ).where(F.col("handler").isNotNull())
-    return (
-        _increases(counters, samples, window)
-        .groupBy("handler", "window_start")
-        .agg(
-            F.sum("increase").alias("n_requests"),
-            F.sum(F.when(F.col("failed"), F.col("increase")).otherwise(0.0)).alias("n_errors"),
-        )
-        .withColumn("error_ratio", F.try_divide("n_errors", "n_requests"))
-    )
-
-
-def bucket_quantiles(
-    series: DataFrame, samples: DataFrame, percents: tuple[int, ...] = (50, 95)
-) -> DataFrame:
-    """Hourly quantiles per handler, interpolated within the buckets of a cumulative histogram.
-
-    A quantile that falls in the last, open bucket is given as the highest finite bound.
-    """
-    buckets = series.select(
-        "series_id", label("handler").alias("handler"), bound_value(label("le")).alias("bound")
-    ).dropna()
-    group = ["handler", "hour_start"]
-    bound, count, n_requests = F.col("bound"), F.col("count"), F.col("n_requests")
-    upwards = Window.partitionBy(*group).orderBy("bound")
-    counts = (
-        _increases(buckets, samples, timedelta(hours=1))
-        .groupBy("handler", F.col("window_start").alias("hour_start"), "bound")
-        .agg(F.sum("increase").alias("count"))
-        # Buckets are scraped one by one, so a higher one can lag behind a lower one.
-        .withColumn("count", F.max(count).over(upwards))
-        .withColumns(
-            {
-                "bound_below": F.lag(bound, default=0.0).over(upwards),
-                "count_below": F.lag(count, default=0.0).over(upwards),
-                "n_requests": F.max(F.when(bound == math.inf, count)).over(Window.partitionBy(*group)),
-            }
-        )
-        .where(n_requests > 0)
-    )
-
-    def quantile(percent: int) -> Column:
-        target = n_requests * percent / 100
-        low, below = F.col("bound_below"), F.col("count_below")
-        inside = low + (bound - low) * F.try_divide(target - below, count - below)
-        estimate = F.when(bound == math.inf, low).otherwise(inside)
-        return F.min_by(estimate, F.when(count >= target, bound)).alias(f"p{percent}")
-
-    return (
-        counts.groupBy(*group)
-        .agg(F.max(n_requests).alias("n_requests"), *map(quantile, percents), F.min(bound).alias("lowest"))
-        .where(F.col("lowest") < math.inf)
-        .drop("lowest")
-    )
-
-
-def scrape_gaps(
-    series: DataFrame,
-    samples: DataFrame,
-    intervals: Mapping[str, timedelta] = SCRAPE_INTERVALS,
-    default_interval: timedelta = DEFAULT_SCRAPE_INTERVAL,
-) -> DataFrame:
-    """Consecutive samples more than one and a half scrape intervals apart, and the scrapes missed."""
-    by_job = (F.when(label("job") == job, micros(every)) for job, every in intervals.items())
-    expected = series.select(
-        "series_id", F.coalesce(*by_job, F.lit(micros(default_interval))).cast("long").alias("interval")
-    )
-    shortest = micros(min([default_interval, *intervals.values()]))
-    apart = spans(samples).withColumn("apart", micros_between("ts", "next_ts"))
-    return (
-        with_series(apart.where(2 * F.col("apart") > 3 * shortest), expected)
-        .where(2 * F.col("apart") > 3 * F.col("interval"))
-        .select(
-            "series_id",
-            F.col("ts").alias("gap_start"),
-            F.col("next_ts").alias("gap_end"),
-            F.expr("(2 * apart + `interval`) DIV (2 * `interval`) - 1").alias("n_missed"),
-        )
-    )
-
-
-def merge_runs(flagged: DataFrame) -> DataFrame:
-    """Merge spans ``(series_id, ts, next_ts, level)`` into runs in which each begins as the last ends.
-
-    A run has its ``started_at``, ``last_ts``, ``ended_at``, ``n_spans`` and ``peak`` level.
-    """
-
-    def merge(runs: DataFrame, keys: list[str]) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy("started_at")
-        begins = ~F.lag("ended_at").over(in_order).eqNullSafe(F.col("started_at"))
-        return (
-            runs.withColumn("begins", begins.cast("int"))
-            .withColumn("run_no", F.sum("begins").over(in_order))
-            .groupBy(*keys, "run_no")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("last_ts").alias("last_ts"),
-                F.max_by("ended_at", "started_at").alias("ended_at"),
-                F.sum("n_spans").alias("n_spans"),
-                F.max("peak").alias("peak"),
-            )
-        )
-
-    single_spans = flagged.select(
-        "series_id",
-        period_number("ts", _SLICE).alias("part"),
-        F.col("ts").alias("started_at"),
-        F.col("ts").alias("last_ts"),
-        F.col("next_ts").alias("ended_at"),
-        F.lit(1).alias("n_spans"),
-        F.col("level").alias("peak"),
-    )
-    in_slices = merge(single_spans, ["series_id", "part"])
-    # Only a slice's first run and one that leaves it can go on elsewhere. Those meet per series,
-    # under a null part; all others stay with their slice and come out of the second merge unchanged.
-    stays = (F.col("run_no") > 1) & (period_number("ended_at", _SLICE) == F.col("part"))
-    regrouped = in_slices.withColumn("part", F.when(stays, F.col("part")))
-    return merge(regrouped, ["series_id", "part"]).drop("part", "run_no")
-
-
-def _with_instance(runs: DataFrame, series: DataFrame) -> DataFrame:
-    return with_series(runs, series.select("series_id", label("instance").alias("instance")), "started_at")
-
-
-def outages(series: DataFrame, samples: DataFrame) -> DataFrame:
-    """The longest runs of consecutive samples with the value 0 in each of the series."""
-    down = spans(samples_of(samples, series)).where(F.col("val") == 0)
-    return _with_instance(merge_runs(down.withColumnRenamed("val", "level")), series).select(
-        "series_id",
-        "started_at",
-        "instance",
-        F.col("last_ts").alias("last_down_at"),
-        F.col("ended_at").alias("recovered_at"),
-        F.col("n_spans").alias("n_failed"),
-    )
-
-
-def busy_episodes(series: DataFrame, samples: DataFrame, least_percent: float) -> DataFrame:
-    """The longest runs of spans in which counters of CPU seconds grew by that share of the time."""
-    usage = 100 * F.col("gain") / (micros_between("ts", "next_ts") / 1e6)
-    busy = counter_gains(samples_of(samples, series)).withColumn("level", usage)
-    return _with_instance(merge_runs(busy.where(F.col("level") >= least_percent)), series).select(
-        "series_id", "started_at", "instance", "ended_at", "n_spans", F.col("peak").alias("peak_usage")
-    )

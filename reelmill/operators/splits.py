@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.numbers import uniform_hash
+from reelmill.functions.numbers import floor_div, uniform_hash
 from reelmill.operators.joins import FactTable
 from reelmill.operators.ordering import is_among_first, number_rows, with_running_total
 from reelmill.session import concurrently
@@ -53,7 +53,7 @@ def cut(
 def per_user_split(ratings: DataFrame, one_in: int = 5) -> DataFrame:
     """Hold out the latest of every ``one_in`` ratings of each user, rounded down."""
     numbered = with_running_total(ratings, ["rated_at", "row_id"], F.lit(1), keys=["user_id"])
-    n_train = F.col("total") - F.expr(f"total DIV {int(one_in)}")
+    n_train = F.col("total") - floor_div(F.col("total"), one_in)
     return (
         numbered.withColumn("split", split_label(F.col("total_before") < n_train))
         .withColumnRenamed("total_before", "user_pos")

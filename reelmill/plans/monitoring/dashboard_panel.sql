@@ -4,8 +4,10 @@ WITH
 -- with: samples
 ,
 steps AS (
-    SELECT CASE WHEN metric = 'http_request_duration_seconds_count' AND labels['handler'] = '/predictions/' THEN 'A'
-                WHEN metric = 'process_cpu_seconds_total' AND labels['instance'] = 'localhost:9090' THEN 'B'
+    SELECT CASE WHEN metric = 'http_request_duration_seconds_count' AND labels['handler'] = '/predictions/'
+                THEN 'A'
+                WHEN metric = 'process_cpu_seconds_total' AND labels['instance'] = 'localhost:9090'
+                THEN 'B'
            END AS ref_id,
            series_id, labels['instance'] AS instance, step_us
     FROM series CROSS JOIN generate_series(

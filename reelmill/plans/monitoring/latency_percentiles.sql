@@ -7,5 +7,6 @@ hours AS (
     FROM logged WHERE duration_s IS NOT NULL GROUP BY 1, 2
 )
 SELECT endpoint, hour_start, n_timed, sorted[(50 * n_timed + 99) // 100] AS p50,
-       sorted[(95 * n_timed + 99) // 100] AS p95, sorted[(99 * n_timed + 99) // 100] AS p99, sorted[-1] AS max_s
+       sorted[(95 * n_timed + 99) // 100] AS p95, sorted[(99 * n_timed + 99) // 100] AS p99,
+       sorted[-1] AS max_s
 FROM hours

@@ -5,12 +5,16 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmill.functions.labels import label_text
 from reelmill.operators import requests
 from reelmill.operators.requests import COUNTER_LABELS, ROUTE_LABELS
-from reelmill.sources.files import write_by_hour
+from reelmill.operators.scraping import SCRAPE_INTERVAL, handler_series, sample_counters
+from reelmill.session import concurrently
+from reelmill.sources.files import write_by_hour, write_table
 from reelmill.sources.storage import child, output_folder
-from reelmill.sources.tables import read_table
+from reelmill.sources.tables import read_table, table_path
 
 
 def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -53,9 +57,40 @@ def sample_request_counters(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    interval: timedelta = timedelta(seconds=10),
+    interval: timedelta = SCRAPE_INTERVAL,
 ) -> DataFrame:
     """Record each server's running request totals at every interval, in ``samples`` by the hour."""
     folder = output_folder(spark, output_dir, "sample_request_counters")
-    samples = requests.sample_counters(_requests(spark, data_dir, "ts", "instance", *COUNTER_LABELS), interval)
+    samples = sample_counters(_requests(spark, data_dir, "ts", "instance", *COUNTER_LABELS), interval)
     return write_by_hour(samples, child(folder, "samples"), "tick", rebalance=False)
+
+
+def scrape_request_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    job: str = "api",
+    interval: timedelta = SCRAPE_INTERVAL,
+) -> DataFrame:
+    """Rebuild the servers' per-handler time series from the access log, and list what was stored.
+
+    The output folder is a data folder for the time series jobs, so dashboards can be drawn for times
+    at which the monitor was down, or compared with what it scraped.
+    """
+    folder = output_folder(spark, output_dir, "scrape_request_log")
+    logged = _requests(spark, data_dir, "ts", "instance", *COUNTER_LABELS, "duration_s")
+    index, samples = handler_series(logged, job, interval)
+    index, samples = concurrently(
+        spark,
+        lambda: write_table(index, table_path(folder, "metric_series")),
+        lambda: write_by_hour(samples, table_path(folder, "metric_samples"), "ts", rebalance=False),
+    )
+    extents = samples.groupBy("series_id").agg(
+        F.count("*").alias("n_samples"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("val", "ts").alias("last_val"),
+    )
+    named = index.select("series_id", "metric", label_text().alias("label_text"))
+    return named.join(extents, "series_id").drop("series_id")

@@ -13,5 +13,6 @@ ticks AS (
           FROM counts GROUP BY 1, 2, 3, 4)
 )
 SELECT instance, http_method, endpoint, http_status, make_timestamptz(tick_no * 10000000) AS tick,
-       sum(n) OVER (PARTITION BY instance, http_method, endpoint, http_status ORDER BY tick_no)::BIGINT AS total
+       sum(n) OVER (
+           PARTITION BY instance, http_method, endpoint, http_status ORDER BY tick_no)::BIGINT AS total
 FROM ticks LEFT JOIN counts USING (instance, http_method, endpoint, http_status, tick_no)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.clock import instant, period_start
-from reelmill.operators import series
+from reelmill.operators import counters, health, series
 from reelmill.operators.series import FIVE_MINUTES, Selector
 from reelmill.sources.files import write_by_hour
 from reelmill.sources.storage import child, output_folder
@@ -99,31 +99,31 @@ def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_rates(spark: SparkSession, data_dir: str, *, window: timedelta = FIVE_MINUTES) -> DataFrame:
     """Turn running counters into increases and rates per window that survive server restarts."""
     index, samples = _store(spark, data_dir)
-    return series.counter_rates(series.samples_of(samples, index.where(series.is_counter())), window)
+    return counters.counter_rates(series.samples_of(samples, index.where(counters.is_counter())), window)
 
 
 def fleet_error_ratio(spark: SparkSession, data_dir: str, *, window: timedelta = FIVE_MINUTES) -> DataFrame:
     """Add up the request counters of all servers into traffic and server-error share per handler."""
-    return series.error_ratios(*_store(spark, data_dir, "http_requests_total"), window)
+    return counters.error_ratios(*_store(spark, data_dir, "http_requests_total"), window)
 
 
 def bucket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each handler's hourly median and 95th percentile from all servers' histogram buckets."""
-    return series.bucket_quantiles(*_store(spark, data_dir, "http_request_duration_seconds_bucket"))
+    return counters.bucket_quantiles(*_store(spark, data_dir, "http_request_duration_seconds_bucket"))
 
 
 def target_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods in which the monitor could not scrape a target."""
-    return series.outages(*_store(spark, data_dir, "up"))
+    return health.outages(*_store(spark, data_dir, "up"))
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes in each series, measured against its job's scrape interval."""
-    return series.scrape_gaps(*_store(spark, data_dir))
+    return health.scrape_gaps(*_store(spark, data_dir))
 
 
 def cpu_threshold_episodes(
     spark: SparkSession, data_dir: str, *, least_percent: float = RED_THRESHOLD
 ) -> DataFrame:
     """Find the periods in which a process's CPU use stayed at or above the red threshold."""
-    return series.busy_episodes(*_store(spark, data_dir, "process_cpu_seconds_total"), least_percent)
+    return health.busy_episodes(*_store(spark, data_dir, "process_cpu_seconds_total"), least_percent)

@@ -2,7 +2,8 @@
 raw_calls AS (
     SELECT DISTINCT *,
            CASE WHEN regexp_full_match(id_text, '[0-9]{1,18}') THEN nullif(id_text::BIGINT, 0) END AS id,
-           CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS body
+           CASE WHEN json_valid(payload)
+                THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS body
     FROM note_calls
 ),
 last_values AS (
@@ -25,7 +26,8 @@ calls AS (
            CASE WHEN body IS NULL THEN ['payload'] ELSE list_filter([
                CASE WHEN length(title) BETWEEN 3 AND 50 THEN NULL ELSE 'title' END,
                CASE WHEN length(description) BETWEEN 3 AND 50 THEN NULL ELSE 'description' END,
-               CASE WHEN length(completed) <= 8 THEN NULL ELSE 'completed' END], lambda f: f IS NOT NULL) END AS errors,
+               CASE WHEN length(completed) <= 8 THEN NULL ELSE 'completed' END
+           ], lambda f: f IS NOT NULL) END AS errors,
            len(errors) = 0 AS valid_body
     FROM raw_calls JOIN bodies USING (call_id)
 )

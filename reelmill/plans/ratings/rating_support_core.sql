@@ -8,7 +8,8 @@ passes (user_id, movie_id, settled) AS (
     UNION ALL
     SELECT user_id, movie_id, bool_and(stays) OVER ()
     FROM (
-        SELECT *, least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY movie_id)) >= 5 AS stays
+        SELECT *, least(count(*) OVER (PARTITION BY user_id),
+                        count(*) OVER (PARTITION BY movie_id)) >= 5 AS stays
         FROM passes WHERE NOT settled)
     QUALIFY stays
 ),

@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY row_id) AS no_in_pair,
-           row_number() OVER (PARTITION BY user_id, movie_id, rating, rated_at ORDER BY row_id) AS no_in_copies,
+           row_number() OVER (
+               PARTITION BY user_id, movie_id, rating, rated_at ORDER BY row_id) AS no_in_copies,
            movie_id IN (SELECT movie_id FROM movies) AS listed
     FROM ratings
 ),

@@ -3,7 +3,8 @@ WITH
 ,
 ranked AS (
     SELECT *, row_number() OVER (
-               PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, row_id DESC) = 1 AS is_current
+               PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, row_id DESC
+           ) = 1 AS is_current
     FROM valid_ratings
 )
 SELECT movie_id, count(*) FILTER (is_current) AS n_users,

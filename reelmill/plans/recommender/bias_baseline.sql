@@ -8,7 +8,8 @@ fitted AS (
     SELECT *, 0 AS iteration, 0::DOUBLE AS user_offset, 0::DOUBLE AS movie_offset FROM valid
     UNION ALL
     SELECT user_id, movie_id, rating, mu, iteration + 1,
-           sum(rating - mu - new_offset) OVER (PARTITION BY user_id) / (count(*) OVER (PARTITION BY user_id) + 10),
+           sum(rating - mu - new_offset) OVER (PARTITION BY user_id)
+           / (count(*) OVER (PARTITION BY user_id) + 10),
            new_offset
     FROM (
         SELECT *, sum(rating - mu - user_offset) OVER (PARTITION BY movie_id)

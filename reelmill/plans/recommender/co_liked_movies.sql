@@ -10,7 +10,8 @@ measured AS (
     SELECT shared.*, n_common / (own.n_fans + other.n_fans - n_common) AS jaccard
     FROM shared JOIN fans own USING (movie_id) JOIN fans other ON other.movie_id = other_movie_id
 )
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY jaccard DESC, other_movie_id)::INT AS place,
+SELECT movie_id,
+       row_number() OVER (PARTITION BY movie_id ORDER BY jaccard DESC, other_movie_id)::INT AS place,
        other_movie_id, n_common, jaccard
 FROM measured
 QUALIFY place <= 10

@@ -22,7 +22,7 @@ from reelmill.operators.factorization import (
 )
 from reelmill.operators.refit import refit
 from reelmill.sources.files import write_table
-from reelmill.sources.storage import child, materialize, output_folder
+from reelmill.sources.storage import child, materialize, output_folder, same_place
 from reelmill.sources.tables import read_table
 
 
@@ -101,7 +101,9 @@ def fold_in_new_users(
     regularisation: float = FitSettings.regularisation,
 ) -> DataFrame:
     """Give users whom the model lacks their own vectors without retraining, and save ``model`` with them."""
-    folder = output_folder(spark, output_dir, "fold_in_new_users")
+    target = child(output_folder(spark, output_dir, "fold_in_new_users"), "model")
+    if same_place(spark, model_dir or data_dir, target):
+        raise ValueError(f"The model in {target} cannot be replaced while it is being read")
     model = load_model(spark, model_dir or data_dir)
     ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating())
     added = materialize(
@@ -110,7 +112,7 @@ def fold_in_new_users(
         )
     )
     users = model.users.unionByName(added.select("user_id", "features"))
-    save_model(FactorModel(users, model.movies, model.rank), child(folder, "model"))
+    save_model(FactorModel(users, model.movies, model.rank), target)
     return added
 
 

@@ -3,31 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial, reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.ratings import is_valid_rating
-from reelmill.operators.baseline import fit_biases
 from reelmill.operators.evaluation import rmse_against_mean
 from reelmill.operators.factorization import (
     FactorModel,
     FitSettings,
-    TrainingSet,
     by_side,
     fit_als,
     rating_counts,
     save_model,
     score_pairs,
 )
-from reelmill.operators.ordering import is_among_first
 from reelmill.operators.predictions import best_prediction
 from reelmill.operators.recommendations import recommend_unseen
-from reelmill.operators.splits import BY_ROW, BY_TIME, TRAIN_SHARE, cut, train_size
+from reelmill.operators.splits import BY_ROW, BY_TIME, TRAIN_SHARE, cut
 from reelmill.session import concurrently
 from reelmill.sources.files import write_json, write_predictions, write_table
 from reelmill.sources.storage import child, materialize, output_folder
@@ -50,7 +43,9 @@ def fit_and_save(ratings: DataFrame, folder: str, settings: FitSettings) -> Fact
     return save_model(model, child(folder, "model"), settings)
 
 
-def score_holdout(model: FactorModel, train: DataFrame, test: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def score_holdout(
+    model: FactorModel, train: DataFrame, test: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """Score the valid test rows that the model knows, and return the predictions and their metrics.
 
     ``predictions`` gets them as headed CSV, and ``metrics`` one JSON object with the ``rmse``, that
@@ -145,80 +140,3 @@ def train_and_recommend(
     ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating())
     model = fit_and_save(ratings, folder, FitSettings(seed=seed))
     return write_table(recommend_unseen(model, ratings, k), child(folder, "recommendations"))
-
-
-def bias_baseline(
-    spark: SparkSession, data_dir: str, *, iterations: int = 10, damping: float = 10.0
-) -> DataFrame:
-    """Fit the baseline that a model must beat: the mean rating plus an offset per user and movie."""
-    return fit_biases(read_table(spark, data_dir, "ratings").where(is_valid_rating()), iterations, damping)
-
-
-def _fit_and_test(training: TrainingSet, test: DataFrame, settings: FitSettings) -> tuple[FactorModel, DataFrame]:
-    model = training.fit(settings)
-    return model, materialize(rmse_against_mean(score_pairs(model, test), training.mean_rating))
-
-
-def tune_factor_model(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    seed: int = FitSettings.seed,
-    ranks: Sequence[int] = (5, 10),
-    regularisations: Sequence[float] = (0.01, 0.1, 0.3),
-) -> DataFrame:
-    """Choose rank and regularisation on a validation slice, and save the winner as ``model``.
-
-    The first 60 percent of the ratings are fitted and the next 20 validate. The rest is never read,
-    so it remains a fair test.
-    """
-    folder = output_folder(spark, output_dir, "tune_factor_model")
-    ratings = read_table(spark, data_dir, "ratings")
-    n_rows = ratings.count()
-    is_fitted, is_used = concurrently(
-        spark, *(partial(is_among_first, ratings, BY_ROW, train_size(n_rows, share)) for share in (0.6, 0.8))
-    )
-    training = TrainingSet(ratings.where(is_fitted & is_valid_rating()))
-    validation = ratings.where(is_used & ~is_fitted & is_valid_rating())
-
-    base = FitSettings(seed=seed)
-    grid = [replace(base, rank=rank, regularisation=weight) for rank, weight in product(ranks, regularisations)]
-    trials = concurrently(spark, *(partial(_fit_and_test, training, validation, each) for each in grid))
-    errors = [scores.first().rmse for _, scores in trials]
-    best = min(range(len(grid)), key=lambda i: (errors[i] is None, errors[i]))
-    save_model(trials[best][0], child(folder, "model"), grid[best])
-
-    rows = (
-        scores.select(
-            F.lit(settings.rank).alias("factor_rank"),
-            F.lit(str(settings.regularisation)).alias("regularisation"),
-            F.lit(training.n_ratings).cast("long").alias("n_fit"),
-            "*",
-            F.lit(i == best).alias("is_best"),
-        )
-        for i, (settings, (_, scores)) in enumerate(zip(grid, trials))
-    )
-    return reduce(DataFrame.union, rows)
-
-
-def rolling_backtest(
-    spark: SparkSession, data_dir: str, *, seed: int = FitSettings.seed, folds: int = 4
-) -> DataFrame:
-    """Retrain at several points in time, and test each model on the ratings that came next."""
-    ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating() & F.col("rated_at").isNotNull())
-    n_rows = ratings.count()
-    ends = [part * n_rows // (folds + 1) for part in range(1, folds + 2)]
-    up_to = concurrently(spark, *(partial(is_among_first, ratings, ("rated_at", "row_id"), n) for n in ends))
-
-    def backtest(fold: int) -> DataFrame:
-        is_train, is_used = up_to[fold - 1], up_to[fold]
-        training, test = TrainingSet(ratings.where(is_train)), ratings.where(is_used & ~is_train)
-        return _fit_and_test(training, test, FitSettings(seed=seed))[1].select(
-            F.lit(fold).alias("fold"),
-            F.lit(ends[fold - 1]).cast("long").alias("n_train"),
-            F.lit(ends[fold] - ends[fold - 1]).cast("long").alias("n_test"),
-            "*",
-        )
-
-    return reduce(DataFrame.union, concurrently(spark, *(partial(backtest, f) for f in range(1, folds + 1))))

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmill.session import task_slots
+from reelmill.session import estimated_bytes, task_slots
 
 UNREADABLE = 0
 CHUNK_BYTES = 256 * 1024
 
+_FEW_BYTES_PER_SLOT = 128 * 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 4096
 _LONGEST_HEADER = 1024
@@ -48,7 +49,8 @@ def unpack_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Data
     """
     archives = archives.select("archive_id", "zip_bytes")
     slots = task_slots(archives.sparkSession)
-    if len(archives.inputFiles()) < slots:
+    if estimated_bytes(archives) < slots * _FEW_BYTES_PER_SLOT:
+        # So little input would be read by a task or two, which would then inflate all of it.
         archives = archives.repartition(slots, "archive_id")
     schema = StructType([archives.schema["archive_id"], *StructType.fromDDL(_CHUNK_FIELDS)])
     unpack = partial(_unpack_batches, schema=to_arrow_schema(schema), chunk_bytes=chunk_bytes)

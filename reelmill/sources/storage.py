@@ -30,6 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def same_place(spark: SparkSession, path: str, other_path: str) -> bool:
+    """Whether two paths name the same file or folder, however they are spelled."""
+    file_system, target = _locate(spark, path)
+    other_system, other_target = _locate(spark, other_path)
+    return file_system.makeQualified(target).equals(other_system.makeQualified(other_target))
+
+
 def require_folder(spark: SparkSession, folder: str) -> None:
     """Raise unless the folder exists, so that a mistyped root is not silently created."""
     file_system, target = _locate(spark, folder)
@@ -113,6 +120,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage in the shared folder, also if that was named after Spark started."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job writes: ``output_dir`` if given, else a new folder in the shared one."""
     if output_dir is not None:

@@ -18,6 +18,7 @@ from reelmill.operators.requests import (
     duration_totals,
     request_counts,
 )
+from reelmill.operators.series import FIVE_MINUTES
 from reelmill.sources.tables import SCHEMAS
 from reelmill.sources.versioned import VersionedTable
 from reelmill.streaming.base import TableStream, adding_up
@@ -140,7 +141,9 @@ class ErrorAlerts(RequestStream):
         self._window = F.window("ts", window, slide)
         too_many = F.col("n_errors") * 100 > F.col("n_requests") * tolerated_percent
         self._is_flagged = (F.col("n_requests") >= least_requests) & too_many
-        schema = "endpoint string, window_start timestamp, n_requests bigint, n_errors bigint, flagged boolean"
+        schema = (
+            "endpoint string, window_start timestamp, n_requests bigint, n_errors bigint, flagged boolean"
+        )
         self.table = VersionedTable(spark, self.path("windows"), schema, self._fullest)
 
     @staticmethod
@@ -171,7 +174,7 @@ class LatestSamples(TableStream):
     """The current value of every series, and whether it has fallen behind the others."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, series: DataFrame, stale_after: timedelta = timedelta(minutes=5)
+        self, spark: SparkSession, folder: str, series: DataFrame, stale_after: timedelta = FIVE_MINUTES
     ) -> None:
         super().__init__(spark, folder)
         self._series, self._stale_after = series, stale_after

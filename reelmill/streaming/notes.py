@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.operators.note_calls import NOTE_FIELDS, is_method, valid_changes
 from reelmill.operators.note_store import NoteStore
-from reelmill.operators.notes import NOTE_FIELDS, is_method, valid_changes
 from reelmill.sources.tables import SCHEMAS
 from reelmill.sources.versioned import VersionedTable
 from reelmill.streaming.base import TableStream

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.clock import month_label
 from reelmill.functions.ratings import error_of, is_valid_rating
 from reelmill.operators.factorization import FactorModel, score_pairs
+from reelmill.operators.joins import lookup_join
 from reelmill.operators.rating_files import count_rating_lines, rating_lines_of
 from reelmill.operators.rating_reports import latest_ratings
 from reelmill.sources.archives import UNREADABLE, unpack_archives
@@ -38,13 +39,14 @@ class ArchiveIngest(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Repeats are told apart by their hashes alone, so their bytes are never shuffled.
         digest = F.sha2(F.coalesce("zip_bytes", F.lit(b"")), 256)
-        known = self.table.read().select("sha256", F.lit(False).alias("is_new"))
-        downloads = materialize(
-            batch.groupBy(digest.alias("sha256"))
-            .agg(F.min("archive_id").alias("archive_id"), F.count("*").alias("n_deliveries"))
-            .join(known, "sha256", "left")
-            .fillna({"is_new": True})
+        delivered = materialize(
+            batch.groupBy(digest.alias("sha256")).agg(
+                F.min("archive_id").alias("archive_id"), F.count("*").alias("n_deliveries")
+            )
         )
+        known = self.table.read().select("sha256", F.lit(False).alias("is_new"))
+        downloads = lookup_join(delivered, known, "sha256", "left", spread_by=["archive_id"])
+        downloads = downloads.fillna({"is_new": True})
         new = downloads.where("is_new").select("archive_id")
         chunks = materialize(unpack_archives(batch.join(new, "archive_id", "left_semi")))
         self.append("lines", rating_lines_of(chunks), batch_id)
@@ -60,7 +62,8 @@ class ArchiveIngest(TableStream):
             downloads.join(line_counts, "archive_id", "left")
             .join(unreadable, "archive_id", "left")
             .fillna({"n_lines": 0})
-            .withColumns({"outcome": F.when(F.col("is_new"), outcome), "first_archive_id": F.col("archive_id")})
+            .withColumn("outcome", F.when(F.col("is_new"), outcome))
+            .withColumnRenamed("archive_id", "first_archive_id")
         )
         self.table.upsert(entries, batch_id=batch_id)
 

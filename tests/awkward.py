@@ -200,7 +200,8 @@ def _payload(rng: random.Random) -> str | None:
         good = '{"title": "abc", "description": "def"}'
         repeated = '{"title": 1, "title": "last one", "description": "def", "x": {"a": 1, "a": 2}}'
         return rng.choice([None, "", "null", "{}", f"[{good}]", good[:-1], f"{good} x", good * 2, repeated])
-    values = [*(30 * ["sound"]), "ab", "   ", "😀😀😀", "x" * 50, "x" * 51, "true", True, False, None, 123, [], {}]
+    values = [*(30 * ["sound"]), "ab", "   ", "😀😀😀", "x" * 50, "x" * 51, "true"]
+    values += [True, False, None, 123, [], {}]
     fields = [field for field in ("title", "description", "completed", "Title") if rng.random() < 0.93]
     body = {field: rng.choice(values) for field in fields}
     if body.get("title") == "sound":
@@ -272,11 +273,12 @@ def _time_series(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     samples = []
     for series_id, (metric, labels) in enumerate(definitions):
         ts, total, level = EVENING, 0.0, 0
+        speed = 5 if ("le", "+Inf") in labels else 1
         for _ in range(300):
             pause = rng.choices([10, 15, 22.5, 25, 0.000001, 300, 2000], [40, 40, 3, 3, 1, 2, 1])[0]
             ts += timedelta(seconds=pause)
             level = rng.choice([0, 1]) if rng.random() < (0.5, 0.03)[series_id % 2] else level
-            growth = pause * rng.choice([1, 2] if level else [0, 0.5]) * (5 if ("le", "+Inf") in labels else 1)
+            growth = pause * rng.choice([1, 2] if level else [0, 0.5]) * speed
             total = rng.choice([0.0, 3.0]) if rng.random() < 0.01 else total + round(growth)
             value = float(level) if metric == "up" else total
             samples.append((series_id, ts, value))

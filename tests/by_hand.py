@@ -18,7 +18,8 @@ def members(content: bytes | None) -> list[tuple[str, bytes]] | None:
     """The files of an archive, or None if it cannot be read in full."""
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            return [(entry.filename, archive.read(entry)) for entry in archive.infolist() if not entry.is_dir()]
+            files = [entry for entry in archive.infolist() if not entry.is_dir()]
+            return [(entry.filename, archive.read(entry)) for entry in files]
     except zipfile.BadZipFile:
         return None
 

@@ -44,8 +44,9 @@ def test_small_chunks_lose_no_byte_and_move_no_rating(strained, awkward_dir):
         chunks.where("member_no > 0"), "archive_id", "member_name", "chunk_no", "content"
     ):
         joined[archive_id, name] += content
-    files = {(key, name): data for key, _, content in ARCHIVES for name, data in by_hand.members(content) or []}
-    assert joined == files
+    assert joined == {
+        (key, name): data for key, _, content in ARCHIVES for name, data in by_hand.members(content) or []
+    }
     assert rows_of(split_archived_ratings(chunks)) == cut_by_hand(ARCHIVES)
 
 

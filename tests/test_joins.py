@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import FactTable, lookup_join
-from tests.compare import assert_same_table, plan_of
+from tests.compare import assert_same_table, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,8 @@ def facts_and_lookup(session):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(wide, how):
     facts, lookup = facts_and_lookup(wide)
-    assert_same_table(lookup_join(facts, lookup, "key", how, spread_by=["id"]), facts.join(lookup, "key", how))
+    salted = lookup_join(facts, lookup, "key", how, spread_by=["id"])
+    assert_same_table(salted, facts.join(lookup, "key", how))
 
 
 def test_no_task_gets_the_hot_key_or_all_missing_keys(wide):
@@ -44,6 +45,13 @@ def test_a_lookup_is_broadcast_if_it_turns_out_small(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_small_batch_takes_only_its_own_keys_from_a_large_lookup(spark):
+    lookup = spark.range(5_000_000).selectExpr("id AS key", "-id AS v")
+    joined = lookup_join(spark.range(-1, 2).toDF("key"), lookup, "key", "left", spread_by=["key"])
+    assert rows_of(joined) == [(-1, None), (0, 0), (1, -1)]
+    assert spark.read.parquet(*joined.inputFiles()).count() == 2
+
+
 def test_repeated_joins_shuffle_only_the_lookup(wide):
     facts, lookup = facts_and_lookup(wide)
     with FactTable(facts, ["id"]).reusing_shuffles() as table:

@@ -45,6 +45,11 @@ def test_new_users_get_their_best_vectors_and_old_ones_keep_theirs(strained, awk
     assert all((saved[user] == vector).all() for user, vector in USERS.items())
 
 
+def test_a_model_is_not_overwritten_with_itself(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="being read"):
+        fold_in_new_users(spark, awkward_dir, str(tmp_path), model_dir=f"file:{tmp_path}/model/")
+
+
 def test_a_refit_reports_its_losses_and_resumes_after_the_last_iteration(spark, awkward_dir, tmp_path):
     movies, expected = MOVIES, []
     for iteration in (1, 2):

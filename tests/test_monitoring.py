@@ -9,9 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.functions.clock import EPOCH
-from reelmill.operators import rating_reports, requests, series
-from reelmill.plans.monitoring.requests import approx_frequent_paths, approx_latency_quantiles
+from reelmill.operators import counters, rating_reports, requests, scraping, series
+from reelmill.plans.monitoring.requests import (
+    approx_frequent_paths,
+    approx_latency_quantiles,
+    scrape_request_log,
+)
+from reelmill.plans.monitoring.series import dashboard_panel
 from reelmill.plans.ratings.reports import approx_active_raters
+from tests import awkward
 from tests.compare import rows_of, run_sql
 
 
@@ -41,7 +47,7 @@ def test_a_duration_on_a_bound_counts_from_that_bound_up(spark):
 )
 def test_a_tick_counts_the_requests_strictly_before_it(spark, times, expected):
     logged = spark.createDataFrame([("a", at(t)) for t in times], "instance string, ts timestamp")
-    sampled = requests.sample_counters(logged, labels=[])
+    sampled = scraping.sample_counters(logged, labels=[])
     assert rows_of(sampled.select(F.unix_seconds("tick"), "total")) == list(expected.items())
 
 
@@ -60,13 +66,28 @@ def test_a_step_takes_the_latest_sample_within_the_lookback(spark, step, lookbac
 
 
 def test_a_restart_gains_its_new_value_however_long_the_gap(spark):
-    rates = series.counter_rates(samples_of(spark, (0, 5.0), (10, 8.0), (9000, 2.0)))
+    rates = counters.counter_rates(samples_of(spark, (0, 5.0), (10, 8.0), (9000, 2.0)))
     assert rows_of(rates.select(F.unix_seconds("window_start"), "increase", "n_restarts")) == [
         (0, 3.0, 0),
         (9000, 2.0, 1),
     ]
 
 
+def test_the_dashboard_can_be_drawn_from_the_access_log(spark, tmp_path):
+    def request(request_id, seconds):
+        return request_id, at(seconds), at(seconds), "a", "GET", "/", "/predictions/", 200, 0.2, 0, 0
+
+    awkward.add_file(tmp_path, "requests", [request(1, 1), request(1, 1), request(2, 12), request(3, 31)])
+    store = str(tmp_path / "store")
+    scrape_request_log(spark, str(tmp_path), store)
+    panel = dashboard_panel(spark, store, start=at(0), end=at(45))
+    assert rows_of(panel.select("ref_id", "instance", F.unix_seconds("step_ts"), "val")) == [
+        ("A", "a", 15, 1.0),
+        ("A", "a", 30, 2.0),
+        ("A", "a", 45, 3.0),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_quantile_estimates_keep_their_rank_error(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
@@ -85,7 +106,8 @@ def test_quantile_estimates_keep_their_rank_error(request, spark, tables):
 
 
 def test_frequent_paths_are_found_among_more_paths_than_the_sketch_holds(spark):
-    path = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 = 1 THEN 'warm' WHEN id % 1200 = 2 THEN 'mild' ELSE id::string END"
+    path = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 = 1 THEN 'warm'
+                   WHEN id % 1200 = 2 THEN 'mild' ELSE id::string END"""
     found = requests.frequent_paths(spark.range(120_000).selectExpr(f"{path} AS url_path"))
     assert rows_of(found) == [
         ("hot", pytest.approx(40_000, abs=120), 120_000),
@@ -102,7 +124,8 @@ def test_copies_do_not_make_a_path_frequent(spark, awkward_dir):
 def test_active_raters_are_counted_once_per_period(spark, awkward_dir):
     exact = run_sql(
         """SELECT unnest([month, month[:4], 'all']) AS period, user_id, movie_id
-           FROM (SELECT *, strftime(make_timestamp(rated_at::BIGINT * 1000000), '%Y-%m') AS month FROM ratings)
+           FROM (SELECT *, strftime(make_timestamp(rated_at::BIGINT * 1000000), '%Y-%m') AS month
+                 FROM ratings)
            WHERE rating BETWEEN 0.5 AND 5 AND COLUMNS(['user_id', 'movie_id', 'rated_at']) IS NOT NULL""",
         awkward_dir,
     ).to_pandas().groupby("period")
@@ -111,7 +134,8 @@ def test_active_raters_are_counted_once_per_period(spark, awkward_dir):
 
 
 def test_many_raters_are_estimated_within_five_percent(spark):
-    ratings = spark.range(300_000).selectExpr("id % 200000 AS user_id", "id % 50 AS movie_id", "id * 20 AS rated_at")
+    columns = ("id % 200000 AS user_id", "id % 50 AS movie_id", "id * 20 AS rated_at")
+    ratings = spark.range(300_000).selectExpr(*columns)
     overall = rating_reports.active_raters(ratings).where("period = 'all'").first()
     assert overall[1:] == (300_000, pytest.approx(200_000, rel=0.05), 50)
 

@@ -9,7 +9,8 @@ import pytest
 
 from reelmill.operators.cooccurrence import co_liked_movies
 from reelmill.operators.graphs import components
-from reelmill.operators.matching import Ranking, approximate_neighbours, best_matches
+from reelmill.operators.matching import approximate_neighbours, best_matches
+from reelmill.operators.tile_scores import Ranking
 from reelmill.plans import equivalent_sql
 from reelmill.plans.recommender import saved_model
 from reelmill.sources.tables import read_table

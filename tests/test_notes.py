@@ -9,7 +9,8 @@ from datetime import UTC, datetime
 import pytest
 
 from reelmill.functions.clock import instant, minute_stamp
-from reelmill.operators import notes
+from reelmill.operators.note_calls import NOTE_FIELDS, parse_payloads
+from reelmill.operators.note_replay import replay_calls
 from reelmill.operators.note_store import NoteStore
 from reelmill.plans.notes import batch, database
 from reelmill.sources.database import Database
@@ -19,7 +20,7 @@ from tests.compare import rows_of
 
 NOW = datetime(2024, 1, 1, 22, 30, 59, tzinfo=UTC)
 STAMP = "2024-01-01 22:30"
-STORED = [(1, "first", "stored note", "True", "2023-05-06 07:08"), (2, "second", "stored note", "False", None)]
+STORED = [(1, "first", "stored", "True", "2023-05-06 07:08"), (2, "second", "stored", "False", None)]
 
 
 def body(title="abc", **fields):
@@ -57,7 +58,7 @@ def test_bodies_are_parsed_strictly(spark):
         *((body() + tail, ["payload"], None) for tail in (" x", body(), f",{body()}", ',{"seal": 1}]')),
         *((body()[:-1] + tail, ["payload"], None) for tail in (",}", ', "x": NaN}', ", 'x': 1}")),
     ]
-    parsed = notes.parse_payloads(calls_of(spark, *(("POST", None, payload) for payload, _, _ in cases)))
+    parsed = parse_payloads(calls_of(spark, *(("POST", None, payload) for payload, _, _ in cases)))
     assert [row[1:] for row in rows_of(parsed, "call_id", "payload", "errors", "completed")] == cases
 
 
@@ -81,8 +82,9 @@ def test_each_call_gets_the_outcome_that_the_service_gives(spark, stored):
         (("PATCH", "1", body()), "invalid", None),
         (("POST", None, body()), "ok", 4),
     ]
-    outcomes, last_id = notes.replay_calls(stored, 2, calls_of(spark, *(call for call, _, _ in cases)))
-    assert [row[1:] for row in rows_of(outcomes, "call_id", "outcome", "note_id")] == [case[1:] for case in cases]
+    outcomes, last_id = replay_calls(stored, 2, calls_of(spark, *(call for call, _, _ in cases)))
+    answers = rows_of(outcomes, "call_id", "outcome", "note_id")
+    assert [answer[1:] for answer in answers] == [case[1:] for case in cases]
     assert last_id == 4
 
 
@@ -132,7 +134,7 @@ def test_deletes_and_faulty_bodies_leave_their_tables(spark, tmp_path):
 def test_a_sync_yields_to_the_live_service_and_applies_nothing_twice(spark):
     # An in-memory database inside Spark's own process stands in for the service's.
     live = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    columns = ", ".join(f"{field} VARCHAR(50)" for field in notes.NOTE_FIELDS)
+    columns = ", ".join(f"{field} VARCHAR(50)" for field in NOTE_FIELDS)
     add = "INSERT INTO notes (title, description) VALUES ('{}', 'service')".format
     create = f"CREATE TABLE notes (id INT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, {columns})"
     live.execute(spark, [create, add("one"), add("two"), add("three")])

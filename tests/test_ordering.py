@@ -25,7 +25,8 @@ def keys():
     """Unique rows, a third of which share their first value and a third of which lack one."""
     rng = random.Random(0)
     wide = [-(2**63), 2**63 - 1, *(rng.randrange(-(2**63), 2**63) for _ in range(9))]
-    return [(rng.choice([None, 5, rng.choice(wide)]), rng.choice([None, 1, 1, 1]), 7 * i) for i in range(24_000)]
+    firsts = [rng.choice([None, 5, rng.choice(wide)]) for _ in range(24_000)]
+    return [(first, rng.choice([None, 1, 1, 1]), 7 * i) for i, first in enumerate(firsts)]
 
 
 @pytest.fixture(scope="module")

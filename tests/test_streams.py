@@ -117,9 +117,8 @@ def test_later_successes_clear_an_alert(spark, tmp_path):
 
 
 def test_a_copy_horizon_drops_copies_but_not_late_requests(spark, tmp_path):
-    run = partial(
-        service_metrics_stream, spark, str(tmp_path), str(tmp_path / "output"), copy_horizon=timedelta(hours=1)
-    )
+    folders = str(tmp_path), str(tmp_path / "output")
+    run = partial(service_metrics_stream, spark, *folders, copy_horizon=timedelta(hours=1))
     awkward.add_file(tmp_path, "requests", [request_row(1)])
     run()
     awkward.add_file(tmp_path, "requests", [request_row(1), request_row(2, seconds=-10**8)])

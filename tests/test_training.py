@@ -21,7 +21,7 @@ from reelmill.operators.factorization import (
     save_model,
     score_pairs,
 )
-from reelmill.plans.recommender import refresh, training
+from reelmill.plans.recommender import refresh, selection, training
 from reelmill.sources.files import read_predictions
 from reelmill.sources.tables import read_table
 from tests import awkward, by_hand
@@ -76,13 +76,14 @@ def test_training_writes_model_predictions_metrics_and_invalid_rows(spark, plant
     assert metrics["rmse"] == pytest.approx(np.sqrt(np.mean((rows.prediction - rows.rating) ** 2)), rel=1e-5)
     assert metrics["rmse"] < 0.3 * metrics["baseline_rmse"]
     assert_same_table(read_predictions(spark, str(tmp_path / "predictions")), predictions.drop("row_id"))
-    assert_same_table(score_pairs(load_model(spark, str(tmp_path / "model")), predictions.drop("prediction")), predictions)
+    saved = load_model(spark, str(tmp_path / "model"))
+    assert_same_table(score_pairs(saved, predictions.drop("prediction")), predictions)
     assert spark.read.parquet(str(tmp_path / "invalid_ratings")).count() == len(PLANTED) - len(valid(PLANTED))
 
 
 def test_every_user_and_movie_gets_a_nonnegative_vector(spark, planted_dir):
     factors = training.fit_factor_model(spark, planted_dir).collect()
-    counts = Counter((side, row[column]) for row in valid(PLANTED) for side, column in (("user", 1), ("movie", 2)))
+    counts = Counter(end for row in valid(PLANTED) for end in (("user", row[1]), ("movie", row[2])))
     assert {(row.side, row.id): row.n_ratings for row in factors} == counts
     assert all(len(row.features) == 10 and min(row.features) >= 0 for row in factors)
 
@@ -100,8 +101,10 @@ def test_a_user_too_large_for_one_task_is_fitted_as_well(strained):
 def test_a_saved_model_scores_as_mllib_does(spark, tmp_path):
     rows = [(user, movie, 1.0 + (user * movie) % 4) for user in range(6) for movie in range(5)]
     ratings = spark.createDataFrame(rows, "user_id int, movie_id int, rating float")
-    fitted = ALS(userCol="user_id", itemCol="movie_id", rank=3, maxIter=2, numUserBlocks=1, numItemBlocks=1).fit(ratings)
-    model = FactorModel(fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("movie_id", "features"), 3)
+    als = ALS(userCol="user_id", itemCol="movie_id", rank=3, maxIter=2, numUserBlocks=1, numItemBlocks=1)
+    fitted = als.fit(ratings)
+    users, movies = fitted.userFactors, fitted.itemFactors
+    model = FactorModel(users.toDF("user_id", "features"), movies.toDF("movie_id", "features"), rank=3)
     scored = score_pairs(save_model(model, str(tmp_path)), ratings)
     np.testing.assert_allclose(rows_of(scored), rows_of(fitted.transform(ratings)), rtol=1e-5)
 
@@ -128,11 +131,13 @@ def test_fresh_recommendations_are_unseen_well_liked_and_personal(spark, sample_
 
 
 def test_tuning_saves_the_candidate_with_the_lowest_error(spark, planted_dir, tmp_path):
-    trials = training.tune_factor_model(
+    trials = selection.tune_factor_model(
         spark, planted_dir, str(tmp_path), ranks=(2,), regularisations=(1.0, 0.01)
     ).collect()
-    fitted, validated = PLANTED[: len(PLANTED) * 3 // 5], PLANTED[len(PLANTED) * 3 // 5 : len(PLANTED) * 4 // 5]
-    assert {(row.n_fit, row.n_scored) for row in trials} == {(len(valid(fitted)), len(scorable(fitted, validated)))}
+    fit_end, validation_end = (fifths * len(PLANTED) // 5 for fifths in (3, 4))
+    fitted = valid(PLANTED[:fit_end])
+    scored = scorable(fitted, PLANTED[fit_end:validation_end])
+    assert {(row.n_fit, row.n_scored) for row in trials} == {(len(fitted), len(scored))}
     assert [row for row in trials if row.is_best] == [min(trials, key=lambda row: row.rmse)]
     settings = json.loads((tmp_path / "model" / "settings.json").read_text())
     assert (settings["rank"], settings["regularisation"]) == (2, 0.01)
@@ -140,7 +145,7 @@ def test_tuning_saves_the_candidate_with_the_lowest_error(spark, planted_dir, tm
 
 def test_a_backtest_learns_only_from_the_past(spark, planted_dir):
     timed = sorted((row for row in valid(PLANTED) if row[4] is not None), key=lambda row: (row[4], row[0]))
-    for fold in training.rolling_backtest(spark, planted_dir, folds=2).collect():
+    for fold in selection.rolling_backtest(spark, planted_dir, folds=2).collect():
         start, end = (part * len(timed) // 3 for part in (fold.fold, fold.fold + 1))
         tested = scorable(timed[:start], timed[start:end])
         assert (fold.n_train, fold.n_test, fold.n_scored) == (start, end - start, len(tested))
@@ -161,7 +166,8 @@ def test_a_refresh_after_a_stopped_one_leaves_one_current_set_of_outputs(spark,
     run = refresh.current_run(spark, root)
     assert run != stopped and read_metrics(run) == report.asDict()
     n_train = len(PLANTED) * 4 // 5
-    assert report[:3] == (n_train, len(PLANTED) - n_train, len(scorable(PLANTED[:n_train], PLANTED[n_train:])))
+    n_scored = len(scorable(PLANTED[:n_train], PLANTED[n_train:]))
+    assert (report.n_train, report.n_test, report.n_scored) == (n_train, len(PLANTED) - n_train, n_scored)
     assert report.rmse < 0.3 * report.baseline_rmse
 
     refresh.start_run(spark, root)
@@ -174,7 +180,7 @@ def test_a_refresh_after_a_stopped_one_leaves_one_current_set_of_outputs(spark,
     [
         (training.train_score_evaluate, 0),
         (training.train_and_recommend, 0),
-        (training.tune_factor_model, 6),
+        (selection.tune_factor_model, 6),
         (refresh.full_refresh, 1),
     ],
 )
