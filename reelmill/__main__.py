@@ -10,9 +10,15 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import Any
 
+from reelmill.operators.series import Selector
 from reelmill.plans import Job, all_jobs
 from reelmill.session import build_session
 
+
+def _selectors(text: str) -> dict[str, Selector]:
+    return {name: Selector(**fields) for name, fields in json.loads(text).items()}
+
+
 # How a parameter is read from text, by its annotation, and how the help names that form.
 _READERS: dict[str, tuple[Callable[[str], Any], str]] = {
     "str": (str, "TEXT"),
@@ -23,16 +29,18 @@ _READERS: dict[str, tuple[Callable[[str], Any], str]] = {
     "Sequence[int]": (json.loads, "JSON_LIST"),
     "Sequence[float]": (json.loads, "JSON_LIST"),
     "Mapping[str, str]": (json.loads, "JSON_OBJECT"),
+    "Mapping[str, Selector]": (_selectors, '{"A": {"metric": ..., "labels": {...}}}'),
 }
 
 
 def _add_parameters(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each of the job's optional parameters as an option."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation.removesuffix(" | None")
+        flag = f"--{parameter.name.replace('_', '-')}"
+        kind = parameter.annotation.removesuffix(" | None")
         if kind == "bool":
             parser.add_argument(flag, action="store_true")
-        elif kind in _READERS:
+        else:
             read, form = _READERS[kind]
             shown = None if parameter.default is None else "default: %(default)s"
             parser.add_argument(flag, type=read, metavar=form, default=parameter.default, help=shown)

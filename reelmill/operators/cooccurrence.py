@@ -2,13 +2,14 @@
 
 Joining likes to likes would turn a user with a thousand of them into a million rows. This follows
 the "stripes" layout of Lin and Dyer, "Data-Intensive Text Processing with MapReduce" (2010): a task
-counts within a shard of the users and hands on one row per movie, holding all its counts.
+counts within a shard of the users and hands on one row per movie, holding all its counts. A popular
+movie is thus spread over all shards, and brings one row from each to the final sum.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,15 +20,15 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import hash_bucket
 from reelmill.functions.ratings import is_like
 from reelmill.operators.joins import lookup_join
-from reelmill.session import task_slots
+from reelmill.session import shuffle_partitions, task_slots
 from reelmill.sources.storage import materialize
 
 LIKES_PER_SHARD = 8_000_000
 
 _STRIPE_SCHEMA = (
-    "movie_id bigint, n_fans bigint, "
-    "others array<bigint>, other_fans array<bigint>, n_common array<bigint>"
+    "movie_id bigint, n_fans bigint, others array<bigint>, other_fans array<bigint>, n_common array<bigint>"
 )
+_CLOSEST_SCHEMA = "movie_id bigint, place int, other_movie_id bigint, n_common bigint, jaccard double"
 _ENTRIES_PER_BATCH = 1_000_000
 # How many empty places of a tally can be passed over in the time it takes to sort one value.
 _SORTING_COST = 16
@@ -40,12 +41,6 @@ class _Stripe(NamedTuple):
     other_fans: np.ndarray
     n_common: np.ndarray
 
-    def closest(self, n_fans: int, k: int, least_common: int) -> _Stripe:
-        often = np.flatnonzero(self.n_common >= least_common)
-        jaccard = self.n_common[often] / (n_fans + self.other_fans[often] - self.n_common[often])
-        chosen = often[np.argsort(-jaccard, kind="stable")[:k]]
-        return _Stripe(*(values[chosen] for values in self))
-
 
 def co_liked_movies(
     ratings: DataFrame, k: int = 10, least_common: int = 3, likes_per_shard: int = LIKES_PER_SHARD
@@ -54,51 +49,33 @@ def co_liked_movies(
 
     Pairs with fewer than ``least_common`` shared fans are dropped. The counts are exact.
     """
+    spark = ratings.sparkSession
     likes = materialize(ratings.where(is_like()).select("user_id", "movie_id").distinct())
-    fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
+    n_shards = max(task_slots(spark), math.ceil(likes.count() / likes_per_shard))
     # A movie with fewer fans than a pair needs is in no pair.
-    likes_with_fans = lookup_join(
-        likes, fans.where(F.col("n_fans") >= least_common), "movie_id", spread_by=["user_id"]
-    )
+    fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans")).where(F.col("n_fans") >= least_common)
+
+    def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _as_batches(_stripes(pa.Table.from_batches(batches)))
+
+    def choose(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        movie_id, n_fans = (value.as_py() for value in key)
+        yield _closest(movie_id, n_fans, _sum(batches), k, least_common)
 
-    # Fewer shards mean fewer stripes to add up. Spare cores share a shard's movies between them.
-    n_shards = max(math.ceil(likes.count() / likes_per_shard), 1)
-    n_lanes = math.ceil(task_slots(ratings.sparkSession) / n_shards)
-    first_task = hash_bucket(n_shards, "user_id") * n_lanes
-    tasks = F.explode(F.sequence(first_task, first_task + (n_lanes - 1)))
-
-    def count_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes = _stripes(pa.Table.from_batches(batches), key[0].as_py() % n_lanes, n_lanes)
-        if n_shards == 1:
-            stripes = ((movie, n, stripe.closest(n, k, least_common)) for movie, n, stripe in stripes)
-        yield from _batches(stripes)
-
-    def add_shards(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        movie, n_fans = (value.as_py() for value in key)
-        yield from _batches([(movie, n_fans, _sum(batches).closest(n_fans, k, least_common))])
-
-    stripes = (
-        likes_with_fans.withColumn("task", tasks)
-        .repartitionById(n_shards * n_lanes, "task")
-        .groupBy("task")
+    return (
+        lookup_join(likes, fans, "movie_id", spread_by=["user_id"])
+        .withColumn("shard", hash_bucket(n_shards, "user_id"))
+        .repartitionById(n_shards, "shard")
+        .groupBy("shard")
         .applyInArrow(count_shard, _STRIPE_SCHEMA)
-    )
-    if n_shards > 1:
-        stripes = stripes.groupBy("movie_id", "n_fans").applyInArrow(add_shards, _STRIPE_SCHEMA)
-
-    entries = F.posexplode(F.arrays_zip(*_Stripe._fields)).alias("index", "entry")
-    n_common = F.col("entry.n_common")
-    return stripes.select("movie_id", "n_fans", entries).select(
-        "movie_id",
-        (F.col("index") + 1).alias("place"),
-        F.col("entry.others").alias("other_movie_id"),
-        n_common.alias("n_common"),
-        (n_common / (F.col("n_fans") + F.col("entry.other_fans") - n_common)).alias("jaccard"),
+        .repartition(shuffle_partitions(spark), "movie_id")
+        .groupBy("movie_id", "n_fans")
+        .applyInArrow(choose, _CLOSEST_SCHEMA)
     )
 
 
-def _stripes(likes: pa.Table, lane: int, n_lanes: int) -> Iterator[tuple[int, int, _Stripe]]:
-    """Count, for every ``n_lanes``-th movie of a shard, what else its fans there like."""
+def _stripes(likes: pa.Table) -> Iterator[tuple[int, int, _Stripe]]:
+    """Count, for every movie of a shard, what else its fans there like."""
     likes = likes.sort_by("user_id")
     movie_ids, first, movie_at = np.unique(
         likes["movie_id"].to_numpy(), return_index=True, return_inverse=True
@@ -107,15 +84,18 @@ def _stripes(likes: pa.Table, lane: int, n_lanes: int) -> Iterator[tuple[int, in
     _, user_starts, user_at, user_sizes = np.unique(
         likes["user_id"].to_numpy(), return_index=True, return_inverse=True, return_counts=True
     )
-    fans_by_movie = np.split(user_at[np.argsort(movie_at)], np.cumsum(np.bincount(movie_at)))
-    for movie in range(lane, len(movie_ids), n_lanes):
-        starts, sizes = user_starts[fans_by_movie[movie]], user_sizes[fans_by_movie[movie]]
-        their_likes = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        also_liked = movie_at[their_likes]
+    fans_by_movie = np.split(user_at[np.argsort(movie_at)], np.cumsum(np.bincount(movie_at))[:-1])
+    for movie, fans in enumerate(fans_by_movie):
+        also_liked = movie_at[_ranges(user_starts[fans], user_sizes[fans])]
         others, counts = _count(also_liked[also_liked != movie], len(movie_ids))
         yield movie_ids[movie], n_fans[movie], _Stripe(movie_ids[others], n_fans[others], counts)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges ``start .. start + size - 1``, one after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def _count(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, all below ``limit``, and their counts: sorted if few, else tallied."""
     if len(values) * _SORTING_COST < limit:
@@ -125,6 +105,19 @@ def _count(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct, tally[distinct]
 
 
+def _as_batches(stripes: Iterable[tuple[int, int, _Stripe]]) -> Iterator[pa.RecordBatch]:
+    lists = dict.fromkeys(_Stripe._fields, pa.list_(pa.int64()))
+    schema = pa.schema({"movie_id": pa.int64(), "n_fans": pa.int64(), **lists})
+    rows, n_entries = [], 0
+    for movie_id, n_fans, stripe in stripes:
+        rows.append({"movie_id": movie_id, "n_fans": n_fans, **stripe._asdict()})
+        n_entries += len(stripe.others)
+        if n_entries >= _ENTRIES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, n_entries = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _sum(batches: Iterator[pa.RecordBatch]) -> _Stripe:
     """Add up one movie's stripes, holding only the running total and one batch."""
     total = _Stripe(*(np.empty(0, dtype=np.int64) for _ in _Stripe._fields))
@@ -138,14 +131,16 @@ def _sum(batches: Iterator[pa.RecordBatch]) -> _Stripe:
     return total
 
 
-def _batches(stripes: Iterator[tuple[int, int, _Stripe]]) -> Iterator[pa.RecordBatch]:
-    lists = dict.fromkeys(_Stripe._fields, pa.list_(pa.int64()))
-    schema = pa.schema({"movie_id": pa.int64(), "n_fans": pa.int64(), **lists})
-    rows, n_entries = [], 0
-    for movie, n_fans, stripe in stripes:
-        rows.append({"movie_id": movie, "n_fans": n_fans, **stripe._asdict()})
-        n_entries += len(stripe.others)
-        if n_entries >= _ENTRIES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            rows, n_entries = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
+def _closest(movie_id: int, n_fans: int, stripe: _Stripe, k: int, least_common: int) -> pa.RecordBatch:
+    others, other_fans, n_common = (values[stripe.n_common >= least_common] for values in stripe)
+    jaccard = n_common / (n_fans + other_fans - n_common)
+    chosen = np.argsort(-jaccard, kind="stable")[:k]
+    return pa.record_batch(
+        {
+            "movie_id": np.full(len(chosen), movie_id, dtype=np.int64),
+            "place": np.arange(1, len(chosen) + 1, dtype=np.int32),
+            "other_movie_id": others[chosen],
+            "n_common": n_common[chosen],
+            "jaccard": jaccard[chosen],
+        }
+    )

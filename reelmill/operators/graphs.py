@@ -13,12 +13,12 @@ from reelmill.operators.factorization import SIDES, both_ends, by_side
 from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.sources.storage import materialize
 
-EDGES_PER_TASK = 500_000
+FEW_EDGES = 10_000
 
 _ID_BYTES = 8
 
 
-def components(ratings: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def components(ratings: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """Each user's and movie's ``component``, named by its lowest user, and that component's size.
 
     Every user is first folded into the lowest movie they rated, which leaves a graph of movies
@@ -28,8 +28,8 @@ def components(ratings: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Data
     anchors = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
     anchored = lookup_join(links.distinct(), anchors, "user_id", spread_by=["movie_id"])
     # Anchors link to themselves, so every movie is in some edge.
-    edges = materialize(anchored.select(F.col("anchor").alias("a"), F.col("movie_id").alias("b")).distinct())
-    movies = materialize(_label_nodes(edges, edges_per_task))
+    edges = materialize(anchored.select("anchor", "movie_id").toDF("a", "b").distinct())
+    movies = materialize(_label_nodes(edges, few_edges))
 
     users = lookup_join(anchors, movies.toDF("anchor", "label"), "anchor", spread_by=["user_id"])
     nodes = by_side(users.drop("anchor"), movies.toDF("movie_id", "label"))
@@ -42,7 +42,7 @@ def components(ratings: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Data
     return lookup_join(nodes, sizes, "label", spread_by=["id"]).drop("label")
 
 
-def _label_nodes(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _label_nodes(edges: DataFrame, few_edges: int) -> DataFrame:
     """``(node, label)`` for the nodes of the edges ``(a, b)``, with one label per component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
@@ -51,7 +51,7 @@ def _label_nodes(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """
     mergers = []
     for attempt in count():
-        if edges.count() <= edges_per_task:
+        if edges.count() <= few_edges:
             break
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = F.min_by("neighbour", F.xxhash64(F.lit(attempt), "neighbour"))

@@ -89,7 +89,7 @@ class FactTable:
             return lookup
         keys = self.rows.select(key)
         if estimated_bytes(keys) <= self._limit:
-            # A small batch needs only its own keys, and Spark drops the others as it scans.
+            # A small batch needs only the rows of its own keys.
             lookup = lookup.join(F.broadcast(keys), key, "left_semi")
         return materialize(lookup)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.note_calls import NOTE_FIELDS, OK, is_method
+from reelmill.operators.note_calls import NOTE_FIELDS, OK, is_method, validate_keys
 from reelmill.operators.note_replay import replay_calls
 from reelmill.operators.notes import highest_id
 from reelmill.sources import storage
@@ -42,9 +42,9 @@ class NoteStore:
             untouched = {"call_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
             self.table.replace(notes.withColumns(untouched), last_id=highest_id(notes))
 
-    def notes(self) -> DataFrame:
-        """The notes that exist now."""
-        return self.table.read().where(~F.col("deleted")).select("id", *NOTE_FIELDS)
+    def notes(self, ids: DataFrame | None = None) -> DataFrame:
+        """The notes that exist now: all of them, or those with an ``id`` among the given ones."""
+        return self.table.read(ids).where(~F.col("deleted")).select("id", *NOTE_FIELDS)
 
     def calls(self) -> DataFrame:
         """The ``outcome`` of every call so far; the ``reason`` and raw text of those turned down."""
@@ -71,7 +71,8 @@ class NoteStore:
             F.max(F.when(is_new, F.col("call_id"))), F.min(F.when(~is_new, F.col("call_id")))
         ).first()
 
-        outcomes, last_id = replay_calls(self.notes(), last_id, calls.where(is_new))
+        named = validate_keys(calls).select("id").dropna().distinct()
+        outcomes, last_id = replay_calls(self.notes(named), last_id, calls.where(is_new))
         if oldest_of_the_rest is not None:
             stragglers = self._unseen(calls.where(~is_new), oldest_of_the_rest)
             outcomes = outcomes.unionByName(stragglers, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from reelmill.functions.clock import month_label
 from reelmill.functions.ratings import RATING_STEP, has_both_ids, is_on_scale
 from reelmill.operators.joins import lookup_join
 
-# 2**14 registers give a standard error of 0.8 percent in 16 KB per sketch.
+# A sketch keeps the 2**14 lowest hashes: it is exact up to that many, and off by about 0.8 percent beyond.
 _SKETCH_BITS = 14
 
 
@@ -100,15 +100,16 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
 def active_raters(ratings: DataFrame) -> DataFrame:
     """Estimated distinct users and movies per month, per year and overall.
 
-    The ratings are read once into monthly HyperLogLog sketches, which are merged for longer periods.
+    The ratings are read once into monthly theta sketches, which are merged for longer periods. Unlike
+    Spark's HyperLogLog sketches, these give the same estimate however the rows are ordered or split.
     """
     months = (
         ratings.where(F.col("rated_at").isNotNull())
         .groupBy(month_label("rated_at").alias("month"))
         .agg(
             F.count("*").alias("n"),
-            F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
-            F.hll_sketch_agg("movie_id", _SKETCH_BITS).alias("movies"),
+            F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
+            F.theta_sketch_agg("movie_id", _SKETCH_BITS).alias("movies"),
         )
     )
     periods = F.array("month", F.substring_index("month", "-", 1), F.lit("all"))
@@ -117,8 +118,8 @@ def active_raters(ratings: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("n").alias("n_ratings"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
-            F.hll_sketch_estimate(F.hll_union_agg("movies")).alias("approx_movies"),
+            F.theta_sketch_estimate(F.theta_union_agg("users", _SKETCH_BITS)).alias("approx_users"),
+            F.theta_sketch_estimate(F.theta_union_agg("movies", _SKETCH_BITS)).alias("approx_movies"),
         )
     )
 

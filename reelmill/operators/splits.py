@@ -63,7 +63,7 @@ def per_user_split(ratings: DataFrame, one_in: int = 5) -> DataFrame:
 
 def random_split(ratings: DataFrame, seed: int, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Draw a side for each user and movie pair that depends on nothing but the pair and the seed."""
-    draw = uniform_hash(seed, "user_id", "movie_id")
+    draw = uniform_hash(seed, F.col("user_id").cast("long"), F.col("movie_id").cast("long"))
     return ratings.withColumn("split", split_label(draw < train_share))
 
 

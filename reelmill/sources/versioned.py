@@ -47,9 +47,14 @@ class VersionedTable:
             latest = json.loads(storage.read_text(spark, storage.child(self._commits, names[-1])))
             self._adopt(latest)
 
-    def read(self) -> DataFrame:
-        """The rows of the current version; none before the first write."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the current version, or only those with one of the ``keys``.
+
+        Other rows are dropped before the merge, so a few keys cost a scan and no shuffle of the table.
+        """
         rows = self._read_parts(list(self._parts))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows) if len(self._parts) > 1 else rows
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelmill.functions.clock import month_label
 from reelmill.functions.ratings import error_of, is_valid_rating
 from reelmill.operators.factorization import FactorModel, score_pairs
-from reelmill.operators.joins import lookup_join
 from reelmill.operators.rating_files import count_rating_lines, rating_lines_of
 from reelmill.operators.rating_reports import latest_ratings
 from reelmill.sources.archives import UNREADABLE, unpack_archives
@@ -44,9 +43,8 @@ class ArchiveIngest(TableStream):
                 F.min("archive_id").alias("archive_id"), F.count("*").alias("n_deliveries")
             )
         )
-        known = self.table.read().select("sha256", F.lit(False).alias("is_new"))
-        downloads = lookup_join(delivered, known, "sha256", "left", spread_by=["archive_id"])
-        downloads = downloads.fillna({"is_new": True})
+        known = self.table.read(delivered.select("sha256")).select("sha256", F.lit(False).alias("is_new"))
+        downloads = delivered.join(known, "sha256", "left").fillna({"is_new": True})
         new = downloads.where("is_new").select("archive_id")
         chunks = materialize(unpack_archives(batch.join(new, "archive_id", "left_semi")))
         self.append("lines", rating_lines_of(chunks), batch_id)

@@ -133,11 +133,15 @@ def test_active_raters_are_counted_once_per_period(spark, awkward_dir):
     assert rows_of(approx_active_raters(spark, awkward_dir)) == list(expected.itertuples(name=None))
 
 
-def test_many_raters_are_estimated_within_five_percent(spark):
-    columns = ("id % 200000 AS user_id", "id % 50 AS movie_id", "id * 20 AS rated_at")
-    ratings = spark.range(300_000).selectExpr(*columns)
-    overall = rating_reports.active_raters(ratings).where("period = 'all'").first()
-    assert overall[1:] == (300_000, pytest.approx(200_000, rel=0.05), 50)
+def test_many_raters_are_estimated_within_five_percent_whatever_the_repeats(spark):
+    def estimates(n_rows, n_partitions):
+        columns = ("id % 200000 AS user_id", "id % 50 AS movie_id", "id % 200000 * 20 AS rated_at")
+        ratings = spark.range(n_rows, numPartitions=n_partitions).selectExpr(*columns)
+        return rows_of(rating_reports.active_raters(ratings), "period", "approx_users", "approx_movies")
+
+    once = estimates(200_000, 1)
+    assert once[-1] == ("all", pytest.approx(200_000, rel=0.05), 50)
+    assert estimates(500_000, 7) == once
 
 
 @pytest.mark.parametrize("job", [approx_active_raters, approx_frequent_paths, approx_latency_quantiles])

@@ -108,10 +108,10 @@ def test_having_no_users_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("edges_per_task", [30, 10_000])
-def test_a_long_chain_is_one_component(spark, edges_per_task):
+@pytest.mark.parametrize("few_edges", [30, 10_000])
+def test_a_long_chain_is_one_component(spark, few_edges):
     movies = random.Random(0).sample(range(1000), 301)
     chain = [(user, movies[user + step]) for user in range(300) for step in (0, 1)]
     links = spark.createDataFrame([*chain, (400, 2000), (401, 2000)], "user_id bigint, movie_id bigint")
-    found = components(links, edges_per_task).groupBy("component", "n_users", "n_movies").count()
+    found = components(links, few_edges).groupBy("component", "n_users", "n_movies").count()
     assert rows_of(found) == [(0, 300, 301, 601), (400, 2, 1, 3)]

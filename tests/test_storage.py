@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.sources.storage import materialize, scratch_scope
 from reelmill.sources.versioned import VersionedTable
 from reelmill.streaming.base import adding_up
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 @pytest.fixture
@@ -54,6 +54,16 @@ def test_small_changes_are_compacted_without_rewriting_the_bulk(spark, open_coun
     assert rows_of(table.read().where("id < 2")) == [(0, 10), (1, 1)]
 
 
+def test_a_few_keys_are_picked_before_the_table_is_shuffled(spark, open_counts):
+    table = open_counts()
+    for _ in range(2):
+        table.upsert(ones(spark, 100))
+    picked = table.read(spark.range(99, 102))
+    assert rows_of(picked) == [(99, 2)]
+    plan = plan_of(picked)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_a_second_writer_is_refused(spark, open_counts):
     first, second = open_counts(), open_counts()
     first.replace(ones(spark, 1))
