@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.vectors import distance, mean_vector
-from reelmill.operators.factorization import FactorModel
 from reelmill.sources.storage import materialize
 
 _MOST_ITERATIONS = 40
 
 
-def assign_clusters(model: FactorModel, n_clusters: int = 8, seed: int = 42) -> DataFrame:
-    """Add a ``cluster_no`` to each user. Users with equal vectors share a cluster."""
-    users = model.users.select("user_id", "features")
+def assign_clusters(users: DataFrame, n_clusters: int = 8, seed: int = 42) -> DataFrame:
+    """Add a ``cluster_no`` to each ``(user_id, features)``. Users with equal vectors share a cluster."""
     if users.isEmpty():
         return users.withColumn("cluster_no", F.lit(0))
     points = users.withColumn("point", array_to_vector("features"))

@@ -59,29 +59,31 @@ def save_model(model: FactorModel, path: str, settings: FitSettings | None = Non
     """
     spark = model.users.sparkSession
 
-    def write(vectors: DataFrame, key: str, name: str) -> None:
-        stored = vectors.select(key, F.col("features").cast("array<float>"))
-        stored.write.mode("overwrite").parquet(table_path(path, name))
-
-    concurrently(
-        spark,
-        lambda: write(model.users, "user_id", "user_factors"),
-        lambda: write(model.movies, "movie_id", "movie_factors"),
-    )
+    def write(vectors: DataFrame, side: str) -> None:
+        stored = vectors.select(SIDES[side], F.col("features").cast("array<float>"))
+        stored.write.mode("overwrite").parquet(table_path(path, f"{side}_factors"))
+
+    concurrently(spark, lambda: write(model.users, "user"), lambda: write(model.movies, "movie"))
     described = asdict(settings) if settings else {"rank": model.rank}
     storage.write_text(spark, storage.child(path, _SETTINGS_FILE), json.dumps(described))
     return load_model(spark, path)
 
 
-def load_model(spark: SparkSession, path: str) -> FactorModel:
-    """Read a saved model. A vector that is not ``rank`` finite numbers counts as absent."""
+def load_vectors(spark: SparkSession, path: str, side: str) -> tuple[DataFrame, int]:
+    """The ``user`` or ``movie`` vectors of a saved model, and its rank.
+
+    A vector that is not ``rank`` finite numbers counts as absent.
+    """
     rank, settings_path = FitSettings.rank, storage.child(path, _SETTINGS_FILE)
     if storage.exists(spark, settings_path):
         rank = json.loads(storage.read_text(spark, settings_path))["rank"]
-    users, movies = (
-        read_table(spark, path, name).where(is_vector("features", rank))
-        for name in ("user_factors", "movie_factors")
-    )
+    return read_table(spark, path, f"{side}_factors").where(is_vector("features", rank)), rank
+
+
+def load_model(spark: SparkSession, path: str) -> FactorModel:
+    """Both sides of a saved model."""
+    users, rank = load_vectors(spark, path, "user")
+    movies, _ = load_vectors(spark, path, "movie")
     return FactorModel(users, movies, rank)
 
 

@@ -71,47 +71,60 @@ def with_running_total(
     )
 
 
-def key_at(rows: DataFrame, order: Sequence[str], position: int) -> Row | None:
-    """The values of the integer ``order`` columns at a position from 0; ``None`` past the end.
+class Cuts:
+    """Finds where an order of integer columns can be cut, without sorting or shuffling the rows.
 
-    Nothing is shuffled but histograms. Each pass counts the rows in some 4,000 ranges of one column
-    and keeps the range that holds the position, until the rows left are few or agree in the column.
+    Each pass counts the rows in some 4,000 ranges of one column and keeps the range that holds the
+    position, until the rows left are few or agree in that column. Several cuts share their passes.
     """
-    keys = rows.select(*order)
-    for name in order:
-        value, bin_no = F.col(name), F.lit(0)
-        while True:
-            bins = keys.groupBy(F.when(value.isNotNull(), bin_no)).agg(
-                F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size")
-            )
-            for found in sorted(bins.collect(), key=lambda row: (row.low is not None, row.low)):
-                if position < found.size:
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
+        self._keys = rows.select(*order)
+        self._order = list(order)
+        self._histograms: dict[tuple, list[Row]] = {}
+        self.count: int = sum(each.size for each in self._histogram(self._keys, (), order[0], F.lit(0)))
+
+    def key_at(self, position: int) -> Row | None:
+        """The values of the order's columns at a position from 0; ``None`` past the end."""
+        if position >= self.count:
+            return None
+        keys, path = self._keys, ()
+        for name in self._order:
+            value, bin_no = F.col(name), F.lit(0)
+            while True:
+                for found in self._histogram(keys, path, name, bin_no):
+                    if position < found.size:
+                        break
+                    position -= found.size
+                inside = value.isNull() if found.low is None else value.between(found.low, found.high)
+                keys, path = keys.where(inside), (*path, found)
+                if found.size <= _FEW_ROWS:
+                    return keys.orderBy(*self._order).offset(position).first()
+                if found.low == found.high:
                     break
-                position -= found.size
-            else:
-                return None
-            inside = value.isNull() if found.low is None else value.between(found.low, found.high)
-            keys = keys.where(inside)
-            if found.size <= _FEW_ROWS:
-                return keys.orderBy(*order).offset(position).first()
-            if found.low == found.high:
-                break
-            shift = max((found.high - found.low).bit_length() - _HISTOGRAM_BITS, 0)
-            bin_no = F.shiftright(value, shift)
-    raise ValueError(f"The columns {list(order)} are not unique, so they define no order")
-
-
-def is_among_first(rows: DataFrame, order: Sequence[str], n_first: int) -> Column:
-    """A condition that holds for the first ``n_first`` rows. It is never null and reaches the scan."""
-    boundary = key_at(rows, order, n_first)
-    if boundary is None:
-        return F.lit(True)
-    before = F.lit(False)
-    for name in reversed(order):
-        column, value = F.col(name), boundary[name]
-        lower = F.lit(False) if value is None else column.isNull() | (column < value)
-        before = lower | (column.eqNullSafe(value) & before)
-    return before
+                bin_no = F.shiftright(value, max((found.high - found.low).bit_length() - _HISTOGRAM_BITS, 0))
+        raise ValueError(f"The columns {self._order} are not unique, so they define no order")
+
+    def is_among_first(self, n_first: int) -> Column:
+        """A condition that holds for the first ``n_first`` rows. It is never null and reaches the scan."""
+        boundary = self.key_at(n_first)
+        if boundary is None:
+            return F.lit(True)
+        before = F.lit(False)
+        for name in reversed(self._order):
+            column, value = F.col(name), boundary[name]
+            lower = F.lit(False) if value is None else column.isNull() | (column < value)
+            before = lower | (column.eqNullSafe(value) & before)
+        return before
+
+    def _histogram(self, keys: DataFrame, path: tuple, name: str, bin_no: Column) -> list[Row]:
+        """The ``low``, ``high`` and ``size`` of each bin of the keys reached by ``path``, nulls first."""
+        if path not in self._histograms:
+            bins = keys.groupBy(F.when(F.col(name).isNotNull(), bin_no)).agg(
+                F.min(name).alias("low"), F.max(name).alias("high"), F.count("*").alias("size")
+            )
+            self._histograms[path] = sorted(bins.collect(), key=lambda row: (row.low is not None, row.low))
+        return self._histograms[path]
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -13,10 +13,10 @@ from reelmill.functions.cells import (
     without_carriage_return,
 )
 from reelmill.operators.joins import lookup_join
-from reelmill.operators.ordering import with_running_total
+from reelmill.operators.ordering import number_rows, with_running_total
 from reelmill.operators.splits import TRAIN_SHARE, split_label, train_size
 from reelmill.sources.archives import UNREADABLE
-from reelmill.sources.files import RATING_FILE_COLUMNS, RATING_HEADER
+from reelmill.sources.files import FILE_ORDER, RATING_FILE_COLUMNS, RATING_HEADER
 from reelmill.sources.storage import materialize
 
 RATING_FILE_NAME = "ratings.csv"
@@ -35,6 +35,11 @@ def rating_values(cells: Column, id_type: str = "bigint") -> list[Column]:
     ]
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Replace the ``FILE_ORDER`` columns of rows read from files by a ``row_id`` from 0."""
+    return number_rows(rows, FILE_ORDER, "row_id").rows.drop(*FILE_ORDER)
+
+
 def _filled_lines(lines: DataFrame) -> DataFrame:
     text = without_carriage_return(F.col("line_text"))
     return lines.where(~F.col("line_text").isin("", "\r")).withColumn("text", text)

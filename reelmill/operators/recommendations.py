@@ -46,21 +46,21 @@ def with_titles(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select(*recommendations.columns, "title")
 
 
-def similar_movies(model: FactorModel, k: int = 10) -> DataFrame:
+def similar_movies(movies: DataFrame, rank: int, k: int = 10) -> DataFrame:
     """For each movie, exactly the ``k`` others whose vectors have the highest cosine with its own."""
-    movies = unit_vectors(model.movies.select("movie_id", "features"), model.rank)
+    units = unit_vectors(movies.select("movie_id", "features"), rank)
     matches = best_matches(
-        movies.toDF("query_id", "features"),
-        movies.toDF("item_id", "features"),
+        units.toDF("query_id", "features"),
+        units.toDF("item_id", "features"),
         Ranking(k, SIMILARITY_DECIMALS, skip_self=True),
     )
     return matches.toDF("movie_id", "place", "similar_movie_id", "similarity")
 
 
-def similar_users(model: FactorModel, k: int = 10) -> DataFrame:
+def similar_users(users: DataFrame, rank: int, k: int = 10) -> DataFrame:
     """For each user, about the ``k`` nearest by cosine. Users are too many to compare all pairs."""
-    users = unit_vectors(model.users.select(F.col("user_id").alias("id"), "features"), model.rank)
-    return approximate_neighbours(users, k).toDF("user_id", "place", "neighbour_id", "similarity")
+    units = unit_vectors(users.select(F.col("user_id").alias("id"), "features"), rank)
+    return approximate_neighbours(units, k).toDF("user_id", "place", "neighbour_id", "similarity")
 
 
 def popular_unseen(ratings: DataFrame, known_users: DataFrame, k: int = 10) -> DataFrame:

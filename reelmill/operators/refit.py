@@ -16,9 +16,9 @@ from reelmill.sources.files import write_table
 
 
 def refit(
-    start: FactorModel, ratings: DataFrame, folder: str, iterations: int, regularisation: float
+    start: DataFrame, rank: int, ratings: DataFrame, folder: str, iterations: int, regularisation: float
 ) -> tuple[FactorModel, DataFrame]:
-    """The refreshed model, and its ``loss`` and ``rmse`` after each iteration (``round_no``).
+    """The model that the movie vectors ``start`` lead to, and its error after each iteration.
 
     An iteration solves for all users given the movies, then for all movies given those users, so the
     loss never rises. Ratings of movies without a starting vector play no part. Iterations that are
@@ -33,13 +33,13 @@ def refit(
         return spark.read.schema(solution_schema(SIDES[side])).parquet(storage.child(place, side))
 
     def solve(pairs: FactTable, place: str, side: str, fixed: DataFrame) -> DataFrame:
-        solved = solve_side(pairs, SIDES[side], fixed, start.rank, regularisation)
+        solved = solve_side(pairs, SIDES[side], fixed, rank, regularisation)
         return write_table(solved, storage.child(place, side))
 
     finished = list(takewhile(lambda place: storage.is_finished(spark, place), places))
     if finished != places:
-        movies = saved(finished[-1], "movie") if finished else start.movies
-        known = start.movies.select("movie_id")
+        movies = saved(finished[-1], "movie") if finished else start
+        known = start.select("movie_id")
         used = lookup_join(ratings, known, "movie_id", "left_semi", spread_by=["row_id"])
         with store_pairs(used).reusing_shuffles() as pairs:
             for place in places[len(finished) :]:
@@ -50,5 +50,5 @@ def refit(
         total_loss(saved(place, "movie")).select(F.lit(number).alias("round_no"), "*")
         for number, place in enumerate(places, start=1)
     )
-    model = FactorModel(saved(places[-1], "user"), saved(places[-1], "movie"), start.rank)
+    model = FactorModel(saved(places[-1], "user"), saved(places[-1], "movie"), rank)
     return model, reduce(DataFrame.union, losses).where(F.col("n_ratings") > 0)

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import floor_div, uniform_hash
 from reelmill.operators.joins import FactTable
-from reelmill.operators.ordering import is_among_first, number_rows, with_running_total
+from reelmill.operators.ordering import Cuts, number_rows, with_running_total
 from reelmill.session import concurrently
 
 TRAIN_SHARE = 0.8
@@ -46,7 +45,8 @@ def cut(
     rows: DataFrame, order: Sequence[str] = BY_ROW, train_share: float = TRAIN_SHARE
 ) -> tuple[DataFrame, DataFrame]:
     """The train and test rows of ``positional_split``, as two filters that need no shuffle."""
-    is_train = is_among_first(rows, order, train_size(rows.count(), train_share))
+    cuts = Cuts(rows, order)
+    is_train = cuts.is_among_first(train_size(cuts.count, train_share))
     return rows.where(is_train), rows.where(~is_train)
 
 
@@ -78,44 +78,41 @@ def split_coverage(
 ) -> DataFrame:
     """For each named order, how many test rows its cut leaves without a known user or movie.
 
-    All orders are measured in the same passes over the ratings.
+    Once the cuts are found, all orders are measured in the same passes over the ratings.
     """
     n_rows = ratings.count()
     n_train = train_size(n_rows, train_share)
-    searches = (partial(is_among_first, ratings, order, n_train) for order in orders.values())
-    trains = concurrently(ratings.sparkSession, *searches)
 
-    def known(key: str) -> tuple[DataFrame, str]:
-        flags = (F.bool_or(train).alias(f"{key}_{i}") for i, train in enumerate(trains))
-        return ratings.groupBy(key).agg(*flags), key
+    def find_cut(order: Sequence[str]) -> Column:
+        return Cuts(ratings, order).is_among_first(n_train)
 
-    def tests_of_user(i: int) -> Column:
-        user_known, movie_known = (
-            F.coalesce(f"{key}_{i}", F.lit(False)) for key in ("user_id", "movie_id")
-        )
-        return F.struct(
-            F.count_if(~trains[i] & ~user_known).alias("cold_user"),
-            F.count_if(~trains[i] & ~movie_known).alias("cold_movie"),
-            F.count_if(~trains[i] & user_known & movie_known).alias("scorable"),
-        ).alias(f"tests_{i}")
-
-    def summary(i: int, name: str) -> Column:
-        def total(count: str) -> Column:
-            return F.coalesce(F.sum(f"tests_{i}.{count}"), F.lit(0)).alias(f"n_{count}")
-
-        return F.struct(
-            F.lit(name).alias("cut_order"),
-            F.lit(n_train).cast("long").alias("n_train"),
-            F.lit(n_rows - n_train).cast("long").alias("n_test"),
-            *map(total, ("cold_user", "cold_movie", "scorable")),
-            F.count_if(F.col(f"tests_{i}.scorable") > 0).alias("n_scorable_users"),
-        )
+    found = concurrently(ratings.sparkSession, *(partial(find_cut, order) for order in orders.values()))
+    trains = [f"train_{i}" for i in range(len(orders))]
+    marked = ratings.withColumns(dict(zip(trains, found)))
 
-    tested = FactTable(ratings.where(reduce(or_, (~train for train in trains))), ["row_id"])
-    return (
+    def known(key: str) -> tuple[DataFrame, str]:
+        """For each id and order, whether the id has a train row."""
+        return marked.groupBy(key).agg(F.array(*map(F.bool_or, trains)).alias(f"{key}_known")), key
+
+    tested = FactTable(marked.where(~F.least(F.lit(True), *trains)), ["row_id"])
+    user_known, movie_known = (
+        F.coalesce(F.get(f"{key}_known", "order_no"), F.lit(False)) for key in ("user_id", "movie_id")
+    )
+    counts = (
         tested.join_all([known("user_id"), known("movie_id")], "left")
-        .groupBy("user_id")
-        .agg(*map(tests_of_user, range(len(orders))))
-        .agg(F.array(*(summary(i, name) for i, name in enumerate(orders))).alias("summaries"))
-        .select(F.inline("summaries"))
+        .select("*", F.posexplode(F.array(*trains)).alias("order_no", "is_train"))
+        .where(~F.col("is_train"))
+        .groupBy("order_no")
+        .agg(
+            F.count_if(~user_known).alias("n_cold_user"),
+            F.count_if(~movie_known).alias("n_cold_movie"),
+            F.count_if(user_known & movie_known).alias("n_scorable"),
+            F.count_distinct(F.when(user_known & movie_known, F.col("user_id"))).alias("n_scorable_users"),
+        )
+    )
+    sizes = ratings.sparkSession.range(1).select(
+        F.posexplode(F.lit(list(orders))).alias("order_no", "cut_order"),
+        F.lit(n_train).cast("long").alias("n_train"),
+        F.lit(n_rows - n_train).cast("long").alias("n_test"),
     )
+    return sizes.join(counts, "order_no", "left").fillna(0).drop("order_no")

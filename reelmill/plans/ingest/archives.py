@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from reelmill.operators.rating_files import archive_problems, split_archived_ratings
 from reelmill.operators.splits import TEST, TRAIN, TRAIN_SHARE
 from reelmill.session import concurrently
-from reelmill.sources.archives import list_members, unpack_archives
+from reelmill.sources.archives import list_members, read_archives, unpack_archives
 from reelmill.sources.files import write_ratings, write_table
 from reelmill.sources.storage import child, materialize, output_folder, require_folder
 from reelmill.sources.tables import read_table, stream_table
 from reelmill.streaming.ratings import ArchiveIngest
 
 
+def delivered_archives(spark: SparkSession, folder: str, zip_files: bool = False) -> DataFrame:
+    """The table of archives in a data folder, or with ``zip_files`` the folder's own ZIP files."""
+    return read_archives(spark, folder) if zip_files else read_table(spark, folder, "dataset_archives")
+
+
 def publish_splits(archives: DataFrame, root: str, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Publish ``(archive_id, zip_bytes)`` under an existing root, and return the numbered ratings.
 
@@ -38,20 +43,27 @@ def publish_splits(archives: DataFrame, root: str, train_share: float = TRAIN_SH
 
 
 def ingest_split_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, train_share: float = TRAIN_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_share: float = TRAIN_SHARE,
+    zip_files: bool = False,
 ) -> DataFrame:
     """Unpack the archives, cut their ratings by position, and publish the files, train and test."""
     root = output_folder(spark, output_dir, "ingest_split_publish")
-    return publish_splits(read_table(spark, data_dir, "dataset_archives"), root, train_share)
+    return publish_splits(delivered_archives(spark, data_dir, zip_files), root, train_share)
 
 
-def extract_archive_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_archive_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, zip_files: bool = False
+) -> DataFrame:
     """Write every file of every archive to the table ``members``, and list them with size and hash.
 
     An archive that cannot be read in full is listed once, as member 0.
     """
     folder = output_folder(spark, output_dir, "extract_archive_members")
-    chunks = unpack_archives(read_table(spark, data_dir, "dataset_archives"))
+    chunks = unpack_archives(delivered_archives(spark, data_dir, zip_files))
     return list_members(write_table(chunks, child(folder, "members")))
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators.factorization import FitSettings, load_model
+from reelmill.operators.predictions import best_prediction, distinct_users
+from reelmill.operators.rating_files import with_row_ids
 from reelmill.operators.splits import TEST, TRAIN, TRAIN_SHARE
-from reelmill.plans.ingest.archives import publish_splits
+from reelmill.plans.ingest.archives import delivered_archives, publish_splits
 from reelmill.plans.recommender.training import fit_and_save, score_holdout, set_invalid_aside
 from reelmill.session import concurrently
 from reelmill.sources import storage
-from reelmill.sources.files import read_ratings
-from reelmill.sources.tables import read_table
+from reelmill.sources.files import read_predictions, read_ratings, write_table
 
 _RUN_PREFIX = "run-"
 
@@ -60,6 +61,25 @@ def score_stage(spark: SparkSession, run: str) -> DataFrame:
     return score_holdout(model, *_published(spark, run), run)[1]
 
 
+def serve_stage(spark: SparkSession, run: str) -> DataFrame:
+    """Answer from the published prediction files, in their order, as the service does.
+
+    ``best_predictions`` gets each user's best prediction and their ``pos`` in the list of users.
+    """
+    served = with_row_ids(read_predictions(spark, storage.child(run, "predictions"), file_order=True))
+    answers = distinct_users(served).select("pos", "user_id").join(best_prediction(served), "user_id")
+    return write_table(answers.drop("row_id"), storage.child(run, "best_predictions"))
+
+
+def _build(archives: DataFrame, root: str, seed: int, train_share: float) -> tuple[str, DataFrame]:
+    """A new run up to its metrics, not yet marked finished."""
+    spark = archives.sparkSession
+    run = start_run(spark, root)
+    publish_splits(archives, run, train_share)
+    train_stage(spark, run, FitSettings(seed=seed))
+    return run, score_stage(spark, run)
+
+
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -67,11 +87,27 @@ def full_refresh(
     *,
     seed: int = FitSettings.seed,
     train_share: float = TRAIN_SHARE,
+    zip_files: bool = False,
 ) -> DataFrame:
     """Go from the delivered archives to published splits, model, predictions and metrics in one run."""
-    run = start_run(spark, storage.output_folder(spark, output_dir, "full_refresh"))
-    publish_splits(read_table(spark, data_dir, "dataset_archives"), run, train_share)
-    train_stage(spark, run, FitSettings(seed=seed))
-    metrics = score_stage(spark, run)
+    root = storage.output_folder(spark, output_dir, "full_refresh")
+    run, metrics = _build(delivered_archives(spark, data_dir, zip_files), root, seed, train_share)
     storage.mark_finished(spark, run)
     return metrics
+
+
+def refresh_and_serve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = FitSettings.seed,
+    train_share: float = TRAIN_SHARE,
+    zip_files: bool = False,
+) -> DataFrame:
+    """Run a full refresh, and add the service's answer for every user before the run becomes current."""
+    root = storage.output_folder(spark, output_dir, "refresh_and_serve")
+    run, _ = _build(delivered_archives(spark, data_dir, zip_files), root, seed, train_share)
+    answers = serve_stage(spark, run)
+    storage.mark_finished(spark, run)
+    return answers

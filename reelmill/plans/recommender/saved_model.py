@@ -17,6 +17,7 @@ from reelmill.operators.factorization import (
     FitSettings,
     fold_in_users,
     load_model,
+    load_vectors,
     save_model,
     score_pairs,
 )
@@ -52,14 +53,14 @@ def similar_movies(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = 10
 ) -> DataFrame:
     """List for every movie those whose vectors point most nearly the same way."""
-    return recommendations.similar_movies(load_model(spark, model_dir or data_dir), k)
+    return recommendations.similar_movies(*load_vectors(spark, model_dir or data_dir, "movie"), k)
 
 
 def approx_similar_users(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = 10
 ) -> DataFrame:
     """Find about the nearest users by taste for every user of the model."""
-    return recommendations.similar_users(load_model(spark, model_dir or data_dir), k)
+    return recommendations.similar_users(*load_vectors(spark, model_dir or data_dir, "user"), k)
 
 
 def cold_user_fallback(
@@ -86,10 +87,10 @@ def user_taste_clusters(
 ) -> DataFrame:
     """Group the model's users into taste segments, and save the segments' ``centres``."""
     folder = output_folder(spark, output_dir, "user_taste_clusters")
-    model = load_model(spark, model_dir or data_dir)
-    members = clusters.assign_clusters(model, n_clusters, seed)
-    centres = write_table(clusters.cluster_centres(members, model.rank), child(folder, "centres"))
-    return clusters.distances_to_centres(members, centres, model.rank)
+    users, rank = load_vectors(spark, model_dir or data_dir, "user")
+    members = clusters.assign_clusters(users, n_clusters, seed)
+    centres = write_table(clusters.cluster_centres(members, rank), child(folder, "centres"))
+    return clusters.distances_to_centres(members, centres, rank)
 
 
 def fold_in_new_users(
@@ -131,7 +132,7 @@ def warm_start_refit(
     """
     folder = output_folder(spark, output_dir, "warm_start_refit")
     ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating())
-    start = load_model(spark, model_dir or data_dir)
-    model, losses = refit(start, ratings, child(folder, "iterations"), iterations, regularisation)
+    start, rank = load_vectors(spark, model_dir or data_dir, "movie")
+    model, losses = refit(start, rank, ratings, child(folder, "iterations"), iterations, regularisation)
     save_model(model, child(folder, "model"))
     return losses

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from reelmill.functions.ratings import is_valid_rating
 from reelmill.operators.baseline import fit_biases
 from reelmill.operators.evaluation import rmse_against_mean
 from reelmill.operators.factorization import FactorModel, FitSettings, TrainingSet, save_model, score_pairs
-from reelmill.operators.ordering import is_among_first
+from reelmill.operators.ordering import Cuts
 from reelmill.operators.splits import BY_ROW, train_size
 from reelmill.session import concurrently
 from reelmill.sources.storage import child, materialize, output_folder
@@ -43,11 +43,6 @@ def _run_all(spark: SparkSession, n_ratings: int, trials: Iterable[Callable[[],
     return concurrently(spark, *trials) if n_ratings <= _FEW_RATINGS else [trial() for trial in trials]
 
 
-def _prefixes(ratings: DataFrame, order: Sequence[str], sizes: Iterable[int]) -> list[Column]:
-    """For each size, the condition that holds for that many of the first ratings."""
-    return concurrently(ratings.sparkSession, *(partial(is_among_first, ratings, order, n) for n in sizes))
-
-
 def bias_baseline(
     spark: SparkSession, data_dir: str, *, iterations: int = 10, damping: float = 10.0
 ) -> DataFrame:
@@ -71,13 +66,13 @@ def tune_factor_model(
     """
     folder = output_folder(spark, output_dir, "tune_factor_model")
     ratings = read_table(spark, data_dir, "ratings")
-    n_rows = ratings.count()
-    is_fitted, is_used = _prefixes(ratings, BY_ROW, (train_size(n_rows, share) for share in TUNING_SHARES))
+    cuts = Cuts(ratings, BY_ROW)
+    is_fitted, is_used = (cuts.is_among_first(train_size(cuts.count, share)) for share in TUNING_SHARES)
     training = TrainingSet(ratings.where(is_fitted & is_valid_rating()))
     validation = ratings.where(is_used & ~is_fitted & is_valid_rating())
 
     grid = (FitSettings(rank, regularisation=r, seed=seed) for rank, r in product(ranks, regularisations))
-    trials = _run_all(spark, n_rows, (partial(_trial, training, validation, settings) for settings in grid))
+    trials = _run_all(spark, cuts.count, (partial(_trial, training, validation, each) for each in grid))
     # Every candidate scores the same rows, so either all have an error or none has.
     best = min(trials, key=lambda trial: trial.scores.first().rmse or 0.0)
     save_model(best.model, child(folder, "model"), best.settings)
@@ -102,9 +97,9 @@ def rolling_backtest(
     The dated ratings are cut into ``folds + 1`` equal parts. Fold ``f`` trains on the first ``f``.
     """
     ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating() & F.col("rated_at").isNotNull())
-    n_rows = ratings.count()
-    ends = [part * n_rows // (folds + 1) for part in range(1, folds + 2)]
-    up_to = _prefixes(ratings, ("rated_at", "row_id"), ends)
+    cuts = Cuts(ratings, ("rated_at", "row_id"))
+    ends = [part * cuts.count // (folds + 1) for part in range(1, folds + 2)]
+    up_to = [cuts.is_among_first(end) for end in ends]
 
     def backtest(is_train: Column, is_used: Column) -> _Trial:
         test = ratings.where(is_used & ~is_train)
@@ -118,5 +113,5 @@ def rolling_backtest(
             "*",
         )
 
-    trials = _run_all(spark, n_rows, (partial(backtest, *pair) for pair in zip(up_to, up_to[1:])))
+    trials = _run_all(spark, cuts.count, (partial(backtest, *pair) for pair in pairwise(up_to)))
     return reduce(DataFrame.union, (report(fold, trial) for fold, trial in enumerate(trials, start=1)))

@@ -65,10 +65,13 @@ def _write_columns(rows: DataFrame, path: str, columns: tuple) -> None:
     write_csv(rows.select(*(F.col(name).alias(header) for header, name, _ in columns)), path)
 
 
-def _read_columns(spark: SparkSession, path: str, columns: tuple) -> DataFrame:
+def _read_columns(spark: SparkSession, path: str, columns: tuple, file_order: bool) -> DataFrame:
     schema = ", ".join(f"`{header}` {data_type}" for header, _, data_type in columns)
     # Without enforceSchema=False a file with swapped headers would swap users and movies unnoticed.
     rows = spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"')
+    if file_order:
+        place = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        rows = rows.withColumns(dict(zip(FILE_ORDER, (*place, F.monotonically_increasing_id()))))
     return rows.withColumnsRenamed({header: name for header, name, _ in columns})
 
 
@@ -83,12 +86,7 @@ def read_ratings(spark: SparkSession, path: str, file_order: bool = False) -> Da
     With ``file_order`` the rows also get the ``FILE_ORDER`` columns, which sort them by file name
     and line however Spark has split the files.
     """
-    ratings = _read_columns(spark, path, RATING_FILE_COLUMNS)
-    if not file_order:
-        return ratings
-    place = ("_metadata.file_path", "_metadata.file_block_start")
-    values = (*map(F.col, place), F.monotonically_increasing_id())
-    return ratings.withColumns(dict(zip(FILE_ORDER, values)))
+    return _read_columns(spark, path, RATING_FILE_COLUMNS, file_order)
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -96,9 +94,9 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
     _write_columns(predictions, path, PREDICTION_FILE_COLUMNS)
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read prediction files with the fixed schema."""
-    return _read_columns(spark, path, PREDICTION_FILE_COLUMNS)
+def read_predictions(spark: SparkSession, path: str, file_order: bool = False) -> DataFrame:
+    """Read prediction files as ``read_ratings`` reads rating files."""
+    return _read_columns(spark, path, PREDICTION_FILE_COLUMNS, file_order)
 
 
 def publish_tables(tables: Mapping[str, DataFrame], root: str) -> DataFrame:

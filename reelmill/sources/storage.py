@@ -95,6 +95,12 @@ def create_atomically(spark: SparkSession, folder: str, name: str, text: str) ->
         raise FileExistsError(f"Another writer has already created {child(folder, name)}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has named and created in this very run."""
+    file_system, target = _locate(spark, path)
+    file_system.delete(target, True)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything meant for the folder has been written."""
     write_text(spark, child(folder, _FINISHED), "")
@@ -163,5 +169,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_tables.reset(token)
         for path in made:
-            file_system, table = _locate(spark, path)
-            file_system.delete(table, True)
+            remove_own(spark, path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable
 from typing import Any
 
@@ -19,6 +20,8 @@ from reelmill.sources import storage
 Merge = Callable[[DataFrame], DataFrame]
 
 _MOST_PARTS = 8
+# An hour's worth, for a stream that commits every ten seconds.
+KEPT_VERSIONS = 360
 
 
 class VersionedTable:
@@ -29,17 +32,28 @@ class VersionedTable:
     lets ``upsert`` write only the changes, so its cost follows the batch and not the table.
 
     ``properties`` are committed together with the rows. Jobs keep their progress there, which is
-    what makes them safe to rerun. Folders of earlier versions stay in place for running readers.
+    what makes them safe to rerun.
+
+    Earlier versions stay in place for running readers. A writer that goes on for long removes those
+    beyond ``kept_versions`` that it wrote itself, and never anything from another run.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        merge: Merge | None = None,
+        kept_versions: int = KEPT_VERSIONS,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge or (lambda rows: rows)
         self._commits = storage.child(path, "commits")
+        self._kept_versions = kept_versions
+        self._own_parts: set[str] = set()
+        self._own_commits: deque[dict[str, Any]] = deque()
         self.version = 0
         self.properties: dict[str, Any] = {}
         self._parts: dict[str, int] = {}
@@ -75,22 +89,38 @@ class VersionedTable:
             kept[largest] = parts[largest]
         return {**kept, **self._write_part(self._merge(self._read_parts(names)))}
 
+    def _part_folder(self, name: str) -> str:
+        return storage.child(self._path, "data", name)
+
     def _read_parts(self, names: list[str]) -> DataFrame:
-        folders = (storage.child(self._path, "data", name) for name in names)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*map(self._part_folder, names))
 
     def _write_part(self, rows: DataFrame) -> dict[str, int]:
+        """Write the rows to a new folder, and return its name with its size in bytes."""
         name = uuid.uuid4().hex
-        folder = storage.child(self._path, "data", name)
-        rows.select(*self._schema.names).to(self._schema).write.parquet(folder)
-        return {name: storage.bytes_in(self._spark, folder)}
+        rows.select(*self._schema.names).to(self._schema).write.parquet(self._part_folder(name))
+        self._own_parts.add(name)
+        return {name: storage.bytes_in(self._spark, self._part_folder(name))}
 
     def _commit(self, parts: dict[str, int], properties: dict[str, Any]) -> None:
-        version = self.version + 1
-        commit = {"version": version, "parts": parts, "properties": {**self.properties, **properties}}
-        storage.create_atomically(self._spark, self._commits, f"{version:012}.json", json.dumps(commit))
+        commit = {"version": self.version + 1, "parts": parts, "properties": self.properties | properties}
+        storage.create_atomically(self._spark, self._commits, _file_name(commit), json.dumps(commit))
         self._adopt(commit)
+        self._own_commits.append(commit)
+        if len(self._own_commits) > self._kept_versions:
+            self._expire(self._own_commits.popleft())
 
     def _adopt(self, commit: dict[str, Any]) -> None:
         self.version, self._parts = commit["version"], commit["parts"]
         self.properties = commit["properties"]
+
+    def _expire(self, commit: dict[str, Any]) -> None:
+        storage.remove_own(self._spark, storage.child(self._commits, _file_name(commit)))
+        unlisted = self._own_parts.difference(*(kept["parts"] for kept in self._own_commits))
+        for name in unlisted:
+            storage.remove_own(self._spark, self._part_folder(name))
+        self._own_parts -= unlisted
+
+
+def _file_name(commit: dict[str, Any]) -> str:
+    return f"{commit['version']:012}.json"

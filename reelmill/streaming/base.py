@@ -86,7 +86,10 @@ class TableStream(ABC):
         return write_table(rows, storage.child(self.path(name), f"batch_id={batch_id}"))
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.table.properties.get("batch_id", -1):
+        applied = self.table.properties.get("batch_id", -1)
+        if batch_id < applied:
+            raise RuntimeError(f"The checkpoint in {self.folder} is older than the table beside it")
+        if batch_id == applied:
             # Spark's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
             return

@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelmill.operators.rating_files import split_archived_ratings
-from reelmill.plans.ingest.archives import extract_archive_members, ingest_split_publish, publish_splits
-from reelmill.sources.archives import read_archives, unpack_archives
+from reelmill.plans.ingest.archives import extract_archive_members, ingest_split_publish
+from reelmill.sources.archives import unpack_archives
 from reelmill.sources.files import read_ratings
 from reelmill.sources.storage import materialize
 from reelmill.sources.tables import read_table
@@ -78,7 +78,7 @@ def test_archives_can_come_from_a_folder_of_files(spark, tmp_path):
     for name, line in (("b.zip", "2,20,4.5,9"), ("a.zip", "1,10,3.0,8")):
         (landed / name).write_bytes(awkward.zipped({"ratings.csv": f"{awkward.HEADER}\n{line}"}))
     (landed / "notes.txt").write_text("not an archive")
-    ratings = publish_splits(read_archives(spark, str(landed)), str(tmp_path))
+    ratings = ingest_split_publish(spark, str(landed), zip_files=True)
     assert rows_of(ratings) == [(0, "train", 1, 10, 3.0, 8), (1, "test", 2, 20, 4.5, 9)]
 
 

@@ -71,7 +71,7 @@ def test_most_neighbours_are_true_ones_also_when_a_third_of_the_vectors_are_equa
 @pytest.mark.parametrize("n_users", [3, None])
 def test_few_users_get_their_exact_neighbours(spark, tmp_path, n_users):
     factors = sorted(awkward.tables()["user_factors"])[:n_users]
-    data_dir = awkward.write_tables(tmp_path, {"user_factors": factors, "movie_factors": []})
+    data_dir = awkward.write_tables(tmp_path, {"user_factors": factors})
     found = saved_model.approx_similar_users(spark, data_dir)
     assert share_of_good_neighbours(found, by_hand.vectors(factors)) == 1
 
@@ -98,7 +98,7 @@ def test_users_are_clustered_around_the_saved_centres(spark, sample_dir, tmp_pat
 
 def test_equal_vectors_share_a_cluster(spark, tmp_path):
     factors = [(user, [float(user % 2)] * 10) for user in range(20)] + [(20, [1.0])]
-    data_dir = awkward.write_tables(tmp_path, {"user_factors": factors, "movie_factors": []})
+    data_dir = awkward.write_tables(tmp_path, {"user_factors": factors})
     members = saved_model.user_taste_clusters(spark, data_dir)
     assert rows_of(members, "cluster_size", "distance") == [(10, 0.0)] * 20
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.operators import splits
-from reelmill.operators.ordering import is_among_first, key_at, number_rows, with_running_total
+from reelmill.operators.ordering import Cuts, number_rows, with_running_total
 from reelmill.plans.ratings.splits import random_split
 from reelmill.sources.storage import materialize
 from tests.compare import rows_of
@@ -40,16 +40,18 @@ def test_rows_are_numbered_across_ranges(keyed, keys):
     assert [row[1:] for row in rows_of(numbered, "pos", "a", "b", "c")] == sorted(keys, key=nulls_first)
 
 
-@pytest.mark.parametrize("position", [0, 5000, 9000, 15_000, 23_999])
-def test_a_cut_is_found_among_ties_nulls_and_extremes(keyed, keys, position):
-    in_order = sorted(keys, key=nulls_first)
-    is_first = is_among_first(keyed, ["a", "b", "c"], position)
-    assert rows_of(keyed.where(is_first)) == in_order[:position]
-    assert keyed.where(~is_first).count() == len(keys) - position
+def test_cuts_are_found_among_ties_nulls_and_extremes(keyed, keys):
+    in_order, cuts = sorted(keys, key=nulls_first), Cuts(keyed, ["a", "b", "c"])
+    assert cuts.count == len(keys) and cuts.key_at(len(keys)) is None
+    for position in (0, 5000, 9000, 15_000, 23_999):
+        is_first = cuts.is_among_first(position)
+        assert rows_of(keyed.where(is_first)) == in_order[:position]
+        assert keyed.where(~is_first).count() == len(keys) - position
 
 
-def test_there_is_no_key_past_the_end(keyed, keys):
-    assert key_at(keyed, ["a", "b", "c"], len(keys)) is None
+def test_columns_that_are_not_unique_define_no_cut(keyed):
+    with pytest.raises(ValueError, match="not unique"):
+        Cuts(keyed, ["b"]).key_at(20_000)
 
 
 def test_a_group_that_spans_ranges_keeps_its_running_total(keyed, keys):

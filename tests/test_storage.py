@@ -64,6 +64,17 @@ def test_a_few_keys_are_picked_before_the_table_is_shuffled(spark, open_counts):
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
+def test_a_writer_expires_its_own_old_versions_and_no_others(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    earlier_run = set(tmp_path.glob("*/[!.]*"))
+    table = VersionedTable(spark, str(tmp_path), "id bigint", kept_versions=2)
+    for n_rows in range(2, 6):
+        table.replace(spark.range(n_rows))
+    present = set(tmp_path.glob("*/[!.]*"))
+    assert earlier_run < present and len(present) == 3 * len(earlier_run)
+    assert VersionedTable(spark, str(tmp_path), "id bigint").read().count() == 5
+
+
 def test_a_second_writer_is_refused(spark, open_counts):
     first, second = open_counts(), open_counts()
     first.replace(ones(spark, 1))

@@ -175,6 +175,17 @@ def test_a_refresh_after_a_stopped_one_leaves_one_current_set_of_outputs(spark,
     assert refresh.score_stage(spark, run).first() == pytest.approx(report)
 
 
+def test_the_answers_follow_the_order_of_the_published_predictions(spark, sample_dir, tmp_path):
+    answers = refresh.refresh_and_serve(spark, sample_dir, str(tmp_path))
+    files = sorted(Path(refresh.current_run(spark, str(tmp_path)), "predictions").glob("*.csv"))
+    served = pd.concat(map(pd.read_csv, files), ignore_index=True)
+    best = served.loc[served.groupby("userId", sort=False).prediction.idxmax()]
+    expected = [(pos, row.userId, row.movieId, row.rating) for pos, row in enumerate(best.itertuples())]
+    assert rows_of(answers, "pos", "user_id", "movie_id", "rating") == [
+        (*row[:3], pytest.approx(row[3])) for row in expected
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "n_rows"),
     [
@@ -182,6 +193,7 @@ def test_a_refresh_after_a_stopped_one_leaves_one_current_set_of_outputs(spark,
         (training.train_and_recommend, 0),
         (selection.tune_factor_model, 6),
         (refresh.full_refresh, 1),
+        (refresh.refresh_and_serve, 0),
     ],
 )
 def test_having_no_ratings_is_no_error(spark, empty_dir, job, n_rows):
