@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.factorization import SIDES, by_side
-from reelmill.operators.least_squares import OTHER_SIDE, store_pairs
+from reelmill.operators.least_squares import store_pairs
+from reelmill.operators.sides import OTHER_KEY, SIDES, by_side
 from reelmill.sources.storage import materialize
 
 # An id and its offset.
@@ -30,7 +30,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
         fitted = n_ratings.alias("n_ratings"), (unexplained / (n_ratings + damping)).alias("offset")
 
         def offsets(key: str, fixed: DataFrame) -> DataFrame:
-            other = OTHER_SIDE[key]
+            other = OTHER_KEY[key]
             rows = pairs.join(fixed.select(other, "offset"), other, lookup_bytes=_OFFSET_BYTES * sizes[other])
             return rows.groupBy(key).agg(*fitted)
 

@@ -123,7 +123,7 @@ def calibration(predictions: DataFrame) -> DataFrame:
 
 def ranking_quality(predictions: DataFrame, k: int = 10) -> DataFrame:
     """Per user, the precision and normalised discounted gain of their ``k`` highest predictions."""
-    pairs = (
+    pairs = materialize(
         predictions.where(is_valid_rating() & is_finite("prediction"))
         .groupBy("user_id", "movie_id")
         .agg(
@@ -132,6 +132,7 @@ def ranking_quality(predictions: DataFrame, k: int = 10) -> DataFrame:
             F.min_by("prediction", "row_id").alias("prediction"),
         )
     )
+    # Three small results, since one window over each user's rows would put all of them in one task.
     gain = F.sum(F.col("rating") / F.log2(F.col("place") + 1))
     sizes = pairs.groupBy("user_id").agg(F.count("*").alias("n_movies"))
     predicted = (

@@ -15,12 +15,11 @@ from reelmill.functions.vectors import dot, is_vector
 from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.operators.least_squares import rated_pairs, solve_side, store_pairs
 from reelmill.operators.ordering import number_rows
+from reelmill.operators.sides import SIDES, rating_counts
 from reelmill.session import concurrently, task_slots
 from reelmill.sources import storage
 from reelmill.sources.tables import read_table, table_path
 
-SIDES = {"user": "user_id", "movie": "movie_id"}
-
 # MLlib keeps all ratings of a user or movie in one task's memory, and knows only 32-bit ids.
 MOST_RATINGS_PER_ID = 2_000_000
 _INT_LIMIT = 2**31
@@ -106,27 +105,6 @@ def score_pairs(
     return joined.select(*pairs.columns, dot("_user", "_movie", model.rank).cast(data_type).alias(name))
 
 
-def by_side(users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Rows about users and rows about movies in one table, under ``side`` and ``id``."""
-    user_rows, movie_rows = (
-        rows.select(F.lit(side).alias("side"), F.col(key).alias("id"), *rows.drop(key).columns)
-        for rows, (side, key) in zip((users, movies), SIDES.items())
-    )
-    return user_rows.unionByName(movie_rows)
-
-
-def both_ends(pairs: DataFrame) -> DataFrame:
-    """Each row twice, under ``side`` and ``id``: once for its user and once for its movie."""
-    sides = [F.col(key).alias(side) for side, key in SIDES.items()]
-    return pairs.unpivot(pairs.drop(*SIDES.values()).columns, sides, "side", "id")
-
-
-def rating_counts(ratings: DataFrame) -> DataFrame:
-    """``n_ratings`` and their sum of ``stars`` for each ``side`` (user or movie) and ``id``."""
-    ends = both_ends(ratings.select(*SIDES.values(), "rating"))
-    return ends.groupBy("side", "id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("stars"))
-
-
 class TrainingSet:
     """Valid ratings, measured and prepared once so that any number of models can be fitted to them.
 

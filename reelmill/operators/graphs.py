@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.factorization import SIDES, both_ends, by_side
 from reelmill.operators.joins import FactTable, lookup_join
+from reelmill.operators.sides import SIDES, both_ends, by_side
 from reelmill.sources.storage import materialize
 
 FEW_EDGES = 10_000
@@ -53,6 +53,7 @@ def _label_nodes(edges: DataFrame, few_edges: int) -> DataFrame:
     for attempt in count():
         if edges.count() <= few_edges:
             break
+        # Each edge in both directions, and each node as its own neighbour.
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = F.min_by("neighbour", F.xxhash64(F.lit(attempt), "neighbour"))
         merger = materialize(ends.groupBy("node").agg(lowest.alias("label")))
@@ -75,6 +76,7 @@ def _label_nodes(edges: DataFrame, few_edges: int) -> DataFrame:
 
 
 def _label_few_edges(edges: pa.Table) -> pa.Table:
+    """Hang the higher root of every edge under the lower one, until both ends of each agree."""
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
     root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():

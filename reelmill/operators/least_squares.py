@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.vectors import element_sql
 from reelmill.operators.joins import FactTable
+from reelmill.operators.sides import OTHER_KEY
 from reelmill.session import estimated_bytes
 from reelmill.sources.storage import materialize
 
-OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
-
 _FULL_EXCHANGES = 3
 _TOLERANCE = 1e-12
 
@@ -68,7 +67,7 @@ def solve_side(
     """
     if regularisation <= 0:
         raise ValueError("The regularisation must be positive for the solution to be unique")
-    other = OTHER_SIDE[key]
+    other = OTHER_KEY[key]
     elements = (f"{element_sql('features', i)} AS v{i}" for i in range(rank))
     gram = ", ".join(f"sum(n * v{i} * v{j})" for i, j in zip(*np.triu_indices(rank)))
     target = ", ".join(f"sum(stars * v{i})" for i in range(rank))

@@ -75,8 +75,9 @@ def popular_unseen(ratings: DataFrame, known_users: DataFrame, k: int = 10) -> D
 
     named = ratings.where(F.col("user_id").isNotNull())
     cold = lookup_join(named, known_users.select("user_id"), "user_id", "left_anti", spread_by=["row_id"])
-    pairs = materialize(cold.select("user_id", "movie_id").distinct())
-    rated = lookup_join(pairs, chart, "movie_id", "left", spread_by=["user_id"])
+    pairs = cold.select("user_id", "movie_id").distinct()
+    charted = lookup_join(pairs, chart, "movie_id", "left", spread_by=["user_id"])
+    rated = materialize(charted.select("user_id", "chart_no"))
     candidates = (
         rated.groupBy("user_id")
         .agg(F.least(F.count("chart_no") + k, F.lit(chart_size)).alias("depth"))

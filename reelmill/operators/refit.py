@@ -8,9 +8,10 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.factorization import SIDES, FactorModel
+from reelmill.operators.factorization import FactorModel
 from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.operators.least_squares import solution_schema, solve_side, store_pairs, total_loss
+from reelmill.operators.sides import SIDES
 from reelmill.sources import storage
 from reelmill.sources.files import write_table
 

@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.ratings import is_valid_rating
 from reelmill.operators.evaluation import rmse_against_mean
-from reelmill.operators.factorization import (
-    FactorModel,
-    FitSettings,
-    by_side,
-    fit_als,
-    rating_counts,
-    save_model,
-    score_pairs,
-)
+from reelmill.operators.factorization import FactorModel, FitSettings, fit_als, save_model, score_pairs
 from reelmill.operators.predictions import best_prediction
 from reelmill.operators.recommendations import recommend_unseen
+from reelmill.operators.sides import by_side, rating_counts
 from reelmill.operators.splits import BY_ROW, BY_TIME, TRAIN_SHARE, cut
 from reelmill.session import concurrently
 from reelmill.sources.files import write_json, write_predictions, write_table

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current.
 
 Rows may arrive late, twice and in any order, and the tables end up the same. That rules out
-event-time watermarks, which drop late rows. Figures that would pile up in Spark's state store
-without one are merged into the output table instead.
+event-time watermarks, which drop late rows. Figures that would fill Spark's state store without one,
+such as a row per user and movie, are merged into the output table instead.
 """

@@ -123,7 +123,10 @@ class IntervalCounts(RequestStream):
 
 
 class ErrorAlerts(RequestStream):
-    """The sliding windows in which too many of an endpoint's requests ended in a server error."""
+    """The sliding windows in which too many of an endpoint's requests ended in a server error.
+
+    Any window can still be reached by a late request, so Spark keeps two counts for each.
+    """
 
     output_mode = "update"
 
