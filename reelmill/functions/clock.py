@@ -43,8 +43,9 @@ def minute_stamp(ts: Column | str, zone: str = "UTC") -> Column:
     """The wall clock of ``zone`` at the instant, as ``yyyy-MM-dd HH:mm``."""
     # date_format would go through the session's zone and trip over its daylight saving changes.
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
-    wall_clock = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock)
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
+    if zone != "UTC":
+        wall_clock = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_clock)
     return F.substring(wall_clock.cast("string"), 1, len("yyyy-MM-dd HH:mm"))
 
 

@@ -15,7 +15,8 @@ _MOST_ITERATIONS = 40
 
 def assign_clusters(users: DataFrame, n_clusters: int = 8, seed: int = 42) -> DataFrame:
     """Add a ``cluster_no`` to each ``(user_id, features)``. Users with equal vectors share a cluster."""
-    if users.isEmpty():
+    # MLlib fails unless there are at least two different points.
+    if not users.agg(F.min("features") != F.max("features")).first()[0]:
         return users.withColumn("cluster_no", F.lit(0))
     points = users.withColumn("point", array_to_vector("features"))
     kmeans = KMeans(

@@ -159,8 +159,8 @@ def recall_at_k(model: FactorModel, train: DataFrame, test: DataFrame, k: int =
     Candidates are the movies that occur in train, but not in the user's own train rows.
     """
     pair = ["user_id", "movie_id"]
-    movies = materialize(model.movies.join(train.select("movie_id").distinct(), "movie_id"))
-    seen = materialize(train.select(*pair).dropna().distinct())
+    seen = materialize(train.select(*pair).distinct())
+    movies = materialize(model.movies.join(seen.select("movie_id").distinct(), "movie_id"))
     liked = test.where(is_like()).select(*pair).distinct().join(seen, pair, "left_anti")
     relevant = materialize(lookup_join(liked, movies, "movie_id", "left_semi", spread_by=pair))
     # Only the users who have something to find are ranked.

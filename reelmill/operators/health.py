@@ -27,18 +27,18 @@ def scrape_gaps(
     """Consecutive samples more than one and a half scrape intervals apart, and the scrapes missed."""
     by_job = (F.when(label("job") == job, micros(every)) for job, every in intervals.items())
     expected = series.select(
-        "series_id", F.coalesce(*by_job, F.lit(micros(default_interval))).cast("long").alias("interval")
+        "series_id", F.coalesce(*by_job, F.lit(micros(default_interval))).cast("long").alias("every")
     )
     shortest = micros(min([default_interval, *intervals.values()]))
     apart = spans(samples).withColumn("apart", micros_between("ts", "next_ts"))
     return (
         with_series(apart.where(2 * F.col("apart") > 3 * shortest), expected)
-        .where(2 * F.col("apart") > 3 * F.col("interval"))
+        .where(2 * F.col("apart") > 3 * F.col("every"))
         .select(
             "series_id",
             F.col("ts").alias("gap_start"),
             F.col("next_ts").alias("gap_end"),
-            F.expr("(2 * apart + `interval`) DIV (2 * `interval`) - 1").alias("n_missed"),
+            F.expr("(2 * apart + every) DIV (2 * every) - 1").alias("n_missed"),
         )
     )
 

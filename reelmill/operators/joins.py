@@ -19,6 +19,15 @@ _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows in a form whose estimated size is either within the broadcast limit or true.
+
+    Spark takes a filter or an aggregate to be as large as its input. Storing a lookup table shows its
+    true size, at far less cost than shuffling the table that it is joined to in vain.
+    """
+    return rows if estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) else materialize(rows)
+
+
 class FactTable:
     """A large table that is joined to lookup tables without any task receiving a whole hot key.
 
@@ -71,7 +80,7 @@ class FactTable:
         self, rows: DataFrame, lookup: DataFrame, key: str, how: str, lookup_bytes: int | None
     ) -> DataFrame:
         if lookup_bytes is None:
-            lookup = self._measured(lookup, key)
+            lookup = measured(self._needed_part(lookup, key))
             lookup_bytes = estimated_bytes(lookup)
         if lookup_bytes <= self._limit:
             return rows.join(F.broadcast(lookup), key, how)
@@ -79,19 +88,12 @@ class FactTable:
         repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return self._salted(rows, key).join(repeated, [key, _SALT], how).drop(_SALT)
 
-    def _measured(self, lookup: DataFrame, key: str) -> DataFrame:
-        """The lookup in a form whose estimated size is either small or true.
-
-        Spark takes a filter or an aggregate to be as large as its input. Storing the lookup shows its
-        true size, at far less cost than shuffling the large table in vain.
-        """
-        if estimated_bytes(lookup) <= self._limit:
-            return lookup
+    def _needed_part(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Of a large lookup, a small batch needs only the rows of its own keys."""
         keys = self.rows.select(key)
-        if estimated_bytes(keys) <= self._limit:
-            # A small batch needs only the rows of its own keys.
-            lookup = lookup.join(F.broadcast(keys), key, "left_semi")
-        return materialize(lookup)
+        if estimated_bytes(lookup) > self._limit >= estimated_bytes(keys):
+            return lookup.join(F.broadcast(keys), key, "left_semi")
+        return lookup
 
     def _salted(self, rows: DataFrame, key: str) -> DataFrame:
         # An outer join keeps rows without a key, and those would all meet in one task too.

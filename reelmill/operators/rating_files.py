@@ -15,6 +15,7 @@ from reelmill.functions.cells import (
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows, with_running_total
 from reelmill.operators.splits import TRAIN_SHARE, split_label, train_size
+from reelmill.session import shuffle_partitions
 from reelmill.sources.archives import UNREADABLE
 from reelmill.sources.files import FILE_ORDER, RATING_FILE_COLUMNS, RATING_HEADER
 from reelmill.sources.storage import materialize
@@ -177,7 +178,9 @@ def split_archived_ratings(chunks: DataFrame, train_share: float = TRAIN_SHARE)
     order = ["archive_id", "member_name", "member_no", "chunk_no"]
     offsets = with_running_total(counts, order, F.col("n_lines"))
     n_train = train_size(counts.agg(F.sum("n_lines")).first()[0] or 0, train_share)
-    placed = chunks.join(offsets.select(*_CHUNK_KEY, "total_before"), _CHUNK_KEY)
+    # The chunks of a large archive lie together, and this deals them out before they are parsed.
+    dealt = _rating_chunks(chunks).repartition(shuffle_partitions(chunks.sparkSession), *_CHUNK_KEY)
+    placed = dealt.join(offsets.select(*_CHUNK_KEY, "total_before"), _CHUNK_KEY)
     pos = F.col("total_before") + F.col("place_in_chunk")
     return (
         rating_lines_of(placed)

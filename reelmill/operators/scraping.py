@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.clock import micros, period_number, period_start
-from reelmill.functions.labels import bound_label, label_text, status_class
+from reelmill.functions.labels import bound_label, status_class
 from reelmill.functions.numbers import floor_div
 from reelmill.operators.requests import COUNTER_LABELS, duration_totals
 from reelmill.session import shuffle_partitions
@@ -124,7 +124,7 @@ def handler_series(
         requests.groupBy(*route, period_start("ts", interval).alias("ts"))
         .agg(F.count("*").alias("n_requests"), *duration_totals(HANDLER_BOUNDS))
         .select("instance", "ts", F.inline(metrics))
-        .withColumn("series_id", F.xxhash64("metric", label_text()))
+        .withColumn("series_id", F.xxhash64("metric", "label_set"))
     )
     samples = sample_counters(increments, interval, ["series_id"], "amount")
     return (

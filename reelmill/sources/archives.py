@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from reelmill.session import estimated_bytes, task_slots
 
 UNREADABLE = 0
-CHUNK_BYTES = 256 * 1024
+# Spark reads stored rows 4,096 at a time, so this many bytes per row still fit a task easily.
+CHUNK_BYTES = 64 * 1024
 
 _FEW_BYTES_PER_SLOT = 128 * 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024

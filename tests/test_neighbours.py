@@ -96,11 +96,12 @@ def test_users_are_clustered_around_the_saved_centres(spark, sample_dir, tmp_pat
     np.testing.assert_allclose([centre for _, centre in centres], means)
 
 
-def test_equal_vectors_share_a_cluster(spark, tmp_path):
-    factors = [(user, [float(user % 2)] * 10) for user in range(20)] + [(20, [1.0])]
+@pytest.mark.parametrize("n_tastes", [1, 2])
+def test_equal_vectors_share_a_cluster(spark, tmp_path, n_tastes):
+    factors = [(user, [float(user % n_tastes)] * 10) for user in range(20)] + [(20, [1.0])]
     data_dir = awkward.write_tables(tmp_path, {"user_factors": factors})
     members = saved_model.user_taste_clusters(spark, data_dir)
-    assert rows_of(members, "cluster_size", "distance") == [(10, 0.0)] * 20
+    assert rows_of(members, "cluster_size", "distance") == [(20 // n_tastes, 0.0)] * 20
 
 
 @pytest.mark.parametrize("job", [saved_model.approx_similar_users, saved_model.user_taste_clusters])
