@@ -62,9 +62,12 @@ def save_model(model: FactorModel, path: str, settings: FitSettings | None = Non
         stored = vectors.select(SIDES[side], F.col("features").cast("array<float>"))
         stored.write.mode("overwrite").parquet(table_path(path, f"{side}_factors"))
 
+    # The settings stay blank until both sides are in place, so old and new ones are never loaded together.
+    settings_path = storage.child(path, _SETTINGS_FILE)
+    storage.write_text(spark, settings_path, "")
     concurrently(spark, lambda: write(model.users, "user"), lambda: write(model.movies, "movie"))
     described = asdict(settings) if settings else {"rank": model.rank}
-    storage.write_text(spark, storage.child(path, _SETTINGS_FILE), json.dumps(described))
+    storage.write_text(spark, settings_path, json.dumps(described))
     return load_model(spark, path)
 
 
@@ -75,7 +78,10 @@ def load_vectors(spark: SparkSession, path: str, side: str) -> tuple[DataFrame,
     """
     rank, settings_path = FitSettings.rank, storage.child(path, _SETTINGS_FILE)
     if storage.exists(spark, settings_path):
-        rank = json.loads(storage.read_text(spark, settings_path))["rank"]
+        described = storage.read_text(spark, settings_path)
+        if not described:
+            raise RuntimeError(f"The model in {path} has not been saved completely")
+        rank = json.loads(described)["rank"]
     return read_table(spark, path, f"{side}_factors").where(is_vector("features", rank)), rank
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from itertools import count
 
 import numpy as np
@@ -9,13 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.numbers import hash_bucket
 from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.operators.sides import SIDES, both_ends, by_side
 from reelmill.sources.storage import materialize
 
 FEW_EDGES = 10_000
 
+_NODE = ["side", "id"]
 _ID_BYTES = 8
+# Peeling usually ends within this many passes. If it has not, a long chain is falling link by link.
+_PLAIN_PASSES = 4
+_LINKS_PER_TASK = 1_000_000
 
 
 def components(ratings: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
@@ -90,38 +97,74 @@ def support_core(ratings: DataFrame, least_links: int = 5) -> DataFrame:
     """Each user's and movie's links, in all and within the core where everyone has ``least_links``.
 
     Nodes with too few links are peeled off until none is left. The links are stored once and never
-    rewritten: each pass looks up those of the nodes just peeled, and lowers their neighbours' counts.
+    rewritten: each pass looks up those of the nodes being peeled, and lowers their neighbours' counts.
     """
     links = FactTable(materialize(ratings.select(*SIDES.values()).distinct()), SIDES.values())
-    degrees = both_ends(links.rows).groupBy("side", "id").agg(F.count("*").alias("n_links"))
-    nodes = materialize(degrees.withColumns({"n_left": F.col("n_links"), "peeled": F.lit(False)}))
-    is_weak = ~F.col("peeled") & (F.col("n_left") < least_links)
-
-    while n_weak := nodes.where(is_weak).count():
-        lost = _links_lost(links, nodes.where(is_weak), n_weak)
-        nodes = materialize(
-            nodes.join(lost, ["side", "id"], "left").select(
-                "side",
-                "id",
-                "n_links",
-                (F.col("n_left") - F.coalesce("n_lost", F.lit(0))).alias("n_left"),
-                (F.col("peeled") | is_weak).alias("peeled"),
-            )
-        )
-    in_core = ~F.col("peeled")
-    n_core_links = F.when(in_core, F.col("n_left")).otherwise(0)
-    return nodes.select(
-        "side", "id", "n_links", n_core_links.alias("n_core_links"), in_core.alias("in_core")
-    )
+    degrees = both_ends(links.rows).groupBy(*_NODE).agg(F.count("*").alias("n_links"))
+    nodes = materialize(degrees.withColumns({"n_left": F.col("n_links"), "in_core": F.lit(True)}))
+
+    for n_passes in count():
+        remaining = nodes.where("in_core")
+        falling = remaining.where(F.col("n_left") < least_links).select(*_NODE)
+        if n_passes >= _PLAIN_PASSES and not falling.isEmpty():
+            falling = materialize(falling.union(_chain_reaction(links, remaining, least_links)).distinct())
+        n_falling = falling.count()
+        if n_falling == 0:
+            break
+        nodes = materialize(_after_peeling(nodes, links, falling, n_falling))
+    n_core_links = F.when(F.col("in_core"), F.col("n_left")).otherwise(0)
+    return nodes.select(*_NODE, "n_links", n_core_links.alias("n_core_links"), "in_core")
+
+
+def _of_side(nodes: DataFrame, side: str) -> DataFrame:
+    return nodes.where(F.col("side") == side).drop("side").withColumnRenamed("id", SIDES[side])
 
 
-def _links_lost(links: FactTable, weak: DataFrame, n_weak: int) -> DataFrame:
-    """How many links each node has to the weak ones."""
+def _after_peeling(nodes: DataFrame, links: FactTable, falling: DataFrame, n_falling: int) -> DataFrame:
+    def links_of(side: str) -> DataFrame:
+        return links.join(_of_side(falling, side), SIDES[side], "left_semi", _ID_BYTES * n_falling)
+
+    losses = by_side(links_of("movie").select("user_id"), links_of("user").select("movie_id"))
+    changes = (
+        losses.withColumns({"n_lost": F.lit(1), "falls": F.lit(False)})
+        .unionByName(falling.withColumns({"n_lost": F.lit(0), "falls": F.lit(True)}))
+        .groupBy(*_NODE)
+        .agg(F.sum("n_lost").alias("n_lost"), F.bool_or("falls").alias("falls"))
+    )
+    return nodes.join(changes, _NODE, "left").select(
+        *_NODE,
+        "n_links",
+        (F.col("n_left") - F.coalesce("n_lost", F.lit(0))).alias("n_left"),
+        (F.col("in_core") & ~F.coalesce("falls", F.lit(False))).alias("in_core"),
+    )
 
-    def neighbours(side: str, other_side: str) -> DataFrame:
-        ids = weak.where(F.col("side") == side).select(F.col("id").alias(SIDES[side]))
-        touched = links.join(ids, SIDES[side], "left_semi", lookup_bytes=_ID_BYTES * n_weak)
-        return touched.select(F.lit(other_side).alias("side"), F.col(SIDES[other_side]).alias("id"))
 
-    both = neighbours("user", "movie").union(neighbours("movie", "user"))
-    return both.groupBy("side", "id").agg(F.count("*").alias("n_lost"))
+def _chain_reaction(links: FactTable, remaining: DataFrame, least_links: int) -> DataFrame:
+    """Nodes that are bound to fall because their neighbours do, however long the chain of falls.
+
+    Such chains run through nodes with few links to spare, and the links among those are few enough to
+    be followed within tasks. A task that sees only some of a node's losses may spare it wrongly, which
+    the next pass puts right, but it never condemns one wrongly.
+    """
+    fragile = remaining.where(F.col("n_left") < 2 * least_links).select(*_NODE, "n_left")
+    ends = [(_of_side(fragile, side).toDF(key, f"{side}_left"), key) for side, key in SIDES.items()]
+    n_groups = math.ceil(2 * least_links * fragile.count() / _LINKS_PER_TASK)
+
+    def follow(near: pa.Table) -> pa.Table:
+        left, neighbours = {}, defaultdict(list)
+        for link in near.to_pylist():
+            user, movie = ("user", link["user_id"]), ("movie", link["movie_id"])
+            left[user], left[movie] = link["user_left"], link["movie_left"]
+            neighbours[user].append(movie)
+            neighbours[movie].append(user)
+        fallen = [node for node, n_left in left.items() if n_left < least_links]
+        for node in fallen:
+            for neighbour in neighbours[node]:
+                left[neighbour] -= 1
+                if left[neighbour] == least_links - 1:
+                    fallen.append(neighbour)
+        schema = pa.schema({"side": pa.string(), "id": pa.int64()})
+        return pa.Table.from_pylist([dict(zip(_NODE, node)) for node in fallen], schema)
+
+    grouped = links.join_all(ends).withColumn("group", hash_bucket(n_groups, "user_id")).groupBy("group")
+    return grouped.applyInArrow(follow, "side string, id bigint")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from reelmill.operators.cooccurrence import co_liked_movies
-from reelmill.operators.graphs import components
+from reelmill.operators.graphs import components, support_core
 from reelmill.operators.matching import approximate_neighbours, best_matches
 from reelmill.operators.tile_scores import Ranking
 from reelmill.plans import equivalent_sql
@@ -116,3 +117,22 @@ def test_a_long_chain_is_one_component(spark, few_edges):
     links = spark.createDataFrame([*chain, (400, 2000), (401, 2000)], "user_id bigint, movie_id bigint")
     found = components(links, few_edges).groupBy("component", "n_users", "n_movies").count()
     assert rows_of(found) == [(0, 300, 301, 601), (400, 2, 1, 3)]
+
+
+def test_a_long_chain_of_removals_is_followed_to_its_end(spark):
+    band = [(user, user + step) for user in range(400) for step in range(5)]
+    # A full block holds, and with it the end of the band that is tied to it.
+    block = [(1000 + user, 1000 + movie) for user in range(6) for movie in range(6)]
+    ties = [(1000 + user, movie) for user in range(5) for movie in range(399, 404)]
+    core = links = {*band, *block, *ties}
+    while True:
+        users, movies = (Counter(link[end] for link in core) for end in (0, 1))
+        kept = {(user, movie) for user, movie in core if users[user] >= 5 and movies[movie] >= 5}
+        if kept == core:
+            break
+        core = kept
+
+    found = support_core(spark.createDataFrame(sorted(links), "user_id bigint, movie_id bigint"))
+    expected = [(side, *node) for side, ends in (("movie", movies), ("user", users)) for node in ends.items()]
+    assert rows_of(found.where("in_core"), "side", "id", "n_core_links") == sorted(expected)
+    assert len(block) < len(core) < len(band)

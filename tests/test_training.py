@@ -109,6 +109,16 @@ def test_a_saved_model_scores_as_mllib_does(spark, tmp_path):
     np.testing.assert_allclose(rows_of(scored), rows_of(fitted.transform(ratings)), rtol=1e-5)
 
 
+def test_a_model_that_was_only_half_replaced_does_not_load(spark, awkward_dir, tmp_path):
+    model = load_model(spark, awkward_dir)
+    save_model(model, str(tmp_path))
+    failing = model.movies.where("raise_error('stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        save_model(FactorModel(model.users, failing, model.rank), str(tmp_path))
+    with pytest.raises(RuntimeError, match="not been saved completely"):
+        load_model(spark, str(tmp_path))
+
+
 def test_the_served_movie_is_the_best_scored_and_better_liked_than_average(spark, sample_dir, tmp_path):
     answers = training.train_and_serve_best(spark, sample_dir, str(tmp_path)).toPandas().set_index("user_id")
     scored = pd.read_parquet(tmp_path / "predictions")
