@@ -13,12 +13,13 @@ from reelmill.operators import counters, rating_reports, requests, scraping, ser
 from reelmill.plans.monitoring.requests import (
     approx_frequent_paths,
     approx_latency_quantiles,
+    sample_request_counters,
     scrape_request_log,
 )
 from reelmill.plans.monitoring.series import dashboard_panel
 from reelmill.plans.ratings.reports import approx_active_raters
 from tests import awkward
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql
 
 
 def at(seconds):
@@ -73,6 +74,11 @@ def test_a_restart_gains_its_new_value_however_long_the_gap(spark):
     ]
 
 
+def test_a_rerun_leaves_no_sample_twice(spark, awkward_dir, tmp_path):
+    first = sample_request_counters(spark, awkward_dir, str(tmp_path)).toArrow()
+    assert_same_table(sample_request_counters(spark, awkward_dir, str(tmp_path)), first)
+
+
 def test_the_dashboard_can_be_drawn_from_the_access_log(spark, tmp_path):
     def request(request_id, seconds):
         return request_id, at(seconds), at(seconds), "a", "GET", "/", "/predictions/", 200, 0.2, 0, 0
