@@ -11,7 +11,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED = "_FINISHED"
-_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_SCRATCH_PATH = "_scratch_path"
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def child(folder: str, *names: str) -> str:
@@ -30,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, which means the same on every machine."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toUri().toString()
+
+
 def same_place(spark: SparkSession, path: str, other_path: str) -> bool:
     """Whether two paths name the same file or folder, however they are spelled."""
     file_system, target = _locate(spark, path)
@@ -144,29 +151,58 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table in the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives lost executors, and tells Spark the true size of
-    the rows when it plans later joins. The table is removed when the application ends, or at the
-    end of the enclosing ``scratch_scope``.
+    the rows when it plans later joins. The table is removed when the application ends, at the end
+    of the enclosing ``scratch_scope``, or by ``release``, whichever comes first.
     """
     spark = rows.sparkSession
     path = child(shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
     rows.write.parquet(path)
-    scoped = _scoped_tables.get()
-    if scoped is None:
+    _remove_later(spark, path, _scope.get())
+    stored = spark.read.schema(rows.schema).parquet(path)
+    setattr(stored, _SCRATCH_PATH, path)
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the table behind a DataFrame that ``materialize`` returned, and leave any other alone.
+
+    A loop calls this for the previous step's table once the next one is written.
+    """
+    if path := vars(stored).get(_SCRATCH_PATH):
+        remove_own(stored.sparkSession, path)
+
+
+class ScratchScope:
+    """The scratch tables made within one ``scratch_scope``."""
+
+    def __init__(self, outer: ScratchScope | None) -> None:
+        self.paths: list[str] = []
+        self._outer = outer
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a table that was materialized in this scope outlive it, and return it."""
+        path = vars(stored)[_SCRATCH_PATH]
+        self.paths.remove(path)
+        _remove_later(stored.sparkSession, path, self._outer)
+        return stored
+
+
+def _remove_later(spark: SparkSession, path: str, scope: ScratchScope | None) -> None:
+    if scope is None:
         file_system, table = _locate(spark, path)
         file_system.deleteOnExit(table)
     else:
-        scoped.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        scope.paths.append(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
     """Remove, on leaving, the scratch tables that ``materialize`` made inside the block."""
-    made: list[str] = []
-    token = _scoped_tables.set(made)
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _scoped_tables.reset(token)
-        for path in made:
+        _scope.reset(token)
+        for path in scope.paths:
             remove_own(spark, path)
