@@ -121,10 +121,10 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         chunks = split_chunks(texts)
-        counts = np.array(self._counts_of(chunks.distinct), np.int64)
+        counts = self._counts_of(chunks.distinct).to_numpy()
         return run_sums(counts[chunks.index], chunks.offsets)
 
-    def _count_chunks(self, chunks: list[str]) -> list[int]:
+    def _count_chunks(self, chunks: list[str]) -> pa.Array:
         pre_tokens, ends, n_specials = [], [0], []
         for chunk in chunks:
             ordinary = self._special.split(chunk)
@@ -137,4 +137,4 @@ class TokenCounter:
         symbols, last = self._inner[points], offsets_of(lengths)[1:] - 1
         symbols[last] = self._final[points[last]]
         counts = self._table.surviving_symbols(symbols, lengths)
-        return (run_sums(counts, np.array(ends)) + n_specials).tolist()
+        return pa.array(run_sums(counts, np.array(ends)) + np.array(n_specials, np.int64))

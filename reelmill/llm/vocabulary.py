@@ -1,28 +1,33 @@
 """Public tokenizer files, and turning texts into their ids without encoding the same word twice.
 
-Texts are cut into chunks where white space begins. The pre-tokenizers in question never look across
-such a place, so a text's ids are those of its chunks in a row, and most chunks have been seen before.
+Texts are cut into chunks where a word ends. The pre-tokenizers in question never look across such a
+place, so a text's ids are those of its chunks in a row, and most chunks have been seen before.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+import string
+from collections.abc import Callable
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelmill.llm.arrays import Words, as_bytes, binary_column, offsets_of, raw_bytes
+from reelmill.llm.arrays import Words, as_bytes, binary_column, find, hash_strings, offsets_of, raw_bytes
 
-_MOST_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 130
+_MOST_REMEMBERED_BYTES = 48 << 20
 _CHUNKS_PER_CALL = 8192
 # Every white space character beyond ASCII has one of these as its last byte but one in UTF-8.
 _BEFORE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+# From U+00C0 to U+00FF all are letters but the signs for multiplication and division.
+_LATIN_1_LEAD, _LATIN_1_SIGNS = 0xC3, (0x97, 0xB7)
+_MAY_START_CHUNK = np.isin(np.arange(256), list(b" \n.,!?;:*#$%&"))
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _PROBE = "It's 12 o'clock.\n\nSo,  be  \n good!\r\n\tÉté à 3.5\u00a0 x \n"
 
 
@@ -32,13 +37,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def split_chunks(texts: pa.Array) -> Words:
-    """Cut before every space or line feed that follows a character known not to be white space."""
+    """Cut where a space or line feed follows visible text, and where a mark follows a Latin letter."""
     data, offsets = raw_bytes(texts)
-    cuts = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
-    last = data[cuts - 1]
-    maybe_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(data[cuts - 2], _BEFORE_WIDE_SPACE))
+    places = np.flatnonzero(_MAY_START_CHUNK[data[1:]]) + 1
+    last, before_last = data[places - 1], data[places - 2]
+    after_visible = (last > ord(" ")) & ((last < 0x80) | ~np.isin(before_last, _BEFORE_WIDE_SPACE))
+    after_letter = _IS_ASCII_LETTER[last] | ((before_last == _LATIN_1_LEAD) & ~np.isin(last, _LATIN_1_SIGNS))
+    cuts = places[np.where(data[places] <= ord(" "), after_visible, after_letter)]
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[cuts[~maybe_space]] = is_start[offsets] = True
+    is_start[cuts] = is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     coded = binary_column(data, starts).dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
@@ -54,23 +61,35 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 class Memo:
-    """Remembers a function of chunks, in bounded memory. It is called with many chunks at once."""
+    """Remembers a function of chunks in flat arrays of bounded size. It is called with many at once."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[Any]]) -> None:
+    def __init__(self, compute: Callable[[list[str]], pa.Array]) -> None:
         self._compute = compute
-        self._known: dict[bytes, Any] = {}
-        self._size = 0
-
-    def __call__(self, chunks: pa.Array) -> list[Any]:
-        if self._size > _MOST_REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
-        chunks = as_bytes(chunks).tolist()
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        for start in range(0, len(new), _CHUNKS_PER_CALL):
-            some = new[start : start + _CHUNKS_PER_CALL]
-            self._known.update(zip(some, self._compute([chunk.decode(errors="replace") for chunk in some])))
-        self._size += _BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
-        return list(map(self._known.__getitem__, chunks))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._chunks, self._values = pa.array([], pa.binary()), self._compute([])
+        self._hashes, self._slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        if sum(part.nbytes for part in (self._chunks, self._values, self._hashes)) > _MOST_REMEMBERED_BYTES:
+            self._forget()
+        hashes, slots = hash_strings(chunks), np.zeros(len(chunks), np.int32)
+        known, places = find(self._hashes, hashes)
+        slots[known] = self._slots[places]
+        known[known] = pc.equal(self._chunks.take(slots[known]), chunks.filter(known)).to_numpy(False)
+
+        unknown = np.flatnonzero(~known)
+        unknown = unknown[np.argsort(hashes[unknown])]
+        slots[unknown] = len(self._chunks) + np.arange(len(unknown))
+        new = chunks.take(unknown)
+        calls = (as_bytes(new[start : start + _CHUNKS_PER_CALL]) for start in range(0, len(new), _CHUNKS_PER_CALL))
+        values = [self._compute([chunk.decode(errors="replace") for chunk in some]) for some in calls]
+        self._chunks, self._values = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._values, *values])
+        places = np.searchsorted(self._hashes, hashes[unknown])
+        self._hashes = np.insert(self._hashes, places, hashes[unknown])
+        self._slots = np.insert(self._slots, places, slots[unknown])
+        return self._values.take(slots)
 
 
 class Encoder:
@@ -80,15 +99,15 @@ class Encoder:
         self._tokenizer = load_tokenizer(definition)
         self._ids_of = Memo(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> np.ndarray:
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        return as_bytes(binary_column(ids.values.to_numpy(), ids.offsets.to_numpy()))
+        return binary_column(ids.values.to_numpy(), ids.offsets.to_numpy())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, each followed by ``end_id``, and the texts' offsets."""
         chunks = split_chunks(texts)
-        coded = pa.array([*self._ids_of(chunks.distinct), np.uint32(end_id).tobytes()], pa.large_binary())
+        coded = pa.concat_arrays([self._ids_of(chunks.distinct), pa.array([np.uint32(end_id).tobytes()])])
         order = np.insert(chunks.index, chunks.offsets[1:], len(chunks.distinct))
         data, byte_offsets = raw_bytes(coded.take(order))
         ids = data.view(np.uint32)
@@ -101,9 +120,10 @@ class SharedTokenizer:
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = load_tokenizer(definition)
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if Encoder(definition).encode(pa.array([_PROBE]), 0)[0][:-1].tolist() != whole:
-            raise ValueError(f"The tokenizer {path} joins words with the white space after them")
+        probe = _PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        whole = tokenizer.encode(probe, add_special_tokens=False).ids
+        if Encoder(definition).encode(pa.array([probe]), 0)[0][:-1].tolist() != whole:
+            raise ValueError(f"The tokenizer {path} joins words with what follows them")
         self.vocabulary_size: int = tokenizer.get_vocab_size()
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
