@@ -3,28 +3,21 @@
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import uniform_hash
 from reelmill.functions.vectors import dot, is_vector
+from reelmill.operators.alternation import Alternation
 from reelmill.operators.joins import FactTable, lookup_join
-from reelmill.operators.least_squares import rated_pairs, solve_side, store_pairs
-from reelmill.operators.ordering import number_rows
-from reelmill.operators.sides import SIDES, rating_counts
-from reelmill.session import concurrently, task_slots
+from reelmill.operators.least_squares import rated_pairs, solve_side
+from reelmill.operators.sides import SIDES
+from reelmill.session import concurrently
 from reelmill.sources import storage
 from reelmill.sources.tables import read_table, table_path
 
-# MLlib keeps all ratings of a user or movie in one task's memory, and knows only 32-bit ids.
-MOST_RATINGS_PER_ID = 2_000_000
-_INT_LIMIT = 2**31
-_FEWEST_RATINGS_PER_BLOCK = 100_000
-_MOST_RATINGS_PER_BLOCK = 10_000_000
 _SETTINGS_FILE = "settings.json"
 
 
@@ -114,96 +107,28 @@ def score_pairs(
 class TrainingSet:
     """Valid ratings, measured and prepared once so that any number of models can be fitted to them.
 
-    MLlib's ALS does the fit where it can, on renumbered ids if they need more than 32 bits. Where one
-    user or movie has more ratings than a task should hold, the same alternating least squares runs as
-    joins and aggregates, which split it.
+    Each movie starts from a vector that its id and the seed determine. So a seed gives the same model,
+    up to rounding, for any partitioning and on any cluster.
     """
 
-    def __init__(self, ratings: DataFrame, most_ratings_per_id: int = MOST_RATINGS_PER_ID) -> None:
-        self._ratings = ratings.select(*SIDES.values(), "rating")
-        figures = (
-            F.count("*").alias("n_ids"),
-            F.min("id").alias("lowest_id"),
-            F.max("id").alias("highest_id"),
-            F.max("n_ratings").alias("most_ratings"),
-            F.sum("n_ratings").alias("n_ends"),
-            (F.sum("stars") / F.sum("n_ratings")).alias("mean"),
-        )
-        shape = rating_counts(self._ratings).agg(*figures).first()
-        self.n_ratings: int = (shape.n_ends or 0) // len(SIDES)
-        self.mean_rating: float | None = shape.mean
-
-        self._pairs: FactTable | None = None
-        self._short_ids: dict[str, DataFrame] = {}
-        if self.n_ratings == 0:
-            return
-        if shape.most_ratings > most_ratings_per_id or shape.n_ids >= _INT_LIMIT:
-            self._pairs = store_pairs(self._ratings)
-        elif shape.lowest_id < -_INT_LIMIT or shape.highest_id >= _INT_LIMIT:
-            self._shorten_ids()
+    def __init__(self, ratings: DataFrame) -> None:
+        ratings = ratings.select(*(F.col(key).cast("long") for key in SIDES.values()), "rating")
+        per_movie = F.count("*").alias("n"), F.sum("rating").alias("stars")
+        self._movies = storage.materialize(ratings.groupBy("movie_id").agg(*per_movie))
+        n_movies, n_ratings, stars = self._movies.agg(F.count("*"), F.sum("n"), F.sum("stars")).first()
+        self.n_ratings: int = n_ratings or 0
+        self.mean_rating: float | None = stars / n_ratings if n_ratings else None
+        self._alternation = Alternation(ratings, n_movies)
 
     def fit(self, settings: FitSettings = FitSettings()) -> FactorModel:
         """Fit non-negative factors to the ratings as explicit ones; repeats all count."""
+        draws = F.array(*(uniform_hash(settings.seed, "movie_id", F.lit(i)) for i in range(settings.rank)))
+        start = self._movies.select("movie_id", draws.cast("array<float>").alias("features"))
         if self.n_ratings == 0:
-            none = self._ratings.withColumn("features", F.lit(None).cast("array<float>"))
-            users, movies = (none.select(key, "features") for key in SIDES.values())
-        elif self._pairs is None:
-            users, movies = self._fit_with_mllib(settings)
-        else:
-            users, movies = self._fit_with_joins(settings)
+            return FactorModel(start.toDF("user_id", "features"), start, settings.rank)
+        users, movies = self._alternation.run(start, settings.rank, settings.iterations, settings.regularisation)
         return FactorModel(users, movies, settings.rank)
 
-    def _shorten_ids(self) -> None:
-        """Replace the ids in the ratings by numbers from 0, and keep the tables that undo this."""
-        for key in SIDES.values():
-            self._short_ids[key] = number_rows(self._ratings.select(key).distinct(), [key], "id").rows
-        lookups = [(ids.withColumnRenamed("id", f"short_{key}"), key) for key, ids in self._short_ids.items()]
-        renumbered = FactTable(self._ratings, self._ratings.columns).join_all(lookups)
-        short = (F.col(f"short_{key}").alias(key) for key in SIDES.values())
-        self._ratings = renumbered.select(*short, "rating")
-
-    def _fit_with_mllib(self, settings: FitSettings) -> tuple[DataFrame, DataFrame]:
-        spark = self._ratings.sparkSession
-        # One block per core, unless that makes the blocks too small to pay off or too large to hold.
-        blocks = max(
-            min(task_slots(spark), self.n_ratings // _FEWEST_RATINGS_PER_BLOCK),
-            math.ceil(self.n_ratings / _MOST_RATINGS_PER_BLOCK),
-        )
-        storage.enable_checkpoints(spark)
-        model = ALS(
-            userCol="user_id",
-            itemCol="movie_id",
-            ratingCol="rating",
-            nonnegative=True,
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._ratings)
-
-        def under_own_ids(factors: DataFrame, key: str) -> DataFrame:
-            if self._short_ids:
-                return factors.join(self._short_ids[key], "id").select(key, "features")
-            return factors.select(F.col("id").cast("bigint").alias(key), "features")
-
-        return under_own_ids(model.userFactors, "user_id"), under_own_ids(model.itemFactors, "movie_id")
-
-    def _fit_with_joins(self, settings: FitSettings) -> tuple[DataFrame, DataFrame]:
-        def solve(key: str, fixed: DataFrame) -> DataFrame:
-            solved = solve_side(self._pairs, key, fixed, settings.rank, settings.regularisation)
-            return storage.materialize(solved.select(key, F.col("features").cast("array<float>")))
-
-        draws = F.array(*(uniform_hash(settings.seed, "user_id", F.lit(i)) for i in range(settings.rank)))
-        users = self._pairs.rows.select("user_id").distinct().withColumn("features", draws)
-        users = storage.materialize(users)
-        with self._pairs.reusing_shuffles():
-            for _ in range(settings.iterations):
-                movies = solve("movie_id", users)
-                users = solve("user_id", movies)
-        return users, movies
-
 
 def fit_als(ratings: DataFrame, settings: FitSettings = FitSettings()) -> FactorModel:
     """Fit a model to ratings that all have both ids and a rating on the scale."""

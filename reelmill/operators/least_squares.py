@@ -98,16 +98,13 @@ def total_loss(solved: DataFrame) -> DataFrame:
 def _solve_batches(
     batches: Iterator[pa.RecordBatch], key: str, rank: int, regularisation: float
 ) -> Iterator[pa.RecordBatch]:
-    rows, columns = np.triu_indices(rank)
     for batch in batches:
         size = batch.num_rows
-        upper = batch["gram"].flatten().to_numpy().reshape(size, len(rows))
+        upper = batch["gram"].flatten().to_numpy().reshape(size, rank * (rank + 1) // 2)
         target = batch["target"].flatten().to_numpy().reshape(size, rank)
-        gram = np.empty((size, rank, rank))
-        gram[:, rows, columns] = gram[:, columns, rows] = upper
         penalty = regularisation * batch["n_ratings"].to_numpy()
 
-        best = solve_nonnegative(gram + penalty[:, None, None] * np.eye(rank), target)
+        best, gram = solve_equations(upper, target, penalty)
         explained = 2 * np.einsum("ni,ni->n", best, target) - np.einsum("ni,nij,nj->n", best, gram, best)
         squared_error = np.maximum(batch["squares"].to_numpy() - explained, 0)
         yield pa.record_batch(
@@ -122,6 +119,15 @@ def _solve_batches(
         )
 
 
+def solve_equations(upper: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best non-negative vectors, and the Gram matrices whose upper triangles are given row by row."""
+    size, rank = targets.shape
+    rows, columns = np.triu_indices(rank)
+    gram = np.empty((size, rank, rank))
+    gram[:, rows, columns] = gram[:, columns, rows] = upper
+    return solve_nonnegative(gram + penalties[:, None, None] * np.eye(rank), targets), gram
+
+
 def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Minimise ``x'Ax - 2b'x`` over ``x >= 0`` for a stack of positive definite ``A`` and ``b``.
 

@@ -133,13 +133,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut its lineage in the shared folder, also if that was named after Spark started."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job writes: ``output_dir`` if given, else a new folder in the shared one."""
     if output_dir is not None:
@@ -163,12 +156,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def release(stored: DataFrame) -> None:
+def release(stored: DataFrame | None) -> None:
     """Remove the table behind a DataFrame that ``materialize`` returned, and leave any other alone.
 
     A loop calls this for the previous step's table once the next one is written.
     """
-    if path := vars(stored).get(_SCRATCH_PATH):
+    if stored is not None and (path := vars(stored).get(_SCRATCH_PATH)):
         remove_own(stored.sparkSession, path)
 
 

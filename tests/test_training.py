@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from reelmill.functions.ratings import is_valid_rating
 from reelmill.operators.evaluation import rmse_against_mean
 from reelmill.operators.factorization import (
     FactorModel,
@@ -21,7 +23,9 @@ from reelmill.operators.factorization import (
     save_model,
     score_pairs,
 )
+from reelmill.operators.splits import cut
 from reelmill.plans.recommender import refresh, selection, training
+from reelmill.session import concurrently
 from reelmill.sources.files import read_predictions
 from reelmill.sources.tables import read_table
 from tests import awkward, by_hand
@@ -88,14 +92,41 @@ def test_every_user_and_movie_gets_a_nonnegative_vector(spark, planted_dir):
     assert all(len(row.features) == 10 and min(row.features) >= 0 for row in factors)
 
 
-def test_a_user_too_large_for_one_task_is_fitted_as_well(strained):
+def test_a_seed_gives_one_model_for_any_partitioning_and_either_plan(spark, strained):
     schema = "user_id bigint, movie_id bigint, rating float"
     rows = [row[1:4] for row in valid(PLANTED)]
-    train, test = strained.createDataFrame(rows[:1300], schema), strained.createDataFrame(rows[1300:], schema)
-    ratings = TrainingSet(train, most_ratings_per_id=10)
-    model = ratings.fit(FitSettings(rank=3, iterations=3))
-    scores = rmse_against_mean(score_pairs(model, test), ratings.mean_rating).first()
-    assert scores.rmse < 0.3 * scores.baseline_rmse
+
+    def scores(session, n_partitions, seed=42):
+        train = session.createDataFrame(rows[:1300], schema).repartition(n_partitions)
+        ratings = TrainingSet(train)
+        scored = score_pairs(ratings.fit(FitSettings(seed=seed)), session.createDataFrame(rows[1300:], schema))
+        errors = rmse_against_mean(scored, ratings.mean_rating).first()
+        assert errors.rmse < 0.3 * errors.baseline_rmse
+        return [row[-1] for row in rows_of(scored)]
+
+    cases = [(spark, 1), (spark, 4), (spark, 7), (strained, 4), (spark, 4, 43)]
+    first, *others, reseeded = concurrently(spark, *(partial(scores, *case) for case in cases))
+    for other in others:
+        np.testing.assert_allclose(other, first, atol=1e-4)
+    assert not np.allclose(reseeded, first, atol=1e-4)
+
+
+def test_the_fit_is_as_accurate_as_mllib(spark, sample_dir, tmp_path):
+    training.train_score_evaluate(spark, sample_dir, str(tmp_path))
+    metrics = read_metrics(tmp_path)
+    assert metrics["rmse"] < 0.85 * metrics["baseline_rmse"]
+
+    train, test = (part.where(is_valid_rating()) for part in cut(read_table(spark, sample_dir, "ratings")))
+    als = ALS(userCol="user_id", itemCol="movie_id", nonnegative=True, coldStartStrategy="drop", seed=42)
+    yardstick = rmse_against_mean(als.setNumBlocks(1).fit(train).transform(test), 0.0).first()
+    assert metrics["rmse"] < 1.02 * yardstick.rmse
+
+
+def test_the_fit_explains_the_ratings_that_it_saw(spark, sample_dir, tmp_path):
+    training.fit_factor_model(spark, sample_dir, str(tmp_path))
+    ratings = read_table(spark, sample_dir, "ratings").where(is_valid_rating())
+    scored = score_pairs(load_model(spark, str(tmp_path / "model")), ratings).toPandas()
+    assert np.sqrt(np.mean((scored.prediction - scored.rating) ** 2)) < 0.75 * scored.rating.std()
 
 
 def test_a_saved_model_scores_as_mllib_does(spark, tmp_path):
