@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.least_squares import store_pairs
 from reelmill.operators.sides import OTHER_KEY, SIDES, by_side
-from reelmill.sources.storage import materialize
+from reelmill.sources.storage import materialize, release
 
 # An id and its offset.
 _OFFSET_BYTES = 16
@@ -36,7 +36,8 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
 
         movies = pairs.rows.withColumn("offset", F.lit(0.0)).groupBy("movie_id").agg(*fitted)
         for _ in range(iterations - 1):
-            movies = materialize(offsets("movie_id", offsets("user_id", movies)))
+            outdated, movies = movies, materialize(offsets("movie_id", offsets("user_id", movies)))
+            release(outdated)
         users = materialize(offsets("user_id", movies))
 
     estimate = (F.col("offset") + mean).alias("estimate")

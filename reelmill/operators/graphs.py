@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import hash_bucket
 from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.operators.sides import SIDES, both_ends, by_side
-from reelmill.sources.storage import materialize
+from reelmill.sources.storage import materialize, release, scratch_scope
 
 FEW_EDGES = 10_000
 
@@ -111,7 +111,11 @@ def support_core(ratings: DataFrame, least_links: int = 5) -> DataFrame:
         n_falling = falling.count()
         if n_falling == 0:
             break
-        nodes = materialize(_after_peeling(nodes, links, falling, n_falling))
+        with scratch_scope(ratings.sparkSession) as scope:
+            peeled = scope.keep(materialize(_after_peeling(nodes, links, falling, n_falling)))
+        release(nodes)
+        release(falling)
+        nodes = peeled
     n_core_links = F.when(F.col("in_core"), F.col("n_left")).otherwise(0)
     return nodes.select(*_NODE, "n_links", n_core_links.alias("n_core_links"), "in_core")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ _MOST_HOT_KEYS = 1000
 # More salts than partitions, so that a hot key's rows fill the partitions evenly.
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Aggregate|Window|Join|Sort|Repartition|Rebalance|\w*InArrow)", re.M)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -28,13 +30,19 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) else materialize(rows)
 
 
+def _is_scan(rows: DataFrame) -> bool:
+    """Whether reading one column of the rows again costs no more than a scan."""
+    return not _COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().treeString())
+
+
 class FactTable:
     """A large table that is joined to lookup tables without any task receiving a whole hot key.
 
     A lookup table within the session's broadcast limit is broadcast, and the large table stays where
     it is. Beyond the limit, the most frequent keys are found in a sample, their rows are spread over
     all partitions by a hash of ``spread_by``, and only their lookup rows are repeated. The sample
-    steers the placement of rows and never the result.
+    steers the placement of rows and never the result. Rows that take more than a scan to compute are
+    stored first, so that the sample does not compute them a second time.
 
     Spark's own skew handling does not cover these joins: it passes over any join that has an
     aggregate directly beneath it, or whose partitioning is used again.
@@ -56,14 +64,11 @@ class FactTable:
 
         Pass ``lookup_bytes`` where the size of the lookup is known, to save measuring it.
         """
-        return self._join(self.rows, lookup, key, how, lookup_bytes)
+        return self._join_sized([self._sized(lookup, key, lookup_bytes)], how)
 
     def join_all(self, lookups: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
         """Join several ``(lookup, key)`` in turn, each on a column of this table."""
-        joined = self.rows
-        for lookup, key in lookups:
-            joined = self._join(joined, lookup, key, how, None)
-        return joined
+        return self._join_sized([self._sized(lookup, key, None) for lookup, key in lookups], how)
 
     @contextmanager
     def reusing_shuffles(self) -> Iterator[FactTable]:
@@ -76,17 +81,25 @@ class FactTable:
                 cached.unpersist()
             self._shuffled = None
 
-    def _join(
-        self, rows: DataFrame, lookup: DataFrame, key: str, how: str, lookup_bytes: int | None
-    ) -> DataFrame:
+    def _sized(self, lookup: DataFrame, key: str, lookup_bytes: int | None) -> tuple[DataFrame, str, bool]:
+        """The lookup, its key, and whether it may be broadcast."""
         if lookup_bytes is None:
             lookup = measured(self._needed_part(lookup, key))
             lookup_bytes = estimated_bytes(lookup)
-        if lookup_bytes <= self._limit:
-            return rows.join(F.broadcast(lookup), key, how)
-        n_salts = F.when(self._is_hot(key), self._salts).otherwise(1)
-        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return self._salted(rows, key).join(repeated, [key, _SALT], how).drop(_SALT)
+        return lookup, key, lookup_bytes <= self._limit
+
+    def _join_sized(self, lookups: Sequence[tuple[DataFrame, str, bool]], how: str) -> DataFrame:
+        if not all(is_small for _, _, is_small in lookups) and not _is_scan(self.rows):
+            self.rows = materialize(self.rows)
+        joined = self.rows
+        for lookup, key, is_small in lookups:
+            if is_small:
+                joined = joined.join(F.broadcast(lookup), key, how)
+            else:
+                n_salts = F.when(self._is_hot(key), self._salts).otherwise(1)
+                repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+                joined = self._salted(joined, key).join(repeated, [key, _SALT], how).drop(_SALT)
+        return joined
 
     def _needed_part(self, lookup: DataFrame, key: str) -> DataFrame:
         """Of a large lookup, a small batch needs only the rows of its own keys."""
@@ -111,11 +124,12 @@ class FactTable:
 
     def _is_hot(self, key: str) -> Column:
         if key not in self._hot_keys:
-            # Only a key with more than one partition's share matters, and there are few of those.
             sample = self.rows.select(key).dropna().sample(_SAMPLE_SHARE, seed=0)
-            by_frequency = sample.groupBy(key).count().orderBy(F.desc("count"))
-            frequent = by_frequency.take(min(self._partitions, _MOST_HOT_KEYS))
-            self._hot_keys[key] = [row[key] for row in frequent]
+            by_frequency = sample.rollup(key).count().orderBy(F.desc("count"), key)
+            # The total comes first. Few keys can have more than half of one partition's share of it.
+            counted = by_frequency.take(1 + min(2 * self._partitions, _MOST_HOT_KEYS))
+            least = counted[0]["count"] / (2 * self._partitions) if counted else 0
+            self._hot_keys[key] = [row[key] for row in counted[1:] if row["count"] > least]
         return F.col(key).isin(self._hot_keys[key])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,18 @@ def test_repeated_joins_shuffle_only_the_lookup(wide):
         again = table.join(lookup, "key")
         assert_same_table(again, facts.join(lookup, "key"))
         assert plan_of(again).count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_costly_rows_are_computed_once_and_only_hot_keys_are_salted(wide):
+    facts, lookup = facts_and_lookup(wide)
+    n_computed = wide.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    joined = lookup_join(facts.mapInArrow(counting, facts.schema), lookup, "key", spread_by=["id"])
+    assert_same_table(joined, facts.join(lookup, "key"))
+    assert n_computed.value == 30_000
+    assert re.search(r"CASE WHEN \(key#\d+L = 7\) THEN", plan_of(joined))
