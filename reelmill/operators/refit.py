@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 from itertools import takewhile
 
@@ -22,12 +23,13 @@ def refit(
     """The model that the movie vectors ``start`` lead to, and its error after each iteration.
 
     An iteration solves for all users given the movies, then for all movies given those users, so the
-    loss never rises. Ratings of movies without a starting vector play no part. Iterations that are
-    already finished in ``folder`` are not repeated.
+    loss never rises. Ratings of movies without a starting vector play no part. Iterations are stored in
+    ``folder`` under a fingerprint of the inputs and settings, and those finished there are not repeated.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     spark = ratings.sparkSession
+    folder = storage.child(folder, _fingerprint(start, ratings, rank, regularisation))
     places = [storage.child(folder, str(number)) for number in range(1, iterations + 1)]
 
     def saved(place: str, side: str) -> DataFrame:
@@ -53,3 +55,13 @@ def refit(
     )
     model = FactorModel(saved(places[-1], "user"), saved(places[-1], "movie"), rank)
     return model, reduce(DataFrame.union, losses).where(F.col("n_ratings") > 0)
+
+
+def _fingerprint(start: DataFrame, ratings: DataFrame, *settings: float) -> str:
+    """A name that changes with any starting vector, rating or setting, but not with the order of rows."""
+
+    def digest(rows: DataFrame, *columns: str) -> tuple:
+        return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20)"))).first())
+
+    described = digest(start, "movie_id", "features"), digest(ratings, *SIDES.values(), "rating"), settings
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:16]

@@ -128,8 +128,8 @@ def warm_start_refit(
 ) -> DataFrame:
     """Refresh the model on current ratings from its movie vectors, and report each iteration's loss.
 
-    Saves ``model``. A rerun with the same ``output_dir`` goes on after the last finished iteration,
-    so give each refresh a folder of its own.
+    Saves ``model``. A rerun with the same ``output_dir`` goes on after the last finished iteration if
+    the ratings, the starting vectors and the settings are still the same, and else starts afresh.
     """
     folder = output_folder(spark, output_dir, "warm_start_refit")
     ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating())

@@ -60,14 +60,23 @@ def test_a_refit_reports_its_losses_and_resumes_after_the_last_iteration(spark,
         expected.append((iteration, len(RATINGS), squared + 0.1 * lengths, (squared / len(RATINGS)) ** 0.5))
 
     warm_start_refit(spark, awkward_dir, str(tmp_path), iterations=1)
-    first = sorted((tmp_path / "iterations" / "1").rglob("*.parquet"))
+    first = sorted(tmp_path.glob("iterations/*/1/*/*.parquet"))
     losses = warm_start_refit(spark, awkward_dir, str(tmp_path), iterations=2)
     np.testing.assert_allclose(rows_of(losses), expected, rtol=1e-9)
-    assert sorted((tmp_path / "iterations" / "1").rglob("*.parquet")) == first
+    assert sorted(tmp_path.glob("iterations/*/1/*/*.parquet")) == first != []
     for movie, features in load_model(spark, str(tmp_path / "model")).movies.collect():
         np.testing.assert_allclose(features, movies[movie], atol=1e-5)
 
 
+def test_a_refit_on_other_ratings_starts_afresh_in_the_same_folder(spark, awkward_dir, tmp_path):
+    warm_start_refit(spark, awkward_dir, str(tmp_path / "out"), iterations=1)
+    movie = next(iter(MOVIES))
+    changed = {"ratings": [(1, 77, movie, 4.0, 0)], "movie_factors": TABLES["movie_factors"]}
+    losses = warm_start_refit(spark, awkward.write_tables(tmp_path, changed), str(tmp_path / "out"), iterations=1)
+    assert rows_of(losses, "n_ratings") == [(1,)]
+    assert rows_of(load_model(spark, str(tmp_path / "out" / "model")).users, "user_id") == [(77,)]
+
+
 @pytest.mark.parametrize("job", [fold_in_new_users, warm_start_refit])
 def test_having_no_ratings_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
