@@ -1,11 +1,11 @@
-"""The notes table as the service would keep it, advanced by batches of logged calls."""
+"""The notes table as the service would keep it, advanced by batches of logged calls in any order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.note_calls import NOTE_FIELDS, OK, is_method, validate_keys
+from reelmill.operators.note_calls import NOTE_FIELDS, OK, is_method, valid_creates, validate_keys
 from reelmill.operators.note_replay import replay_calls
 from reelmill.operators.notes import highest_id
 from reelmill.sources import storage
@@ -13,84 +13,99 @@ from reelmill.sources.files import write_table
 from reelmill.sources.tables import SCHEMAS
 from reelmill.sources.versioned import VersionedTable
 
-OUT_OF_ORDER = "out_of_order"
-
-_ROW_SCHEMA = f"{SCHEMAS['notes']}, call_id bigint, deleted boolean"
-_CALL_SCHEMA = "call_id bigint, outcome string, reason string, id_text string, payload string"
+_ROW_SCHEMA = f"{SCHEMAS['notes']}, version bigint, call_id bigint, deleted boolean"
+_LOG_SCHEMA = f"{SCHEMAS['note_calls']}, landing bigint"
+_OUTCOME_SCHEMA = "call_id bigint, outcome string, reason string, id_text string, payload string"
+# Up to this many ids are handed to the scan one by one, and more as a range.
+_LISTED_IDS = 5000
 
 
 def _last_write(rows: DataFrame) -> DataFrame:
-    last = F.max(F.struct("call_id", "deleted", *NOTE_FIELDS))
+    last = F.max(F.struct("version", "call_id", "deleted", *NOTE_FIELDS))
     return rows.groupBy("id").agg(last.alias("last")).select("id", "last.*")
 
 
+def _first_landing(calls: DataFrame) -> DataFrame:
+    return calls.groupBy(*calls.drop("landing").columns).agg(F.min("landing").alias("landing"))
+
+
 class NoteStore:
-    """Notes under ``<folder>/notes``, and what became of every call under ``<folder>/calls``.
+    """Notes under ``<folder>/notes``, the calls under ``log``, and what became of each under ``calls``.
 
-    The highest id ever given and the last call applied are committed together with the notes. So a
+    Calls first land in the log. Then the earliest one that is new, and all that follow it, are replayed.
+    For calls that arrive in order those are just the new ones. A late call takes effect at its
+    ``call_id`` and corrects what followed, the ids of later notes included.
+
+    Nothing has to be undone for that. More calls can only create more notes and delete notes earlier, so
+    every note that the replayed calls wrote before is written again by them.
+
+    The highest id ever given and the last landing applied are committed together with the notes. So a
     deleted id is never given again, and calls can be offered any number of times.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._journal = storage.child(folder, "calls")
-        self.table = VersionedTable(spark, storage.child(folder, "notes"), _ROW_SCHEMA, _last_write)
+        log, notes = storage.child(folder, "log"), storage.child(folder, "notes")
+        self._log = VersionedTable(spark, log, _LOG_SCHEMA, _first_landing, sorted_by="call_id")
+        self.table = VersionedTable(spark, notes, _ROW_SCHEMA, _last_write, sorted_by="id")
 
     def create_if_missing(self, notes: DataFrame) -> None:
         """Start the table from the given notes, unless it exists already."""
         if self.table.version == 0:
-            untouched = {"call_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
-            self.table.replace(notes.withColumns(untouched), last_id=highest_id(notes))
+            untouched = {"version": F.lit(1), "call_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+            self.table.replace(notes.withColumns(untouched), last_id=highest_id(notes), landing=0)
 
-    def notes(self, ids: DataFrame | None = None) -> DataFrame:
-        """The notes that exist now: all of them, or those with an ``id`` among the given ones."""
-        return self.table.read(ids).where(~F.col("deleted")).select("id", *NOTE_FIELDS)
+    def notes(self) -> DataFrame:
+        """The notes that exist now."""
+        return self.table.read().where(~F.col("deleted")).select("id", *NOTE_FIELDS)
 
     def calls(self) -> DataFrame:
         """The ``outcome`` of every call so far; the ``reason`` and raw text of those turned down."""
-        schema = f"{_CALL_SCHEMA}, version bigint"
         folders = [self._journal] if storage.exists(self._spark, self._journal) else []
+        written = self._spark.read.schema(f"{_OUTCOME_SCHEMA}, version bigint").parquet(*folders)
         # A stopped run may have written the outcomes of a version that it never committed.
-        written = self._spark.read.schema(schema).parquet(*folders)
-        return written.where(F.col("version") <= self.table.version).drop("version")
+        committed = written.where(F.col("version") <= self.table.version)
+        latest = F.max_by(F.struct(*written.drop("version").columns), "version")
+        return committed.groupBy("call_id").agg(latest.alias("latest")).select("latest.*")
 
     def rejected_calls(self) -> DataFrame:
-        """The calls that changed nothing because they were invalid, missed or came too late."""
+        """The calls that changed nothing because they were invalid or missed their note."""
         return self.calls().where(F.col("outcome") != OK)
 
     def apply(self, calls: DataFrame, **properties: int) -> None:
-        """Apply the calls after the last one applied, in ``call_id`` order, as one new version.
-
-        An earlier call is ignored if it has been seen. If not, history cannot be rewritten for it,
-        and it is set aside as ``out_of_order``.
-        """
-        last_id = self.table.properties.get("last_id", 0)
-        last_call_id = self.table.properties.get("last_call_id")
-        is_new = F.lit(True) if last_call_id is None else F.col("call_id") > last_call_id
-        newest, oldest_of_the_rest = calls.agg(
-            F.max(F.when(is_new, F.col("call_id"))), F.min(F.when(~is_new, F.col("call_id")))
-        ).first()
-
-        named = validate_keys(calls).select("id").dropna().distinct()
-        outcomes, last_id = replay_calls(self.notes(named), last_id, calls.where(is_new))
-        if oldest_of_the_rest is not None:
-            stragglers = self._unseen(calls.where(~is_new), oldest_of_the_rest)
-            outcomes = outcomes.unionByName(stragglers, allowMissingColumns=True)
-        written = write_table(outcomes, storage.child(self._journal, f"version={self.table.version + 1}"))
-
+        """Add the calls, and commit as one version the notes that all calls so far lead to."""
+        self._log.upsert(calls.withColumn("landing", F.lit(self._log.version + 1)))
+        applied, last_id = self.table.properties["landing"], self.table.properties["last_id"]
+        redone, first = self._log.read(), None
+        if applied:
+            is_new = F.col("landing") > applied
+            offered = self._log.read(where=is_new).agg(F.min("call_id")).first()[0]
+            since = self._log.read(where=F.col("call_id") >= F.lit(offered))
+            # What was offered may begin with copies of calls that landed earlier.
+            first = since.where(is_new).agg(F.min("call_id")).first()[0]
+            redone = self._log.read(where=F.col("call_id") >= F.lit(first))
+            last_id -= valid_creates(redone.where(~is_new)).count()
+
+        existing = self._ids_before(first, last_id, redone)
+        outcomes, last_id = replay_calls(existing, last_id, redone.drop("landing"))
+        version = self.table.version + 1
+        written = write_table(outcomes, storage.child(self._journal, f"version={version}"))
         writes = written.where((F.col("outcome") == OK) & ~is_method("GET"))
-        self.table.upsert(
-            writes.withColumns({"id": F.col("note_id"), "deleted": is_method("DELETE")}),
-            last_id=last_id,
-            last_call_id=last_call_id if newest is None else newest,
-            **properties,
-        )
-
-    def _unseen(self, calls: DataFrame, oldest: int) -> DataFrame:
-        seen = self.calls().where(F.col("call_id") >= oldest)
-        return (
-            calls.select("call_id", "http_method", "id_text", "payload")
-            .distinct()
-            .join(seen, "call_id", "left_anti")
-            .withColumns({"outcome": F.lit(OUT_OF_ORDER), "reason": F.lit("later calls were applied first")})
-        )
+        marks = {"id": F.col("note_id"), "version": F.lit(version), "deleted": is_method("DELETE")}
+        self.table.upsert(writes.withColumns(marks), last_id=last_id, landing=self._log.version, **properties)
+
+    def _ids_before(self, call_id: int | None, last_id: int, calls: DataFrame) -> DataFrame:
+        """Of the notes that the calls name, those that existed just before ``call_id``."""
+        named = validate_keys(calls).where(F.col("id") <= last_id).select("id").distinct()
+        named = storage.materialize(named)
+        notes = self.table.read(named, _covering(named))
+        return notes.where(~F.col("deleted") | (F.col("call_id") >= F.lit(call_id))).select("id")
+
+
+def _covering(ids: DataFrame) -> Column:
+    """A condition that holds for all the ids, and that Parquet can check against its statistics."""
+    listed = [row.id for row in ids.take(_LISTED_IDS + 1)]
+    if len(listed) > _LISTED_IDS:
+        return F.col("id").between(*ids.agg(F.min("id"), F.max("id")).first())
+    return F.expr(f"id IN ({', '.join(map(str, listed or [0]))})")

@@ -17,7 +17,7 @@ def notes_change_stream(
     follow: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the notes current from the ordered log of calls, with ids that survive restarts."""
+    """Keep the notes current from a log of calls in any order, with ids that survive restarts."""
     folder = output_folder(spark, output_dir, "notes_change_stream")
     changes = NoteChanges(spark, folder, read_table(spark, data_dir, "notes"))
     return changes.run(stream_table(spark, data_dir, "note_calls", files_per_batch), follow)

@@ -12,7 +12,7 @@ from collections import deque
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.sources import storage
@@ -45,6 +45,7 @@ class VersionedTable:
         schema: StructType | str,
         merge: Merge | None = None,
         kept_versions: int = KEPT_VERSIONS,
+        sorted_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -52,6 +53,7 @@ class VersionedTable:
         self._merge = merge or (lambda rows: rows)
         self._commits = storage.child(path, "commits")
         self._kept_versions = kept_versions
+        self._sorted_by = sorted_by
         self._own_parts: set[str] = set()
         self._own_commits: deque[dict[str, Any]] = deque()
         self.version = 0
@@ -61,12 +63,15 @@ class VersionedTable:
             latest = json.loads(storage.read_text(spark, storage.child(self._commits, names[-1])))
             self._adopt(latest)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The rows of the current version, or only those with one of the ``keys``.
 
-        Other rows are dropped before the merge, so a few keys cost a scan and no shuffle of the table.
+        Other rows are dropped before the merge, so a few keys cost no shuffle of the table. ``where`` is
+        applied in the scan, which then skips most of a table that is ``sorted_by`` the column in question.
         """
         rows = self._read_parts(list(self._parts))
+        if where is not None:
+            rows = rows.where(where)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows) if len(self._parts) > 1 else rows
@@ -98,7 +103,10 @@ class VersionedTable:
     def _write_part(self, rows: DataFrame) -> dict[str, int]:
         """Write the rows to a new folder, and return its name with its size in bytes."""
         name = uuid.uuid4().hex
-        rows.select(*self._schema.names).to(self._schema).write.parquet(self._part_folder(name))
+        rows = rows.select(*self._schema.names).to(self._schema)
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
+        rows.write.parquet(self._part_folder(name))
         self._own_parts.add(name)
         return {name: storage.bytes_in(self._spark, self._part_folder(name))}
 

@@ -13,10 +13,7 @@ from reelmill.streaming.base import TableStream
 
 
 class NoteChanges(TableStream):
-    """Inserts, replacements and deletes from a log whose files arrive in ``call_id`` order.
-
-    Ids are handed out in that order, so a call that comes after later ones is set aside.
-    """
+    """Inserts, replacements and deletes from a log that may arrive in any order (see ``NoteStore``)."""
 
     def __init__(self, spark: SparkSession, folder: str, notes: DataFrame) -> None:
         super().__init__(spark, folder)
