@@ -93,25 +93,35 @@ def test_stamps_drop_the_seconds(spark):
     assert rows_of(stamps) == [(STAMP, "2024-01-02 01:30")]
 
 
-def test_the_store_reuses_no_id_repeats_no_call_and_sets_stragglers_aside(spark, stored, tmp_path):
+def test_a_late_call_takes_effect_at_its_place_and_corrects_what_followed(spark, stored, tmp_path):
     first = calls_of(
-        spark, ("POST", None, body()), ("DELETE", "3", None), ("PUT", "1", body("new")), ("PUT", "9", "{")
+        spark,
+        ("POST", None, body("made")),
+        ("DELETE", "3", None),
+        ("PUT", "1", body("new")),
+        ("PUT", "9", "{"),
+        ("PUT", "2", body("void")),
+        ("PUT", "4", body("found")),
     )
     store = NoteStore(spark, str(tmp_path))
     store.create_if_missing(stored)
     store.apply(first)
+    assert rows_of(store.notes(), "id", "title") == [(1, "new"), (2, "void")]
 
     reopened = NoteStore(spark, str(tmp_path))
     reopened.create_if_missing(stored)
-    straggler = calls_of(spark, ("DELETE", "2", None), first_call_id=0)
-    reopened.apply(first.union(straggler).union(calls_of(spark, ("POST", None, body()), first_call_id=9)))
+    reopened.apply(first.union(calls_of(spark, ("POST", None, body()), first_call_id=9)))
+    assert rows_of(reopened.notes(), "id", "title") == [(1, "new"), (2, "void"), (4, "abc")]
+
+    reopened.apply(calls_of(spark, ("DELETE", "2", None), ("POST", None, body("early")), first_call_id=-1))
+    reopened.apply(first)
     assert rows_of(reopened.notes()) == [
         (1, "new", "text", "False", STAMP),
-        STORED[1],
-        (4, "abc", "text", "False", STAMP),
+        (4, "found", "text", "False", STAMP),
+        (5, "abc", "text", "False", STAMP),
     ]
     rejected = rows_of(reopened.rejected_calls(), "call_id", "outcome", "id_text", "payload")
-    assert rejected == [(0, "out_of_order", "2", None), (4, "invalid", "9", "{")]
+    assert rejected == [(4, "invalid", "9", "{"), (5, "not_found", "2", body("void"))]
 
 
 def test_a_rerun_inserts_only_the_new_calls(spark, tmp_path):
@@ -149,6 +159,10 @@ def test_a_sync_yields_to_the_live_service_and_applies_nothing_twice(spark):
         ("DELETE", "4", None),
         ("POST", None, body("first")),
         ("POST", None, body("second")),
+        ("POST", None, body("third")),
+        ("DELETE", "5", None),
+        ("PUT", "6", body("renamed")),
+        ("GET", "1", None),
     )
 
     database.stage_changes(live, calls, changes_per_transaction=4)
@@ -156,6 +170,11 @@ def test_a_sync_yields_to_the_live_service_and_applies_nothing_twice(spark):
     live.execute(spark, ["INSERT INTO note_changes SELECT * FROM note_changes"])
     database.apply_staged_changes(spark, live)
 
-    expected = [(1, "it's new"), (2, "newer"), (4, "four"), (5, "first"), (6, "second")]
+    expected = [(1, "it's new"), (2, "newer"), (4, "four"), (5, "first"), (7, "renamed")]
     assert rows_of(live.scan_records(spark, "notes", "id"), "id", "title") == expected
-    assert rows_of(database.sync_notes(live, calls), "id", "title") == expected
+    synced = database.sync_notes(live, calls)
+    assert rows_of(synced.notes, "id", "title") == expected
+    assert [outcome for _, outcome in rows_of(synced.outcomes)] == [
+        *("superseded", "applied", "invalid", "conflict", "applied", "not_found", "not_found"),
+        *("applied", "superseded", "superseded", "applied", "applied"),
+    ]
