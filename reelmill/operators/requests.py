@@ -1,21 +1,19 @@
 """Counters, histograms and percentiles from the access log.
 
 The log may hold exact copies of a request. ``distinct_requests`` removes them; the aggregates take
-its output, whether that is a table or a stream.
+its output.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.clock import micros, period_start
+from reelmill.functions.clock import period_start
 from reelmill.functions.labels import bound_label, endpoint_label, measured_duration, status_class
 from reelmill.operators.ordering import with_running_total
 
@@ -27,30 +25,14 @@ COUNTER_LABELS = (*ROUTE_LABELS, "http_status")
 _PATHS_TRACKED = 10_000
 
 
-def distinct_requests(
-    requests: DataFrame, *columns: str, copy_horizon: timedelta | None = None
-) -> DataFrame:
+def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """``request_id`` and the given columns, once per request.
 
     A missing ``endpoint`` becomes ``none``, and a ``duration_s`` that is no measurement becomes null.
-    A stream remembers each id for ``copy_horizon`` after its arrival, and without one for good.
     """
     cleaned = {"endpoint": endpoint_label(), "duration_s": measured_duration()}
-    rows = requests.select("request_id", *(cleaned.get(c, F.col(c)).alias(c) for c in columns))
-    if not rows.isStreaming:
-        # Copies are equal throughout, and whole rows are dropped in a hash table before the shuffle.
-        return rows.distinct()
-    # A stream's deduplication has no step before the shuffle, so a request that was logged a million
-    # times would flood one task. Each task first drops the copies within its own batches of rows.
-    rows = rows.mapInArrow(_without_neighbouring_copies, rows.schema)
-    if copy_horizon is None:
-        return rows.dropDuplicates(["request_id"])
-    return (
-        rows.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", f"{micros(copy_horizon)} microseconds")
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("arrived_at")
-    )
+    # Copies are equal throughout, and whole rows are dropped in a hash table before the shuffle.
+    return requests.select("request_id", *(cleaned.get(c, F.col(c)).alias(c) for c in columns)).distinct()
 
 
 def request_counts(requests: DataFrame, labels: Sequence[str] = COUNTER_LABELS) -> DataFrame:
@@ -151,8 +133,3 @@ def frequent_paths(requests: DataFrame, least_share: float = 0.0015) -> DataFram
         .select(F.inline("top").alias("url_path", "approx_requests"), "n_total")
         .where(F.col("approx_requests") >= F.col("n_total") * least_share)
     )
-
-
-def _without_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])

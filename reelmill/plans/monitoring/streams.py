@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.sources.storage import output_folder
@@ -18,11 +16,10 @@ def service_metrics_stream(
     *,
     follow: bool = False,
     files_per_batch: int | None = None,
-    copy_horizon: timedelta | None = None,
 ) -> DataFrame:
     """Keep the service's request counter and duration histogram current in ``totals``."""
     folder = output_folder(spark, output_dir, "service_metrics_stream")
-    metrics = ServiceMetrics(spark, folder, copy_horizon)
+    metrics = ServiceMetrics(spark, folder)
     return metrics.run(stream_table(spark, data_dir, "requests", files_per_batch), follow)
 
 
@@ -33,11 +30,10 @@ def stream_interval_counts(
     *,
     follow: bool = False,
     files_per_batch: int | None = None,
-    copy_horizon: timedelta | None = None,
 ) -> DataFrame:
     """Count requests per ten seconds and labels, setting aside those logged over ten minutes late."""
     folder = output_folder(spark, output_dir, "stream_interval_counts")
-    counts = IntervalCounts(spark, folder, copy_horizon=copy_horizon)
+    counts = IntervalCounts(spark, folder)
     return counts.run(stream_table(spark, data_dir, "requests", files_per_batch), follow)
 
 
@@ -48,11 +44,10 @@ def stream_error_alerts(
     *,
     follow: bool = False,
     files_per_batch: int | None = None,
-    copy_horizon: timedelta | None = None,
 ) -> DataFrame:
     """Flag the sliding five-minute windows in which over 5 percent of an endpoint's requests failed."""
     folder = output_folder(spark, output_dir, "stream_error_alerts")
-    alerts = ErrorAlerts(spark, folder, copy_horizon=copy_horizon)
+    alerts = ErrorAlerts(spark, folder)
     return alerts.run(stream_table(spark, data_dir, "requests", files_per_batch), follow)
 
 

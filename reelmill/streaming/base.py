@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +15,6 @@ from reelmill.sources.versioned import Merge, VersionedTable
 
 TRIGGER_INTERVAL = "10 seconds"
 
-# State on disk rather than on the heap, with only each batch's changes uploaded.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_settings_lock = threading.Lock()
-
 
 def adding_up(keys: Sequence[str], counts: Sequence[str]) -> Merge:
     """The merge of a table in which each batch adds to the counts of its keys."""
@@ -40,7 +28,6 @@ class TableStream(ABC):
     number of its last batch, so that batch is applied if it was lost and skipped if it was not.
     """
 
-    output_mode = "append"
     table: VersionedTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -62,15 +49,8 @@ class TableStream(ABC):
     def start(self, rows: DataFrame, follow: bool = False) -> StreamingQuery:
         """Catch up with the rows that are there. To ``follow`` is to go on every ten seconds."""
         trigger = {"processingTime": TRIGGER_INTERVAL} if follow else {"availableNow": True}
-        writer = (
-            self.transform(rows)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.path("checkpoint"))
-            .trigger(**trigger)
-            .foreachBatch(self._apply_once)
-        )
-        with _settings_lock, _defaults(self.spark, _STATE_STORE):
-            return writer.start()
+        writer = self.transform(rows).writeStream.option("checkpointLocation", self.path("checkpoint"))
+        return writer.trigger(**trigger).foreachBatch(self._apply_once).start()
 
     def run(self, rows: DataFrame, follow: bool = False) -> DataFrame:
         """``start``, wait for the stream to end, and return the ``result``."""
@@ -89,22 +69,6 @@ class TableStream(ABC):
         applied = self.table.properties.get("batch_id", -1)
         if batch_id < applied:
             raise RuntimeError(f"The checkpoint in {self.folder} is older than the table beside it")
-        if batch_id == applied:
-            # Spark's own state moves on only if the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        with storage.scratch_scope(self.spark):
-            self.apply(batch, batch_id)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+        if batch_id > applied:
+            with storage.scratch_scope(self.spark):
+                self.apply(batch, batch_id)

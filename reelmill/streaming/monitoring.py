@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.clock import micros, micros_between, period_start
+from reelmill.functions.clock import micros, micros_between, period_number, period_start
 from reelmill.functions.labels import bound_label
 from reelmill.functions.numbers import is_finite
 from reelmill.operators.requests import (
@@ -19,6 +20,7 @@ from reelmill.operators.requests import (
     request_counts,
 )
 from reelmill.operators.series import FIVE_MINUTES
+from reelmill.sources import storage
 from reelmill.sources.tables import SCHEMAS
 from reelmill.sources.versioned import VersionedTable
 from reelmill.streaming.base import TableStream, adding_up
@@ -27,21 +29,55 @@ from reelmill.streaming.base import TableStream, adding_up
 COUNTER_METRIC = "api_request_counter"
 HISTOGRAM_METRIC = "api_request_summary"
 
+_HOUR = "epoch_hour"
+
 
 class RequestStream(TableStream):
     """A stream in which each request counts once, however late it or its copies arrive.
 
-    That takes one key of state per request. ``copy_horizon`` bounds the state where copies are known
-    to follow within that time. It is measured on arrival, so late requests still count.
+    Spark keeps no state for it. The ids seen so far lie in ``seen``, by the hour of their ``ts``.
+    Copies are exact, so a batch looks for them only in the hours that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, copy_horizon: timedelta | None = None) -> None:
-        super().__init__(spark, folder)
-        self._copy_horizon = copy_horizon
+    columns: tuple[str, ...]
+
+    @abstractmethod
+    def add(self, requests: DataFrame, batch_id: int) -> None:
+        """Count requests that are all new, ending with a commit that records ``batch_id``."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        requests = distinct_requests(batch, "ts", *self.columns)
+        if (seen := self.seen_before(batch, batch_id)) is not None:
+            requests = requests.join(seen, "request_id", "left_anti")
+        requests = storage.materialize(requests)
+        ids = requests.select("request_id", "ts", _hour().alias(_HOUR), F.lit(batch_id).alias("batch_id"))
+        writer = ids.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path("seen"), "overwrite", [_HOUR, "batch_id"])
+        self.add(requests, batch_id)
+
+    def seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """The ids that earlier batches brought for this one's times; ``None`` if those hours are new.
+
+        An attempt at this batch that failed halfway may have left ids of its own, which do not count.
+        """
+        if batch_id == 0:
+            return None
+        hours, first, last = batch.agg(F.collect_set(_hour()), *_time_range()).first()
+        folders = (storage.child(self.path("seen"), f"{_HOUR}={hour}") for hour in hours)
+        if not (folders := [folder for folder in folders if storage.exists(self.spark, folder)]):
+            return None
+        reader = self.spark.read.option("basePath", self.path("seen"))
+        seen = reader.schema(f"request_id bigint, ts timestamp, {_HOUR} bigint, batch_id bigint").parquet(*folders)
+        in_range = F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        return seen.where(in_range & (F.col("batch_id") < batch_id)).select("request_id")
+
 
-    def once_each(self, requests: DataFrame, *columns: str) -> DataFrame:
-        """``distinct_requests`` with this stream's horizon."""
-        return distinct_requests(requests, *columns, copy_horizon=self._copy_horizon)
+def _hour() -> Column:
+    return period_number("ts", timedelta(hours=1))
+
+
+def _time_range() -> list[Column]:
+    return [F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))]
 
 
 class ServiceMetrics(RequestStream):
@@ -50,18 +86,14 @@ class ServiceMetrics(RequestStream):
     The totals are as many as the combinations of labels, since endpoints are route templates.
     """
 
-    output_mode = "complete"
+    columns = (*COUNTER_LABELS, "duration_s")
 
-    def __init__(self, spark: SparkSession, folder: str, copy_horizon: timedelta | None = None) -> None:
-        super().__init__(spark, folder, copy_horizon)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         schema = "metric string, http_method string, endpoint string, detail string, val double"
         self.table = VersionedTable(spark, self.path("totals"), schema)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        requests = self.once_each(rows, *COUNTER_LABELS, "duration_s")
-        return requests.groupBy(*COUNTER_LABELS).agg(F.count("*").alias("n_requests"), *duration_totals())
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def add(self, requests: DataFrame, batch_id: int) -> None:
         def sample(metric: str, detail: Column, value: str) -> Column:
             val = F.col(value).cast("double").alias("val")
             return F.struct(F.lit(metric).alias("metric"), detail.alias("detail"), val)
@@ -77,9 +109,10 @@ class ServiceMetrics(RequestStream):
         )
         exposed = F.when(F.col("total_count") > 0, F.concat(counter, histogram)).otherwise(counter)
         # The histogram has no status label, so its samples are added up over the statuses.
-        over_statuses = adding_up(["metric", *ROUTE_LABELS, "detail"], ["val"])
-        samples = over_statuses(batch.select(*ROUTE_LABELS, F.inline(exposed)))
-        self.table.replace(samples.coalesce(1), batch_id=batch_id)
+        added = requests.groupBy(*COUNTER_LABELS).agg(F.count("*").alias("n_requests"), *duration_totals())
+        samples = added.select(*ROUTE_LABELS, F.inline(exposed)).unionByName(self.table.read())
+        totals = adding_up(["metric", *ROUTE_LABELS, "detail"], ["val"])(samples)
+        self.table.replace(totals.coalesce(1), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -88,15 +121,16 @@ class ServiceMetrics(RequestStream):
 class IntervalCounts(RequestStream):
     """Requests per interval and labels. Those logged too long after the fact go to ``late``."""
 
+    columns = ("logged_at", "instance", "url_path", *COUNTER_LABELS)
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         interval: timedelta = timedelta(seconds=10),
         allowed_delay: timedelta = timedelta(minutes=10),
-        copy_horizon: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, copy_horizon)
+        super().__init__(spark, folder)
         self._interval, self._allowed_delay = interval, allowed_delay
         self._keys = ["window_start", *COUNTER_LABELS]
         schema = (
@@ -105,18 +139,11 @@ class IntervalCounts(RequestStream):
         )
         self.table = VersionedTable(spark, self.path("counts"), schema, adding_up(self._keys, ["n_requests"]))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return self.once_each(rows, "ts", "logged_at", "instance", "url_path", *COUNTER_LABELS)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def add(self, requests: DataFrame, batch_id: int) -> None:
         is_late = micros_between("ts", "logged_at") > micros(self._allowed_delay)
-        requests = batch.persist()
-        try:
-            self.append("late", requests.where(is_late), batch_id)
-            timely = requests.where(~is_late).withColumn("window_start", period_start("ts", self._interval))
-            self.table.upsert(request_counts(timely, self._keys), batch_id=batch_id)
-        finally:
-            requests.unpersist()
+        self.append("late", requests.where(is_late), batch_id)
+        timely = requests.where(~is_late).withColumn("window_start", period_start("ts", self._interval))
+        self.table.upsert(request_counts(timely, self._keys), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -125,10 +152,11 @@ class IntervalCounts(RequestStream):
 class ErrorAlerts(RequestStream):
     """The sliding windows in which too many of an endpoint's requests ended in a server error.
 
-    Any window can still be reached by a late request, so Spark keeps two counts for each.
+    Any window can still be reached by a late request, so the table has two counts for each, and a
+    batch adds to those of the windows that it touches.
     """
 
-    output_mode = "update"
+    columns = ("endpoint", "http_status")
 
     def __init__(
         self,
@@ -138,38 +166,22 @@ class ErrorAlerts(RequestStream):
         slide: str = "1 minute",
         least_requests: int = 10,
         tolerated_percent: int = 5,
-        copy_horizon: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, copy_horizon)
+        super().__init__(spark, folder)
         self._window = F.window("ts", window, slide)
         too_many = F.col("n_errors") * 100 > F.col("n_requests") * tolerated_percent
         self._is_flagged = (F.col("n_requests") >= least_requests) & too_many
-        schema = (
-            "endpoint string, window_start timestamp, n_requests bigint, n_errors bigint, flagged boolean"
-        )
-        self.table = VersionedTable(spark, self.path("windows"), schema, self._fullest)
+        schema = "endpoint string, window_start timestamp, n_requests bigint, n_errors bigint"
+        merge = adding_up(["endpoint", "window_start"], ["n_requests", "n_errors"])
+        self.table = VersionedTable(spark, self.path("windows"), schema, merge)
 
-    @staticmethod
-    def _fullest(rows: DataFrame) -> DataFrame:
-        latest = (F.max_by(name, "n_requests").alias(name) for name in ("n_requests", "n_errors", "flagged"))
-        return rows.groupBy("endpoint", "window_start").agg(*latest)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return (
-            self.once_each(rows, "ts", "endpoint", "http_status")
-            .groupBy("endpoint", self._window)
-            .agg(F.count("*").alias("n_requests"), F.count_if(F.col("http_status") >= 500).alias("n_errors"))
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Later successes can clear a flag, so windows are written for as long as they have errors.
-        windows = batch.where(F.col("n_errors") > 0).withColumns(
-            {"window_start": F.col("window.start"), "flagged": self._is_flagged}
-        )
-        self.table.upsert(windows, batch_id=batch_id)
+    def add(self, requests: DataFrame, batch_id: int) -> None:
+        counts = F.count("*").alias("n_requests"), F.count_if(F.col("http_status") >= 500).alias("n_errors")
+        windows = requests.groupBy("endpoint", self._window).agg(*counts)
+        self.table.upsert(windows.withColumn("window_start", F.col("window.start")), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        flagged = self.table.read().where("flagged").drop("flagged")
+        flagged = self.table.read().where(self._is_flagged)
         return flagged.withColumn("error_ratio", F.col("n_errors") / F.col("n_requests"))
 
 

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from reelmill.plans import all_jobs, equivalent_sql
 from reelmill.plans.ingest.archives import stream_archive_ingest
 from reelmill.plans.monitoring.streams import service_metrics_stream, stream_error_alerts
-from reelmill.sources.tables import stream_table
+from reelmill.sources.tables import SCHEMAS, stream_table
 from reelmill.streaming.monitoring import IntervalCounts, ServiceMetrics
 from tests import awkward, by_hand
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -48,8 +48,6 @@ def forget_last_commit(output_dir):
 def run_in_pieces(spark, name, folder):
     job, table, content = all_jobs()[name], STREAMED_TABLES[name], awkward.tables()
     rows = content.pop(table)
-    if name == "notes_change_stream":
-        rows = sorted(rows, key=lambda call: call[0])
     data_dir, output_dir = awkward.write_tables(folder / "tables", content), str(folder / "output")
     third = len(rows) // 3
     awkward.add_file(data_dir, table, rows[:third])
@@ -116,13 +114,17 @@ def test_later_successes_clear_an_alert(spark, tmp_path):
     assert run().isEmpty()
 
 
-def test_a_copy_horizon_drops_copies_but_not_late_requests(spark, tmp_path):
-    folders = str(tmp_path), str(tmp_path / "output")
-    run = partial(service_metrics_stream, spark, *folders, copy_horizon=timedelta(hours=1))
-    awkward.add_file(tmp_path, "requests", [request_row(1)])
-    run()
-    awkward.add_file(tmp_path, "requests", [request_row(1), request_row(2, seconds=-10**8)])
-    assert rows_of(run().where("metric = 'api_request_counter'"), "val") == [(2.0,)]
+def test_a_copy_days_later_counts_once_and_only_its_own_hour_is_read(spark, tmp_path):
+    folder, day = str(tmp_path / "output"), 24 * 3600
+    for rows in ([request_row(1)], [request_row(2, 5 * day)], [request_row(1), request_row(3, -day)]):
+        awkward.add_file(tmp_path, "requests", rows)
+        totals = service_metrics_stream(spark, str(tmp_path), folder)
+    assert rows_of(totals.where("metric = 'api_request_counter'"), "val") == [(3.0,)]
+    assert not Path(folder, "checkpoint", "state").exists()
+
+    batch = spark.createDataFrame([request_row(2, 5 * day)], SCHEMAS["requests"])
+    seen = ServiceMetrics(spark, folder).seen_before(batch, batch_id=3)
+    assert rows_of(seen) == [(2,)] and len(seen.inputFiles()) == 1
 
 
 def test_a_following_stream_publishes_while_it_runs(spark, tmp_path):
