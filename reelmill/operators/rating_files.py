@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.cells import (
@@ -12,6 +14,7 @@ from reelmill.functions.cells import (
     is_decimal,
     without_carriage_return,
 )
+from reelmill.functions.ratings import is_valid_rating
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows, with_running_total
 from reelmill.operators.splits import TRAIN_SHARE, split_label, train_size
@@ -85,6 +88,65 @@ def parse_rating_lines(lines: DataFrame, id_type: str = "int") -> DataFrame:
     )
 
 
+def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, line_no, line_text)`` of one text file or a folder of them, numbered from 1 by name."""
+    place = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    lines = spark.read.text(path, lineSep="\n").withColumns(dict(zip(FILE_ORDER, place)))
+    numbered = with_running_total(lines, FILE_ORDER[1:], F.lit(1), keys=FILE_ORDER[:1])
+    files = number_rows(lines.select("file_path").distinct(), ["file_path"]).rows
+    return lookup_join(numbered, files, "file_path", spread_by=["total_before"]).select(
+        (F.col("pos") + 1).alias("file_id"),
+        (F.col("total_before") + 1).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``header``, its first non-empty line, and whether that makes the file ``usable``.
+
+    It does if it names userId, movieId and rating once each, in any order.
+    """
+    first = F.min(F.struct("line_no", "text")).alias("first")
+    headers = _filled_lines(lines).groupBy("file_id").agg(first).withColumn("names", csv_cells(F.col("first.text")))
+    needed = (F.size("names") - F.size(F.array_remove("names", name)) == 1 for name, _, _ in RATING_FILE_COLUMNS[:3])
+    return lines.select("file_id").distinct().join(headers, "file_id", "left").select(
+        "file_id",
+        F.col("first.line_no").alias("header_line_no"),
+        F.col("first.text").alias("header"),
+        F.array(*(F.array_position("names", name) - 1 for name, _, _ in RATING_FILE_COLUMNS)).alias("columns"),
+        F.coalesce(reduce(Column.__and__, needed), F.lit(False)).alias("usable"),
+    )
+
+
+def ratings_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per non-empty line below a usable header, with the fields that the header names.
+
+    An id may end in ``.0``, as exports of tables with gaps write it. A line without two ids and a plain
+    rating on the scale has a null ``rating`` and keeps its raw ``line_text``.
+    """
+    usable = headers.where("usable").select("file_id", "header_line_no", "columns")
+    body = lookup_join(_filled_lines(lines), usable, "file_id", spread_by=["line_no"])
+    cells = body.where(F.col("line_no") > F.col("header_line_no")).withColumn(
+        "cells", F.explode(F.array(csv_cells(F.col("text"))))
+    )
+    user, movie, stars, time = (F.get("cells", F.col("columns")[i].cast("int")) for i in range(len(RATING_FIELDS)))
+    user_id, movie_id = (integer_value(F.regexp_replace(cell, r"\.0\z", "")) for cell in (user, movie))
+    rating = decimal_value(stars, "double")
+    typed = cells.withColumns(
+        {"user_id": user_id, "movie_id": movie_id, "rating": rating, "rated_at": integer_value(time, "int")}
+    )
+    valid = is_valid_rating()
+    return typed.select(
+        "file_id",
+        "line_no",
+        "user_id",
+        "movie_id",
+        F.when(valid, F.col("rating").cast("float")).alias("rating"),
+        "rated_at",
+        F.when(valid, None).otherwise(F.col("line_text")).alias("line_text"),
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest of bigint, double and string that holds each column of each headed file.
 

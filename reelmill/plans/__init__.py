@@ -26,6 +26,7 @@ _MODULES = (
     "ratings.reports",
     "recommender.training",
     "recommender.refresh",
+    "recommender.promotion",
     "recommender.selection",
     "recommender.saved_model",
     "recommender.serving",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import predictions
+from reelmill.operators.prediction_store import PredictionStore
 from reelmill.sources.files import write_table
 from reelmill.sources.storage import child, output_folder
 from reelmill.sources.tables import read_table
@@ -46,3 +47,10 @@ def missing_prediction_users(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = predictions.prediction_requests(read_table(spark, data_dir, "requests"))
     served, ratings = (read_table(spark, data_dir, name) for name in ("predictions", "ratings"))
     return predictions.missing_users(asked, served, ratings)
+
+
+def store_published_predictions(spark: SparkSession, published: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a training run's prediction files into the ``store`` that the service answers from."""
+    store = PredictionStore(spark, child(output_folder(spark, output_dir, "published_predictions"), "store"))
+    store.load(published)
+    return store.rows()

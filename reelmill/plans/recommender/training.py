@@ -11,11 +11,12 @@ from reelmill.functions.ratings import is_valid_rating
 from reelmill.operators.evaluation import rmse_against_mean
 from reelmill.operators.factorization import FactorModel, FitSettings, fit_als, save_model, score_pairs
 from reelmill.operators.predictions import best_prediction
+from reelmill.operators.rating_files import file_headers, infer_column_types, lines_of_files, ratings_by_header
 from reelmill.operators.recommendations import recommend_unseen
 from reelmill.operators.sides import by_side, rating_counts
-from reelmill.operators.splits import BY_ROW, BY_TIME, TRAIN_SHARE, cut
+from reelmill.operators.splits import BY_ROW, BY_TIME, TEST, TRAIN, TRAIN_SHARE, cut
 from reelmill.session import concurrently
-from reelmill.sources.files import write_json, write_predictions, write_table
+from reelmill.sources.files import read_ratings, write_json, write_predictions, write_ratings, write_table
 from reelmill.sources.storage import child, materialize, output_folder
 from reelmill.sources.tables import read_table
 
@@ -86,6 +87,42 @@ def train_score_evaluate(
     return score_holdout(model, train, test, folder)[0]
 
 
+def train_from_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = FitSettings.seed,
+    train_share: float = TRAIN_SHARE,
+    csv_files: bool = False,
+) -> DataFrame:
+    """From loose rating files, each read by its own header, to a saved model and its predictions.
+
+    The lines come from ``rating_lines``; with ``csv_files``, ``data_dir`` is one CSV file or a folder of
+    them. Writes ``column_types``, ``skipped_files``, ``invalid_lines``, the valid lines as ``train`` and
+    ``test``, and then ``model``, ``predictions`` and ``metrics``.
+    """
+    folder = output_folder(spark, output_dir, "train_from_csv_files")
+    lines = materialize(lines_of_files(spark, data_dir)) if csv_files else read_table(spark, data_dir, "rating_lines")
+    headers = materialize(file_headers(lines))
+    parsed = materialize(ratings_by_header(lines, headers))
+    train, test = (
+        part.where(is_valid_rating()).drop("line_text") for part in cut(parsed, ["file_id", "line_no"], train_share)
+    )
+    invalid = parsed.where(~is_valid_rating()).select("file_id", "line_no", "line_text")
+    concurrently(
+        spark,
+        lambda: write_table(infer_column_types(lines), child(folder, "column_types")),
+        lambda: write_table(headers.where(~F.col("usable")).select("file_id", "header"), child(folder, "skipped_files")),
+        lambda: write_table(invalid, child(folder, "invalid_lines")),
+        lambda: write_ratings(train, child(folder, TRAIN)),
+        lambda: write_ratings(test, child(folder, TEST)),
+    )
+    published = read_ratings(spark, child(folder, TRAIN))
+    model = fit_and_save(published, folder, FitSettings(seed=seed))
+    return score_holdout(model, published, test, folder)[0].drop("rated_at")
+
+
 def train_and_serve_best(
     spark: SparkSession,
     data_dir: str,
