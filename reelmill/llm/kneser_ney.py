@@ -49,7 +49,6 @@ HOT_PAIRS = 1 << 17
 
 _START = 0
 _ROW_BITS = 16
-_SLICE_BYTES = 12 << 20
 # Costs are summed as whole multiples of this, so that the order of the sums cannot change a result.
 _NAT = 4096
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -159,7 +158,7 @@ def fit_language_model(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Langu
     n_shards = max(LEAST_SHARDS, math.ceil(text_bytes(docs) / shard_bytes))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             pairs, counts = np.unique(word_pairs(batch["text"])[0], return_counts=True)
             yield packed.to_batch(Counts(pairs, [counts]).rows(_shard_of(pairs, n_shards)))
 
@@ -205,7 +204,7 @@ def perplexities(docs: DataFrame, model: LanguageModel, hot_pairs: int = HOT_PAI
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, hot, hot_gains = shared.value
         costs = _Costs(WordTable(*words))
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             doc_ids, (pairs, offsets) = batch["doc_id"].to_numpy(), word_pairs(batch["text"])
             cost, may_be_seen = costs.if_unseen(pairs)
             postings = np.sort((pairs << _ROW_BITS | run_numbers(offsets))[may_be_seen])
@@ -237,16 +236,15 @@ def perplexities(docs: DataFrame, model: LanguageModel, hot_pairs: int = HOT_PAI
                 sums = Counts(doc_ids, [0 * doc_ids, 0 * doc_ids, gain.astype(np.int64)])
                 yield packed.to_batch([sums.take(gain > 0).row(row["part"])])
 
-    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sums in map(Counts.of_row, packed.rows_in(batches)):
-            n_words, cost, gain = sums.columns
-            yield pa.record_batch({"doc_id": sums.keys, "n_words": n_words, "cost": cost - gain})
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, (n_words, cost, gain) = packed.sum_of(batches)
+        yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "cost": cost - gain})
 
     # A shard's counts have no part, so they come before the questions to it.
     questions = texts.mapInArrow(ask, f"shard bigint, {packed.SCHEMA}, pairs binary, owners binary")
     met = questions.unionByName(model.shards.withColumnRenamed("part", "shard"), allowMissingColumns=True)
     answers = met.repartition("shard").sortWithinPartitions("shard", "part").mapInArrow(answer, packed.SCHEMA)
-    sums = packed.add_up(answers).mapInArrow(as_rows, "doc_id bigint, n_words bigint, cost bigint")
+    sums = answers.groupBy("part").applyInArrow(settle, "doc_id bigint, n_words bigint, cost bigint")
     perplexity = F.exp(F.try_divide(F.sum("cost") / _NAT, F.sum("n_words")))
     return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), perplexity.alias("perplexity"))
 

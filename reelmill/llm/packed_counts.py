@@ -18,7 +18,7 @@ from reelmill.llm.arrays import run_offsets
 
 SCHEMA = "part bigint, keys binary, counts array<binary>"
 _ARROW_SCHEMA = pa.schema({"part": pa.int64(), "keys": pa.binary(), "counts": pa.list_(pa.binary())})
-_KEYS_BEFORE_ADDING = 1 << 21
+_KEYS_BEFORE_ADDING = 1 << 19
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -105,16 +105,21 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(number, 1).to_pylist()
 
 
+def sum_of(batches: Iterable[pa.RecordBatch]) -> Counts:
+    """The sums of one or more tables. Little more than the sums is held at a time."""
+    waiting, n_new = [], 0
+    for table in map(Counts.of_row, rows_in(batches)):
+        waiting.append(table)
+        n_new += len(table.keys)
+        if n_new > max(_KEYS_BEFORE_ADDING, len(waiting[0].keys)):
+            waiting, n_new = [Counts.total(waiting)], 0
+    return Counts.total(waiting)
+
+
 def add_up(tables: DataFrame) -> DataFrame:
-    """One row per part, with the sums of all its tables. A task holds little more than those sums."""
+    """One row per part, with the sums of all its tables."""
 
     def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n_new = [], 0
-        for table in map(Counts.of_row, rows_in(batches)):
-            waiting.append(table)
-            n_new += len(table.keys)
-            if n_new > max(_KEYS_BEFORE_ADDING, len(waiting[0].keys)):
-                waiting, n_new = [Counts.total(waiting)], 0
-        yield to_batch([Counts.total(waiting).row(key[0].as_py())])
+        yield to_batch([sum_of(batches).row(key[0].as_py())])
 
     return tables.groupBy("part").applyInArrow(add, SCHEMA)
