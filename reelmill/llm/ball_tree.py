@@ -46,7 +46,8 @@ class BestSoFar:
         """Consider the candidates ``ids``, whose scores are one row per query."""
         reaching = scores >= self.to_reach[queries, None]
         improving = reaching.any(axis=1)
-        queries, scores = queries[improving], np.where(reaching, scores, lowest_score(scores.dtype))[improving]
+        queries = queries[improving]
+        scores = np.where(reaching[improving], scores[improving], lowest_score(scores.dtype))
         scores = np.hstack([self.scores[queries], scores])
         ids = np.hstack([self.ids[queries], np.broadcast_to(ids, (len(queries), len(ids)))])
         best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]

@@ -26,6 +26,11 @@ def is_similar(overlap: np.ndarray, total_size: np.ndarray, percent: int) -> np.
     return 100 * overlap >= percent * (total_size - overlap)
 
 
+def _counting(lengths: np.ndarray) -> np.ndarray:
+    """``0, 1, ...`` up to each of the lengths in turn."""
+    return ranges(np.zeros_like(lengths), lengths)
+
+
 class _Level(NamedTuple):
     """The boxes of one height: their upper corners, their sets' sizes, and their boxes one level down."""
 
@@ -50,7 +55,7 @@ class CountForest:
         self._levels = [_Level(points, sizes[self._rows], sizes[self._rows], None)]
         while (n_boxes := np.diff(tree_offsets)).max(initial=0) > 1:
             n_parents, below = -(-n_boxes // FANOUT), self._levels[-1]
-            starts = np.repeat(tree_offsets[:-1], n_parents) + FANOUT * ranges(0 * n_parents, n_parents)
+            starts = np.repeat(tree_offsets[:-1], n_parents) + FANOUT * _counting(n_parents)
             self._levels.append(
                 _Level(
                     np.maximum.reduceat(below.corners, starts),
@@ -88,7 +93,7 @@ class CountForest:
             n_pairs = n_children[one] * n_children[other]
             for some in stretches(n_pairs, _PAIRS_AT_ONCE):
                 box, other_box = np.repeat(one[some], n_pairs[some]), np.repeat(other[some], n_pairs[some])
-                place, other_place = np.divmod(ranges(0 * n_pairs[some], n_pairs[some]), n_children[other_box])
+                place, other_place = np.divmod(_counting(n_pairs[some]), n_children[other_box])
                 child, other_child = level.children[box] + place, level.children[other_box] + other_place
                 once = (box != other_box) | (child <= other_child)
                 yield from descend(height - 1, child[once], other_child[once])

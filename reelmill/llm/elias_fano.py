@@ -68,4 +68,5 @@ class EliasFano:
         first_byte, lead = divmod(start * self._low_width, 8)
         low = _bits(self._low[first_byte:], lead + (stop - start) * self._low_width)[lead:]
         weights = np.uint64(1) << np.arange(self._low_width, dtype=np.uint64)
-        return high.astype(np.uint64) << self._low_width | low.reshape(stop - start, self._low_width) @ weights
+        low = low.reshape(stop - start, self._low_width) @ weights
+        return high.astype(np.uint64) << self._low_width | low

@@ -59,7 +59,9 @@ class Forest:
                 waiting += [along[:half], along[-half:]]
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, forest: Forest = Forest()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = 0.95, forest: Forest = Forest()
+) -> DataFrame:
     """One row ``(vec_id, n_links, component_id, kept)`` per id.
 
     Two vectors link if they were compared and their cosine, in double precision, is at least
@@ -110,7 +112,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, fores
 
     described = vectors.dropna().join(summary, "embedding")
     n_links = F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))
-    linked = described.select("vec_id", n_links.alias("n_links"), F.coalesce("root", "node").alias("component_id"))
+    linked = described.select(
+        "vec_id", n_links.alias("n_links"), F.coalesce("root", "node").alias("component_id")
+    )
     alone = vectors.where(F.col("embedding").isNull()).select("vec_id", F.lit(0), "vec_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 

@@ -119,7 +119,8 @@ def _hopeful_edges(classes: DataFrame, percent: int, block_texts: int) -> DataFr
     tiles = cut_into_tiles(crowded, "cell", "node", F.lit(1), block_texts)
     # Near copies share many prefix shingles. Tiles with the same members are searched once.
     lists = tiles.groupBy("tile").agg(F.sort_array(F.collect_list(F.struct("side", "node"))).alias("members"))
-    tiles = lists.select("members").distinct().select(F.xxhash64("members").alias("tile"), F.inline("members"))
+    different = lists.select("members").distinct()
+    tiles = different.select(F.xxhash64("members").alias("tile"), F.inline("members"))
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
@@ -132,10 +133,13 @@ def _hopeful_edges(classes: DataFrame, percent: int, block_texts: int) -> DataFr
     return by_tile(tiles.join(classes.select("node", "point"), "node")).mapInArrow(connect, ROOTS)
 
 
-def _verify(texts: DataFrame, hopeful: DataFrame, shingle_words: int, percent: int, block_texts: int) -> DataFrame:
+def _verify(
+    texts: DataFrame, hopeful: DataFrame, shingle_words: int, percent: int, block_texts: int
+) -> DataFrame:
     """Per class and tile: ``n_links`` to the documents of other classes, and its ``root`` in the tile."""
     wanted = by_id(hopeful.withColumnsRenamed({"node": "doc_id", "digest": "wanted_digest"}))
-    fetched = texts.drop("digest").join(wanted, "doc_id").where(F.md5("text") == F.lower(F.hex("wanted_digest")))
+    is_its_text = F.md5("text") == F.lower(F.hex("wanted_digest"))
+    fetched = texts.drop("digest").join(wanted, "doc_id").where(is_its_text)
     fetched = fetched.select(F.col("doc_id").alias("node"), "root", "n_copies", "n_shingles", "text")
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_TEXT))
     fetched = materialize(fetched.dropDuplicates(["node"]))

@@ -71,8 +71,8 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """What is taken from a count of 0, 1, 2 and more, given how many counts are 1, 2, 3 and 4."""
     if counts_of_counts.all():
         once, twice = counts_of_counts[:2]
-        counts = np.arange(1, 4)
-        taken = counts - (counts + 1) * once / (once + 2 * twice) * counts_of_counts[1:] / counts_of_counts[:-1]
+        counts, ratios = np.arange(1, 4), counts_of_counts[1:] / counts_of_counts[:-1]
+        taken = counts - (counts + 1) * once / (once + 2 * twice) * ratios
         if (taken > 0).all():
             return np.array([0, *taken])
     return np.array([0, *_FALLBACK_DISCOUNTS])
@@ -97,7 +97,8 @@ class WordTable(NamedTuple):
         mass = pair_discounts[1:] @ np.array([once, twice, n_following - once - twice])
         backoff = np.where(total > 0, mass / np.maximum(total, 1), 1)
 
-        taken = discounts(np.bincount(np.minimum(n_preceding, 5), minlength=6)[1:5])[np.minimum(n_preceding, 3)]
+        word_discounts = discounts(np.bincount(np.minimum(n_preceding, 5), minlength=6)[1:5])
+        taken = word_discounts[np.minimum(n_preceding, 3)]
         n_pairs = max(n_preceding.sum(), 1)
         unseen_chance = (taken.sum() or 1) / n_pairs / (N_WORDS - 1)
         chance = (n_preceding - taken) / n_pairs + unseen_chance

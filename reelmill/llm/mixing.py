@@ -93,8 +93,9 @@ def mix_sources(
     n_uses = F.col("full_epochs") + F.coalesce((rank <= F.col("last_rank")).cast("long"), F.lit(0))
     chosen = lookup_join(rows, cutoffs, "leaf", spread_by=["doc_id"]).where(n_uses > 0)
     uses = chosen.select("document", F.explode(F.sequence(F.lit(0), n_uses.cast("int") - 1)).alias("epoch"))
-    document = F.col("document").withField(epoch_column, F.col("epoch")) if epoch_column else F.col("document")
-    return uses.select(document.alias("document")).select("document.*")
+    if epoch_column:
+        uses = uses.withColumn("document", F.col("document").withField(epoch_column, F.col("epoch")))
+    return uses.select("document.*")
 
 
 def plan_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:

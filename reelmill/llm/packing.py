@@ -84,6 +84,7 @@ def pack_documents(
         firsts = offsets_of([len(window.pieces) for window in windows])
         window, before = run_numbers(firsts), offsets_of(length)
         in_text_order = np.lexsort((start, document))
+        ids_of_pieces = binary_column(ids, offsets_of(length[in_text_order]))
         first_id = key[0].as_py() << _SHARD_SHIFT
         return pa.table(
             {
@@ -95,7 +96,7 @@ def pack_documents(
                 "offset": before[:-1] - before[firsts[window]],
                 "context": np.array([each.context for each in windows])[window],
                 "step_id": first_id + balance_steps(windows, step_tokens)[window],
-                "token_ids": binary_column(ids, offsets_of(length[in_text_order])).take(in_text_order.argsort()),
+                "token_ids": ids_of_pieces.take(in_text_order.argsort()),
             }
         )
 

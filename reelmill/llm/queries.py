@@ -116,7 +116,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     judged = judge_toxicity(read_table(spark, data_dir, "documents"), labels)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return judged.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+    return judged.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected"
+    )
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

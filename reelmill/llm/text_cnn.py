@@ -119,7 +119,7 @@ def train(texts: HashedTexts, labels: np.ndarray, seed: int = 0) -> TextCnn:
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             weights -= rate * _RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        # Plain steps for the embeddings: Adam would let one text move its rare words far enough to memorise it.
+        # Plain steps here: with Adam, one text would move its rare words far enough to be memorised.
         np.subtract.at(network.embeddings, touched, rate * _EMBEDDING_RATE * embedding_slopes)
         network.embeddings[0] = 0
     return network
@@ -137,7 +137,9 @@ def gradients(
     words, offsets = _padded(index, offsets_of(lengths), len(rows) - 1)
     vectors = sum(network.embeddings.take(column, axis=0) for column in rows[words].T)
     responses = network.responses(vectors)
-    best = np.stack([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(offsets, offsets[1:])], 1)
+    best = np.stack(
+        [start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(offsets, offsets[1:])], 1
+    )
     pooled = np.maximum(np.take_along_axis(responses, best, axis=1), 0)
 
     errors = (network.chances(pooled) - labels).astype(np.float32)

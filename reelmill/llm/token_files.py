@@ -14,6 +14,7 @@ lost executor leaves at most files that nobody reads.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from bisect import bisect_left
@@ -65,10 +66,11 @@ def write_token_files(
     shards_uri = full_uri(spark, make_folder(spark, child(folder, "shards")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, slices = tokenizer.in_task(Encoder), TaskContext.get().partitionId(), text_slices(batches)
+        encoder, task = tokenizer.in_task(Encoder), TaskContext.get().partitionId()
+        slices = text_slices(batches)
         for number, batch in enumerate(slices):
             name = f"{task:06d}-{number:04d}-{uuid.uuid4().hex}"
-            storage, path = FileSystem.from_uri(child(shards_uri, name))
+            storage, path = _open_storage(child(shards_uri, name))
             doc_ids, lengths, n_tokens = [], [], 0
             with storage.open_output_stream(f"{path}.ids") as file:
                 while batch is not None:
@@ -89,7 +91,9 @@ def write_token_files(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = materialize(ordered.mapInArrow(write, from_arrow_schema(_SHARDS)))
     placed = with_running_total(shards, ["task", "number"], F.col("n_tokens"))
-    manifest = placed.select("name", "first_doc_id", "n_documents", "n_tokens", F.col("total_before").alias("start"))
+    manifest = placed.select(
+        "name", "first_doc_id", "n_documents", "n_tokens", F.col("total_before").alias("start")
+    )
     manifest.write.parquet(child(folder, "manifest"))
     return spark.read.parquet(child(folder, "manifest"))
 
@@ -123,6 +127,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
 
 
+def _open_storage(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a URI and the path in it. What Hadoop calls ``s3a`` is ``s3`` to Arrow."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _index(doc_ids: pa.Array, lengths: np.ndarray, id_type: np.dtype) -> bytes:
     named = doc_ids.drop_null().to_numpy()
     first = named[0] if len(named) else 0
@@ -134,7 +143,7 @@ class TokenShard:
     """Random access to the documents of one shard, given its URI without the file ending."""
 
     def __init__(self, uri: str) -> None:
-        self._storage, self._path = FileSystem.from_uri(uri)
+        self._storage, self._path = _open_storage(uri)
         with self._storage.open_input_stream(f"{self._path}.index") as file:
             index = memoryview(file.read())
         magic, id_bytes, self._n_unnamed, self._first_id = struct.unpack_from(_HEADER, index)

@@ -40,17 +40,21 @@ def search_top_k(
     squared length does not fit the score's type. A shorter vector is filled up with zeros. Of several
     rows with one id, the smallest vector counts.
     """
-    whole = all(isinstance(t.schema["embedding"].dataType.elementType, IntegralType) for t in (queries, embeddings))
+    elements = (table.schema["embedding"].dataType.elementType for table in (queries, embeddings))
+    whole = all(isinstance(element, IntegralType) for element in elements)
     kind, dtype = ("bigint", np.dtype(np.int64)) if whole else ("double", np.dtype(np.float64))
     queries, vectors = (_usable(table, 2.0**62 if whole else math.inf) for table in (queries, embeddings))
     (n_queries, query_width), (n_vectors, vector_width) = map(count_and_width, (queries, vectors))
     width = max(query_width, vector_width)
-    n_blocks, n_shards = max(1, math.ceil(n_queries / block_queries)), max(1, math.ceil(n_vectors / shard_rows))
+    n_blocks = max(1, math.ceil(n_queries / block_queries))
+    n_shards = max(1, math.ceil(n_vectors / shard_rows))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not (len(asked) and len(held)):
-            return pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0, dtype)})
-        query_ids, floors = asked["vec_id"].to_numpy(), asked["floor"].fill_null(lowest_score(dtype)).to_numpy()
+            nobody = np.zeros(0, np.int64)
+            return pa.table({"query_id": nobody, "vec_id": nobody, "score": nobody.astype(dtype)})
+        query_ids = asked["vec_id"].to_numpy()
+        floors = asked["floor"].fill_null(lowest_score(dtype)).to_numpy()
         tree = BallTree(held["vec_id"].to_numpy(), as_matrix(held["embedding"], width, dtype))
         best = tree.search(query_ids, as_matrix(asked["embedding"], width, dtype), floors, k)
         found = best.scores != lowest_score(dtype)
@@ -61,7 +65,8 @@ def search_top_k(
         shard = hash_bucket(n_shards, "vec_id", F.lit("shard"))
         held = vectors.withColumn("shard", shard).where(F.col("shard").between(first, last))
         held = held.withColumn("block", _each(0, n_blocks - 1))
-        asked = asking.withColumn("block", hash_bucket(n_blocks, "vec_id")).withColumn("shard", _each(first, last))
+        asked = asking.withColumn("block", hash_bucket(n_blocks, "vec_id"))
+        asked = asked.withColumn("shard", _each(first, last))
         cells = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block"))
         return cells.applyInArrow(search, f"query_id bigint, vec_id bigint, score {kind}")
 

@@ -18,7 +18,7 @@ def is_complete(vector: Column | str) -> Column:
 
 def one_per_id(embeddings: DataFrame, usable: Column) -> DataFrame:
     """``(vec_id, embedding)`` for each id: the smallest of its usable vectors, or null."""
-    named = embeddings.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    named = embeddings.dropna(subset="vec_id").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return named.agg(F.min(F.when(usable, F.col("embedding"))).alias("embedding"))
 
 

@@ -83,9 +83,11 @@ class Memo:
         unknown = unknown[np.argsort(hashes[unknown])]
         slots[unknown] = len(self._chunks) + np.arange(len(unknown))
         new = chunks.take(unknown)
-        calls = (as_bytes(new[start : start + _CHUNKS_PER_CALL]) for start in range(0, len(new), _CHUNKS_PER_CALL))
-        values = [self._compute([chunk.decode(errors="replace") for chunk in some]) for some in calls]
-        self._chunks, self._values = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._values, *values])
+        values = [self._values]
+        for start in range(0, len(new), _CHUNKS_PER_CALL):
+            some = as_bytes(new.slice(start, _CHUNKS_PER_CALL))
+            values.append(self._compute([chunk.decode(errors="replace") for chunk in some]))
+        self._chunks, self._values = pa.concat_arrays([self._chunks, new]), pa.concat_arrays(values)
         places = np.searchsorted(self._hashes, hashes[unknown])
         self._hashes = np.insert(self._hashes, places, hashes[unknown])
         self._slots = np.insert(self._slots, places, slots[unknown])

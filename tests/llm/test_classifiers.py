@@ -62,7 +62,9 @@ def test_perplexities_are_those_of_the_formula_however_the_work_is_placed(strain
     chance = random.Random(0)
     trusted = [" ".join(prose(chance, 60, 700)) for _ in range(60)]
     texts = [*ODD_TEXTS, *trusted[:3], *(" ".join(prose(chance, 40, 900)) for _ in range(30))]
-    plain, model = PlainModel(trusted), fit_language_model(documents(strained, enumerate([*trusted, None])), 500)
+    plain, model = PlainModel(trusted), fit_language_model(
+        documents(strained, enumerate([*trusted, None])), 500
+    )
     unlisted = N_WORDS - 1 - len(plain.continuations)
     all_chances = sum(plain.chance(b"w1", word) for word in plain.continuations)
     assert all_chances + unlisted * plain.chance(b"w1", b"unseen") == pytest.approx(1)
@@ -88,7 +90,9 @@ def test_each_language_has_its_own_quality_threshold(spark):
     tried = [(500, as_rich, "plain", None), (501, as_rich, None, None), (502, as_rich, "rare", None)]
     junk = [(503, "NO!! SUCH!! WORDS!! " * 20, None, None), (504, None), (505, " "), (None, "p1")]
     docs = documents(spark, [*plain, *rich, *tried, *junk, plain[0]])
-    trusted = with_clashing_columns(spark.createDataFrame([(i,) for i in [None, 0, *range(500)]], "doc_id bigint"))
+    trusted = with_clashing_columns(
+        spark.createDataFrame([(i,) for i in [None, 0, *range(500)]], "doc_id bigint")
+    )
     judged = rows_of(judge_quality(docs, trusted), "doc_id", "rejected")
     assert judged == [(i, i in (500, 503, 504, 505)) for i in range(506)]
 
@@ -101,7 +105,9 @@ def test_without_trusted_text_only_empty_documents_are_rejected(spark):
 
 
 def test_the_sample_loses_most_junk_and_no_good_text(spark, sample_dir):
-    judged = queries.quality_verdicts(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    judged = queries.quality_verdicts(spark, sample_dir).join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     outcomes = Counter(rows_of(judged, "quality", "rejected"))
     assert outcomes[1, True] <= 0.01 * outcomes[1, False]
     assert outcomes[0, True] >= 3 * outcomes[0, False]
@@ -113,7 +119,9 @@ def insulting(chance: random.Random, n_texts: int) -> tuple[list[str], np.ndarra
     for label in labels:
         words = prose(chance, chance.randrange(5, 200))
         for _ in range(3 * label):
-            words.insert(chance.randrange(len(words)), f"Grumb{chance.choice('aeiou')}{chance.randrange(99)}!")
+            words.insert(
+                chance.randrange(len(words)), f"Grumb{chance.choice('aeiou')}{chance.randrange(99)}!"
+            )
         texts.append(" ".join(words))
     return texts, labels
 
@@ -146,7 +154,9 @@ def test_unseen_forms_are_caught_anywhere_in_a_long_text(spark):
     filler = " ".join(prose(chance, 50_000))
     tried = [*ODD_TEXTS, filler, f"{filler} grumbazz w1 GRUMBOLD, grumbier", "grumbazz w1 GRUMBOLD, grumbier"]
     rows = [*enumerate(texts), *((1000 + i, text, None, None) for i, text in enumerate(tried)), (None, "w1")]
-    known = spark.createDataFrame([*enumerate(labels.tolist()), (0, 0), (1, None)], "doc_id bigint, toxic int")
+    known = spark.createDataFrame(
+        [*enumerate(labels.tolist()), (0, 0), (1, None)], "doc_id bigint, toxic int"
+    )
     judged = judge_toxicity(documents(spark, [*rows, rows[0]]), known, sample_documents=200)
     rejected = [doc_id for doc_id, is_rejected in rows_of(judged, "doc_id", "rejected") if is_rejected]
     assert rejected == [0, *np.flatnonzero(labels), 1010, 1011]
@@ -159,7 +169,8 @@ def test_without_both_classes_all_scores_are_equal(spark):
         judged = judge_toxicity(docs, spark.createDataFrame(known, "doc_id bigint, toxic int"))
         assert len(set(rows_of(judged, "score"))) == 1
         assert rows_of(judged, "rejected") == [(False,)] * 3
-    assert rows_of(judge_toxicity(documents(spark, []), spark.createDataFrame([(1, 1)], ["doc_id", "toxic"]))) == []
+    one_label = spark.createDataFrame([(1, 1)], ["doc_id", "toxic"])
+    assert rows_of(judge_toxicity(documents(spark, []), one_label)) == []
 
 
 def test_thresholds_follow_each_language(spark):
@@ -170,6 +181,8 @@ def test_thresholds_follow_each_language(spark):
 
 
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
-    scored = queries.toxicity_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, sample_dir).join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     outcomes = Counter(rows_of(scored.where("held_out"), "toxic", "predicted"))
     assert outcomes[1, 1] >= 2 * (outcomes[1, 0] + outcomes[0, 1])

@@ -68,7 +68,9 @@ def test_each_leaf_takes_the_shortest_seeded_prefix_that_reaches_its_quota(spark
 
 
 def test_odd_rows_keep_their_columns(spark):
-    rows = [*((i, text, None, None) for i, text in enumerate(ODD_TEXTS)), (20, "a b"), (20, "a b"), (None, "c")]
+    rows = [
+        *((i, text, None, None) for i, text in enumerate(ODD_TEXTS)), (20, "a b"), (20, "a b"), (None, "c")
+    ]
     docs = documents(spark, rows).withColumn("epoch", F.lit("old"))
     mixed = mix_sources(docs, Recipe(budget_share=2, max_epochs=2))
     assert mixed.columns == docs.columns

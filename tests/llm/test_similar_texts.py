@@ -62,7 +62,9 @@ def test_the_join_finds_exactly_the_links_of_all_pairs(strained, size, percent,
 
 
 def test_the_sample_agrees_with_sql(spark, sample_dir):
-    assert_same_table(queries.jaccard_components(spark, sample_dir), run_sql(JACCARD_COMPONENTS_SQL, sample_dir))
+    assert_same_table(
+        queries.jaccard_components(spark, sample_dir), run_sql(JACCARD_COMPONENTS_SQL, sample_dir)
+    )
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
@@ -93,7 +95,9 @@ def test_the_tree_returns_the_pairs_within_the_bound_once_and_prunes_by_boxes():
         looked_at.append(len(rows))
         return rows != other_rows
 
-    found = CountForest(points, np.array([0, 299, 300])).surviving_pairs(np.arange(2), np.arange(2), 90, matters)
+    found = CountForest(points, np.array([0, 299, 300])).surviving_pairs(
+        np.arange(2), np.arange(2), 90, matters
+    )
     pairs = sorted(tuple(sorted(pair)) for one, other in found for pair in zip(one, other))
     low, high = np.minimum(points[:, None], points).sum(2), np.maximum(points[:, None], points).sum(2)
     assert pairs == [(a, b) for a, b in combinations(range(299), 2) if 100 * low[a, b] >= 90 * high[a, b]]
@@ -109,7 +113,9 @@ def test_groups_are_never_split_between_batches():
         assert all(before[-1] != after[0] for before, after in zip(regrouped, regrouped[1:]))
 
 
-@pytest.mark.parametrize("find", [component_roots, id_component_roots, lambda edges: id_component_roots(edges, 45)])
+@pytest.mark.parametrize(
+    "find", [component_roots, id_component_roots, lambda edges: id_component_roots(edges, 45)]
+)
 def test_components_of_a_chain_a_star_and_odd_edges(spark, find):
     chance = random.Random(5)
     chain = chance.sample(range(100), 14)

@@ -18,7 +18,14 @@ from tokenizers import Tokenizer
 
 from reelmill.llm import queries
 from reelmill.llm.elias_fano import EliasFano
-from reelmill.llm.packing import Piece, Window, assemble_sequences, balance_steps, fill_windows, pack_documents
+from reelmill.llm.packing import (
+    Piece,
+    Window,
+    assemble_sequences,
+    balance_steps,
+    fill_windows,
+    pack_documents,
+)
 from reelmill.llm.token_counts import MergeTable, TokenCounter, count_tokens
 from reelmill.llm.token_files import TokenShard, read_token_files, write_token_files
 from reelmill.llm.vocabulary import Encoder, tokenizer_path
@@ -30,7 +37,9 @@ PARTS = [*" \n\t\r\u00a0\u2003\u3000\u0085\x1c'aA1.,!$é×\u0301Σİ東", "'s",
 
 
 def library_ids(path: str, texts: list[str | None], *end: int) -> list[list[int]]:
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(path).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [[*encoding.ids, *end] for encoding in encodings]
 
 
@@ -84,7 +93,9 @@ def test_odd_rows_are_counted_without_a_shuffle(spark):
 
 def test_the_sample_is_counted_as_the_library_counts(spark, sample_dir, sample_texts):
     ids = library_ids(BYTES, list(sample_texts.values()))
-    wanted = [(i, len(text.encode()), len(n), len(n) > 512) for (i, text), n in zip(sample_texts.items(), ids)]
+    wanted = [
+        (i, len(text.encode()), len(n), len(n) > 512) for (i, text), n in zip(sample_texts.items(), ids)
+    ]
     assert rows_of(queries.token_counts(spark, sample_dir)) == wanted
 
 
@@ -132,7 +143,9 @@ def test_odd_rows_are_packed_whole_and_alike_at_any_partitioning(spark):
     wanted = defaultdict(list)
     for (doc_id, _), ids in zip(rows, library_ids(BYTES, [text for _, text in rows], 0)):
         wanted[doc_id] += enumerate(ids)
-    assert {key: sorted(ids) for key, ids in found.items()} == {key: sorted(ids) for key, ids in wanted.items()}
+    assert {key: sorted(ids) for key, ids in found.items()} == {
+        key: sorted(ids) for key, ids in wanted.items()
+    }
 
     sequences = assemble_sequences(pieces).collect()
     padded = [each for each in sequences if len(each.token_ids) != 4 * each.context]
@@ -176,9 +189,13 @@ def test_elias_fano_takes_about_two_bits_more_than_the_mean_gap():
 
 
 def test_odd_rows_come_back_from_the_files_in_order(strained, tmp_path):
-    rows = [(None, "no id"), (-(2**63), "lowest"), *enumerate(ODD_TEXTS), (8, ODD_TEXTS[8]), (2**63 - 1, "top")]
+    rows = [
+        (None, "no id"), (-(2**63), "lowest"), *enumerate(ODD_TEXTS), (8, ODD_TEXTS[8]), (2**63 - 1, "top")
+    ]
     folder = str(tmp_path / "with space")
-    manifest = write_token_files(documents(strained, rows[::-1]), folder, WORDS, 2, shard_tokens=100).collect()
+    manifest = (
+        write_token_files(documents(strained, rows[::-1]), folder, WORDS, 2, shard_tokens=100).collect()
+    )
     ids = library_ids(WORDS, [text for _, text in rows], 2)
     starts = [0, *accumulate(map(len, ids))]
     stored = rows_of(read_token_files(strained, folder), "start", "doc_id", "n_tokens", "token_ids")

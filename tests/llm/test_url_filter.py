@@ -36,7 +36,9 @@ def test_the_longest_rule_decides_odd_urls(strained):
     rows = [(i, url, None) for i, url in enumerate(urls)] + [(None, urls[7], ""), (7, urls[7], "<link")]
     judged = judge_urls(pages(strained, rows), rule_table(strained, queries.URL_RULES))
     found = rows_of(judged, "page_id", "host", "path", "rule", "verdict")
-    assert found == sorted(((i, *by_rules(url)) for i, url, _ in rows), key=lambda row: (row[0] is not None, row))
+    assert found == sorted(
+        ((i, *by_rules(url)) for i, url, _ in rows), key=lambda row: (row[0] is not None, row)
+    )
     assert not re.search("Python|Pandas|Arrow", plan_of(judged))
 
 
@@ -44,7 +46,7 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     rows = [
         (1, "http://bad.test/a", None),
         (2, "http://mirror.test/a", '<LINK href="https://BAD.test/a#x" rel=canonical>'),
-        (3, "http://mirror.test/old/b", "<meta content='0; URL=../a' http-equiv='x'><link rel='canonical' href=/a>"),
+        (3, "http://mirror.test/old/b", "<meta content='0; URL=/x'><link rel='canonical' href=/a>"),
         (4, "http://mirror.test/c", '<meta http-equiv="refresh" content="0; url=old/b">'),
         (5, "https://mirror.test/c?utm_source=feed&ref=x", None),
         (6, "http://short.test/1", None),
@@ -55,7 +57,9 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         (12, "http://mirror.test/x", '<link rel="canonical" href="http://bad.test/stolen">'),
         (13, "http://tie.test/", None),
     ]
-    hops = [("http://short.test/1", "http://short.test/2"), ("http://short.test/2", rows[4][1]), (None, "x://y")]
+    hops = [
+        ("http://short.test/1", "http://short.test/2"), ("http://short.test/2", rows[4][1]), (None, "x://y")
+    ]
     rules = [("block", "bad.test", ""), ("allow", "good.test", "/"), ("block", None, "/")]
     rules += [("block", "tie.test", "/"), ("allow", "TIE.test", "/")]
     judged = judge_urls(

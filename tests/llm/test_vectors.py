@@ -31,7 +31,9 @@ def best_by_all_pairs(vectors: dict[int, list], asked: list[int], k: int) -> lis
 def test_search_is_exact_with_many_ties_in_any_sharding(strained, shard_rows, block_queries):
     n_vectors = 600 if shard_rows > 4 else 30
     vectors = dict(enumerate(np.random.default_rng(0).integers(-2, 3, (n_vectors, 3)).tolist()))
-    vectors |= {1000: [0, 0, 0], 1025: [], 1050: [5], 1075: [2**30 + 1, 2**30 + 3, 1], 1076: [2**30 + 5, 7, 9]}
+    vectors |= {
+        1000: [0, 0, 0], 1025: [], 1050: [5], 1075: [2**30 + 1, 2**30 + 3, 1], 1076: [2**30 + 5, 7, 9]
+    }
     table = embeddings(strained, [*vectors.items(), (3, vectors[3]), (None, [9]), (2000, [2**40])], "bigint")
     found = search_top_k(table.where("vec_id % 25 = 0"), table, 10, shard_rows, block_queries)
     assert rows_of(found) == best_by_all_pairs(vectors, [i for i in vectors if i % 25 == 0], 10)
@@ -55,7 +57,9 @@ def test_the_tree_prunes_and_prunes_more_with_a_shared_floor():
 
 
 def test_the_sample_agrees_with_sql(spark, sample_dir):
-    assert_same_table(queries.top_inner_products(spark, sample_dir), run_sql(TOP_INNER_PRODUCTS_SQL, sample_dir))
+    assert_same_table(
+        queries.top_inner_products(spark, sample_dir), run_sql(TOP_INNER_PRODUCTS_SQL, sample_dir)
+    )
 
 
 def links_by_all_pairs(points: np.ndarray) -> np.ndarray:
@@ -83,7 +87,9 @@ def test_a_crowd_copies_and_a_chain_are_counted_exactly(strained):
     crowd = 1 + 0.17 * chance.standard_normal((1300, 8))
     angles = np.arange(8) * 0.25
     chain = np.pad(np.stack([np.cos(angles), -np.sin(angles)], axis=1), [(0, 0), (0, 6)])
-    points = np.vstack([chain, crowd, np.tile(-crowd[0], (40, 1)), crowd[:5], chance.standard_normal((50, 8))])
+    points = np.vstack(
+        [chain, crowd, np.tile(-crowd[0], (40, 1)), crowd[:5], chance.standard_normal((50, 8))]
+    )
     alone = [*UNUSABLE, (-5, [0.0] * 8), (-6, [])]
     rows = [*enumerate(points.tolist()), (9, points[9].tolist()), (None, [1.0]), *alone]
     found = near_duplicate_vectors(embeddings(strained, rows), forest=Forest(cell_rows=64, spill=0.2))
