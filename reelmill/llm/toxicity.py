@@ -14,7 +14,6 @@ from reelmill.llm.arrays import text_slices
 from reelmill.llm.corpus import text
 from reelmill.llm.text_cnn import HashedTexts, TextCnn, train
 from reelmill.operators.joins import lookup_join
-from reelmill.operators.ordering import top_k
 from reelmill.sources.storage import materialize
 
 SAMPLE_DOCUMENTS = 8_000
@@ -96,10 +95,11 @@ def _choose_sample(texts: DataFrame, known: DataFrame, most: int, most_bytes: in
     """``(doc_id, toxic)`` of the documents to fit on. Only ids and sizes are shuffled."""
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("n_bytes"))
     eligible = known.where(hash_bucket(CALIBRATION_FOLDS, "doc_id", F.lit(seed)) > 0).join(sizes, "doc_id")
-    fitting = eligible.where(F.col("n_bytes") <= most_bytes // 2)
-    drawn = top_k(fitting, ["toxic"], [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], most // 2)
-    so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("place"))
-    return materialize(drawn.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes // 2))
+    fitting = materialize(eligible.where(F.col("n_bytes") <= most_bytes // 2))
+    order = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
+    clean, toxic = (fitting.where(f"toxic = {label}").orderBy(*order).limit(most // 2) for label in (0, 1))
+    so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy(*order))
+    return materialize(clean.union(toxic).withColumn("so_far", so_far).where(f"so_far <= {most_bytes // 2}"))
 
 
 def _fit(texts: DataFrame, known: DataFrame, sample: DataFrame, seed: int) -> TextCnn:
