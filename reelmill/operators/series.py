@@ -168,11 +168,11 @@ def spans(samples: DataFrame) -> DataFrame:
     """Each clean sample with the ``next_ts`` and ``next_val`` of its series; null at the end.
 
     A slice's last sample finds its successor in a table with one row per slice, so that is all that
-    is ever ordered per series.
+    is ever ordered per series. The samples are shuffled once, and cleaned within their slices.
     """
     slice_key = ["series_id", "slice_no"]
-    sliced = clean_samples(samples).withColumn("slice_no", period_number("ts", SLICE))
-    sliced = sliced.repartition(*slice_key)
+    placed = samples.where(is_finite("val")).withColumn("slice_no", period_number("ts", SLICE))
+    sliced = placed.repartition(*slice_key).groupBy(*slice_key, "ts").agg(F.max("val").alias("val"))
     in_slice = Window.partitionBy(*slice_key).orderBy("ts")
     inner = sliced.select(
         "series_id",
