@@ -15,6 +15,7 @@ from reelmill.session import concurrently
 from reelmill.sources.files import write_by_hour, write_table
 from reelmill.sources.storage import child, output_folder
 from reelmill.sources.tables import read_table, table_path
+from reelmill.sources.versioned import VersionedTable
 
 
 def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -76,11 +77,14 @@ def scrape_request_log(
     """Rebuild the servers' per-handler time series from the access log, and list what was stored.
 
     The output folder is a data folder for the time series jobs, so dashboards can be drawn for times
-    at which the monitor was down, or compared with what it scraped.
+    at which the monitor was down, or compared with what it scraped. It also keeps the requests, so that
+    a later run with more of the log gives the series of the whole log, with each request counted once.
     """
     folder = output_folder(spark, output_dir, "scrape_request_log")
     logged = _requests(spark, data_dir, "ts", "instance", *COUNTER_LABELS, "duration_s")
-    index, samples = handler_series(logged, job, interval)
+    history = VersionedTable(spark, child(folder, "logged"), logged.schema, DataFrame.distinct)
+    history.upsert(logged)
+    index, samples = handler_series(history.read(), job, interval)
     index, samples = concurrently(
         spark,
         lambda: write_table(index, table_path(folder, "metric_series")),

@@ -79,6 +79,25 @@ def test_a_rerun_leaves_no_sample_twice(spark, awkward_dir, tmp_path):
     assert_same_table(sample_request_counters(spark, awkward_dir, str(tmp_path)), first)
 
 
+def test_a_second_log_adds_to_the_series_of_the_first(spark, tmp_path):
+    def request(request_id, seconds, instance):
+        return request_id, at(seconds), at(seconds), instance, "GET", "/", "/", 200, None, 0, 0
+
+    logs = (
+        [request(1, 1, "a"), request(2, 3599, "b")],
+        [request(2, 3599, "b"), request(3, 3625, "b"), request(4, 5, "c")],
+    )
+    store = tmp_path / "store"
+    for day, log in enumerate(logs):
+        awkward.add_file(tmp_path / str(day), "requests", log)
+        listed = scrape_request_log(spark, str(tmp_path / str(day)), str(store))
+    assert rows_of(listed, "n_samples", "last_val") == [(1, 1.0), (1, 1.0), (4, 2.0)]
+    index, samples = (
+        spark.read.parquet(str(store / f"metric_{name}.parquet")) for name in ("series", "samples")
+    )
+    assert rows_of(samples.select("series_id").distinct()) == rows_of(index, "series_id")
+
+
 def test_the_dashboard_can_be_drawn_from_the_access_log(spark, tmp_path):
     def request(request_id, seconds):
         return request_id, at(seconds), at(seconds), "a", "GET", "/", "/predictions/", 200, 0.2, 0, 0
