@@ -40,7 +40,9 @@ class Alternation:
         self._layouts: dict[Callable, DataFrame] = {}
         self._storing = threading.Lock()
 
-    def run(self, movies: DataFrame, rank: int, rounds: int, regularisation: float) -> tuple[DataFrame, DataFrame]:
+    def run(
+        self, movies: DataFrame, rank: int, rounds: int, regularisation: float
+    ) -> tuple[DataFrame, DataFrame]:
         """The user and movie vectors after the rounds, from a starting vector for every movie."""
         vector_bytes, equation_bytes = 8 + 4 * rank, 8 * _n_terms(rank)
         fits = self._n_movies * vector_bytes <= broadcast_limit(movies.sparkSession)
@@ -54,7 +56,9 @@ class Alternation:
                 self._layouts[layout] = layout(self._ratings)
             return self._layouts[layout]
 
-    def _by_joins(self, movies: DataFrame, rank: int, rounds: int, regularisation: float) -> tuple[DataFrame, ...]:
+    def _by_joins(
+        self, movies: DataFrame, rank: int, rounds: int, regularisation: float
+    ) -> tuple[DataFrame, ...]:
         def solve(key: str, fixed: DataFrame) -> DataFrame:
             solved = solve_side(pairs, key, fixed, rank, regularisation)
             return materialize(solved.select(key, F.col("features").cast("array<float>")))

@@ -126,7 +126,9 @@ class TrainingSet:
         start = self._movies.select("movie_id", draws.cast("array<float>").alias("features"))
         if self.n_ratings == 0:
             return FactorModel(start.toDF("user_id", "features"), start, settings.rank)
-        users, movies = self._alternation.run(start, settings.rank, settings.iterations, settings.regularisation)
+        users, movies = self._alternation.run(
+            start, settings.rank, settings.iterations, settings.regularisation
+        )
         return FactorModel(users, movies, settings.rank)
 
 

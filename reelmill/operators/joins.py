@@ -30,8 +30,8 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) else materialize(rows)
 
 
-def _is_scan(rows: DataFrame) -> bool:
-    """Whether reading one column of the rows again costs no more than a scan."""
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from a scan: cheap to read again, and then in the same order."""
     return not _COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().treeString())
 
 
@@ -89,7 +89,7 @@ class FactTable:
         return lookup, key, lookup_bytes <= self._limit
 
     def _join_sized(self, lookups: Sequence[tuple[DataFrame, str, bool]], how: str) -> DataFrame:
-        if not all(is_small for _, _, is_small in lookups) and not _is_scan(self.rows):
+        if not all(is_small for _, _, is_small in lookups) and not is_scan(self.rows):
             self.rows = materialize(self.rows)
         joined = self.rows
         for lookup, key, is_small in lookups:

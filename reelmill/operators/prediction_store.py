@@ -34,10 +34,11 @@ class PredictionStore:
     def load(self, published: str) -> None:
         """Replace the store by the CSV parts at ``published``, in name order. A wrong header is an error."""
         with scratch_scope(self._spark):
-            lines = with_row_ids(read_predictions(self._spark, published, file_order=True)).dropna(subset="user_id")
+            lines = with_row_ids(read_predictions(self._spark, published, file_order=True))
+            lines = lines.dropna(subset="user_id")
             is_scored = F.col("prediction").isNotNull() & ~F.isnan("prediction")
-            ordered = lines.withColumns({"unscored": ~is_scored, "lowness": F.when(is_scored, 0 - F.col("prediction"))})
-            placed = with_running_total(ordered, ["unscored", "lowness", "row_id"], F.lit(1), keys=["user_id"])
+            order = {"unscored": ~is_scored, "lowness": F.when(is_scored, 0 - F.col("prediction"))}
+            placed = with_running_total(lines.withColumns(order), [*order, "row_id"], F.lit(1), ["user_id"])
             users = distinct_users(lines).select("user_id", F.col("pos").alias("list_pos"))
             rows = lookup_join(placed, users, "user_id", spread_by=["row_id"]).withColumns(
                 {

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ from reelmill.sources.storage import materialize
 RATING_FILE_NAME = "ratings.csv"
 RATING_FIELDS = tuple(name for _, name, _ in RATING_FILE_COLUMNS)
 
+_NEEDED_HEADERS = ("userId", "movieId", "rating")
 _CHUNK_KEY = ["archive_id", "member_no", "chunk_no"]
 
 
@@ -107,14 +106,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     It does if it names userId, movieId and rating once each, in any order.
     """
     first = F.min(F.struct("line_no", "text")).alias("first")
-    headers = _filled_lines(lines).groupBy("file_id").agg(first).withColumn("names", csv_cells(F.col("first.text")))
-    needed = (F.size("names") - F.size(F.array_remove("names", name)) == 1 for name, _, _ in RATING_FILE_COLUMNS[:3])
+    headers = _filled_lines(lines).groupBy("file_id").agg(first)
+    headers = headers.withColumn("names", csv_cells(F.col("first.text")))
+    times_named = (F.size("names") - F.size(F.array_remove("names", name)) for name in _NEEDED_HEADERS)
+    places = (F.array_position("names", name) - 1 for name, _, _ in RATING_FILE_COLUMNS)
     return lines.select("file_id").distinct().join(headers, "file_id", "left").select(
         "file_id",
         F.col("first.line_no").alias("header_line_no"),
         F.col("first.text").alias("header"),
-        F.array(*(F.array_position("names", name) - 1 for name, _, _ in RATING_FILE_COLUMNS)).alias("columns"),
-        F.coalesce(reduce(Column.__and__, needed), F.lit(False)).alias("usable"),
+        F.array(*places).alias("columns"),
+        F.coalesce(F.forall(F.array(*times_named), lambda n: n == 1), F.lit(False)).alias("usable"),
     )
 
 
@@ -129,7 +130,9 @@ def ratings_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     cells = body.where(F.col("line_no") > F.col("header_line_no")).withColumn(
         "cells", F.explode(F.array(csv_cells(F.col("text"))))
     )
-    user, movie, stars, time = (F.get("cells", F.col("columns")[i].cast("int")) for i in range(len(RATING_FIELDS)))
+    user, movie, stars, time = (
+        F.get("cells", F.col("columns")[i].cast("int")) for i in range(len(RATING_FIELDS))
+    )
     user_id, movie_id = (integer_value(F.regexp_replace(cell, r"\.0\z", "")) for cell in (user, movie))
     rating = decimal_value(stars, "double")
     typed = cells.withColumns(

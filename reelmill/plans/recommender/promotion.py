@@ -39,7 +39,8 @@ def validate_candidate(candidate: str, saved: FactorModel, train: DataFrame, tes
     """Compare both models on the test rows that both can score, and record that in ``decision``."""
     train_mean = train.where(is_valid_rating()).agg(F.avg("rating")).first()[0]
     scored = test.where(is_valid_rating())
-    for name, model in (("saved", saved), ("fresh", load_model(test.sparkSession, child(candidate, "model")))):
+    fresh = load_model(test.sparkSession, child(candidate, "model"))
+    for name, model in (("saved", saved), ("fresh", fresh)):
         scored = score_pairs(model, scored, name, "double", keep_cold=True)
     is_common = F.col("saved").isNotNull() & F.col("fresh").isNotNull()
 

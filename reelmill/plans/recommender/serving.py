@@ -49,7 +49,9 @@ def missing_prediction_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.missing_users(asked, served, ratings)
 
 
-def store_published_predictions(spark: SparkSession, published: str, output_dir: str | None = None) -> DataFrame:
+def store_published_predictions(
+    spark: SparkSession, published: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn a training run's prediction files into the ``store`` that the service answers from."""
     store = PredictionStore(spark, child(output_folder(spark, output_dir, "published_predictions"), "store"))
     store.load(published)

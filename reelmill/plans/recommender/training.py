@@ -11,7 +11,12 @@ from reelmill.functions.ratings import is_valid_rating
 from reelmill.operators.evaluation import rmse_against_mean
 from reelmill.operators.factorization import FactorModel, FitSettings, fit_als, save_model, score_pairs
 from reelmill.operators.predictions import best_prediction
-from reelmill.operators.rating_files import file_headers, infer_column_types, lines_of_files, ratings_by_header
+from reelmill.operators.rating_files import (
+    file_headers,
+    infer_column_types,
+    lines_of_files,
+    ratings_by_header,
+)
 from reelmill.operators.recommendations import recommend_unseen
 from reelmill.operators.sides import by_side, rating_counts
 from reelmill.operators.splits import BY_ROW, BY_TIME, TEST, TRAIN, TRAIN_SHARE, cut
@@ -103,17 +108,20 @@ def train_from_csv_files(
     ``test``, and then ``model``, ``predictions`` and ``metrics``.
     """
     folder = output_folder(spark, output_dir, "train_from_csv_files")
-    lines = materialize(lines_of_files(spark, data_dir)) if csv_files else read_table(spark, data_dir, "rating_lines")
+    if csv_files:
+        lines = materialize(lines_of_files(spark, data_dir))
+    else:
+        lines = read_table(spark, data_dir, "rating_lines")
     headers = materialize(file_headers(lines))
     parsed = materialize(ratings_by_header(lines, headers))
-    train, test = (
-        part.where(is_valid_rating()).drop("line_text") for part in cut(parsed, ["file_id", "line_no"], train_share)
-    )
+    parts = cut(parsed, ["file_id", "line_no"], train_share)
+    train, test = (part.where(is_valid_rating()).drop("line_text") for part in parts)
+    skipped = headers.where(~F.col("usable")).select("file_id", "header")
     invalid = parsed.where(~is_valid_rating()).select("file_id", "line_no", "line_text")
     concurrently(
         spark,
         lambda: write_table(infer_column_types(lines), child(folder, "column_types")),
-        lambda: write_table(headers.where(~F.col("usable")).select("file_id", "header"), child(folder, "skipped_files")),
+        lambda: write_table(skipped, child(folder, "skipped_files")),
         lambda: write_table(invalid, child(folder, "invalid_lines")),
         lambda: write_ratings(train, child(folder, TRAIN)),
         lambda: write_ratings(test, child(folder, TEST)),
@@ -133,12 +141,13 @@ def train_and_serve_best(
 ) -> DataFrame:
     """From raw ratings, cut in time order, to the holdout movie each user is predicted to like most.
 
-    Writes the scored holdout to ``predictions`` and the per-user answers to ``best_predictions``.
+    Writes the scored holdout to ``predictions``, ordered by user, and the answers to ``best_predictions``.
     """
     folder = output_folder(spark, output_dir, "train_and_serve_best")
     train, test = cut(read_table(spark, data_dir, "ratings"), BY_TIME, train_share)
     model = fit_and_save(train, folder, FitSettings(seed=seed))
-    predictions = write_table(score_pairs(model, test.where(is_valid_rating())), child(folder, "predictions"))
+    scored = materialize(score_pairs(model, test.where(is_valid_rating())))
+    predictions = write_table(scored.orderBy("user_id", "row_id"), child(folder, "predictions"))
     return write_table(best_prediction(predictions), child(folder, "best_predictions"))
 
 

@@ -30,6 +30,7 @@ COUNTER_METRIC = "api_request_counter"
 HISTOGRAM_METRIC = "api_request_summary"
 
 _HOUR = "epoch_hour"
+_SEEN_SCHEMA = f"request_id bigint, ts timestamp, {_HOUR} bigint, batch_id bigint"
 
 
 class RequestStream(TableStream):
@@ -66,8 +67,7 @@ class RequestStream(TableStream):
         folders = (storage.child(self.path("seen"), f"{_HOUR}={hour}") for hour in hours)
         if not (folders := [folder for folder in folders if storage.exists(self.spark, folder)]):
             return None
-        reader = self.spark.read.option("basePath", self.path("seen"))
-        seen = reader.schema(f"request_id bigint, ts timestamp, {_HOUR} bigint, batch_id bigint").parquet(*folders)
+        seen = self.spark.read.schema(_SEEN_SCHEMA).option("basePath", self.path("seen")).parquet(*folders)
         in_range = F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         return seen.where(in_range & (F.col("batch_id") < batch_id)).select("request_id")
 

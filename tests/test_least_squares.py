@@ -72,7 +72,9 @@ def test_a_refit_on_other_ratings_starts_afresh_in_the_same_folder(spark, awkwar
     warm_start_refit(spark, awkward_dir, str(tmp_path / "out"), iterations=1)
     movie = next(iter(MOVIES))
     changed = {"ratings": [(1, 77, movie, 4.0, 0)], "movie_factors": TABLES["movie_factors"]}
-    losses = warm_start_refit(spark, awkward.write_tables(tmp_path, changed), str(tmp_path / "out"), iterations=1)
+    losses = warm_start_refit(
+        spark, awkward.write_tables(tmp_path, changed), str(tmp_path / "out"), iterations=1
+    )
     assert rows_of(losses, "n_ratings") == [(1,)]
     assert rows_of(load_model(spark, str(tmp_path / "out" / "model")).users, "user_id") == [(77,)]
 

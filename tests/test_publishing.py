@@ -10,7 +10,7 @@ from reelmill.operators.factorization import load_model
 from reelmill.operators.prediction_store import PredictionStore
 from reelmill.plans.recommender import promotion, training
 from reelmill.plans.recommender.refresh import current_run, start_run
-from reelmill.sources.files import read_predictions, read_ratings
+from reelmill.sources.files import RATING_HEADER, read_predictions, read_ratings
 from tests import awkward
 from tests.compare import assert_same_table, plan_of, rows_of
 from tests.test_training import PLANTED, read_metrics, valid
@@ -23,7 +23,7 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path):
     files = {
         "a.csv": '\nrating,note,movieId,userId\r\n4.5,"x,y",1,10.0\r\n\n5.5,,1,10\n1e0,,1,10\n3,,2,-11\n',
         "b.csv": "userId,movieId,rating,rating\n1,1,1,1\n",
-        "c.csv": "userId,movieId,rating,timestamp\n10,2,2,7\n 10,2,2,7\n10,1\n-11,1,1,x\n\"10\",2,0.5,9\n12,1,5,9",
+        "c.csv": f'{RATING_HEADER}\n10,2,2,7\n 10,2,2,7\n10,1\n-11,1,1,x\n"10",2,0.5,9\n12,1,5,9',
     }
     (tmp_path / "in").mkdir()
     for name, text in files.items():
@@ -97,10 +97,13 @@ def test_a_better_model_is_promoted_and_a_worse_one_is_not(spark, tmp_path):
     test = valid(PLANTED[len(PLANTED) * 4 // 5 :])
     common = [row for row in test if row[1] % 2 and row[1] != 5]
     assert (first.n_saved, first.n_fresh, first.n_common) == (len(common) + 1, len(test) - 2, len(common))
-    assert first.saved_rmse == pytest.approx(math.sqrt(sum((row[3] - 2.5) ** 2 for row in common) / len(common)))
+    assert first.saved_rmse == pytest.approx(
+        math.sqrt(sum((row[3] - 2.5) ** 2 for row in common) / len(common))
+    )
     assert first.promoted and first.fresh_rmse < 0.3 * first.baseline_rmse
     served = current_run(spark, f"{root}/service")
-    assert read_predictions(spark, f"{served}/predictions").count() == read_metrics(served)["n_scored"] == first.n_fresh
+    n_published = read_predictions(spark, f"{served}/predictions").count()
+    assert n_published == read_metrics(served)["n_scored"] == first.n_fresh
 
     start_run(spark, f"{root}/service")
     assert current_run(spark, f"{root}/service") == served

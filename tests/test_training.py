@@ -99,7 +99,9 @@ def test_a_seed_gives_one_model_for_any_partitioning_and_either_plan(spark, stra
     def scores(session, n_partitions, seed=42):
         train = session.createDataFrame(rows[:1300], schema).repartition(n_partitions)
         ratings = TrainingSet(train)
-        scored = score_pairs(ratings.fit(FitSettings(seed=seed)), session.createDataFrame(rows[1300:], schema))
+        scored = score_pairs(
+            ratings.fit(FitSettings(seed=seed)), session.createDataFrame(rows[1300:], schema)
+        )
         errors = rmse_against_mean(scored, ratings.mean_rating).first()
         assert errors.rmse < 0.3 * errors.baseline_rmse
         return [row[-1] for row in rows_of(scored)]
