@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.numbers import hash_bucket
 from reelmill.llm import packed_counts as packed
 from reelmill.llm.arrays import (
     find,
@@ -39,6 +40,7 @@ from reelmill.llm.arrays import (
 )
 from reelmill.llm.corpus import named_texts, sample_texts, text_bytes
 from reelmill.llm.packed_counts import Counts
+from reelmill.operators.joins import is_scan
 from reelmill.sources.storage import materialize
 
 WORD_BITS = 22
@@ -46,6 +48,7 @@ N_WORDS = 1 << WORD_BITS
 SHARD_BYTES = 64 << 20
 LEAST_SHARDS = 16
 HOT_PAIRS = 1 << 17
+LANE_BYTES = 256 << 20
 
 _START = 0
 _ROW_BITS = 16
@@ -189,12 +192,16 @@ def _word_statistics(shard: Counts) -> Counts:
     )
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, hot_pairs: int = HOT_PAIRS) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: LanguageModel, hot_pairs: int = HOT_PAIRS, lane_bytes: int = LANE_BYTES
+) -> DataFrame:
     """One row ``(doc_id, n_words, perplexity)`` per id; the perplexity is null if there are no words.
 
     Each task sends its documents' pairs to the shards that would hold them, and the shards answer with
     a sum per document. The ``hot_pairs`` most frequent pairs of a sample are looked up beforehand and
-    scored in place, so that no shard is flooded; that has no effect on the result.
+    scored in place, so that no shard is flooded. A shard that would answer for more than ``lane_bytes`` of
+    text is copied into several lanes, so that a small model can serve a large corpus. Neither has any
+    effect on the result.
 
     Rows without a ``doc_id`` take no part. Rows with the same one are scored as one document.
     """
@@ -241,10 +248,17 @@ def perplexities(docs: DataFrame, model: LanguageModel, hot_pairs: int = HOT_PAI
         doc_ids, (n_words, cost, gain) = packed.sum_of(batches)
         yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "cost": cost - gain})
 
+    # A task that is run again must cut the same slices, or its messages would not match its earlier ones.
+    repeatable = texts if is_scan(texts) else texts.sortWithinPartitions("doc_id", "text")
+    questions = repeatable.mapInArrow(ask, f"shard bigint, {packed.SCHEMA}, pairs binary, owners binary")
+    n_lanes = max(1, math.ceil(text_bytes(texts) / n_shards / lane_bytes))
+    each_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+    counts = model.shards.withColumnRenamed("part", "shard").withColumn("lane", each_lane)
+    questions = questions.withColumn("lane", hash_bucket(n_lanes, "part"))
+    met = questions.unionByName(counts, allowMissingColumns=True)
     # A shard's counts have no part, so they come before the questions to it.
-    questions = texts.mapInArrow(ask, f"shard bigint, {packed.SCHEMA}, pairs binary, owners binary")
-    met = questions.unionByName(model.shards.withColumnRenamed("part", "shard"), allowMissingColumns=True)
-    answers = met.repartition("shard").sortWithinPartitions("shard", "part").mapInArrow(answer, packed.SCHEMA)
+    in_order = met.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "part")
+    answers = in_order.mapInArrow(answer, packed.SCHEMA)
     sums = answers.groupBy("part").applyInArrow(settle, "doc_id bigint, n_words bigint, cost bigint")
     perplexity = F.exp(F.try_divide(F.sum("cost") / _NAT, F.sum("n_words")))
     return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), perplexity.alias("perplexity"))

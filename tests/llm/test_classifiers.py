@@ -70,7 +70,7 @@ def test_perplexities_are_those_of_the_formula_however_the_work_is_placed(strain
     assert all_chances + unlisted * plain.chance(b"w1", b"unseen") == pytest.approx(1)
 
     rows = [*enumerate(texts), (None, "w1")]
-    found = rows_of(perplexities(documents(strained, rows), model, hot_pairs=20))
+    found = rows_of(perplexities(documents(strained, rows), model, hot_pairs=20, lane_bytes=3000))
     assert found == rows_of(perplexities(documents(strained, rows, parts=1), model, hot_pairs=0))
     assert [row[:2] for row in found] == [(i, len(pairs_of(text))) for i, text in enumerate(texts)]
     assert [row[2] for row in found[:3]] == [None] * 3
