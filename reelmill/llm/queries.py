@@ -37,10 +37,10 @@ URL_RULES = (
 )
 
 RECIPE = Recipe(
-    domain_of_source={f"src{number}": "reference" for number in range(1, 6)}
+    domain_of_source={f"src{number}": "encyclopedia" for number in range(1, 6)}
     | {f"src{number}": "news" for number in range(6, 12)},
     weights={
-        "domain": {"web": 5, "reference": 3, "news": 2},
+        "domain": {"web": 5, "encyclopedia": 3, "news": 2},
         "lang": {"en": 5, "de": 2, "fr": 2, "es": 1},
         "source": {"src0": 3},
     },

@@ -87,4 +87,4 @@ def test_the_sample_meets_the_domain_weights(spark, sample_dir):
         by_domain[queries.RECIPE.domain_of_source.get(source, "web")] += n_words
     assert 0.8 <= by_domain.total() / words < 0.95
     shares = {domain: n_words / by_domain.total() for domain, n_words in by_domain.items()}
-    assert shares == pytest.approx({"web": 0.5, "reference": 0.3, "news": 0.2}, abs=0.04)
+    assert shares == pytest.approx({"web": 0.5, "encyclopedia": 0.3, "news": 0.2}, abs=0.04)
