@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from reelmill.llm.memory import give_back_memory
+
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1 << 16
 
@@ -92,6 +94,7 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def text_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices whose ``text`` is small enough for working arrays. No text is cut."""
+    give_back_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for stretch in stretches(np.maximum(sizes, -(-most_bytes // SLICE_ROWS)), most_bytes):
@@ -100,6 +103,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Re-cut batches that are sorted by a key, so that each holds all the rows of its keys."""
+    give_back_memory()
     waiting: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
@@ -125,6 +129,7 @@ def split_words(texts: pa.Array) -> Words:
     split = pc.ascii_split_whitespace(texts.fill_null(""))
     words = split.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
-    offsets = offsets_of(is_word)[offsets_of(pc.list_value_length(split).to_numpy())]
+    offsets = offsets_of(pc.list_value_length(split).to_numpy())
+    offsets -= np.searchsorted(np.flatnonzero(~is_word), offsets)
     coded = words.dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy()[is_word], offsets)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.llm.memory import in_small_batches
 from reelmill.sources.storage import materialize
 
 # At most this many ids, with a few narrow columns, are broadcast: some 100 MB as a hash table.
@@ -19,9 +19,14 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def all_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """``doc_id``, ``text`` and the given columns, ready to be handed to Python."""
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), text().alias("text"), *more)
+
+
 def named_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """``doc_id``, ``text`` and the given columns of the rows that have a ``doc_id``."""
-    return docs.select(F.col("doc_id").cast("long"), text().alias("text"), *more).dropna(subset="doc_id")
+    """``all_texts`` of the rows that have a ``doc_id``."""
+    return all_texts(docs, *more).dropna(subset="doc_id")
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -29,14 +34,14 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def sample_texts(docs: DataFrame) -> pa.Array:
+def sample_texts(docs: DataFrame) -> DataFrame:
     """About ``SAMPLE_BYTES`` of random texts, to learn what is frequent.
 
     Operators use this only to decide where rows are processed; their results do not depend on it.
     """
     short = docs.select("text").where(F.octet_length("text") <= _LONGEST_SAMPLED_TEXT)
     share = min(1.0, SAMPLE_BYTES / max(text_bytes(short), 1))
-    return short.sample(share, seed=0).toArrow()["text"].combine_chunks()
+    return short.sample(share, seed=0)
 
 
 def by_id(lookup: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from reelmill.llm.arrays import as_bytes, offsets_of, ranges, run_offsets, run_s
 from reelmill.llm.components import ROOTS, DisjointSets, id_component_roots
 from reelmill.llm.corpus import by_id, named_texts, sample_texts, without
 from reelmill.llm.count_tree import CountForest, is_similar
+from reelmill.llm.memory import learn_from_sample
 from reelmill.llm.shingles import Rarity, ShingleSets
 from reelmill.llm.tiles import Blocks, by_tile, cut_into_tiles, link_summary
 from reelmill.sources.storage import materialize, scratch_scope
@@ -79,7 +80,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 def _sketch(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each text's ``n_shingles``, ``prefix`` and count vector ``point``."""
-    rarity = tuple(Rarity.of(sample_texts(texts), shingle_words))
+    rarity = learn_from_sample(
+        sample_texts(texts), lambda sample: tuple(Rarity.of(sample["text"].combine_chunks(), shingle_words))
+    )
     shared = texts.sparkSession.sparkContext.broadcast(rarity)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,6 +39,7 @@ from reelmill.llm.arrays import (
     text_slices,
 )
 from reelmill.llm.corpus import named_texts, sample_texts, text_bytes
+from reelmill.llm.memory import give_back_memory, in_small_batches, learn_from_sample
 from reelmill.llm.packed_counts import Counts
 from reelmill.operators.joins import is_scan
 from reelmill.sources.storage import materialize
@@ -171,7 +172,8 @@ def fit_language_model(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Langu
             statistics = _word_statistics(shard)
             yield packed.to_batch(statistics.rows(statistics.keys * LEAST_SHARDS >> WORD_BITS))
 
-    shards = materialize(packed.add_up(docs.select("text").mapInArrow(count_pairs, packed.SCHEMA)))
+    counted = in_small_batches(docs).select("text").mapInArrow(count_pairs, packed.SCHEMA)
+    shards = materialize(packed.add_up(counted))
     by_word = packed.add_up(shards.mapInArrow(count_words, packed.SCHEMA)).toArrow().to_batches()
     nothing = _word_statistics(Counts(np.zeros(0, np.int64), [np.zeros(0, np.int64)]))
     statistics = Counts.total([nothing, *map(Counts.of_row, packed.rows_in(by_word))])
@@ -230,6 +232,7 @@ def perplexities(
             yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         costs, held = _Costs(WordTable(*shared.value[0])), None
         for row in packed.rows_in(batches):
             if row["part"] is None:
@@ -266,9 +269,13 @@ def perplexities(
 
 def _hot_pairs(texts: DataFrame, model: LanguageModel, most: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``most`` pairs that are frequent in the texts, in ascending order, and their gains."""
-    pairs, counts = np.unique(word_pairs(sample_texts(texts))[0], return_counts=True)
-    frequent = np.argsort(-counts, kind="stable")[: min(most, np.count_nonzero(counts > 1))]
-    hot = np.sort(pairs[frequent])
+
+    def most_frequent(sample: pa.Table) -> np.ndarray:
+        pairs, counts = np.unique(word_pairs(sample["text"].combine_chunks())[0], return_counts=True)
+        repeated = np.flatnonzero(counts > 1)
+        return np.sort(pairs[repeated[np.argsort(-counts[repeated], kind="stable")[:most]]])
+
+    hot = learn_from_sample(sample_texts(texts), most_frequent)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in map(Counts.of_row, packed.rows_in(batches)):
@@ -278,4 +285,5 @@ def _hot_pairs(texts: DataFrame, model: LanguageModel, most: int) -> tuple[np.nd
     found = model.shards.mapInArrow(look_up, packed.SCHEMA).toArrow().to_batches()
     for seen in map(Counts.of_row, packed.rows_in(found)):
         gains[np.searchsorted(hot, seen.keys)] = costs.gains(seen)
+    give_back_memory()
     return hot, gains

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
 from reelmill.llm.arrays import binary_column, offsets_of, run_numbers, text_slices
-from reelmill.llm.corpus import text
+from reelmill.llm.corpus import all_texts
 from reelmill.llm.vocabulary import Encoder, SharedTokenizer
 
 TIERS = (256, 512, 1024)
@@ -69,7 +69,7 @@ def pack_documents(
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("Tiers must be positive, and a step must hold a sequence of the longest")
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
-    texts = docs.select(F.col("doc_id").cast("long"), text().alias("text"))
+    texts = all_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
 
     def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:

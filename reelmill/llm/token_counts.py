@@ -10,10 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import find, offsets_of, run_numbers, run_offsets, run_sums, text_slices
-from reelmill.llm.corpus import text
+from reelmill.llm.corpus import all_texts
 from reelmill.llm.vocabulary import Memo, SharedTokenizer, load_tokenizer, split_chunks
 
 _NO_RANK = np.iinfo(np.int32).max
@@ -38,8 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             n_tokens = counter.count(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 
-    texts = docs.select(F.col("doc_id").cast("long"), text().alias("text"))
-    return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    return all_texts(docs).mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
 class MergeTable:

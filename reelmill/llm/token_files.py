@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmill.llm.arrays import binary_column, offsets_of, stretches, text_slices
-from reelmill.llm.corpus import text
+from reelmill.llm.corpus import all_texts
 from reelmill.llm.elias_fano import EliasFano
 from reelmill.llm.vocabulary import Encoder, SharedTokenizer
 from reelmill.operators.ordering import with_running_total
@@ -86,7 +86,7 @@ def write_token_files(
             row = name, task, number, doc_ids[0].as_py(), len(doc_ids), n_tokens
             yield pa.record_batch([[value] for value in row], schema=_SHARDS)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text().alias("text"))
+    texts = all_texts(docs)
     order = "doc_id", F.xxhash64("text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = materialize(ordered.mapInArrow(write, from_arrow_schema(_SHARDS)))

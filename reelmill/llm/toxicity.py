@@ -6,12 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
 from reelmill.llm.arrays import text_slices
-from reelmill.llm.corpus import text
+from reelmill.llm.corpus import all_texts, text
+from reelmill.llm.memory import learn_from_sample
 from reelmill.llm.text_cnn import HashedTexts, TextCnn, train
 from reelmill.operators.joins import lookup_join
 from reelmill.sources.storage import materialize
@@ -44,7 +46,7 @@ def judge_toxicity(
     ignored, and a document that has both labels counts as toxic. Without examples of both classes all
     documents get the same score; without any label that score is low.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), text().alias("text"))
+    texts = all_texts(docs, F.col("lang").cast("string"))
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     known = materialize(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     sample = _choose_sample(texts, known, sample_documents, sample_bytes, seed)
@@ -104,9 +106,14 @@ def _choose_sample(texts: DataFrame, known: DataFrame, most: int, most_bytes: in
 
 def _fit(texts: DataFrame, known: DataFrame, sample: DataFrame, seed: int) -> TextCnn:
     chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
-    examples = chosen.agg(F.make_valid_utf8(F.max("text")).alias("text")).toArrow().sort_by("doc_id")
-    labels = examples["toxic"].to_numpy()
-    network = train(HashedTexts.of(examples["text"].combine_chunks()), labels, seed)
+
+    def learn(examples: pa.Table) -> tuple[tuple, np.ndarray]:
+        examples = examples.take(pc.sort_indices(examples["doc_id"]))
+        labels = examples["toxic"].to_numpy()
+        return tuple(train(HashedTexts.of(examples["text"].combine_chunks()), labels, seed)), labels
+
+    weights, labels = learn_from_sample(chosen.agg(F.make_valid_utf8(F.max("text")).alias("text")), learn)
+    network = TextCnn(*weights)
 
     # The sample holds the classes in other shares than the labels do, which shifts the odds.
     n_toxic, n_clean = known.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
