@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -28,6 +28,7 @@ CHUNK_BYTES = 64 * 1024
 _FEW_BYTES_PER_SLOT = 128 * 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 4096
+_KEPT_BYTES = 64 * 1024 * 1024
 _LONGEST_HEADER = 1024
 _CHUNK_FIELDS = (
     "member_no int, member_name string, size_bytes bigint, sha256 string, "
@@ -85,25 +86,40 @@ def _chunks(zip_bytes: bytes, chunk_bytes: int) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
         files = [entry for entry in archive.infolist() if not entry.orig_filename.endswith("/")]
-        summaries = [_verify(archive, entry) for entry in files]
+        open_member = _opener(archive, files)
+        summaries = [_verify(open_member(entry), entry) for entry in files]
     except MemoryError:
         raise
     except Exception:
         yield {"member_no": UNREADABLE, "chunk_no": 0}
         return
     for member_no, (entry, summary) in enumerate(zip(files, summaries), start=1):
-        with archive.open(entry) as member:
+        with open_member(entry) as member:
             for chunk_no, content in enumerate(_read(member, chunk_bytes, _is_csv(entry))):
                 yield {"member_no": member_no, **summary, "chunk_no": chunk_no, "content": content}
 
 
+def _opener(
+    archive: zipfile.ZipFile, files: list[zipfile.ZipInfo]
+) -> Callable[[zipfile.ZipInfo], io.BufferedIOBase]:
+    """A way to read members twice. A small archive is inflated once and kept, a large one each time."""
+    if sum(entry.file_size for entry in files) > _KEPT_BYTES:
+        return archive.open
+    contents = {}
+    for entry in files:
+        with archive.open(entry) as member:
+            # One byte more than is declared reaches the end, where the CRC is checked.
+            contents[entry] = member.read(entry.file_size + 1)
+    return lambda entry: io.BufferedReader(io.BytesIO(contents[entry]))
+
+
 def _is_csv(entry: zipfile.ZipInfo) -> bool:
     return entry.orig_filename.lower().endswith(".csv")
 
 
-def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
+def _verify(member: io.BufferedIOBase, entry: zipfile.ZipInfo) -> dict:
     """Read a member to its end, which checks its CRC, and describe it."""
-    with archive.open(entry) as member:
+    with member:
         first_line = member.readline(_LONGEST_HEADER)
         digest, size = hashlib.sha256(first_line), len(first_line)
         while block := member.read(CHUNK_BYTES):

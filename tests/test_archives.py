@@ -9,6 +9,7 @@ import pytest
 
 from reelmill.operators.rating_files import split_archived_ratings
 from reelmill.plans.ingest.archives import extract_archive_members, ingest_split_publish
+from reelmill.sources import archives as zip_source
 from reelmill.sources.archives import unpack_archives
 from reelmill.sources.files import read_ratings
 from reelmill.sources.storage import materialize
@@ -50,6 +51,15 @@ def test_small_chunks_lose_no_byte_and_move_no_rating(strained, awkward_dir):
     assert rows_of(split_archived_ratings(chunks)) == cut_by_hand(ARCHIVES)
 
 
+def test_kept_and_twice_inflated_archives_give_the_same_chunks(monkeypatch):
+    def all_chunks():
+        return [list(zip_source._chunks(content or b"", 40)) for _, _, content in ARCHIVES]
+
+    kept = all_chunks()
+    monkeypatch.setattr(zip_source, "_KEPT_BYTES", -1)
+    assert all_chunks() == kept
+
+
 def test_publishing_twice_leaves_the_splits_once_and_nothing_outside_the_root(spark, awkward_dir, tmp_path):
     root = tmp_path / "root"
     root.mkdir()
