@@ -79,13 +79,16 @@ class Alternation:
         movie_ids, vectors = start["movie_id"].to_numpy(), _matrix(start["features"], rank)
         totals = F.expr(f"array({', '.join(f'sum(terms[{i}])' for i in range(_n_terms(rank)))})")
         by_user, step = self._stored(_row_per_user), None
+        # The sums of a few tasks come back as they are, which saves a shuffle in every round.
+        all_bytes = by_user.rdd.getNumPartitions() * self._n_movies * 8 * _n_terms(rank)
         for _ in range(rounds):
             if step:
                 step.catalogue.destroy()
             step = _Round(spark.sparkContext.broadcast((movie_ids, vectors)), regularisation)
             parts = by_user.mapInArrow(step.movie_terms, "place bigint, terms array<double>")
-            summed = parts.groupBy("place").agg(totals.alias("terms")).toArrow().sort_by("place")
-            vectors = _solve(_matrix(summed["terms"], _n_terms(rank)).T, rank, regularisation)
+            if all_bytes > _MOST_EQUATION_BYTES:
+                parts = parts.groupBy("place").agg(totals.alias("terms"))
+            vectors = _solve(_add_up(parts.toArrow(), len(movie_ids), rank), rank, regularisation)
         users = by_user.mapInArrow(step.user_vectors, _VECTORS.format("user_id"))
         movies = pa.table({"movie_id": movie_ids, "features": _lists(vectors)})
         return materialize(users), spark.createDataFrame(movies, _VECTORS.format("movie_id"))
@@ -147,6 +150,12 @@ def _terms(partners: np.ndarray, n: np.ndarray, stars: np.ndarray) -> Iterator[n
         yield from (weighted * element for element in partners[row:])
 
 
+def _add_up(parts: pa.Table, n_movies: int, rank: int) -> np.ndarray:
+    """The sums of the ``terms`` for each ``place``, one column each."""
+    places, terms = parts["place"].to_numpy(), _matrix(parts["terms"], _n_terms(rank))
+    return np.array([np.bincount(places, term, n_movies) for term in terms.T])
+
+
 def _solve(sums: np.ndarray, rank: int, regularisation: float) -> np.ndarray:
     """The best vectors for the sums of ``_terms``, one column each, in the precision they are saved in."""
     best, _ = solve_equations(sums[1 + rank :].T, sums[1 : 1 + rank].T, regularisation * sums[0])

@@ -14,6 +14,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from reelmill.functions.ratings import is_valid_rating
+from reelmill.operators import alternation
 from reelmill.operators.evaluation import rmse_against_mean
 from reelmill.operators.factorization import (
     FactorModel,
@@ -113,6 +114,20 @@ def test_a_seed_gives_one_model_for_any_partitioning_and_either_plan(spark, stra
     assert not np.allclose(reseeded, first, atol=1e-4)
 
 
+def test_the_equations_may_be_summed_before_or_after_they_come_back(spark, monkeypatch):
+    ratings = spark.createDataFrame(
+        [row[1:4] for row in valid(PLANTED)], "user_id bigint, movie_id bigint, rating float"
+    )
+    row_per_user = alternation._row_per_user
+    monkeypatch.setattr(alternation, "_row_per_user", lambda rows: row_per_user(rows).repartition(5))
+    prepared, settings = TrainingSet(ratings), FitSettings(rank=3, iterations=2)
+    direct = rows_of(prepared.fit(settings).movies)
+    # Room for the equations of all movies once, but not once for each task.
+    monkeypatch.setattr(alternation, "_MOST_EQUATION_BYTES", len(direct) * 8 * alternation._n_terms(3))
+    shuffled = rows_of(prepared.fit(settings).movies)
+    np.testing.assert_allclose([row[1] for row in shuffled], [row[1] for row in direct], atol=1e-5)
+
+
 def test_the_fit_is_as_accurate_as_mllib(spark, sample_dir, tmp_path):
     training.train_score_evaluate(spark, sample_dir, str(tmp_path))
     metrics = read_metrics(tmp_path)
