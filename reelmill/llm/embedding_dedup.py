@@ -4,6 +4,9 @@ A tree splits its rows at the median along a random direction, again and again,
 to a split go to both sides (Liu et al., "An Investigation of Practical Approximate Nearest Neighbor
 Algorithms", 2004). Rows are compared only within leaves. The upper levels of the trees route rows to
 cells across the cluster, and a task grows the rest of a tree from its cell.
+
+Each tree needs its own copy of the rows, so they travel as one byte per component. The leaves allow for
+that rounding, and the groups that they propose are verified with the full vectors.
 """
 
 from __future__ import annotations
@@ -17,14 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import whole_groups
+from reelmill.llm.arrays import binary_column, whole_groups
 from reelmill.llm.components import ROOTS, DisjointSets, id_component_roots
+from reelmill.llm.corpus import by_id
 from reelmill.llm.tiles import Blocks, by_tile, cut_into_tiles, link_summary
 from reelmill.llm.vectors import as_matrix, count_and_width, is_complete, one_per_id
+from reelmill.operators.joins import lookup_join
 from reelmill.sources.storage import materialize
 
 _BLOCK_ROWS = 1024
 _TREE_SHIFT = 48
+# More than rounding in floating point can add to an angle.
+_ANGLE_MARGIN = 1e-5
 
 
 @dataclass(frozen=True)
@@ -66,57 +73,112 @@ def near_duplicate_vectors(
 
     Two vectors link if they were compared and their cosine, in double precision, is at least
     ``threshold``. ``component_id`` is the smallest id that links lead to, and ``kept`` marks that one.
-    The forest can miss a pair but never invents one. Within the components that it finds, all pairs are
+    The forest can miss a pair but never invents one. Within the groups that it proposes, all pairs are
     then compared, so that ``n_links`` counts each direct link once. No task emits pairs, and a crowded
-    cell or a large component is cut into tiles, so nothing is capped.
+    cell or a large group is cut into tiles, so nothing is capped.
 
-    Vectors that are null, zero or hold a null or non-finite component link with nothing. Equal vectors
-    are searched once and link with each other. A shorter vector is filled up with zeros. Rows without an
-    id take no part, and of several rows with one id the smallest usable vector counts.
+    Vectors that are null, zero or hold a null or non-finite component link with nothing. Equal vectors,
+    known by a 128-bit digest, are searched once and link with each other. A shorter vector is filled up
+    with zeros. Rows without an id take no part, and of several rows with one id the smallest usable
+    vector counts.
     """
     usable = is_complete("embedding") & F.exists("embedding", lambda x: x != 0)
     vectors = materialize(one_per_id(embeddings, usable))
-    equal = vectors.dropna().groupBy("embedding")
-    classes = materialize(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies")))
-    n_classes, width = count_and_width(classes)
+    copies = _copies(vectors.dropna())
+    repeats = by_id(copies.where("vec_id != node").select("vec_id"))
+    distinct = vectors.dropna().join(repeats, "vec_id", "left_anti").withColumnRenamed("vec_id", "node")
+    distinct = materialize(distinct)
+    n_distinct, width = count_and_width(distinct)
+
+    groups = _propose_groups(distinct, n_distinct, width, threshold, forest)
+    sizes = copies.where("vec_id = node").select("node", "n_copies")
+    members = distinct.join(by_id(groups.join(sizes, "node", "left").fillna(1, "n_copies")), "node")
+    tallies = _verify_groups(materialize(members), width, threshold)
+    roots = id_component_roots(tallies.select("node", "root"))
+
+    found = link_summary(tallies).join(roots, "node", "left")
+    nodes = vectors.select("vec_id").join(copies, "vec_id", "left")
+    nodes = nodes.withColumn("node", F.coalesce("node", "vec_id"))
+    n_links = F.coalesce("n_copies", F.lit(1)) - 1 + F.coalesce("n_links", F.lit(0))
+    component = F.coalesce("root", "node")
+    return lookup_join(nodes, found, "node", "left", spread_by=["vec_id"]).select(
+        "vec_id",
+        n_links.alias("n_links"),
+        component.alias("component_id"),
+        (F.col("vec_id") == component).alias("kept"),
+    )
+
+
+def _copies(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, node, n_copies)`` for each vector that has an equal; ``node`` is the smallest such id."""
+    digest = F.concat_ws(":", *(F.xxhash64(F.lit(half), "embedding") for half in range(2)))
+    digests = vectors.select("vec_id", digest.alias("digest"))
+    classes = digests.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
+    joined = lookup_join(digests, classes.where("n_copies > 1"), "digest", spread_by=["vec_id"])
+    return materialize(joined.drop("digest"))
+
+
+def _propose_groups(
+    vectors: DataFrame, n_vectors: int, width: int, threshold: float, forest: Forest
+) -> DataFrame:
+    """``(node, group)`` for the vectors that may link with another one in some leaf, united over all trees.
+
+    Angles obey the triangle inequality, so the codes of a linked pair are no further apart than the
+    threshold's angle and the two ``slack`` together.
+    """
+    widest = math.acos(min(max(threshold, -1), 1))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            points, sets = _unit_rows(batch["embedding"], width), DisjointSets(batch["node"].to_numpy())
+            points, slack = decode(batch["code"], width), batch["slack"].to_numpy()
+            sets = DisjointSets(batch["node"].to_numpy())
             for rows, other_rows, _ in Blocks(batch):
                 seed = batch["tile"][rows[0]].as_py()
                 for leaf in forest.leaves(points, np.union1d(rows, other_rows), seed):
-                    one, other = np.nonzero(np.triu(points[leaf] @ points[leaf].T >= threshold, 1))
+                    cosines = points[leaf] @ points[leaf].T
+                    least = math.cos(min(widest + 2 * float(slack[leaf].max()), math.pi)) - _ANGLE_MARGIN
+                    one, other = np.nonzero(np.triu(cosines >= least, 1))
                     sets.connect(leaf[one], leaf[other])
             yield sets.edges()
 
+    cells = _route_to_cells(vectors, n_vectors, width, forest)
+    tiles = cut_into_tiles(cells, "cell", "node", F.lit(1), 4 * forest.cell_rows)
+    roots = id_component_roots(by_tile(tiles, "node").mapInArrow(link, ROOTS))
+    return roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
+
+
+def _verify_groups(members: DataFrame, width: int, threshold: float) -> DataFrame:
+    """For each tile of each vector, its exact ``n_links`` there and the smallest ``root`` that they reach."""
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             points, n_copies = _unit_rows(batch["embedding"], width), batch["n_copies"].to_numpy()
-            n_links = np.zeros(len(batch), np.int64)
+            n_links, sets = np.zeros(len(batch), np.int64), DisjointSets(batch["node"].to_numpy())
             for rows, other_rows, same in Blocks(batch):
                 linked = points[rows] @ points[other_rows].T >= threshold
                 linked = np.triu(linked, 1) if same else linked
                 n_links[rows] += linked @ n_copies[other_rows]
                 n_links[other_rows] += n_copies[rows] @ linked
-            yield pa.record_batch({"node": batch["node"], "n_links": n_links})
+                one, other = np.nonzero(linked)
+                sets.connect(rows[one], other_rows[other])
+            yield pa.record_batch({"node": batch["node"], "root": sets.root_ids(), "n_links": n_links})
 
-    cells = _route_to_cells(classes, n_classes, width, forest)
-    tiles = cut_into_tiles(cells, "cell", "node", F.lit(1), 4 * forest.cell_rows)
-    roots = id_component_roots(by_tile(tiles, "node").mapInArrow(link, ROOTS))
+    tiles = cut_into_tiles(members, "group", "node", F.lit(1), _BLOCK_ROWS)
+    return materialize(by_tile(tiles).mapInArrow(tally, f"{ROOTS}, n_links bigint"))
 
-    members = materialize(classes.join(roots.union(roots.select("root", "root").distinct()), "node"))
-    tiles = cut_into_tiles(members, "root", "node", F.lit(1), _BLOCK_ROWS)
-    links = link_summary(by_tile(tiles).mapInArrow(tally, "node bigint, n_links bigint"))
-    summary = materialize(classes.join(links, "node", "left").join(roots, "node", "left"))
 
-    described = vectors.dropna().join(summary, "embedding")
-    n_links = F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))
-    linked = described.select(
-        "vec_id", n_links.alias("n_links"), F.coalesce("root", "node").alias("component_id")
-    )
-    alone = vectors.where(F.col("embedding").isNull()).select("vec_id", F.lit(0), "vec_id")
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+def encode(points: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Unit vectors as one byte per component, and the angle by which that turns each of them at most."""
+    levels = np.rint(points * (127 / np.abs(points).max(axis=1, keepdims=True))).astype(np.int8)
+    codes = binary_column(levels.ravel(), np.arange(len(points) + 1) * points.shape[1])
+    cosines = (decode(codes, points.shape[1]) * points).sum(axis=1)
+    return codes, (np.arccos(np.minimum(cosines, 1)) + _ANGLE_MARGIN).astype(np.float32)
+
+
+def decode(codes: pa.Array, width: int) -> np.ndarray:
+    """The unit vectors that the codes stand for."""
+    levels = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(-1, width).astype(np.float64)
+    return levels / np.linalg.norm(levels, axis=1, keepdims=True)
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -126,32 +188,33 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _route_to_cells(classes: DataFrame, n_classes: int, width: int, forest: Forest) -> DataFrame:
-    """``(cell, node, embedding)`` for each cell of each tree that a vector falls or spills into.
+def _route_to_cells(vectors: DataFrame, n_vectors: int, width: int, forest: Forest) -> DataFrame:
+    """``(node, code, slack, cell)`` for each cell of each tree that a vector falls or spills into.
 
     All nodes on one of the upper levels of a tree share a direction and a split, so what the tasks
     need to know grows only with the depth.
     """
     depth = 0
-    while n_classes * ((1 + forest.spill) / 2) ** depth > forest.cell_rows:
+    while n_vectors * ((1 + forest.spill) / 2) ** depth > forest.cell_rows:
         depth += 1
     directions = np.random.default_rng(forest.seed).standard_normal((forest.n_trees, depth, width))
     low = high = np.zeros((forest.n_trees, depth))
     if depth:
-        sample = classes.orderBy(F.xxhash64("node"), "node").limit(forest.sample_rows).toArrow()
+        sample = vectors.orderBy(F.xxhash64("node"), "node").limit(forest.sample_rows).toArrow()
         projected = directions @ _unit_rows(sample["embedding"], width).T
         low, high = np.quantile(projected, [(1 - forest.spill) / 2, (1 + forest.spill) / 2], axis=2)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _unit_rows(batch["embedding"], width)
+            codes, slack = encode(points)
+            coded = pa.record_batch({"node": batch["node"], "code": codes, "slack": slack})
             for tree in range(forest.n_trees):
                 rows, cells = np.arange(len(batch)), np.full(len(batch), tree << _TREE_SHIFT)
                 for level, along in enumerate(directions[tree] @ points.T):
                     below, above = along[rows] <= high[tree, level], along[rows] > low[tree, level]
                     rows = np.concatenate([rows[below], rows[above]])
                     cells = np.concatenate([cells[below], cells[above] | 1 << level])
-                yield batch.take(rows).append_column("cell", pa.array(cells))
+                yield coded.take(rows).append_column("cell", pa.array(cells))
 
-    vectors = classes.select("node", "embedding")
-    return vectors.mapInArrow(route, vectors.withColumn("cell", F.lit(0).cast("long")).schema)
+    return vectors.mapInArrow(route, "node bigint, code binary, slack float, cell bigint")

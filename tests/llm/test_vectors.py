@@ -9,7 +9,7 @@ import pytest
 
 from reelmill.llm import queries
 from reelmill.llm.ball_tree import BallTree
-from reelmill.llm.embedding_dedup import Forest, near_duplicate_vectors
+from reelmill.llm.embedding_dedup import Forest, decode, encode, near_duplicate_vectors
 from reelmill.llm.equivalents import TOP_INNER_PRODUCTS_SQL
 from reelmill.llm.top_k_search import search_top_k
 from tests.compare import assert_same_table, rows_of
@@ -101,6 +101,25 @@ def test_a_crowd_copies_and_a_chain_are_counted_exactly(strained):
     assert rows_of(found) == sorted([*wanted, *((i, 0, i, True) for i, _ in alone)])
 
 
+@pytest.mark.parametrize("width", [1, 3, 64, 768])
+def test_a_code_is_within_its_slack_of_the_vector(width):
+    points = np.random.default_rng(width).standard_cauchy((500, width))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    codes, slack = encode(points)
+    angles = 2 * np.arcsin(np.linalg.norm(decode(codes, width) - points, axis=1) / 2)
+    assert {len(code) for code in codes.to_pylist()} == {width}
+    assert (angles < slack).all()
+    assert (slack < angles + 1e-4).all()
+
+
+def test_a_proposed_group_falls_apart_where_the_full_vectors_do_not_link(strained):
+    widest = np.arccos(0.95)
+    angles = np.cumsum([0.1, widest - 1e-7, widest + 1e-7, 0, widest - 1e-7, widest + 1e-7])
+    table = embeddings(strained, enumerate(np.stack([np.cos(angles), np.sin(angles)], axis=1).tolist()))
+    found = rows_of(near_duplicate_vectors(table), "vec_id", "n_links", "component_id")
+    assert found == [(0, 1, 0), (1, 1, 0), (2, 2, 2), (3, 2, 2), (4, 2, 2), (5, 0, 5)]
+
+
 def test_short_and_huge_vectors_and_no_vectors(spark):
     table = embeddings(spark, [(1, [1e300]), (2, [1e-300, 0.0]), (3, [0.0, 1.0])])
     assert rows_of(near_duplicate_vectors(table)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
