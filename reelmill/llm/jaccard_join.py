@@ -25,6 +25,7 @@ from reelmill.llm.count_tree import CountForest, is_similar
 from reelmill.llm.memory import learn_from_sample
 from reelmill.llm.shingles import Rarity, ShingleSets
 from reelmill.llm.tiles import Blocks, by_tile, cut_into_tiles, link_summary
+from reelmill.operators.joins import lookup_join
 from reelmill.sources.storage import materialize, scratch_scope
 
 BLOCK_TEXTS = 1024
@@ -65,7 +66,7 @@ def similar_documents(
 
     has_words = F.col("n_shingles") > 0
     n_links = F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))
-    return members.join(summary, "digest").select(
+    return lookup_join(members, summary, "digest", spread_by=["doc_id"]).select(
         "doc_id",
         "n_shingles",
         F.when(has_words, F.coalesce("root", "node")).otherwise(F.col("doc_id")).alias("component_id"),

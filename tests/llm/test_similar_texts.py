@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill.llm import queries
 from reelmill.llm.arrays import whole_groups
@@ -123,3 +125,12 @@ def test_components_of_a_chain_a_star_and_odd_edges(spark, find):
     edges = spark.createDataFrame([*links, (None, 1)], "a bigint, b bigint")
     wanted = smallest_reachable({node for link in links for node in link}, links)
     assert rows_of(find(edges)) == sorted((node, root) for node, root in wanted.items() if node != root)
+
+
+def test_the_copies_of_one_text_are_spread_over_the_tasks(strained):
+    rows = [(i, "the same few words" if i % 10 else f"text number {i}") for i in range(3000)]
+    found = similar_documents(documents(strained, rows))
+    placed = rows_of(found.withColumn("task", F.spark_partition_id()), "component_id", "n_links", "task")
+    of_copies = Counter(task for component, n_links, task in placed if (component, n_links) == (1, 2699))
+    assert of_copies.total() == 2700
+    assert max(of_copies.values()) < 0.7 * 2700
