@@ -5,33 +5,42 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 
-from reelmill.llm.arrays import find, offsets_of, run_numbers, run_offsets, run_sums, text_slices
+from reelmill.llm.arrays import as_bytes, find, offsets_of, run_numbers, run_offsets, run_sums, text_slices
 from reelmill.llm.corpus import all_texts
-from reelmill.llm.vocabulary import Memo, SharedTokenizer, load_tokenizer, split_chunks
+from reelmill.llm.vocabulary import Memo, SharedDefinition, SharedTokenizer, load_tokenizer, split_chunks
 
 _NO_RANK = np.iinfo(np.int32).max
 # Byte-level vocabularies spell each byte as one character below this code point.
 _ALPHABET_SIZE = 512
+# A word with the spaces before it, which sentencepiece writes as U+2581.
+_SPACED_WORD = re.compile("\u2581*[^\u2581]+|\u2581+")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row ``(doc_id, n_bytes, n_tokens)`` per row of ``docs``, without a shuffle.
 
-    ``tokenizer_file`` is a byte-level BPE in the JSON format of ``tokenizers``. The counts are those
-    of that library without added begin or end tokens; a special string within a text is one token.
+    ``tokenizer_file`` is a byte-level BPE in the JSON format of ``tokenizers``, or the ``.model`` file of
+    a ``sentencepiece`` BPE with byte fallback. The counts are those of the library without added begin
+    or end tokens. A special string within a text is one token to the first, and plain text to the second.
+
     Null and empty texts have no tokens, and a text of any length is counted whole. Repeated rows and
     rows without a ``doc_id`` are counted like all others.
     """
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
+    if tokenizer_file.endswith(".model"):
+        kind, tokenizer = PieceCounter, SharedDefinition(docs.sparkSession, Path(tokenizer_file).read_bytes())
+    else:
+        kind, tokenizer = TokenCounter, SharedTokenizer(docs.sparkSession, tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = tokenizer.in_task(TokenCounter)
+        counter = tokenizer.in_task(kind)
         for batch in text_slices(batches):
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             n_tokens = counter.count(batch["text"])
@@ -75,9 +84,8 @@ class MergeTable:
             survivors[active[finished]] = sizes[finished] - 1
             active = active[~finished]
 
-            wanted = np.repeat(lowest, sizes)
-            stays = wanted != _NO_RANK
-            merging = _without_overlaps(np.flatnonzero(stays & (ranks == wanted)))
+            stays = np.repeat(~finished, sizes)
+            merging = self._merging(ranks, lowest, sizes)
             symbols[merging] = self._merged[ranks[merging]]
             stays[merging + 1] = False
             merged = np.cumsum(stays)[merging] - 1
@@ -86,6 +94,40 @@ class MergeTable:
             ranks[touched] = self._rank(symbols[touched], symbols[touched + 1])
         return survivors
 
+    def _merging(self, ranks: np.ndarray, lowest: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The places of the pairs that merge in this step, given each sequence's lowest rank."""
+        wanted = np.where(lowest == _NO_RANK, -1, lowest)
+        return _without_overlaps(np.flatnonzero(ranks == np.repeat(wanted, sizes)))
+
+
+class PieceMergeTable(MergeTable):
+    """Merges by the score of the piece that a pair makes; of equal scores the leftmost goes first.
+
+    Some pieces can merge again before their equals further right have had their turn. A step ends at
+    the first of those, so a long run of them, such as of spaces, takes a step per symbol.
+    """
+
+    def __init__(self, scores: dict[str, float]) -> None:
+        pieces = sorted(scores, key=scores.get, reverse=True)
+        halves = ([piece[:cut], piece[cut:]] for piece in pieces for cut in range(1, len(piece)))
+        merges = [pair for pair in halves if pair[0] in scores and pair[1] in scores]
+        # The empty piece stands for every unknown character, and merges with nothing.
+        self.symbols = {piece: number for number, piece in enumerate(["", *pieces])}
+        super().__init__(self.symbols, merges)
+        costs = np.array([-scores[left + right] for left, right in merges])
+        self._last_tied = np.searchsorted(costs, costs, side="right") - 1
+        first_use = {half: rank for rank in reversed(range(len(merges))) for half in merges[rank]}
+        next_use = np.array([first_use.get(left + right, _NO_RANK) for left, right in merges])
+        self._overtakes = next_use <= self._last_tied
+
+    def _merging(self, ranks: np.ndarray, lowest: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        wanted = np.where(lowest == _NO_RANK, -1, self._last_tied.take(lowest, mode="clip"))
+        places = _without_overlaps(np.flatnonzero(ranks <= np.repeat(wanted, sizes)))
+        owners = np.searchsorted(np.cumsum(sizes), places, side="right")
+        overtakes = self._overtakes[ranks[places]]
+        n_before = np.cumsum(overtakes) - overtakes
+        return places[n_before == n_before[np.searchsorted(owners, owners)]]
+
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """In a run such as ``aaaaa`` neighbouring pairs overlap; every other one merges, from the left."""
@@ -136,3 +178,34 @@ class TokenCounter:
         symbols[last] = self._final[points[last]]
         counts = self._table.surviving_symbols(symbols, lengths)
         return pa.array(run_sums(counts, np.array(ends)) + np.array(n_specials, np.int64))
+
+
+class PieceCounter:
+    """Counts ``sentencepiece`` tokens with a ``PieceMergeTable``. The library only normalises."""
+
+    def __init__(self, definition: bytes) -> None:
+        model = SentencePieceProcessor(model_proto=definition)
+        ids, reserved = range(model.get_piece_size()), (model.is_byte, model.is_control, model.is_unknown)
+        scores = {model.id_to_piece(i): model.get_score(i) for i in ids if not any(of(i) for of in reserved)}
+        self._table, self._normalize = PieceMergeTable(scores), model.normalize
+        self._counts_of = Memo(self._count_words)
+        # Unigram models, user-defined symbols and pieces that span words all show in the model's own pieces.
+        probes = [piece.replace("\u2581", " ") for piece in scores]
+        wanted = [len(model.encode(probe)) for probe in probes]
+        if not any(map(model.is_byte, ids)) or self.count(pa.array(probes)).tolist() != wanted:
+            raise ValueError("Only plain BPE models with byte fallback can be counted")
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        words = [_SPACED_WORD.findall(self._normalize(t.decode(errors="replace"))) for t in as_bytes(texts)]
+        coded = pa.array([word for each in words for word in each], pa.binary()).dictionary_encode()
+        counts = self._counts_of(coded.dictionary).to_numpy()
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        return run_sums(counts[coded.indices.to_numpy()], offsets_of(lengths))
+
+    def _count_words(self, words: list[str]) -> pa.Array:
+        letters, lengths = "".join(words), np.fromiter(map(len, words), np.int64, len(words))
+        symbols = np.array([self._table.symbols.get(letter, 0) for letter in letters], np.int64)
+        n_bytes = np.array([len(letter.encode()) for letter in letters], np.int64)
+        spelled_out = run_sums(np.where(symbols == 0, n_bytes - 1, 0), offsets_of(lengths))
+        return pa.array(self._table.surviving_symbols(symbols, lengths) + spelled_out)

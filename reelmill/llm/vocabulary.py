@@ -116,17 +116,10 @@ class Encoder:
         return ids, byte_offsets[offsets_of(np.diff(chunks.offsets) + 1)] // ids.itemsize
 
 
-class SharedTokenizer:
-    """A ``tokenizers`` JSON file that is read once and sent to the executors (a few MB)."""
+class SharedDefinition:
+    """The content of a tokenizer file, sent to the executors once (a few MB)."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = load_tokenizer(definition)
-        probe = _PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        whole = tokenizer.encode(probe, add_special_tokens=False).ids
-        if Encoder(definition).encode(pa.array([probe]), 0)[0][:-1].tolist() != whole:
-            raise ValueError(f"The tokenizer {path} joins words with what follows them")
-        self.vocabulary_size: int = tokenizer.get_vocab_size()
+    def __init__(self, spark: SparkSession, definition: str | bytes) -> None:
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def in_task(self, kind: type) -> Any:
@@ -135,3 +128,17 @@ class SharedTokenizer:
         if kind.__name__ not in shared:
             shared[kind.__name__] = kind(shared["definition"])
         return shared[kind.__name__]
+
+
+class SharedTokenizer(SharedDefinition):
+    """A ``tokenizers`` JSON file whose ids can be found chunk by chunk."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        definition = Path(path).read_text(encoding="utf-8")
+        tokenizer = load_tokenizer(definition)
+        probe = _PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        whole = tokenizer.encode(probe, add_special_tokens=False).ids
+        if Encoder(definition).encode(pa.array([probe]), 0)[0][:-1].tolist() != whole:
+            raise ValueError(f"The tokenizer {path} joins words with what follows them")
+        self.vocabulary_size: int = tokenizer.get_vocab_size()
+        super().__init__(spark, definition)

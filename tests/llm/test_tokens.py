@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reelmill.llm import queries
@@ -26,13 +27,14 @@ from reelmill.llm.packing import (
     fill_windows,
     pack_documents,
 )
-from reelmill.llm.token_counts import MergeTable, TokenCounter, count_tokens
+from reelmill.llm.token_counts import MergeTable, PieceCounter, TokenCounter, count_tokens
 from reelmill.llm.token_files import TokenShard, read_token_files, write_token_files
 from reelmill.llm.vocabulary import Encoder, tokenizer_path
 from tests.compare import plan_of, rows_of
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 BYTES, WORDS = map(tokenizer_path, (queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER))
+PIECES = tokenizer_path("piece_bpe_32k.model")
 PARTS = [*" \n\t\r\u00a0\u2003\u3000\u0085\x1c'aA1.,!$é×\u0301Σİ東", "'s", "ll", "the", "<|endoftext|>"]
 
 
@@ -99,6 +101,27 @@ def test_the_sample_is_counted_as_the_library_counts(spark, sample_dir, sample_t
     assert rows_of(queries.token_counts(spark, sample_dir)) == wanted
 
 
+def test_pieces_are_counted_as_sentencepiece_counts_them(sample_texts):
+    library, counter = SentencePieceProcessor(model_file=PIECES), PieceCounter(Path(PIECES).read_bytes())
+    parts = st.sampled_from([*PARTS, *"\u2581=-*🦩", "<s>", "<0x41>", " " * 15, "an", "ana"])
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.lists(parts, max_size=30).map("".join) | st.text() | st.text("an ."), max_size=4))
+    def agree(texts):
+        assert counter.count(pa.array(texts, pa.string())).tolist() == [len(library.encode(t)) for t in texts]
+
+    agree()
+    texts = [*sample_texts.values(), *(mark * n for mark in " =-.a0*" for n in range(70))]
+    assert counter.count(pa.array(texts)).tolist() == list(map(len, library.encode(texts)))
+
+
+def test_odd_rows_are_counted_with_a_sentencepiece_model(spark):
+    rows, library = [*enumerate(ODD_TEXTS), (3, "a"), (None, "<s>")], SentencePieceProcessor(PIECES)
+    wanted = [(i, len((text or "").encode()), len(library.encode(text or ""))) for i, text in rows]
+    assert Counter(rows_of(count_tokens(documents(spark, rows), PIECES))) == Counter(wanted)
+    assert count_tokens(documents(spark, []), PIECES).count() == 0
+
+
 def test_long_windows_are_filled_from_shorter_tiers_and_the_rest_keeps_its_tier():
     windows = list(fill_windows([22, 5, 4, 3, 3, 2, 1], (4, 8)))
     assert windows == [
