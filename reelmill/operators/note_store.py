@@ -77,7 +77,7 @@ class NoteStore:
         """Add the calls, and commit as one version the notes that all calls so far lead to."""
         self._log.upsert(calls.withColumn("landing", F.lit(self._log.version + 1)))
         applied, last_id = self.table.properties["landing"], self.table.properties["last_id"]
-        redone, first = self._log.read(), None
+        redone, existing = self._log.read(), self.table.read().select("id")
         if applied:
             is_new = F.col("landing") > applied
             offered = self._log.read(where=is_new).agg(F.min("call_id")).first()[0]
@@ -86,8 +86,8 @@ class NoteStore:
             first = since.where(is_new).agg(F.min("call_id")).first()[0]
             redone = self._log.read(where=F.col("call_id") >= F.lit(first))
             last_id -= valid_creates(redone.where(~is_new)).count()
+            existing = self._ids_before(first, last_id, redone)
 
-        existing = self._ids_before(first, last_id, redone)
         outcomes, last_id = replay_calls(existing, last_id, redone.drop("landing"))
         version = self.table.version + 1
         written = write_table(outcomes, storage.child(self._journal, f"version={version}"))
