@@ -1,8 +1,9 @@
 """Operators that turn a crawl into training data for a language model.
 
 They read the columns that their docstrings name (``doc_id``, ``text``, ``lang``, ``source``;
-``vec_id``, ``embedding``; ``page_id``, ``url``, ``html``) and ignore all others, whatever those are
-called. A null text counts as an empty one. Empty input gives an empty result with the usual columns.
+``vec_id``, ``embedding``; ``page_id``, ``url``, ``html``; ``conv_id``, ``turn``, ``role``) and ignore all
+others, whatever those are called. A document's null text counts as an empty one. Empty input gives an
+empty result with the usual columns.
 
 ``queries`` applies each operator to a folder of tables. Nothing else in the library imports this package.
 """
