@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.llm.corpus import text
 from reelmill.llm.embedding_dedup import near_duplicate_vectors
 from reelmill.llm.jaccard_join import similar_documents
 from reelmill.llm.mixing import Recipe, mix_sources
 from reelmill.llm.packing import pack_documents
 from reelmill.llm.quality import judge_quality
+from reelmill.llm.sharding import shard_documents
 from reelmill.llm.tables import read_table
 from reelmill.llm.token_counts import count_tokens
 from reelmill.llm.token_files import read_token_files, write_token_files
@@ -27,6 +29,7 @@ from reelmill.sources.storage import output_folder
 BYTE_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 2
 TOKEN_LIMIT = 512
+N_SHARDS, SHARD_SEED = 8, 42
 
 URL_RULES = (
     (ALLOW, "org", "/"),
@@ -124,3 +127,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's group of near duplicates at a cosine of 0.95, and the one of it that is kept."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards with equal numbers of rows and the same mixture of sources."""
+    return shard_documents(read_table(spark, data_dir, "documents"), N_SHARDS, SHARD_SEED).select(
+        "doc_id",
+        (F.octet_length(text()).cast("long") + 1).alias("size"),
+        F.crc32(text().cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
