@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from itertools import groupby, pairwise
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(waiting)
 
 
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
+    """Each value of a key by which the batches are sorted, with its rows as a stream of batches."""
+    runs = (
+        batch[start:stop] for batch in batches for start, stop in pairwise(run_offsets(batch[key].to_numpy()))
+    )
+    return groupby(runs, lambda run: run[key][0].as_py())
+
+
 class Words(NamedTuple):
     """The words of some texts: the distinct ones, each occurrence's index in them, each text's run."""
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.memory import in_small_batches
 from reelmill.sources.storage import materialize
 
 # At most this many ids, with a few narrow columns, are broadcast: some 100 MB as a hash table.
@@ -21,7 +20,7 @@ def text() -> Column:
 
 def all_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id``, ``text`` and the given columns, ready to be handed to Python."""
-    return in_small_batches(docs).select(F.col("doc_id").cast("long"), text().alias("text"), *more)
+    return docs.select(F.col("doc_id").cast("long"), text().alias("text"), *more)
 
 
 def named_texts(docs: DataFrame, *more: Column | str) -> DataFrame:

@@ -1,24 +1,23 @@
-"""An interpolated modified Kneser-Ney model of word pairs, whose counts are sharded over the cluster.
+"""An interpolated modified Kneser-Ney n-gram model, whose counts are sharded over the cluster.
 
 With the three discounts D of Chen and Goodman ("An Empirical Study of Smoothing Techniques for Language
-Modeling", 1998), and mass(v) the sum of all discounts taken from the pairs that start with v:
+Modeling", 1998), mass(h) the sum of the discounts taken after the context h, and h' its shorter context:
 
-    P(w | v) = (c(v w) - D + mass(v) P(w)) / c(v)
+    P(w | h) = (c(h w) - D + mass(h) P(w | h')) / total(h)
 
-P(w) counts the different words that w follows, discounted in the same way and interpolated with the
-uniform distribution. The cost -log P(w | v) has one part that depends on v and w separately, and is
-summed where the text lies. From that a gain is taken off for each pair that the model has seen. The
-gains come from a join of the documents' pairs with the shards of counts.
+The longest n-grams count their occurrences, and the shorter ones the different words that precede them.
+Single words are interpolated with the uniform distribution.
 
-Words are hashed into 2**22 buckets. That bounds the tables per word, which are broadcast (at most
-64 MB). The counts of pairs are unbounded and unpruned, and no task holds more than one shard of them.
+N-grams of every length are spread over the shards by their keys, and none is pruned. A task adds up what it
+has for a key before it sends it, so no frequent word floods a shard. Nothing is broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,50 +26,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
-from reelmill.llm import packed_counts as packed
-from reelmill.llm.arrays import (
-    find,
-    hash_strings,
-    run_numbers,
-    run_offsets,
-    run_sums,
-    scramble,
-    split_words,
-    text_slices,
-)
-from reelmill.llm.corpus import named_texts, sample_texts, text_bytes
-from reelmill.llm.memory import give_back_memory, in_small_batches, learn_from_sample
-from reelmill.llm.packed_counts import Counts
-from reelmill.operators.joins import is_scan
-from reelmill.sources.storage import materialize
-
-WORD_BITS = 22
-N_WORDS = 1 << WORD_BITS
-SHARD_BYTES = 64 << 20
-LEAST_SHARDS = 16
-HOT_PAIRS = 1 << 17
-LANE_BYTES = 256 << 20
-
-_START = 0
-_ROW_BITS = 16
-# Costs are summed as whole multiples of this, so that the order of the sums cannot change a result.
-_NAT = 4096
+from reelmill.llm.arrays import binary_column, find, raw_bytes, run_offsets, sorted_groups
+from reelmill.llm.corpus import all_texts, named_texts
+from reelmill.llm.memory import shuffles_removed
+from reelmill.llm.ngrams import FINGERPRINT_BYTES, KeySpace, WordSlice, count_words, word_slices
+from reelmill.llm.packed_counts import from_cells, single_rows, sums_by_key, to_cells
+from reelmill.sources.storage import materialize, scratch_scope
+
+ORDER = 3
+# The uniform distribution covers this many words besides those that the model has seen.
+UNSEEN_WORDS = 1 << 22
+SHARD_WORDS = 1 << 19
+LANE_WORDS = 1 << 22
+PASSES = 3
+
+# Discounts are whole multiples of one over this, so that the order of their sums cannot change a result.
+_UNIT = 1 << 16
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_MESSAGES = pa.schema(
-    {"shard": pa.int64(), "part": pa.int64(), "keys": pa.binary(), "counts": pa.list_(pa.binary())}
-    | {"pairs": pa.binary(), "owners": pa.binary()}
+_KEYS_BEFORE_ADDING = 1 << 19
+_LISTED, _CONTINUED, _FOLLOWED = range(3)
+_CELLS = ("keys", "contexts", "suffixes", "counts", "totals", "masses")
+_MESSAGES = "shard bigint, kind bigint, " + ", ".join(f"{name} binary" for name in _CELLS)
+_COUNTS = "shard bigint, n_by_count array<bigint>, total bigint, " + ", ".join(
+    f"{n} binary" for n in _CELLS[1:]
 )
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word a key of it and the word before, or the start of the text; and the texts' offsets."""
-    words = split_words(texts)
-    buckets = (hash_strings(words.distinct) % np.uint64(N_WORDS - 1) + 1).astype(np.int64)[words.index]
-    before = np.concatenate([[_START], buckets])
-    before[words.offsets] = _START
-    return before[:-1] << WORD_BITS | buckets, words.offsets
-
-
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """What is taken from a count of 0, 1, 2 and more, given how many counts are 1, 2, 3 and 4."""
     if counts_of_counts.all():
@@ -82,208 +63,262 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array([0, *_FALLBACK_DISCOUNTS])
 
 
-class WordTable(NamedTuple):
-    """What the model knows about single words. Words that it does not list have ``unseen_chance``."""
+class _Summary(NamedTuple):
+    """Of the n-grams of one length: how many have a count of 0 to 4 and more, and their counts' total."""
 
-    words: np.ndarray
-    chance: np.ndarray
-    mass: np.ndarray
-    backoff: np.ndarray
-    unseen_chance: float
-    pair_discounts: np.ndarray
+    n_by_count: np.ndarray
+    total: int
 
     @classmethod
-    def of(cls, statistics: Counts) -> WordTable:
-        """Estimate from the sums of ``_word_statistics``."""
-        n_preceding, total, n_following, *by_count = statistics.columns
-        pair_discounts = discounts(np.array([column.sum() for column in by_count]))
-        once, twice = by_count[:2]
-        mass = pair_discounts[1:] @ np.array([once, twice, n_following - once - twice])
-        backoff = np.where(total > 0, mass / np.maximum(total, 1), 1)
-
-        word_discounts = discounts(np.bincount(np.minimum(n_preceding, 5), minlength=6)[1:5])
-        taken = word_discounts[np.minimum(n_preceding, 3)]
-        n_pairs = max(n_preceding.sum(), 1)
-        unseen_chance = (taken.sum() or 1) / n_pairs / (N_WORDS - 1)
-        chance = (n_preceding - taken) / n_pairs + unseen_chance
-        columns = (column.astype(np.float32) for column in (chance, mass, backoff))
-        return cls(statistics.keys.astype(np.int32), *columns, unseen_chance, pair_discounts)
-
-
-class _Costs:
-    """A ``WordTable`` spread out for lookups within a task."""
-
-    def __init__(self, table: WordTable) -> None:
-        self._discounts = table.pair_discounts
-        self._slot = np.zeros(N_WORDS, np.int32)
-        self._slot[table.words] = np.arange(1, len(table.words) + 1)
-        self._chance = np.concatenate([[table.unseen_chance], table.chance])
-        self._mass = np.concatenate([[0], table.mass])
-        self._word_cost = _in_steps(-np.log(self._chance))
-        self._backoff_cost = _in_steps(-np.log(np.concatenate([[1], table.backoff])))
+    def of(cls, counts: DataFrame) -> _Summary:
+        sums = counts.agg(*(F.sum(F.col("n_by_count")[count]) for count in range(6)), F.sum("total"))
+        *n_by_count, total = (value or 0 for value in sums.first())
+        return cls(np.array(n_by_count), total)
 
-    def _slots(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._slot[pairs >> WORD_BITS], self._slot[pairs & (N_WORDS - 1)]
+    def taken(self, counts: np.ndarray) -> np.ndarray:
+        """The discount of each count, in units."""
+        return np.ceil(_UNIT * discounts(self.n_by_count[1:5])).astype(np.int64)[np.minimum(counts, 3)]
 
-    def if_unseen(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What each pair costs if the model has not seen it, and whether it may have."""
-        first, second = self._slots(pairs)
-        return self._backoff_cost[first] + self._word_cost[second], (first > 0) & (second > 0)
 
-    def gains(self, seen: Counts) -> np.ndarray:
-        """By how much the cost of each seen pair is lower than that."""
-        (first, second), (counts,) = self._slots(seen.keys), seen.columns
-        discounted = counts - self._discounts[np.minimum(counts, 3)]
-        return _in_steps(np.log1p(discounted / (self._mass[first] * self._chance[second])))
+class Estimator(NamedTuple):
+    """What a task needs to know besides the counts. A word's discounted count has ``word_share`` each."""
 
+    space: KeySpace
+    order: int
+    number_repeats: bool
+    word_share: float = 0.0
+    uniform_chance: float = 1 / UNSEEN_WORDS
 
-def _in_steps(nats: np.ndarray) -> np.ndarray:
-    return np.rint(nats * _NAT).astype(np.int32)
-
-
-def _shard_of(pairs: np.ndarray, n_shards: int) -> np.ndarray:
-    return (scramble(pairs.view(np.uint64)) % np.uint64(n_shards)).view(np.int64)
+    def keys(self, words: WordSlice) -> np.ndarray:
+        """The keys of the slice's n-grams, one row per length."""
+        return np.stack([keys for _, _, keys in words.ngrams(self.space, self.order, self.number_repeats)])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The shards of pair counts, as a table with one packed row each, and the table of words."""
+    """Per shard and length, a row of ``keys`` and their ``values``: discounted count, total and mass."""
 
     shards: DataFrame
-    n_shards: int
-    words: WordTable
+    estimator: Estimator
 
 
-def fit_language_model(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> LanguageModel:
-    """Count every word pair of every text, in one shard per ``shard_bytes`` of text.
+def fit_language_model(
+    docs: DataFrame, order: int = ORDER, number_repeats: bool = False, shard_words: int = SHARD_WORDS
+) -> LanguageModel:
+    """Count every n-gram of up to ``order`` words in every text, in one shard per ``shard_words``.
 
-    Words lie between ASCII white space, and keep their case and punctuation. Repeated texts count each
-    time. Without any text, all words are equally likely.
+    Words lie between ASCII white space, and keep their case and punctuation. For ``number_repeats``, see
+    ``WordSlice.ngrams``. Repeated texts count each time. Without any text, all words are equally likely.
     """
-    n_shards = max(LEAST_SHARDS, math.ceil(text_bytes(docs) / shard_bytes))
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            pairs, counts = np.unique(word_pairs(batch["text"])[0], return_counts=True)
-            yield packed.to_batch(Counts(pairs, [counts]).rows(_shard_of(pairs, n_shards)))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in map(Counts.of_row, packed.rows_in(batches)):
-            statistics = _word_statistics(shard)
-            yield packed.to_batch(statistics.rows(statistics.keys * LEAST_SHARDS >> WORD_BITS))
-
-    counted = in_small_batches(docs).select("text").mapInArrow(count_pairs, packed.SCHEMA)
-    shards = materialize(packed.add_up(counted))
-    by_word = packed.add_up(shards.mapInArrow(count_words, packed.SCHEMA)).toArrow().to_batches()
-    nothing = _word_statistics(Counts(np.zeros(0, np.int64), [np.zeros(0, np.int64)]))
-    statistics = Counts.total([nothing, *map(Counts.of_row, packed.rows_in(by_word))])
-    return LanguageModel(shards, n_shards, WordTable.of(statistics))
-
-
-def _word_statistics(shard: Counts) -> Counts:
-    """Per word: its different predecessors; its pairs' total and number; how many occur 1, 2, 3, 4 times."""
-    (counts,) = shard.columns
-    runs = run_offsets(shard.keys >> WORD_BITS)
-    as_first = [run_sums(counts, runs), np.diff(runs), *(run_sums(counts == n, runs) for n in range(1, 5))]
-    seconds, n_preceding = np.unique(shard.keys & (N_WORDS - 1), return_counts=True)
-    return Counts.total(
-        [
-            Counts(shard.keys[runs[:-1]] >> WORD_BITS, [0 * as_first[0], *as_first]),
-            Counts(seconds, [n_preceding, *[0 * n_preceding] * len(as_first)]),
-        ]
-    )
-
-
-def perplexities(
-    docs: DataFrame, model: LanguageModel, hot_pairs: int = HOT_PAIRS, lane_bytes: int = LANE_BYTES
+    if order < 1:
+        raise ValueError("The order must be at least 1")
+    with scratch_scope(docs.sparkSession) as scope, shuffles_removed(docs.sparkSession):
+        slices = word_slices(all_texts(docs))
+        space = KeySpace(max(1, math.ceil(count_words(slices) / shard_words)))
+        estimator, from_longer, finished = Estimator(space, order, number_repeats), [], []
+        for length in range(order, 0, -1):
+            listed = slices.mapInArrow(partial(_list_ngrams, estimator, length), _MESSAGES)
+            messages = reduce(DataFrame.union, from_longer, listed)
+            in_order = messages.repartition("shard").sortWithinPartitions("shard", "kind")
+            counts = materialize(in_order.mapInArrow(partial(_add_up, space), _COUNTS))
+            summary = _Summary.of(counts)
+            from_longer = [counts.mapInArrow(partial(_tell_shorter, space, summary), _MESSAGES)]
+            entries = partial(_entries, space, summary)
+            finished.append(counts.mapInArrow(entries, "shard bigint, keys binary, values binary"))
+        shards = scope.keep(materialize(reduce(DataFrame.union, finished)))
+    if summary.total:
+        spare = summary.n_by_count @ summary.taken(np.arange(6)) / _UNIT / summary.total
+        uniform_chance = spare / (summary.n_by_count[1:].sum() + UNSEEN_WORDS)
+        estimator = estimator._replace(word_share=1 / summary.total, uniform_chance=uniform_chance)
+    return LanguageModel(shards, estimator)
+
+
+def _messages(space: KeySpace, kind: int, sorted_keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """The columns as one row for each shard that some of the keys belong to."""
+    shards, offsets = space.shards(sorted_keys)
+    cells = dict.fromkeys(_CELLS, pa.nulls(len(shards), pa.binary()))
+    cells |= {name: to_cells(values, offsets, space.width) for name, values in columns.items()}
+    return pa.record_batch({"shard": shards, "kind": np.full(len(shards), kind), **cells})
+
+
+def _list_ngrams(
+    estimator: Estimator, length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each slice's different n-grams of one length. Only the longest count their occurrences."""
+    space = estimator.space
+    for words in map(WordSlice.of_row, single_rows(batches)):
+        *_, (contexts, suffixes, keys) = words.ngrams(space, length, estimator.number_repeats)
+        occurs = np.full(len(keys), length == estimator.order)
+        occurs[words.starts] = False
+        one, counts = sums_by_key(keys, occurs)
+        yield _messages(
+            space, _LISTED, keys[one], contexts=contexts[one], suffixes=suffixes[one], counts=counts
+        )
+
+
+def _tell_shorter(
+    space: KeySpace, summary: _Summary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """An n-gram adds one to the count of its suffix, and its count and discount to its context."""
+    for row in single_rows(batches):
+        contexts, suffixes, counts = _ngrams_in(row, space)
+        one, n_preceding = sums_by_key(suffixes, counts > 0)
+        yield _messages(space, _CONTINUED, suffixes[one], keys=suffixes[one], counts=n_preceding)
+        one, totals, masses = sums_by_key(contexts, counts, summary.taken(counts))
+        yield _messages(space, _FOLLOWED, contexts[one], keys=contexts[one], totals=totals, masses=masses)
+
+
+def _ngrams_in(rows: pa.RecordBatch, space: KeySpace) -> list[np.ndarray]:
+    return [from_cells(rows[name], space.width) for name in ("contexts", "suffixes", "counts")]
+
+
+def _different_ngrams(listed: Iterable[pa.RecordBatch], space: KeySpace) -> list[np.ndarray]:
+    """Contexts, suffixes and summed counts in the order of their keys. Little more is held at a time."""
+
+    def merged() -> list[np.ndarray]:
+        contexts, suffixes, counts = map(np.concatenate, zip(*waiting))
+        waiting.clear()
+        one, counts = sums_by_key(space.of_ngrams(contexts, suffixes), counts)
+        return [contexts[one], suffixes[one], counts]
+
+    waiting, n_new = [], 0
+    for batch in listed:
+        waiting.append(_ngrams_in(batch, space))
+        n_new += len(waiting[-1][0])
+        if n_new > max(_KEYS_BEFORE_ADDING, len(waiting[0][0])):
+            waiting, n_new = [merged()], 0
+    return merged()
+
+
+def _add_up(space: KeySpace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shard: the n-grams that were listed, with what the longer ones had for them."""
+    for shard, messages in sorted_groups(batches, "shard"):
+        kinds = sorted_groups(messages, "kind")
+        contexts, suffixes, counts = _different_ngrams(next(kinds)[1], space)
+        keys = space.of_ngrams(contexts, suffixes)
+        sums = {"counts": counts, "totals": np.zeros_like(counts), "masses": np.zeros_like(counts)}
+        for batch in (batch for _, of_kind in kinds for batch in of_kind):
+            places = np.searchsorted(keys, from_cells(batch["keys"], space.width))
+            for name in (name for name in sums if not batch[name].null_count):
+                np.add.at(sums[name], places, from_cells(batch[name], space.width))
+        about = {"n_by_count": [np.bincount(np.minimum(counts, 5), minlength=6)], "total": [counts.sum()]}
+        columns = {"contexts": contexts, "suffixes": suffixes, **sums}
+        cells = {name: to_cells(values, [0, len(keys)], space.width) for name, values in columns.items()}
+        yield pa.record_batch({"shard": [shard], **about, **cells})
+
+
+def _entries(
+    space: KeySpace, summary: _Summary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in single_rows(batches):
+        contexts, suffixes, counts = _ngrams_in(row, space)
+        totals, masses = (from_cells(row[name], space.width) for name in ("totals", "masses"))
+        values = np.stack([counts - summary.taken(counts) / _UNIT, totals, masses / _UNIT], 1, dtype="<f4")
+        keys = to_cells(space.of_ngrams(contexts, suffixes), [0, len(counts)], FINGERPRINT_BYTES)
+        whole = np.array([0, values.size])
+        yield pa.record_batch(
+            {"shard": row["shard"], "keys": keys, "values": binary_column(values.ravel(), whole)}
+        )
+
+
+def text_costs(
+    docs: DataFrame, model: LanguageModel, passes: int = PASSES, lane_words: int = LANE_WORDS
 ) -> DataFrame:
-    """One row ``(doc_id, n_words, perplexity)`` per id; the perplexity is null if there are no words.
-
-    Each task sends its documents' pairs to the shards that would hold them, and the shards answer with
-    a sum per document. The ``hot_pairs`` most frequent pairs of a sample are looked up beforehand and
-    scored in place, so that no shard is flooded. A shard that would answer for more than ``lane_bytes`` of
-    text is copied into several lanes, so that a small model can serve a large corpus. Neither has any
-    effect on the result.
+    """``(doc_id, n_words, cost)`` for each row with an id; the cost is minus the log of the text's chance.
 
-    Rows without a ``doc_id`` take no part. Rows with the same one are scored as one document.
+    Each slice of text sends its different n-grams to the shards that would hold them, and interpolates
+    the counts that come back. The slices take turns in several ``passes``, so that only a part of that
+    join needs scratch space at a time. A shard that would answer for more than ``lane_words`` is copied
+    into several lanes, so that a small model can serve a large corpus. Neither affects the result.
     """
-    texts, n_shards = named_texts(docs), model.n_shards
-    hot, hot_gains = _hot_pairs(texts, model, hot_pairs)
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(model.words), hot, hot_gains))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, hot, hot_gains = shared.value
-        costs = _Costs(WordTable(*words))
-        for batch in text_slices(batches):
-            doc_ids, (pairs, offsets) = batch["doc_id"].to_numpy(), word_pairs(batch["text"])
-            cost, may_be_seen = costs.if_unseen(pairs)
-            postings = np.sort((pairs << _ROW_BITS | run_numbers(offsets))[may_be_seen])
-            pairs, owners = postings >> _ROW_BITS, (postings % (1 << _ROW_BITS)).astype(np.uint16)
-            is_hot, places = find(hot, pairs)
-            gain = np.bincount(owners[is_hot], hot_gains[places], len(batch)).astype(np.int64)
-            pairs, owners, part = pairs[~is_hot], owners[~is_hot], int(doc_ids[0])
-
-            own_sums = Counts(doc_ids, [np.diff(offsets), run_sums(cost, offsets), gain])
-            messages = [{"shard": part % n_shards, **own_sums.row(part)}]
-            for shard, places in packed.by_part(_shard_of(pairs, n_shards)):
-                asking, owner = np.unique(owners[places], return_inverse=True)
-                question = {"pairs": packed.pack_steps(pairs[places]), "owners": packed.pack(owner)}
-                messages.append({"shard": shard, **Counts(doc_ids[asking], []).row(part), **question})
-            yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        give_back_memory()
-        costs, held = _Costs(WordTable(*shared.value[0])), None
-        for row in packed.rows_in(batches):
-            if row["part"] is None:
-                held, seen = row["shard"], Counts.of_row(row)
-                gains = costs.gains(seen)
-            elif row["pairs"] is None:
-                yield packed.to_batch([row])
-            elif row["shard"] == held:
-                doc_ids = packed.unpack_steps(row["keys"])
-                found, places = find(seen.keys, packed.unpack_steps(row["pairs"]))
-                gain = np.bincount(packed.unpack(row["owners"])[found], gains[places], len(doc_ids))
-                sums = Counts(doc_ids, [0 * doc_ids, 0 * doc_ids, gain.astype(np.int64)])
-                yield packed.to_batch([sums.take(gain > 0).row(row["part"])])
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, (n_words, cost, gain) = packed.sum_of(batches)
-        yield pa.record_batch({"doc_id": doc_ids, "n_words": n_words, "cost": cost - gain})
-
-    # A task that is run again must cut the same slices, or its messages would not match its earlier ones.
-    repeatable = texts if is_scan(texts) else texts.sortWithinPartitions("doc_id", "text")
-    questions = repeatable.mapInArrow(ask, f"shard bigint, {packed.SCHEMA}, pairs binary, owners binary")
-    n_lanes = max(1, math.ceil(text_bytes(texts) / n_shards / lane_bytes))
-    each_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
-    counts = model.shards.withColumnRenamed("part", "shard").withColumn("lane", each_lane)
-    questions = questions.withColumn("lane", hash_bucket(n_lanes, "part"))
-    met = questions.unionByName(counts, allowMissingColumns=True)
-    # A shard's counts have no part, so they come before the questions to it.
-    in_order = met.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "part")
-    answers = in_order.mapInArrow(answer, packed.SCHEMA)
-    sums = answers.groupBy("part").applyInArrow(settle, "doc_id bigint, n_words bigint, cost bigint")
-    perplexity = F.exp(F.try_divide(F.sum("cost") / _NAT, F.sum("n_words")))
-    return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), perplexity.alias("perplexity"))
-
-
-def _hot_pairs(texts: DataFrame, model: LanguageModel, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``most`` pairs that are frequent in the texts, in ascending order, and their gains."""
-
-    def most_frequent(sample: pa.Table) -> np.ndarray:
-        pairs, counts = np.unique(word_pairs(sample["text"].combine_chunks())[0], return_counts=True)
-        repeated = np.flatnonzero(counts > 1)
-        return np.sort(pairs[repeated[np.argsort(-counts[repeated], kind="stable")[:most]]])
-
-    hot = learn_from_sample(sample_texts(texts), most_frequent)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in map(Counts.of_row, packed.rows_in(batches)):
-            yield packed.to_batch([shard.take(find(shard.keys, hot)[1]).row(0)])
-
-    gains, costs = np.zeros(len(hot), np.int32), _Costs(model.words)
-    found = model.shards.mapInArrow(look_up, packed.SCHEMA).toArrow().to_batches()
-    for seen in map(Counts.of_row, packed.rows_in(found)):
-        gains[np.searchsorted(hot, seen.keys)] = costs.gains(seen)
-    give_back_memory()
-    return hot, gains
+    estimator, costs = model.estimator, []
+    with scratch_scope(docs.sparkSession) as scope, shuffles_removed(docs.sparkSession):
+        slices = word_slices(named_texts(docs))
+        n_words = count_words(slices)
+        passes = min(passes, n_words // lane_words + 1)
+        n_lanes = n_words // (passes * estimator.space.n_shards * lane_words) + 1
+        held = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        for number in range(passes):
+            own = slices.where(hash_bucket(passes, "slice", F.lit("pass")) == number)
+            asked = own.mapInArrow(partial(_ask, estimator), "shard bigint, slice bigint, keys binary")
+            asked = asked.withColumn("lane", hash_bucket(n_lanes, "slice"))
+            met = _after(held, asked, "shard", "lane")
+            answers = met.mapInArrow(_answer, "slice bigint, shard bigint, values binary")
+            returned = _after(own, answers, "slice")
+            settled = returned.mapInArrow(
+                partial(_settle, estimator), "doc_id bigint, n_words bigint, cost double"
+            )
+            costs.append(scope.keep(materialize(settled)))
+    return reduce(DataFrame.union, costs)
+
+
+def perplexities(costs: DataFrame) -> DataFrame:
+    """One row ``(doc_id, n_words, perplexity)`` per id of ``text_costs``; null if there are no words."""
+    perplexity = F.exp(F.try_divide(F.sum("cost"), F.sum("n_words")))
+    return costs.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), perplexity.alias("perplexity"))
+
+
+def _after(leading: DataFrame, following: DataFrame, *keys: str) -> DataFrame:
+    """Both tables by their keys; within each, the ``leading`` rows and then the others by shard."""
+    both = leading.withColumn("follows", F.lit(0)).unionByName(
+        following.withColumn("follows", F.lit(1)), True
+    )
+    return both.repartition(*keys).sortWithinPartitions(*keys, "follows", "shard")
+
+
+def _ask(estimator: Estimator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in single_rows(batches):
+        keys = np.sort(estimator.keys(WordSlice.of_row(row)), axis=None)
+        keys = keys[run_offsets(keys)[:-1]]
+        shards, offsets = estimator.space.shards(keys)
+        sender = pa.repeat(row["slice"][0], len(shards))
+        yield pa.record_batch(
+            {"shard": shards, "slice": sender, "keys": to_cells(keys, offsets, FINGERPRINT_BYTES)}
+        )
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The three values of each key that is asked for; zeros if the model does not have it."""
+    lanes = (lane for _, shard in sorted_groups(batches, "shard") for _, lane in sorted_groups(shard, "lane"))
+    for lane in lanes:
+        keys, values = np.zeros(0, np.int64), np.zeros((0, 3), "<f4")
+        for is_question, rows in sorted_groups(lane, "follows"):
+            if not is_question:
+                held = pa.concat_batches(list(rows))
+                keys, order = np.unique(from_cells(held["keys"], FINGERPRINT_BYTES), return_index=True)
+                values = _values_in(held)[order]
+                continue
+            for batch in rows:
+                found, places = find(keys, from_cells(batch["keys"], FINGERPRINT_BYTES))
+                answers = np.zeros((len(found), 3), "<f4")
+                answers[found] = values[places]
+                cells = binary_column(answers.ravel(), raw_bytes(batch["keys"])[1] // FINGERPRINT_BYTES * 3)
+                yield pa.record_batch({"slice": batch["slice"], "shard": batch["shard"], "values": cells})
+
+
+def _values_in(rows: pa.RecordBatch) -> np.ndarray:
+    return raw_bytes(rows["values"])[0].view("<f4").reshape(-1, 3)
+
+
+def _settle(estimator: Estimator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Interpolate from single words upwards. Shard after shard, the answers are in the order of the keys."""
+    for _, rows in sorted_groups(batches, "slice"):
+        rows = list(rows)
+        words, values = WordSlice.of_row(rows[0]), np.concatenate(list(map(_values_in, rows)))
+        rows.clear()
+        places, (discounted, totals, masses) = _dense_ranks(estimator.keys(words)), values.T
+        chances = discounted[places[0, 1:]] * np.float64(estimator.word_share) + estimator.uniform_chance
+        for contexts, ngrams in zip(places[:-1, :-1], places[1:, 1:]):
+            total = totals[contexts]
+            np.divide(discounted[ngrams] + masses[contexts] * chances, total, out=chances, where=total > 0)
+        chances = np.concatenate([[1], chances])
+        chances[words.starts] = 1
+        costs = np.add.reduceat(-np.log(chances), words.starts)
+        yield pa.record_batch({"doc_id": words.doc_ids, "n_words": np.diff(words.offsets), "cost": costs})
+
+
+def _dense_ranks(keys: np.ndarray) -> np.ndarray:
+    order, ranks = keys.argsort(axis=None), np.empty(keys.size, np.int32)
+    ascending = keys.ravel()[order]
+    ranks[order[0]], ranks[order[1:]] = 0, np.cumsum(ascending[1:] != ascending[:-1], dtype=np.int32)
+    return ranks.reshape(keys.shape)

@@ -1,4 +1,4 @@
-"""Keeping Python's memory small beside an executor's heap, and out of the submitting process."""
+"""Keeping Python's memory small beside an executor's heap, and scratch space small beside the corpus."""
 
 from __future__ import annotations
 
@@ -6,26 +6,40 @@ import ctypes
 import gc
 import pickle
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3_600_000
+# Spark copies a row several times on its way back, so a model returns in small ones.
+_PART_BYTES = 1 << 16
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The same rows, in a session that hands them to Python a few MB at a time.
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python a few MB at a time. A job does this once, when it starts.
 
     By default 10,000 documents would be copied several times on the way. A session that has chosen its
-    own ``spark.sql.execution.arrow.maxBytesPerBatch`` keeps it.
+    own ``spark.sql.execution.arrow.maxBytesPerBatch`` keeps it. The operators never change it.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return rows
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def give_back_memory() -> None:
@@ -36,7 +50,7 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def learn_from_sample(sample: DataFrame, learn: Callable[[pa.Table], Any]) -> Any:
+def learn_from_sample(sample: DataFrame, learn: Callable[[pa.Table], Any], order: Sequence[str] = ()) -> Any:
     """``learn(sample)``, run in one task. The sample must be bounded, and the result plain arrays."""
     schema = to_arrow_schema(sample.schema)
 
@@ -46,7 +60,9 @@ def learn_from_sample(sample: DataFrame, learn: Callable[[pa.Table], Any]) -> An
             learned = pickle.dumps(learn(pa.Table.from_batches(batches)))
             batches.clear()
             give_back_memory()
-            yield pa.record_batch({"learned": [learned]})
+            for start in range(0, len(learned), _PART_BYTES):
+                yield pa.record_batch({"learned": [learned[start : start + _PART_BYTES]]})
 
-    results = in_small_batches(sample).repartition(1).mapInArrow(run, "learned binary").collect()
-    return pickle.loads(results[0].learned) if results else learn(schema.empty_table())
+    gathered = sample.repartition(1).sortWithinPartitions(*order) if order else sample.repartition(1)
+    parts = gathered.mapInArrow(run, "learned binary").collect()
+    return pickle.loads(b"".join(part.learned for part in parts)) if parts else learn(schema.empty_table())

@@ -1,24 +1,40 @@
-"""Tables of counts that travel as a few compressed cells instead of one row per key.
+"""Columns of numbers that travel as one binary cell per shard instead of one row per number.
 
-A corpus has about as many n-grams as words. As rows they would take several times the size of the
-corpus in a shuffle; sorted, delta-coded and compressed they take three or four bytes each.
+A corpus has several times as many n-grams as words. As rows they would take many times the size of the
+corpus in a shuffle. Cells are cut from and joined into flat arrays without a loop, so a task's cost per
+number hardly depends on how many shards it writes to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
 
-from reelmill.llm.arrays import run_offsets
+from reelmill.llm.arrays import binary_column, raw_bytes, run_offsets
 
-SCHEMA = "part bigint, keys binary, counts array<binary>"
-_ARROW_SCHEMA = pa.schema({"part": pa.int64(), "keys": pa.binary(), "counts": pa.list_(pa.binary())})
-_KEYS_BEFORE_ADDING = 1 << 19
+
+def to_cells(values: np.ndarray, offsets: np.ndarray, width: int) -> pa.Array:
+    """Each run of the numbers as one cell, which keeps the lowest ``width`` bytes of each."""
+    low_bytes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width]
+    return binary_column(low_bytes.ravel(), np.asarray(offsets) * width)
+
+
+def from_cells(cells: pa.Array, width: int) -> np.ndarray:
+    """The numbers of all the cells in a row."""
+    low_bytes = raw_bytes(cells)[0].reshape(-1, width)
+    values = np.zeros((len(low_bytes), 8), np.uint8)
+    values[:, :width] = low_bytes
+    return values.view("<i8").ravel()
+
+
+def sums_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The place of one element with each key, in ascending order of the keys, and each column's sums."""
+    order = np.argsort(keys)
+    starts = run_offsets(keys[order])[:-1]
+    return order[starts], *(np.add.reduceat(column[order], starts, dtype=np.int64) for column in columns)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -52,74 +68,6 @@ def unpack_steps(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed))
 
 
-def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part that occurs, with the ascending places at which it does."""
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-    runs = run_offsets(parts[order])
-    for start, stop in zip(runs[:-1], runs[1:]):
-        yield int(parts[order[start]]), order[start:stop]
-
-
-class Counts(NamedTuple):
-    """Some keys, and one or more columns of counts for them."""
-
-    keys: np.ndarray
-    columns: Sequence[np.ndarray]
-
-    @classmethod
-    def of_row(cls, row: dict) -> Counts:
-        """Unpack one row of a table with the columns ``SCHEMA``."""
-        return cls(unpack_steps(row["keys"]), [unpack(column) for column in row["counts"]])
-
-    @classmethod
-    def total(cls, tables: Sequence[Counts]) -> Counts:
-        """The sums per key, in ascending order of the keys."""
-        keys = np.concatenate([table.keys for table in tables])
-        order = np.argsort(keys, kind="stable")
-        starts = run_offsets(keys[order])[:-1]
-        columns = (np.concatenate(pieces)[order] for pieces in zip(*(table.columns for table in tables)))
-        return cls(keys[order[starts]], [np.add.reduceat(column, starts) for column in columns])
-
-    def row(self, part: int) -> dict:
-        """The table as one row with the columns ``SCHEMA``."""
-        return {"part": part, "keys": pack_steps(self.keys), "counts": list(map(pack, self.columns))}
-
-    def rows(self, parts: np.ndarray) -> list[dict]:
-        """The table as one row for each of the parts that its keys are assigned to."""
-        return [self.take(places).row(part) for part, places in by_part(parts)]
-
-    def take(self, places: np.ndarray) -> Counts:
-        """Some of the keys, with their counts."""
-        return Counts(self.keys[places], [column[places] for column in self.columns])
-
-
-def to_batch(rows: list[dict]) -> pa.RecordBatch:
-    """Rows from ``Counts.row`` as a batch for Spark."""
-    return pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
-
-
-def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of the batches, converted one at a time because each may be large."""
-    for batch in batches:
-        for number in range(len(batch)):
-            yield from batch.slice(number, 1).to_pylist()
-
-
-def sum_of(batches: Iterable[pa.RecordBatch]) -> Counts:
-    """The sums of one or more tables. Little more than the sums is held at a time."""
-    waiting, n_new = [], 0
-    for table in map(Counts.of_row, rows_in(batches)):
-        waiting.append(table)
-        n_new += len(table.keys)
-        if n_new > max(_KEYS_BEFORE_ADDING, len(waiting[0].keys)):
-            waiting, n_new = [Counts.total(waiting)], 0
-    return Counts.total(waiting)
-
-
-def add_up(tables: DataFrame) -> DataFrame:
-    """One row per part, with the sums of all its tables."""
-
-    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield to_batch([sum_of(batches).row(key[0].as_py())])
-
-    return tables.groupBy("part").applyInArrow(add, SCHEMA)
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches one at a time, because each may be large."""
+    return (batch.slice(number, 1) for batch in batches for number in range(len(batch)))

@@ -2,67 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
 from reelmill.llm.corpus import by_id, named_texts
-from reelmill.llm.kneser_ney import fit_language_model, perplexities
+from reelmill.llm.kneser_ney import ORDER, fit_language_model, perplexities, text_costs
 from reelmill.operators.joins import lookup_join
-from reelmill.sources.storage import materialize
+from reelmill.sources.storage import materialize, release
 
-CALIBRATION_FOLDS = 5
-LEAST_CALIBRATION_DOCUMENTS = 30
+# The quantiles of all languages together weigh as much as this many documents of one language.
+POOLED_DOCUMENTS = 10
 # Tukey's fence for outliers that are "far out", in interquartile ranges above the upper quartile.
-_FENCE = 3.0
-_TYPICAL_WORDS = 8
+FENCE = 3.0
+TYPICAL_WORDS = 8
 
+_ALL = "all"
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+
+def judge_quality(
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, order: int = ORDER
+) -> DataFrame:
     """One row ``(doc_id, lang, n_words, perplexity, threshold, rejected)`` per document.
 
-    ``trusted`` lists the ``doc_id`` of documents that are known to be good. Four fifths of their texts
-    train the model. The others, which it has never seen, show what perplexity good text has in each
-    language: the threshold is their ``quantile``, or their far-out fence if that is higher. A document
-    above its language's threshold is rejected. As a few rare words say little, each document is judged
-    as if it had eight more words of median perplexity, which raises the threshold for very short ones.
+    ``trusted`` lists the ``doc_id`` of documents that are known to be good. All texts are dealt into two
+    halves, and each half is scored by a model of the trusted texts in the other. So no text meets a model
+    that has seen it, and all trusted ones show what perplexity good text has (see ``with_thresholds``).
+    A document above its threshold is rejected.
 
-    A language with fewer than 30 such documents takes the threshold of all languages together, and if
-    even those are too few, it has none. A null ``lang`` is a language of its own. A text that is null or
-    has no words has no perplexity and is rejected. Long texts are scored whole. Rows without a ``doc_id``
-    take no part, and rows with the same one are judged as one document, in the first of their languages.
+    A null ``lang`` is a language of its own. A text that is null or has no words has no perplexity and is
+    rejected; without any trusted words, only those are. Long texts are scored whole. Rows without a
+    ``doc_id`` take no part, and rows with the same one are judged as one document, in the first of their
+    languages.
     """
     texts = named_texts(docs, F.col("lang").cast("string"))
-    good = texts.join(by_id(trusted.select("doc_id").distinct()), "doc_id", "left_semi")
-    # Copies of a text fall into the same fold, or the thresholds would be too low.
-    calibrates = hash_bucket(CALIBRATION_FOLDS, "text") == 0
-    model = fit_language_model(good.where(~calibrates))
+    trusted_ids = by_id(trusted.select("doc_id").distinct())
+
+    def costs_of(half: int) -> DataFrame:
+        # Copies of a text fall into the same half.
+        is_scored = hash_bucket(2, "text") == half
+        examples = texts.where(~is_scored).join(trusted_ids, "doc_id", "left_semi")
+        model = fit_language_model(examples, order, number_repeats=True)
+        costs = text_costs(texts.where(is_scored), model)
+        release(model.shards)
+        return costs
 
     languages = texts.groupBy("doc_id").agg(F.min("lang").alias("lang"))
-    scored = perplexities(texts, model).join(languages, "doc_id")
-    scored = materialize(scored.withColumn("language", F.to_json(F.array("lang"))))
-    unseen = scored.join(good.where(calibrates).select("doc_id"), "doc_id", "left_semi")
-    thresholds = materialize(_thresholds(unseen.dropna(subset="perplexity"), quantile))
+    scored = materialize(perplexities(costs_of(0).union(costs_of(1))).join(languages, "doc_id"))
+    judged = with_thresholds(scored, scored.join(trusted_ids, "doc_id", "left_semi"), quantile)
+    rejected = (F.col("n_words") == 0) | F.coalesce(F.col("perplexity") > F.col("threshold"), F.lit(False))
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", rejected.alias("rejected"))
 
-    common = thresholds.where(F.col("language").isNull()).first()
-    judged = lookup_join(scored, thresholds, "language", "left", spread_by=["doc_id"])
-    median, fence = (F.coalesce(name, F.lit(common and common[name])) for name in ("median", "fence"))
-    threshold = F.exp(fence + F.try_divide(_TYPICAL_WORDS * (fence - median), "n_words"))
-    rejected = (F.col("n_words") == 0) | F.coalesce(F.col("perplexity") > threshold, F.lit(False))
-    return judged.select(
-        "doc_id", "lang", "n_words", "perplexity", threshold.alias("threshold"), rejected.alias("rejected")
-    )
 
+def with_thresholds(scored: DataFrame, good: DataFrame, quantile: float) -> DataFrame:
+    """Add each document's ``threshold``, from the perplexities of the ``good`` ones of its ``lang``.
 
-def _thresholds(unseen: DataFrame, quantile: float) -> DataFrame:
-    """The ``median`` and ``fence`` of log perplexity per ``language``, and under null of all together.
+    As a few rare words say little, every document is taken as if it had eight more words of median
+    perplexity. A language's fence is then the good ones' ``quantile``, or their far-out fence if that is
+    higher. Median and fence are blended with those of all languages together, which count the less the
+    more good documents a language has.
 
     Log perplexities are rounded up to hundredths, so that exact quantiles need only a small histogram.
     """
-    level = F.ceil(100 * F.log("perplexity")) / 100
-    quantiles = F.percentile(level, [0.25, 0.5, 0.75, quantile]).alias("quantiles")
-    measured = unseen.rollup("language").agg(quantiles, F.count("*").alias("n_documents"))
-    lower, median, upper, top = (F.col("quantiles")[place] for place in range(4))
-    return measured.where(F.col("n_documents") >= LEAST_CALIBRATION_DOCUMENTS).select(
-        "language", median.alias("median"), F.greatest(top, upper + _FENCE * (upper - lower)).alias("fence")
-    )
+
+    def quantiles(level: Column, *shares: float) -> list[Column]:
+        found = F.percentile(F.ceil(100 * level) / 100, list(shares))
+        return [found[place] for place in range(len(shares))]
+
+    language, level, n_words = F.to_json(F.array("lang")), F.log("perplexity"), F.col("n_words")
+    good = good.dropna(subset="perplexity").withColumn("language", F.explode(F.array(language, F.lit(_ALL))))
+    good = materialize(good)
+    medians = materialize(good.groupBy("language").agg(quantiles(level, 0.5)[0].alias("median")))
+    steadied = (n_words * level + TYPICAL_WORDS * F.col("median")) / (n_words + TYPICAL_WORDS)
+    lower, upper, top = quantiles(steadied, 0.25, 0.75, quantile)
+    fence = F.greatest(top, upper + FENCE * (upper - lower)).alias("fence")
+    by_language = lookup_join(good, medians, "language", spread_by=["doc_id"]).groupBy("language", "median")
+    measured = materialize(by_language.agg(F.count("*").alias("n_good"), fence))
+    pooled = measured.where(F.col("language") == _ALL).first()
+
+    def blended(name: str) -> Column:
+        common, n_good = F.lit(pooled and pooled[name]).cast("double"), F.col("n_good")
+        return common + F.coalesce((F.col(name) - common) * n_good / (n_good + POOLED_DOCUMENTS), F.lit(0))
+
+    median, fence = blended("median"), blended("fence")
+    threshold = F.exp(fence + F.try_divide(TYPICAL_WORDS * (fence - median), n_words))
+    named = scored.withColumn("language", language)
+    joined = lookup_join(named, measured, "language", "left", spread_by=["doc_id"])
+    return joined.select(*scored.columns, threshold.alias("threshold"))
