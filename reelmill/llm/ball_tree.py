@@ -14,7 +14,7 @@ import numpy as np
 LEAF_SIZE = 128
 # Widens the bounds by far more than their rounding error, so that no tie is pruned.
 _SLACK = 1e-9
-_EXACT_IN_DOUBLE = 2.0**53
+_EXACT_IN_DOUBLE = 2.0**52
 
 
 class Ball:
@@ -60,14 +60,32 @@ def lowest_score(dtype: np.dtype) -> float | int:
     return -np.inf if dtype.kind == "f" else -np.iinfo(dtype).max
 
 
+def overflowing_score(dtype: np.dtype) -> float | int:
+    """The score that, with either sign, stands for all that do not fit the type."""
+    return float(np.finfo(dtype).max) if dtype.kind == "f" else np.iinfo(dtype).max - 1
+
+
 class BallTree:
-    """Finds the highest inner products exactly. Whole-number vectors give whole-number scores."""
+    """Finds the highest inner products exactly. With integer floors, the vectors are whole numbers."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> None:
         self._ids, self._vectors, self._points = ids, vectors, vectors.astype(np.float64)
         self._root = Ball(self._points, np.arange(len(ids)), leaf_size)
+        self._lengths = np.linalg.norm(self._points, axis=1)
         self.n_scored = 0
 
+    def _scores(self, queries: np.ndarray, rows: np.ndarray, dtype: np.dtype) -> np.ndarray:
+        """One row per query. Whole numbers that doubles might round are multiplied as Python integers."""
+        points, limit = queries.astype(np.float64), overflowing_score(dtype)
+        scores = points @ self._points[rows].T
+        if dtype.kind == "f":
+            return np.nan_to_num(scores, nan=limit)
+        huge = np.linalg.norm(points, axis=1) * self._lengths[rows].max() >= _EXACT_IN_DOUBLE
+        scores, exact = np.where(huge[:, None], 0, scores).astype(dtype), np.frompyfunc(int, 1, 1)
+        if huge.any():
+            scores[huge] = np.clip(exact(queries[huge]) @ exact(self._vectors[rows]).T, -limit, limit)
+        return scores
+
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> BestSoFar:
         """Each query's best ``k`` among the other ids that score at least its floor; ties to smaller ids.
 
@@ -76,12 +94,11 @@ class BallTree:
         """
         best, points = BestSoFar(floors, k), queries.astype(np.float64)
         lengths = np.linalg.norm(points, axis=1)
-        reach = lengths.max() * (np.linalg.norm(self._root.centre) + self._root.radius)
-        left, right = (points, self._points) if reach < _EXACT_IN_DOUBLE else (queries, self._vectors)
         waiting, serial = [], count()
 
         def enqueue(ball: Ball, asking: np.ndarray) -> None:
             bounds = points[asking] @ ball.centre + lengths[asking] * ball.radius
+            bounds = np.maximum(np.nan_to_num(bounds, nan=np.inf), -float(overflowing_score(floors.dtype)))
             heapq.heappush(waiting, (-bounds.max(), next(serial), ball, asking, bounds))
 
         enqueue(self._root, np.arange(len(queries)))
@@ -92,7 +109,7 @@ class BallTree:
                 for half in ball.halves:
                     enqueue(half, asking)
             elif len(asking):
-                scores = (left[asking] @ right[ball.rows].T).astype(floors.dtype)
+                scores = self._scores(queries[asking], ball.rows, floors.dtype)
                 scores[query_ids[asking, None] == self._ids[ball.rows]] = lowest_score(floors.dtype)
                 best.offer(asking, self._ids[ball.rows], scores)
                 self.n_scored += scores.size

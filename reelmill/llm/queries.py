@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.llm.corpus import text
 from reelmill.llm.embedding_dedup import near_duplicate_vectors
 from reelmill.llm.jaccard_join import similar_documents
+from reelmill.llm.memory import use_small_batches
 from reelmill.llm.mixing import Recipe, mix_sources
 from reelmill.llm.packing import pack_documents
 from reelmill.llm.quality import judge_quality
@@ -53,9 +54,15 @@ RECIPE = Recipe(
 )
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for a job that hands their texts to Python."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of 512."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
+    counts = count_tokens(_documents(spark, data_dir), tokenizer_path(BYTE_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -72,19 +79,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth id, the ten best other vectors, in fixed point with ten binary places."""
     embeddings = read_table(spark, data_dir, "embeddings").where(is_complete("embedding"))
-    fixed_point = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
-    vectors = embeddings.select("vec_id", fixed_point.alias("embedding"))
-    return search_top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+    vectors = embeddings.select("vec_id", F.transform("embedding", _fixed_point).alias("embedding"))
+    return search_top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10, whole_numbers=True)
+
+
+def _fixed_point(component: Column) -> Column:
+    """The floor of 1,024 times the component. It stays a double, which is whole already if it is huge."""
+    scaled = 1024 * component.cast("double")
+    return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 90 percent of shared three-word shingles."""
-    return similar_documents(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+    return similar_documents(_documents(spark, data_dir), shingle_words=3, percent=90)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, and whether that rejects it."""
-    return judge_quality(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+    return judge_quality(_documents(spark, data_dir), trusted_documents(spark, data_dir))
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +106,7 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 1,024 tokens, with its checksum."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     pieces = pack_documents(documents, tokenizer_path(BYTE_TOKENIZER), PACKING_END_ID)
     place = "doc_tokens", "sequence_id", "offset", "context", "step_id"
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *place)
@@ -103,7 +115,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and read back each one's place and checksum."""
     folder = output_folder(spark, output_dir, "stored_tokens")
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     write_token_files(documents, folder, tokenizer_path(WORD_TOKENIZER), FILE_END_ID)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
@@ -117,7 +129,7 @@ def is_held_out() -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    judged = judge_toxicity(read_table(spark, data_dir, "documents"), labels)
+    judged = judge_toxicity(_documents(spark, data_dir), labels)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return judged.select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected"

@@ -3,88 +3,113 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from reelmill.functions.numbers import hash_bucket
-from reelmill.llm.ball_tree import BallTree, lowest_score
+from reelmill.llm.arrays import sorted_groups
+from reelmill.llm.ball_tree import BallTree, lowest_score, overflowing_score
 from reelmill.llm.vectors import as_matrix, count_and_width, is_complete, one_per_id
 from reelmill.operators.ordering import top_k
-from reelmill.sources.storage import materialize
+from reelmill.session import task_slots
+from reelmill.sources.storage import materialize, release
 
-SHARD_ROWS = 16_384
+SHARD_BYTES = 32 << 20
 BLOCK_QUERIES = 8_192
+# Each wave searches this many times as many shards as all before it.
+WAVE_GROWTH = 15
+
+_LEAST_SHARD_ROWS = 4_096
 
 
 def search_top_k(
     queries: DataFrame,
     embeddings: DataFrame,
     k: int = 10,
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
     block_queries: int = BLOCK_QUERIES,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products, or all if fewer.
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, and ties go to the
-    smaller id. Scores are exact 64-bit integers if both tables hold whole numbers, and doubles otherwise.
+    smaller id. Scores are doubles, or exact 64-bit integers if both tables have an integer type or are
+    said to hold ``whole_numbers``. It is an error if a score of the result does not fit its type.
 
-    A task searches one shard for one block of queries, so neither table has to fit anywhere. The first
-    shard is searched first. Its k-th scores are shared with all other shards, which prune with them from
-    the start and report only candidates that reach them.
+    Each vector is shuffled once, to a shard of up to ``SHARD_BYTES``, and the queries stream past that
+    shard's tree in blocks. Shards are searched in growing waves. Every wave starts from the k-th scores
+    of all before it, prunes with them, and reports only candidates that reach them.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the
-    squared length does not fit the score's type. A shorter vector is filled up with zeros. Of several
-    rows with one id, the smallest vector counts.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. A shorter
+    vector is filled up with zeros. Of several rows with one id, the smallest vector counts.
     """
-    elements = (table.schema["embedding"].dataType.elementType for table in (queries, embeddings))
-    whole = all(isinstance(element, IntegralType) for element in elements)
+    query_type, vector_type = map(_component_type, (queries, embeddings))
+    whole = whole_numbers or query_type == vector_type == np.int64
     kind, dtype = ("bigint", np.dtype(np.int64)) if whole else ("double", np.dtype(np.float64))
-    queries, vectors = (_usable(table, 2.0**62 if whole else math.inf) for table in (queries, embeddings))
-    (n_queries, query_width), (n_vectors, vector_width) = map(count_and_width, (queries, vectors))
+    queries, vectors = map(_usable, (queries, embeddings))
+    (_, query_width), (n_vectors, vector_width) = map(count_and_width, (queries, vectors))
     width = max(query_width, vector_width)
-    n_blocks = max(1, math.ceil(n_queries / block_queries))
-    n_shards = max(1, math.ceil(n_vectors / shard_rows))
-
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not (len(asked) and len(held)):
-            nobody = np.zeros(0, np.int64)
-            return pa.table({"query_id": nobody, "vec_id": nobody, "score": nobody.astype(dtype)})
-        query_ids = asked["vec_id"].to_numpy()
-        floors = asked["floor"].fill_null(lowest_score(dtype)).to_numpy()
-        tree = BallTree(held["vec_id"].to_numpy(), as_matrix(held["embedding"], width, dtype))
-        best = tree.search(query_ids, as_matrix(asked["embedding"], width, dtype), floors, k)
+    per_slot = max(_LEAST_SHARD_ROWS, n_vectors // task_slots(vectors.sparkSession))
+    n_shards = max(1, math.ceil(n_vectors / (shard_rows or min(per_slot, SHARD_BYTES // (8 * width) + 1))))
+
+    def search(tree: BallTree, asked: pa.RecordBatch) -> pa.RecordBatch:
+        query_ids, floors = asked["vec_id"].to_numpy(), asked["floor"].fill_null(lowest_score(dtype))
+        best = tree.search(query_ids, as_matrix(asked["embedding"], width, query_type), floors.to_numpy(), k)
         found = best.scores != lowest_score(dtype)
         owners = np.repeat(query_ids, found.sum(axis=1))
-        return pa.table({"query_id": owners, "vec_id": best.ids[found], "score": best.scores[found]})
-
-    def search_shards(asking: DataFrame, first: int, last: int) -> DataFrame:
-        shard = hash_bucket(n_shards, "vec_id", F.lit("shard"))
-        held = vectors.withColumn("shard", shard).where(F.col("shard").between(first, last))
-        held = held.withColumn("block", _each(0, n_blocks - 1))
-        asked = asking.withColumn("block", hash_bucket(n_blocks, "vec_id"))
-        asked = asked.withColumn("shard", _each(first, last))
-        cells = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block"))
-        return cells.applyInArrow(search, f"query_id bigint, vec_id bigint, score {kind}")
-
-    found = search_shards(queries.withColumn("floor", F.lit(None).cast(kind)), 0, 0)
-    if n_shards > 1:
-        found = materialize(found)
-        kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
-        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
-        found = found.union(search_shards(queries.join(floors, "vec_id", "left"), 1, n_shards - 1))
-    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
-
-
-def _usable(embeddings: DataFrame, most_squared_length: float) -> DataFrame:
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = is_complete("embedding") & (squared_length < most_squared_length)
-    return materialize(one_per_id(embeddings, usable).dropna())
-
-
-def _each(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+        return pa.record_batch({"query_id": owners, "vec_id": best.ids[found], "score": best.scores[found]})
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in sorted_groups(batches, "shard"):
+            tree = None
+            for asks, rows in sorted_groups(shard, "asks"):
+                if not asks:
+                    held = pa.Table.from_batches(list(rows))
+                    tree = BallTree(held["vec_id"].to_numpy(), as_matrix(held["vector"], width, vector_type))
+                elif tree:
+                    for batch in rows:
+                        yield from (
+                            search(tree, block) for block in pa.table(batch).to_batches(block_queries)
+                        )
+
+    shard = hash_bucket(n_shards, "vec_id", F.lit("shard")).alias("shard")
+    vectors = vectors.select(shard, F.lit(0).alias("asks"), "vec_id", F.col("embedding").alias("vector"))
+    asking, best = queries.withColumn("floor", F.lit(None).cast(kind)), None
+    for first, last in _waves(n_shards):
+        shards = F.explode(F.sequence(F.lit(first), F.lit(last)))
+        asked = asking.withColumn("shard", shards).withColumn("asks", F.lit(1))
+        met = vectors.where(F.col("shard").between(first, last)).unionByName(asked, allowMissingColumns=True)
+        in_order = met.repartition("shard").sortWithinPartitions("shard", "asks")
+        found = in_order.mapInArrow(search_shards, f"query_id bigint, vec_id bigint, score {kind}")
+        so_far = found if best is None else found.union(best.drop("place"))
+        earlier, best = best, materialize(top_k(so_far, ["query_id"], [F.desc("score"), "vec_id"], k))
+        release(earlier)
+        floors = best.where(F.col("place") == k).select("query_id", "score").toDF("vec_id", "floor")
+        asking = queries.join(floors, "vec_id", "left")
+
+    if beyond := best.where(F.abs("score") >= overflowing_score(dtype)).first():
+        raise OverflowError(f"The score of {beyond.vec_id} for the query {beyond.query_id} exceeds a {kind}")
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def _component_type(table: DataFrame) -> type:
+    is_integer = isinstance(table.schema["embedding"].dataType.elementType, IntegralType)
+    return np.int64 if is_integer else np.float64
+
+
+def _usable(embeddings: DataFrame) -> DataFrame:
+    return materialize(one_per_id(embeddings, is_complete("embedding")).dropna())
+
+
+def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
+    """The first and last shard of each wave."""
+    first = 0
+    while first < n_shards:
+        stop = min(max(1, first * (1 + WAVE_GROWTH)), n_shards)
+        yield first, stop - 1
+        first = stop
