@@ -6,7 +6,7 @@ Algorithms", 2004). Rows are compared only within leaves. The upper levels of th
 cells across the cluster, and a task grows the rest of a tree from its cell.
 
 Each tree needs its own copy of the rows, so they travel as one byte per component. The leaves allow for
-that rounding, and the groups that they propose are verified with the full vectors.
+that rounding, and the pairs that they propose are verified with the full vectors and then united.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ from reelmill.operators.joins import lookup_join
 from reelmill.sources.storage import materialize
 
 _BLOCK_ROWS = 1024
+# A row with more possible partners than this in one leaf is part of a crowd.
+_MOST_LISTED_PARTNERS = 16
 _TREE_SHIFT = 48
+_TALLIES = f"{ROOTS}, n_links bigint"
 # More than rounding in floating point can add to an angle.
 _ANGLE_MARGIN = 1e-5
 
@@ -73,9 +76,9 @@ def near_duplicate_vectors(
 
     Two vectors link if they were compared and their cosine, in double precision, is at least
     ``threshold``. ``component_id`` is the smallest id that links lead to, and ``kept`` marks that one.
-    The forest can miss a pair but never invents one. Within the groups that it proposes, all pairs are
-    then compared, so that ``n_links`` counts each direct link once. No task emits pairs, and a crowded
-    cell or a large group is cut into tiles, so nothing is capped.
+    The forest can miss a pair but never invents one. Each pair that some leaf proposes is verified once.
+    Only a crowd of near copies, whose pairs are too many to list, is compared block by block in tiles, as
+    is a crowded cell. So nothing is capped, and a long chain costs no more than its links.
 
     Vectors that are null, zero or hold a null or non-finite component link with nothing. Equal vectors,
     known by a 128-bit digest, are searched once and link with each other. A shorter vector is filled up
@@ -90,10 +93,11 @@ def near_duplicate_vectors(
     distinct = materialize(distinct)
     n_distinct, width = count_and_width(distinct)
 
-    groups = _propose_groups(distinct, n_distinct, width, threshold, forest)
+    proposed = _propose(distinct, n_distinct, width, threshold, forest)
     sizes = copies.where("vec_id = node").select("node", "n_copies")
-    members = distinct.join(by_id(groups.join(sizes, "node", "left").fillna(1, "n_copies")), "node")
-    tallies = _verify_groups(materialize(members), width, threshold)
+    involved = proposed.select(F.explode(F.array("node", "root")).alias("node")).distinct()
+    members = distinct.join(by_id(involved.join(sizes, "node", "left").fillna(1, "n_copies")), "node")
+    tallies = materialize(_verify(proposed, materialize(members), width, threshold))
     roots = id_component_roots(tallies.select("node", "root"))
 
     found = link_summary(tallies).join(roots, "node", "left")
@@ -118,10 +122,8 @@ def _copies(vectors: DataFrame) -> DataFrame:
     return materialize(joined.drop("digest"))
 
 
-def _propose_groups(
-    vectors: DataFrame, n_vectors: int, width: int, threshold: float, forest: Forest
-) -> DataFrame:
-    """``(node, group)`` for the vectors that may link with another one in some leaf, united over all trees.
+def _propose(vectors: DataFrame, n_vectors: int, width: int, threshold: float, forest: Forest) -> DataFrame:
+    """The different edges ``(node, root, crowded)`` of all leaves (see ``_leaf_edges``).
 
     Angles obey the triangle inequality, so the codes of a linked pair are no further apart than the
     threshold's angle and the two ``slack`` together.
@@ -131,25 +133,67 @@ def _propose_groups(
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             points, slack = decode(batch["code"], width), batch["slack"].to_numpy()
-            sets = DisjointSets(batch["node"].to_numpy())
+            nodes = batch["node"].to_numpy()
             for rows, other_rows, _ in Blocks(batch):
-                seed = batch["tile"][rows[0]].as_py()
+                seed, edges = batch["tile"][rows[0]].as_py(), []
                 for leaf in forest.leaves(points, np.union1d(rows, other_rows), seed):
                     cosines = points[leaf] @ points[leaf].T
                     least = math.cos(min(widest + 2 * float(slack[leaf].max()), math.pi)) - _ANGLE_MARGIN
-                    one, other = np.nonzero(np.triu(cosines >= least, 1))
-                    sets.connect(leaf[one], leaf[other])
-            yield sets.edges()
+                    edges += _leaf_edges(nodes[leaf], *np.nonzero(np.triu(cosines >= least, 1)))
+                yield pa.concat_batches(edges)
 
     cells = _route_to_cells(vectors, n_vectors, width, forest)
     tiles = cut_into_tiles(cells, "cell", "node", F.lit(1), 4 * forest.cell_rows)
-    roots = id_component_roots(by_tile(tiles, "node").mapInArrow(link, ROOTS))
-    return roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
+    return materialize(by_tile(tiles, "node").mapInArrow(link, f"{ROOTS}, crowded boolean").distinct())
+
+
+def _leaf_edges(nodes: np.ndarray, one: np.ndarray, other: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A leaf's pairs as edges. Pairs among crowded rows give one ``crowded`` edge per row instead."""
+
+    def edges(ends: np.ndarray, other_ends: np.ndarray, crowded: bool) -> pa.RecordBatch:
+        node, root = np.maximum(ends, other_ends), np.minimum(ends, other_ends)
+        return pa.record_batch({"node": node, "root": root, "crowded": np.full(len(node), crowded)})
+
+    is_crowded = np.bincount(np.concatenate([one, other]), minlength=len(nodes)) > _MOST_LISTED_PARTNERS
+    within = is_crowded[one] & is_crowded[other]
+    yield edges(nodes[one[~within]], nodes[other[~within]], False)
+    if within.any():
+        sets = DisjointSets(nodes)
+        sets.connect(one[within], other[within])
+        yield edges(nodes[is_crowded], sets.root_ids()[is_crowded], True)
+
+
+def _verify(proposed: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``(node, root, n_links)``: links that hold on the full vectors, each counted once at either end."""
+    pairs = proposed.where("NOT crowded")
+    if proposed.where("crowded").isEmpty():
+        return _verify_pairs(pairs, members, width, threshold)
+    roots = id_component_roots(proposed.where("crowded").select("node", "root"))
+    crowds = materialize(roots.union(roots.select("root", "root").distinct()).toDF("node", "crowd"))
+    pairs = pairs.join(crowds, "node", "left").join(crowds.toDF("root", "other_crowd"), "root", "left")
+    between = pairs.where(F.coalesce(F.col("crowd") != F.col("other_crowd"), F.lit(True)))
+
+    cells = proposed.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("cell"))
+    tiles = cut_into_tiles(crowds, "crowd", "node", F.lit(1), _BLOCK_ROWS, cells.distinct())
+    within = _verify_tiles(tiles.join(members, "node"), width, threshold)
+    return within.union(_verify_pairs(between, members, width, threshold))
+
+
+def _verify_pairs(pairs: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cosines = np.vecdot(*(_unit_rows(batch[f"{end}_vector"], width) for end in ("node", "root")))
+            linked = batch.filter(cosines >= threshold)
+            for end, far in (("node", "root"), ("root", "node")):
+                yield linked.select([end, far, f"{far}_copies"]).rename_columns(["node", "root", "n_links"])
 
+    pairs, members = pairs.select("node", "root"), members.select("node", "embedding", "n_copies")
+    for end in ("node", "root"):
+        pairs = pairs.join(members.toDF(end, f"{end}_vector", f"{end}_copies"), end)
+    return pairs.mapInArrow(tally, _TALLIES)
 
-def _verify_groups(members: DataFrame, width: int, threshold: float) -> DataFrame:
-    """For each tile of each vector, its exact ``n_links`` there and the smallest ``root`` that they reach."""
 
+def _verify_tiles(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             points, n_copies = _unit_rows(batch["embedding"], width), batch["n_copies"].to_numpy()
@@ -163,8 +207,7 @@ def _verify_groups(members: DataFrame, width: int, threshold: float) -> DataFram
                 sets.connect(rows[one], other_rows[other])
             yield pa.record_batch({"node": batch["node"], "root": sets.root_ids(), "n_links": n_links})
 
-    tiles = cut_into_tiles(members, "group", "node", F.lit(1), _BLOCK_ROWS)
-    return materialize(by_tile(tiles).mapInArrow(tally, f"{ROOTS}, n_links bigint"))
+    return by_tile(tiles).mapInArrow(tally, _TALLIES)
 
 
 def encode(points: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -12,21 +12,42 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import hash_bucket
 from reelmill.llm.arrays import run_offsets
 from reelmill.operators.joins import lookup_join
+from reelmill.sources.storage import materialize
 
 _WITHIN, _LEFT, _RIGHT = range(3)
 
 
-def cut_into_tiles(rows: DataFrame, group: str, row_id: str, weight: Column, block_weight: int) -> DataFrame:
+def cut_into_tiles(
+    rows: DataFrame,
+    group: str,
+    row_id: str,
+    weight: Column,
+    block_weight: int,
+    cells: DataFrame | None = None,
+) -> DataFrame:
     """Replace ``group`` by ``tile`` and ``side``, so that two rows of a group meet in exactly one tile.
 
     A group of up to ``block_weight`` is one tile. A heavier one is dealt into blocks of about that
     weight, and each block and each pair of blocks is a tile. Only the rows of such groups are repeated.
+
+    With ``cells``, which has ``row_id`` and ``cell``, only rows that share a cell are sure to meet. A row
+    then goes just to the tiles of those partners, so a long chain costs what its links cost.
     """
     n_blocks = F.ceil(F.sum(weight) / block_weight).cast("int").alias("n_blocks")
-    heavy = rows.groupBy(group).agg(n_blocks).where("n_blocks > 1")
+    heavy = materialize(rows.groupBy(group).agg(n_blocks).where("n_blocks > 1"))
     sized = lookup_join(rows, heavy, group, "left", spread_by=[row_id]).fillna(1, "n_blocks")
-    paired = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     block, partner = hash_bucket(F.col("n_blocks"), row_id), F.col("partner")
+    if cells is None or heavy.isEmpty():
+        paired = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    else:
+        placed = sized.where("n_blocks > 1").join(cells, row_id)
+        placed = materialize(
+            placed.select(row_id, F.xxhash64(group, "cell").alias("cell"), block.alias("block"))
+        )
+        present = placed.groupBy("cell").agg(F.collect_set("block").alias("blocks"))
+        beside = lookup_join(placed, present, "cell", spread_by=[row_id])
+        partners = beside.select(row_id, F.explode("blocks").alias("partner")).distinct()
+        paired = sized.join(partners, row_id, "left").withColumn("partner", F.coalesce(partner, block))
     return paired.withColumns(
         {
             "tile": F.xxhash64(group, F.least(block, partner), F.greatest(block, partner)),

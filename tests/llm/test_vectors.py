@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from reelmill.llm import queries
+from reelmill.llm import embedding_dedup, queries
 from reelmill.llm.ball_tree import BallTree
 from reelmill.llm.embedding_dedup import Forest, decode, encode, near_duplicate_vectors
 from reelmill.llm.equivalents import TOP_INNER_PRODUCTS_SQL
@@ -34,11 +34,39 @@ def test_search_is_exact_with_many_ties_in_any_sharding(strained, shard_rows, bl
     vectors |= {
         1000: [0, 0, 0], 1025: [], 1050: [5], 1075: [2**30 + 1, 2**30 + 3, 1], 1076: [2**30 + 5, 7, 9]
     }
-    table = embeddings(strained, [*vectors.items(), (3, vectors[3]), (None, [9]), (2000, [2**40])], "bigint")
+    vectors[2001] = [2**32 + 1, -(2**32), 3]
+    table = embeddings(strained, [*vectors.items(), (3, vectors[3]), (None, [9])], "bigint")
     found = search_top_k(table.where("vec_id % 25 = 0"), table, 10, shard_rows, block_queries)
     assert rows_of(found) == best_by_all_pairs(vectors, [i for i in vectors if i % 25 == 0], 10)
 
 
+def test_huge_vectors_take_part_unless_a_score_of_the_result_overflows(spark, tmp_path):
+    def searched(name: str, vectors: list[list[float]]) -> list[tuple]:
+        table = embeddings(spark, enumerate(vectors), "float")
+        table.write.parquet(str(tmp_path / name / "embeddings.parquet"))
+        return rows_of(queries.top_inner_products(spark, str(tmp_path / name)))
+
+    found = searched("fitting", [[0.5, 0.1], [3e6, 0.0], [0.1, 0.1], [-0.5, 0.0, 3e38]])
+    assert found == [(0, 1, 1, 1_572_864_000_000), (0, 2, 2, 614 * 102), (0, 3, 3, -512 * 512)]
+    with pytest.raises(OverflowError):
+        searched("overflowing", [[0.5], [-3e38]])
+    table = embeddings(spark, [(0, [1e200, 1.0]), (1, [-1e200, 0.0]), (2, [0.0, 1e300])])
+    assert rows_of(search_top_k(table.where("vec_id = 0"), table, k=1)) == [(0, 1, 2, 1e300)]
+
+
+def test_each_vector_is_shuffled_once_however_many_blocks_of_queries(spark, monkeypatch):
+    table, shuffled = embeddings(spark, enumerate(np.random.default_rng(4).random((200, 3)).tolist())), []
+    repartition = type(table).repartition
+
+    def counting(rows, *keys):
+        shuffled.append(rows.where("asks = 0").count())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(table), "repartition", counting)
+    assert search_top_k(table, table, k=2, shard_rows=10, block_queries=7).count() == 400
+    assert len(shuffled) == 3 and sum(shuffled) == 200
+
+
 def test_search_passes_over_unusable_vectors_and_returns_all_if_fewer(spark):
     table = embeddings(spark, [*UNUSABLE, (1, [1.0, 0.5]), (2, [-2.0, 0.5])])
     assert rows_of(search_top_k(table, table)) == [(1, 1, 2, -1.75), (2, 1, 1, -1.75)]
@@ -101,6 +129,20 @@ def test_a_crowd_copies_and_a_chain_are_counted_exactly(strained):
     assert rows_of(found) == sorted([*wanted, *((i, 0, i, True) for i, _ in alone)])
 
 
+def test_a_chain_costs_what_its_links_cost(spark, monkeypatch):
+    verify, verified = embedding_dedup._verify_pairs, []
+    monkeypatch.setattr(embedding_dedup, "_verify_tiles", None)
+    monkeypatch.setattr(
+        embedding_dedup, "_verify_pairs", lambda *given: verified.append(given[0].count()) or verify(*given)
+    )
+    steps = np.random.default_rng(5).standard_normal((4030, 64)).cumsum(axis=0)
+    for points in ((steps[30:] - steps[:-30])[:n_vectors] for n_vectors in (2000, 4000)):
+        found = np.array(rows_of(near_duplicate_vectors(embeddings(spark, enumerate(points.tolist())))))
+        n_links = links_by_all_pairs(points).sum() / 2
+        assert 0.99 * n_links <= found[:, 1].sum() / 2 <= verified[-1] < 1.5 * n_links
+    assert verified[1] < 2.2 * verified[0]
+
+
 @pytest.mark.parametrize("width", [1, 3, 64, 768])
 def test_a_code_is_within_its_slack_of_the_vector(width):
     points = np.random.default_rng(width).standard_cauchy((500, width))
