@@ -66,9 +66,10 @@ def mix_sources(
     it overshoots by less than one document. The choice does not depend on the partitioning.
 
     ``tokens`` measures a document; the default is ``count_words()``. A null ``lang`` or ``source``
-    counts as the empty name. Documents without tokens are never chosen. Rows of a leaf with the same
-    ``doc_id``, also a null one, all count, and are chosen together. The epoch goes into
-    ``epoch_column``, if one is named, and replaces an input column of that name.
+    counts as the empty name. Documents without tokens are never chosen, and a very long one is counted
+    and taken whole, even beyond its leaf's quota. Rows of a leaf with the same ``doc_id``, also a null
+    one, all count, and are chosen together. The epoch goes into ``epoch_column``, if one is named, and
+    replaces an input column of that name.
     """
     docs = docs.where(text().rlike(_WORD) if tokens is None else tokens > 0)
     tokens = count_words() if tokens is None else tokens.cast("long")

@@ -44,7 +44,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     fragment never matter. ``alias_group`` is the smallest address among a page's aliases.
 
     A URL that is null or lacks ``://`` has an empty host and path and no aliases, and is allowed.
-    Repeated pages each get their row. Rules and redirects with nulls are ignored.
+    Repeated pages each get their row, and URLs and pages of any length are read whole. Rules and
+    redirects with nulls are ignored.
     """
     url = F.col("url").cast("string")
     html = F.col("html").cast("string") if "html" in pages.columns else F.lit("")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import ChainMap, Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelmill.llm import queries
-from reelmill.llm.mixing import Recipe, count_words, mix_sources, plan_quotas
+from reelmill.llm.mixing import LEVELS, Recipe, count_words, mix_sources, plan_quotas
 from reelmill.llm.tables import read_table
 from tests.compare import plan_of, rows_of
 from tests.llm.rows import ODD_TEXTS, documents
@@ -88,3 +89,29 @@ def test_the_sample_meets_the_domain_weights(spark, sample_dir):
     assert 0.8 <= by_domain.total() / words < 0.95
     shares = {domain: n_words / by_domain.total() for domain, n_words in by_domain.items()}
     assert shares == pytest.approx({"web": 0.5, "encyclopedia": 0.3, "news": 0.2}, abs=0.04)
+
+
+def quotas_by_hand(leaves: list[tuple], recipe: Recipe, budget: float, depth: int = 0) -> dict:
+    """Pour the budget over the siblings again and again, taking out those that run dry."""
+    if depth == len(LEVELS):
+        return {leaves[0][:-1]: budget}
+    below = {leaf[depth]: [other for other in leaves if other[depth] == leaf[depth]] for leaf in leaves}
+    supply = {name: recipe.max_epochs * sum(leaf[-1] for leaf in own) for name, own in below.items()}
+    thirsty, shares = {name: recipe.weights[LEVELS[depth]][name] for name in below}, {}
+    while thirsty:
+        rate = (budget - sum(shares.values())) / sum(thirsty.values())
+        dry = [name for name, weight in thirsty.items() if supply[name] <= rate * weight]
+        shares |= {name: min(supply[name], rate * thirsty.pop(name)) for name in dry or list(thirsty)}
+    return dict(ChainMap(*(quotas_by_hand(below[name], recipe, shares[name], depth + 1) for name in below)))
+
+
+@pytest.mark.parametrize("share", [0.3, 1.5])
+def test_quotas_of_a_random_tree_are_those_of_pouring_by_hand(spark, share):
+    chance = random.Random(1)
+    paths = chance.sample(list(product("abcde", repeat=3)), 70)
+    leaves = [(*path, int(10 ** chance.uniform(0, 5))) for path in paths]
+    weights = {level: {name: chance.uniform(0.1, 5) for name in "abcde"} for level in LEVELS}
+    recipe = Recipe(weights, budget_share=share, max_epochs=2)
+    found = rows_of(plan_quotas(spark.createDataFrame(leaves, [*LEVELS, "tokens"]), recipe))
+    wanted = quotas_by_hand(leaves, recipe, share * sum(leaf[-1] for leaf in leaves))
+    assert {row[:3]: row[-1] for row in found} == pytest.approx(wanted, abs=0.501)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from reelmill.llm import queries
 from reelmill.llm.url_filter import judge_urls, rule_table
 from tests.compare import plan_of, rows_of
-from tests.llm.rows import run_sql, with_clashing_columns
+from tests.llm.rows import run_sql, smallest_reachable, with_clashing_columns
 
 
 def by_rules(url: str | None) -> tuple:
@@ -79,6 +80,26 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     ]
 
 
+def test_decisions_spread_over_a_random_graph_as_by_hand(spark):
+    chance = random.Random(0)
+    hosts = chance.choices(["block", "allow", "other"], [2, 1, 10], k=400)
+    urls = [f"http://{host}.test/{i}" for i, host in enumerate(hosts)]
+    links = [(i, chance.randrange(400)) for i in chance.sample(range(400), 240)]
+    tags = {i: f'<link rel="canonical" href="{urls[target]}">' for i, target in links[:120]}
+    judged = judge_urls(
+        pages(spark, [(i, url, tags.get(i)) for i, url in enumerate(urls)]),
+        rule_table(spark, [(verdict, f"{verdict}.test", "/") for verdict in ("block", "allow")]),
+        spark.createDataFrame([(urls[a], urls[b]) for a, b in links[120:]], "url string, target_url string"),
+    )
+    group = smallest_reachable(range(400), links)
+
+    def verdict(page: int) -> str:
+        said = {hosts[alias] for alias in group if group[alias] == group[page]} - {"other"}
+        return hosts[page] if hosts[page] != "other" else "block" if said == {"block"} else "allow"
+
+    assert rows_of(judged, "page_id", "verdict") == [(page, verdict(page)) for page in range(400)]
+
+
 def test_no_pages_and_no_rules(spark):
     assert rows_of(judge_urls(pages(spark, []), rule_table(spark, queries.URL_RULES))) == []
     judged = judge_urls(pages(spark, [(1, "http://a.test/", None)]).drop("html"), rule_table(spark, []))
