@@ -9,6 +9,7 @@ forms of a known stem are recognised.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,6 @@ FILTERS_PER_WIDTH = 4
 DIMENSIONS = 8
 STEM_LENGTHS = (4, 5, 6)
 HASH_BUCKETS = 1 << 32
-MOST_EMBEDDINGS = 1 << 19
 
 _SPAN = max(WIDTHS)
 _N_FILTERS = len(WIDTHS) * FILTERS_PER_WIDTH
@@ -52,9 +52,20 @@ class HashedTexts(NamedTuple):
         buckets = (hashes % np.uint64(HASH_BUCKETS)).astype(np.uint32)
         return cls(buckets, plain.indices.to_numpy()[words.index], words.offsets)
 
+    @classmethod
+    def joined(cls, parts: Iterable[HashedTexts]) -> HashedTexts:
+        """The texts of all parts. Hashing them part by part takes a fraction of the memory."""
+        buckets, indexes, offsets = zip(cls.of(pa.array([], pa.string())), *parts)
+        firsts = offsets_of(list(map(len, buckets))).tolist()
+        index = np.concatenate([first + index for first, index in zip(firsts, indexes)])
+        return cls(np.concatenate(buckets), index, offsets_of(np.concatenate(list(map(np.diff, offsets)))))
+
 
 class TextCnn(NamedTuple):
-    """The weights. Only buckets that training met have an embedding; all others share row 0, the zeros."""
+    """The weights. Every bucket that at least two training texts share has an embedding, however many.
+
+    One text alone could only be memorised, so all other buckets share row 0, the zeros.
+    """
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -158,14 +169,14 @@ def _initial_network(texts: HashedTexts, labels: np.ndarray, random: np.random.G
     a long text would hardly ever be found (Li et al., "Initializing Convolutional Filters with Semantic
     Features for Text Classification", 2017).
     """
-    buckets, numbers = np.unique(texts.buckets, return_inverse=True)
-    numbers, n_texts = numbers.reshape(texts.buckets.shape), np.zeros((2, len(buckets)))
+    coded = pa.array(texts.buckets.ravel()).dictionary_encode()
+    buckets, ranks = np.unique(coded.dictionary, return_inverse=True)
+    numbers, n_texts = ranks[coded.indices].reshape(texts.buckets.shape), np.zeros((2, len(buckets)))
     for label, start, stop in zip(labels, texts.offsets, texts.offsets[1:]):
         n_texts[label, numbers[texts.index[start:stop]]] += 1
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     evidence = np.log((n_texts[1] / share + _PRIOR_TEXTS) / (n_texts[0] / (1 - share) + _PRIOR_TEXTS))
-    n_all = n_texts.sum(axis=0)
-    kept = np.sort(np.argsort(-n_all, kind="stable")[: min(MOST_EMBEDDINGS, np.count_nonzero(n_all > 1))])
+    kept = np.flatnonzero(n_texts.sum(axis=0) > 1)
 
     embeddings = random.normal(0, 0.01, (len(kept) + 1, DIMENSIONS))
     embeddings[0], embeddings[1:, 0] = 0, evidence[kept] / texts.buckets.shape[1]

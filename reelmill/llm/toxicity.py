@@ -6,14 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
 from reelmill.llm.arrays import text_slices
 from reelmill.llm.corpus import all_texts, text
-from reelmill.llm.memory import learn_from_sample
+from reelmill.llm.memory import give_back_memory, learn_from_sample
 from reelmill.llm.text_cnn import HashedTexts, TextCnn, train
 from reelmill.operators.joins import lookup_join
 from reelmill.sources.storage import materialize
@@ -21,7 +20,8 @@ from reelmill.sources.storage import materialize
 SAMPLE_DOCUMENTS = 8_000
 SAMPLE_BYTES = 32 << 20
 CALIBRATION_FOLDS = 10
-LEAST_CALIBRATION_DOCUMENTS = 20
+# A threshold's prior weighs as much as this many documents of the rarer class.
+PRIOR_DOCUMENTS = 20
 DEFAULT_THRESHOLD = 0.5
 _STEPS = 20
 
@@ -54,14 +54,18 @@ def judge_toxicity(
 
     scores = scores.withColumn("language", F.to_json(F.array("lang")))
     unseen = scores.join(known.join(sample, "doc_id", "left_anti"), "doc_id")
-    judged = lookup_join(scores, calibrate(unseen), "language", "left", spread_by=["doc_id"])
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+    thresholds, pooled = calibrate(unseen)
+    judged = lookup_join(scores, thresholds, "language", "left", spread_by=["doc_id"])
+    threshold = F.coalesce("threshold", F.lit(pooled))
     rejected = F.col("score") >= threshold
     return judged.select("doc_id", "lang", "score", threshold.alias("threshold"), rejected.alias("rejected"))
 
 
 def score_documents(docs: DataFrame, network: TextCnn) -> DataFrame:
-    """``(doc_id, lang, score)`` for each row, without a shuffle. The network is broadcast (20 MB at most)."""
+    """``(doc_id, lang, score)`` for each row, without a shuffle.
+
+    The network is broadcast. The sample bounds it, with 36 bytes per word or stem that recurs there.
+    """
     weights = docs.sparkSession.sparkContext.broadcast(tuple(network))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,14 +77,21 @@ def score_documents(docs: DataFrame, network: TextCnn) -> DataFrame:
     return texts.mapInArrow(score, "doc_id bigint, lang string, score double")
 
 
-def calibrate(unseen: DataFrame) -> DataFrame:
-    """The ``threshold`` of each ``language``, from rows with ``score`` and ``toxic``.
+def calibrate(unseen: DataFrame) -> tuple[DataFrame, float]:
+    """The ``threshold`` of each ``language`` in rows with ``score`` and ``toxic``, and that of any other.
 
-    It is the multiple of 0.05 with the fewest wrong decisions, and of several the nearest to a half.
-    A language with fewer than 20 documents of either class gets no row, and so keeps the default.
+    The best threshold for some rows is the multiple of 0.05 with the fewest wrong decisions, and of
+    several the nearest to a half. That of all languages together is blended with a half, and each
+    language's with the result. The more documents the rarer class has, the less the prior counts.
     """
+
+    def blended(prior: float) -> Column:
+        trust = F.col("n_rarer") / (F.col("n_rarer") + PRIOR_DOCUMENTS)
+        return (prior + trust * (F.col("best") - prior)).alias("threshold")
+
     is_toxic = F.col("toxic") == 1
-    histogram = unseen.groupBy("language", F.floor(F.col("score") * _STEPS).alias("bin")).agg(
+    binned = unseen.withColumn("bin", F.floor(F.col("score") * _STEPS))
+    histogram = binned.groupingSets([["language", "bin"], ["bin"]], "language", "bin").agg(
         F.count_if(is_toxic).alias("n_toxic"), F.count_if(~is_toxic).alias("n_clean")
     )
     tried = histogram.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1))))
@@ -88,9 +99,12 @@ def calibrate(unseen: DataFrame) -> DataFrame:
     errors = tried.groupBy("language", (F.col("step") / _STEPS).alias("threshold")).agg(
         F.sum(wrong).alias("n_wrong"), F.least(F.sum("n_toxic"), F.sum("n_clean")).alias("n_rarer")
     )
-    supported = errors.where(F.col("n_rarer") >= LEAST_CALIBRATION_DOCUMENTS)
     preference = F.struct("n_wrong", F.round(F.abs(F.col("threshold") - DEFAULT_THRESHOLD), 6), "threshold")
-    return supported.groupBy("language").agg(F.min_by("threshold", preference).alias("threshold"))
+    best = errors.groupBy("language", "n_rarer").agg(F.min_by("threshold", preference).alias("best"))
+    best = materialize(best)
+    of_all = best.where(F.isnull("language")).select(blended(DEFAULT_THRESHOLD)).first()
+    pooled = of_all.threshold if of_all else DEFAULT_THRESHOLD
+    return best.dropna(subset="language").select("language", blended(pooled)), pooled
 
 
 def _choose_sample(texts: DataFrame, known: DataFrame, most: int, most_bytes: int, seed: int) -> DataFrame:
@@ -108,11 +122,15 @@ def _fit(texts: DataFrame, known: DataFrame, sample: DataFrame, seed: int) -> Te
     chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
 
     def learn(examples: pa.Table) -> tuple[tuple, np.ndarray]:
-        examples = examples.take(pc.sort_indices(examples["doc_id"]))
+        hashed = HashedTexts.joined(
+            HashedTexts.of(part["text"]) for part in text_slices(examples.to_batches())
+        )
         labels = examples["toxic"].to_numpy()
-        return tuple(train(HashedTexts.of(examples["text"].combine_chunks()), labels, seed)), labels
+        give_back_memory()
+        return tuple(train(hashed, labels, seed)), labels
 
-    weights, labels = learn_from_sample(chosen.agg(F.make_valid_utf8(F.max("text")).alias("text")), learn)
+    examples = chosen.agg(F.make_valid_utf8(F.max("text")).alias("text"))
+    weights, labels = learn_from_sample(examples, learn, order=["doc_id"])
     network = TextCnn(*weights)
 
     # The sample holds the classes in other shares than the labels do, which shifts the odds.

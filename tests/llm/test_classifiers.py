@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import partial
+from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelmill.llm import queries, text_cnn
-from reelmill.llm.kneser_ney import N_WORDS, fit_language_model, perplexities
-from reelmill.llm.packed_counts import pack_steps, unpack_steps
-from reelmill.llm.quality import judge_quality
+from reelmill.llm.kneser_ney import UNSEEN_WORDS, fit_language_model, perplexities, text_costs
+from reelmill.llm.packed_counts import from_cells, pack_steps, to_cells, unpack_steps
+from reelmill.llm.quality import judge_quality, with_thresholds
 from reelmill.llm.tables import read_table
 from reelmill.llm.text_cnn import HashedTexts
 from reelmill.llm.toxicity import calibrate, judge_toxicity
@@ -21,60 +24,63 @@ from tests.compare import rows_of
 from tests.llm.rows import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
-def pairs_of(text: str | None) -> list[tuple]:
-    words = (text or "").encode().split()
-    return list(zip([None, *words], words))
+def ngrams_of(text: str | None, order: int, number_repeats: bool = False) -> list[tuple]:
+    runs = groupby((text or "").encode().split())
+    words = [None] * (order - 1) + [
+        (word, n * number_repeats) for _, run in runs for n, word in enumerate(run)
+    ]
+    return [tuple(words[start : start + order]) for start in range(len(words) - order + 1)]
 
 
 class PlainModel:
     """Interpolated modified Kneser-Ney, written down as in the textbook."""
 
-    def __init__(self, texts: list[str]) -> None:
-        self.pairs = Counter(pair for text in texts for pair in pairs_of(text))
-        self.continuations = Counter(word for _, word in self.pairs)
-        self.total, self.taken = Counter(), Counter()
-        self.pair_discount, self.word_discount = map(self.discounts, (self.pairs, self.continuations))
-        for (before, _), count in self.pairs.items():
-            self.total[before] += count
-            self.taken[before] += self.pair_discount[min(count, 3)]
-        self.spare = sum(self.word_discount[min(count, 3)] for count in self.continuations.values())
-
-    @staticmethod
-    def discounts(counts: Counter) -> list[float]:
+    def __init__(self, counts: Counter) -> None:
+        self.counts, self.total, self.taken = counts, Counter(), Counter()
         n = Counter(counts.values())
         y = n[1] / (n[1] + 2 * n[2])
-        return [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
-
-    def chance(self, before: bytes | None, word: bytes) -> float:
-        seen = self.continuations[word]
-        alone = (seen - self.word_discount[min(seen, 3)] + self.spare / (N_WORDS - 1)) / len(self.pairs)
-        if not self.total[before]:
-            return alone
-        count = self.pairs[before, word]
-        return (count - self.pair_discount[min(count, 3)] + self.taken[before] * alone) / self.total[before]
-
-    def perplexity(self, text: str) -> float:
-        costs = [-math.log(self.chance(*pair)) for pair in pairs_of(text)]
-        return math.exp(sum(costs) / len(costs))
-
-
-def test_perplexities_are_those_of_the_formula_however_the_work_is_placed(strained):
-    chance = random.Random(0)
+        self.discount = [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
+        if not n[4] or min(self.discount[1:]) <= 0:
+            self.discount = [0, 0.5, 1, 1.5]
+        for ngram, count in counts.items():
+            self.total[ngram[:-1]] += count
+            self.taken[ngram[:-1]] += self.discount[min(count, 3)]
+        self.shorter = None if () in self.total else PlainModel(Counter(ngram[1:] for ngram in counts))
+
+    def chance(self, ngram: tuple) -> float:
+        below = self.shorter.chance(ngram[1:]) if self.shorter else 1 / (len(self.counts) + UNSEEN_WORDS)
+        count, context = self.counts[ngram], ngram[:-1]
+        if not self.total[context]:
+            return below
+        return (count - self.discount[min(count, 3)] + self.taken[context] * below) / self.total[context]
+
+    def perplexity(self, ngrams: list[tuple]) -> float:
+        return math.exp(-sum(math.log(self.chance(ngram)) for ngram in ngrams) / len(ngrams))
+
+
+@pytest.mark.parametrize(("order", "number_repeats"), [(1, False), (2, False), (3, False), (4, True)])
+def test_perplexities_are_those_of_the_formula_however_the_work_is_placed(strained, order, number_repeats):
+    chance, ngrams = random.Random(0), partial(ngrams_of, order=order, number_repeats=number_repeats)
     trusted = [" ".join(prose(chance, 60, 700)) for _ in range(60)]
     texts = [*ODD_TEXTS, *trusted[:3], *(" ".join(prose(chance, 40, 900)) for _ in range(30))]
-    plain, model = PlainModel(trusted), fit_language_model(
-        documents(strained, enumerate([*trusted, None])), 500
-    )
-    unlisted = N_WORDS - 1 - len(plain.continuations)
-    all_chances = sum(plain.chance(b"w1", word) for word in plain.continuations)
-    assert all_chances + unlisted * plain.chance(b"w1", b"unseen") == pytest.approx(1)
+    plain = PlainModel(Counter(ngram for text in trusted for ngram in ngrams(text)))
+    context, words = ngrams(trusted[0])[5][:-1], {ngram[-1] for ngram in plain.counts}
+    all_chances = sum(plain.chance((*context, word)) for word in words)
+    assert all_chances + UNSEEN_WORDS * plain.chance((*context, "unseen")) == pytest.approx(1)
 
+    model = fit_language_model(documents(strained, enumerate([*trusted, None])), order, number_repeats, 500)
     rows = [*enumerate(texts), (None, "w1")]
-    found = rows_of(perplexities(documents(strained, rows), model, hot_pairs=20, lane_bytes=3000))
-    assert found == rows_of(perplexities(documents(strained, rows, parts=1), model, hot_pairs=0))
-    assert [row[:2] for row in found] == [(i, len(pairs_of(text))) for i, text in enumerate(texts)]
+    found = rows_of(perplexities(text_costs(documents(strained, rows), model, passes=2, lane_words=500)))
+    assert found == rows_of(perplexities(text_costs(documents(strained, rows, parts=1), model)))
+    assert [row[:2] for row in found] == [(i, len(ngrams(text))) for i, text in enumerate(texts)]
     assert [row[2] for row in found[:3]] == [None] * 3
-    assert [row[2] for row in found[3:]] == pytest.approx(list(map(plain.perplexity, texts[3:])), rel=1e-3)
+    wanted = [plain.perplexity(ngrams(text)) for text in texts[3:]]
+    assert [row[2] for row in found[3:]] == pytest.approx(wanted, rel=1e-3)
+
+
+def test_cells_keep_the_low_bytes_of_each_run():
+    cells = to_cells(np.array([1, 2**40 + 7, 2**39]), [0, 2, 2, 3], 5)
+    assert [from_cells(cells[place : place + 1], 5).tolist() for place in range(3)] == [[1, 7], [], [2**39]]
 
 
 def test_packing_keeps_any_numbers():
@@ -104,11 +110,40 @@ def test_without_trusted_text_only_empty_documents_are_rejected(spark):
     assert rows_of(judge_quality(none, none)) == []
 
 
-def test_the_sample_loses_most_junk_and_no_good_text(spark, sample_dir):
-    judged = queries.quality_verdicts(spark, sample_dir).join(
-        read_table(spark, sample_dir, "labels"), "doc_id"
-    )
-    outcomes = Counter(rows_of(judged, "quality", "rejected"))
+def test_thresholds_are_the_blended_quantiles(spark):
+    chance = random.Random(4)
+    sizes = {"en": 400, None: 31, "fr": 29, "de": 1}
+    langs = [lang for lang, size in sizes.items() for _ in range(size)]
+    good = [(0, lang, chance.randint(1, 300), chance.lognormvariate(sizes[lang] % 7, 1)) for lang in langs]
+
+    def median_and_fence(rows: list[tuple]) -> np.ndarray:
+        n_words, levels = np.array([row[2] for row in rows]), np.log([row[3] for row in rows])
+        median = np.median(np.ceil(100 * levels) / 100)
+        steadied = (n_words * levels + 8 * median) / (n_words + 8)
+        lower, upper, top = np.quantile(np.ceil(100 * steadied) / 100, [0.25, 0.75, 0.99])
+        return np.array([median, max(top, upper + 3 * (upper - lower))])
+
+    def threshold(lang: str | None, n_words: int) -> float:
+        own = [row for row in good if row[1] == lang]
+        median, fence = (
+            len(own) * median_and_fence(own or good) + 10 * median_and_fence(good)
+        ) / (len(own) + 10)
+        return math.exp(fence + 8 * (fence - median) / n_words)
+
+    tried = [(i, lang, 5 + 50 * i, 1.0) for i, lang in enumerate([*sizes, "other"])]
+    schema = "doc_id bigint, lang string, n_words bigint, perplexity double"
+    found = with_thresholds(spark.createDataFrame(tried, schema), spark.createDataFrame(good, schema), 0.99)
+    wanted = {i: threshold(lang, n_words) for i, lang, n_words, _ in tried}
+    assert dict(rows_of(found, "doc_id", "threshold")) == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_the_samples_lose_most_junk_and_no_held_out_good_text(spark, sample_dir, size):
+    data_dir = str(Path(sample_dir).with_name(size))
+    trusted = queries.trusted_documents(spark, data_dir).where(~queries.is_held_out())
+    judged = judge_quality(read_table(spark, data_dir, "documents"), trusted)
+    unseen = read_table(spark, data_dir, "labels").join(trusted, "doc_id", "left_anti")
+    outcomes = Counter(rows_of(judged.join(unseen, "doc_id"), "quality", "rejected"))
     assert outcomes[1, True] <= 0.01 * outcomes[1, False]
     assert outcomes[0, True] >= 3 * outcomes[0, False]
 
@@ -126,6 +161,33 @@ def insulting(chance: random.Random, n_texts: int) -> tuple[list[str], np.ndarra
     return texts, labels
 
 
+def test_scores_are_those_of_a_convolution_in_plain_loops(monkeypatch):
+    texts, labels = insulting(random.Random(5), 20)
+    network = text_cnn.train(HashedTexts.of(pa.array(texts)), labels)
+    embedding_of = dict(zip(network.buckets.tolist(), network.embeddings[1:].astype(float)))
+    blank = np.zeros(text_cnn.DIMENSIONS)
+
+    def vector(word: str) -> np.ndarray:
+        (buckets,) = HashedTexts.of(pa.array([word])).buckets.tolist()
+        return sum(embedding_of.get(bucket, blank) for bucket in buckets)
+
+    def score(text: str | None) -> float:
+        vectors = [
+            blank, blank, *(vector(word.decode()) for word in (text or "").encode().split()), blank, blank
+        ]
+        odds = float(network.output_bias[0])
+        for number, width in enumerate(np.repeat(text_cnn.WIDTHS, text_cnn.FILTERS_PER_WIDTH)):
+            taps = network.filters[:width, :, number]
+            best = max(sum(map(np.dot, taps, vectors[start:])) for start in range(len(vectors) - 2))
+            odds += network.output[number] * max(best + network.filter_bias[number], 0)
+        return 1 / (1 + math.exp(-odds))
+
+    tried = [*texts[:7], *ODD_TEXTS[:-1], "GRUMBy, w1"]
+    monkeypatch.setattr(text_cnn, "_WINDOWS_AT_ONCE", 50)
+    hashed = HashedTexts.joined(HashedTexts.of(pa.array(part)) for part in (tried[:3], tried[3:]))
+    assert network.scores(hashed).tolist() == pytest.approx(list(map(score, tried)), rel=1e-3)
+
+
 def test_the_slopes_are_those_of_the_loss():
     texts, labels = insulting(random.Random(2), 12)
     hashed = HashedTexts.of(pa.array(texts))
@@ -177,7 +239,21 @@ def test_thresholds_follow_each_language(spark):
     scores = {"shy": (0.02, 0.31), "bold": (0.72, 0.99), "even": (0.1, 0.9)}
     rows = [(name, score, toxic) for name, pair in scores.items() for toxic, score in enumerate(pair)] * 20
     unseen = spark.createDataFrame([*rows, ("rare", 0.1, 1)], "language string, score double, toxic int")
-    assert rows_of(calibrate(unseen)) == [("bold", 0.75), ("even", 0.5), ("shy", 0.3)]
+    thresholds, pooled = calibrate(unseen)
+    assert pooled == pytest.approx((60 * 0.3 + 20 * 0.5) / 80)
+    best = {"bold": 0.75, "even": 0.5, "shy": 0.3, "rare": pooled}
+    halfway = {name: (threshold + pooled) / 2 for name, threshold in best.items()}
+    assert dict(rows_of(thresholds)) == pytest.approx(halfway)
+
+
+def test_a_threshold_moves_smoothly_with_the_number_of_examples(spark):
+    sizes = [1, 18, 19, 20, 21, 2000]
+    rows = [(f"{size:04}", score, toxic) for size in sizes for toxic, score in [(0, 0.72), (1, 0.99)] * size]
+    rows += [("shy", 0.02, 0), ("shy", 0.31, 1)] * 5000
+    thresholds, pooled = calibrate(spark.createDataFrame(rows, "language string, score double, toxic int"))
+    *found, shy = (threshold for _, threshold in rows_of(thresholds))
+    assert [pooled, shy, found[-1]] == pytest.approx([0.3, 0.3, 0.75], abs=0.01)
+    assert pooled < found[0] and (np.diff(found) > 0).all() and np.diff(found[1:-1]).max() < 0.01
 
 
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
