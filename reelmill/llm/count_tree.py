@@ -12,11 +12,13 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from reelmill.llm.arrays import offsets_of, ranges, run_numbers, stretches
+from reelmill.llm.arrays import offsets_of, ranges, raw_bytes, run_numbers, stretches
 
 FANOUT = 8
 _PAIRS_AT_ONCE = 1 << 15
+_COUNTS_AT_ONCE = 1 << 20
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -99,3 +101,31 @@ class CountForest:
                 yield from descend(height - 1, child[once], other_child[once])
 
         return descend(len(self._levels) - 1, trees, other_trees)
+
+
+class FinePoints:
+    """The longer count vectors of large sets, whose counts in a few groups would all look alike.
+
+    Their lengths are ``n_groups`` times a power of two, so a longer one folds onto a shorter one.
+    """
+
+    def __init__(self, vectors: pa.Array, n_groups: int) -> None:
+        counts, offsets = raw_bytes(vectors)
+        self._layers = counts.reshape(-1, n_groups)
+        self._firsts, self._depths = offsets[:-1] // n_groups, np.diff(offsets) // n_groups
+
+    def _folded(self, rows: np.ndarray, depth: int) -> np.ndarray:
+        layers = self._layers[ranges(self._firsts[rows], self._depths[rows])]
+        starts = offsets_of(self._depths[rows] // depth)[:-1]
+        return np.add.reduceat(layers.reshape(len(layers) // depth, -1), starts, dtype=np.int32)
+
+    def surviving(self, one: np.ndarray, other: np.ndarray, percent: int) -> Pairs:
+        """The pairs that the bound cannot rule out, or of which one set has no such vector."""
+        depths, hopeful = np.minimum(self._depths[one], self._depths[other]), np.ones(len(one), bool)
+        for depth in np.unique(depths[depths > 0]):
+            places = np.flatnonzero(depths == depth)
+            for some in stretches(depths[places] * self._layers.shape[1], _COUNTS_AT_ONCE):
+                counts, other_counts = (self._folded(rows[places[some]], depth) for rows in (one, other))
+                overlap = np.minimum(counts, other_counts).sum(axis=1)
+                hopeful[places[some]] = is_similar(overlap, (counts + other_counts).sum(axis=1), percent)
+        return one[hopeful], other[hopeful]

@@ -3,7 +3,9 @@
 1. Equal texts become one class. Each class gets a count vector and a prefix of its rarest shingles.
 2. Similar sets must share a prefix shingle, so those shingles are the cells that the work is dealt by.
    In each cell an R-tree of count vectors finds the pairs that may be similar, and joins them into groups.
+   Long texts are also bounded with count vectors whose length grows with theirs.
 3. The texts of each group are fetched, and the pairs that survive the R-tree are verified on their sets.
+   In a large group, a text travels only to those that it shares a cell with.
 
 Only counts per class and spanning edges leave a task, never the pairs. Crowded cells and large groups
 are cut into tiles, so nothing is capped.
@@ -15,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import as_bytes, offsets_of, ranges, run_offsets, run_sums, text_slices, whole_groups
 from reelmill.llm.components import ROOTS, DisjointSets, id_component_roots
 from reelmill.llm.corpus import by_id, named_texts, sample_texts, without
-from reelmill.llm.count_tree import CountForest, is_similar
-from reelmill.llm.memory import learn_from_sample
+from reelmill.llm.count_tree import CountForest, FinePoints, is_similar
+from reelmill.llm.memory import learn_from_sample, shuffles_removed
 from reelmill.llm.shingles import Rarity, ShingleSets
 from reelmill.llm.tiles import Blocks, by_tile, cut_into_tiles, link_summary
 from reelmill.operators.joins import lookup_join
@@ -32,6 +34,8 @@ BLOCK_TEXTS = 1024
 N_GROUPS = 256
 # A block holds fewer texts if they have more shingles than this.
 _SHINGLES_PER_TEXT = 1024
+# For more tiles than this, a text's fine count vector would outweigh the text, and stays behind.
+_MOST_FINE_TILES = 16
 
 
 def similar_documents(
@@ -53,13 +57,14 @@ def similar_documents(
     members = materialize(texts.groupBy("doc_id").agg(F.min("digest").alias("digest")))
     copies = members.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"))
 
-    with scratch_scope(docs.sparkSession) as scope:
+    with scratch_scope(docs.sparkSession) as scope, shuffles_removed(docs.sparkSession):
         sketches = _sketch(texts, shingle_words, percent).dropDuplicates(["digest"])
         classes = materialize(sketches.join(copies, "digest"))
-        groups = id_component_roots(_hopeful_edges(classes, percent, block_texts))
+        cells = _shared_cells(classes)
+        groups = id_component_roots(_hopeful_edges(classes, cells, percent, block_texts))
         classes = classes.select("node", "digest", "n_copies", "n_shingles")
-        hopeful = classes.join(groups.union(groups.select("root", "root").distinct()), "node")
-        tallies = materialize(_verify(texts, hopeful, shingle_words, percent, block_texts))
+        hopeful = materialize(classes.join(groups.union(groups.select("root", "root").distinct()), "node"))
+        tallies = materialize(_verify(texts, hopeful, cells, shingle_words, percent, block_texts))
         roots = id_component_roots(tallies.select("node", "root"))
         summary = classes.join(link_summary(tallies), "node", "left").join(roots, "node", "left")
         summary = scope.keep(materialize(summary))
@@ -80,9 +85,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _sketch(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each text's ``n_shingles``, ``prefix`` and count vector ``point``."""
+    """Each text's ``n_shingles``, ``prefix``, and count vectors ``point`` and ``fine``."""
     rarity = learn_from_sample(
-        sample_texts(texts), lambda sample: tuple(Rarity.of(sample["text"].combine_chunks(), shingle_words))
+        sample_texts(texts), lambda some: tuple(Rarity.of(some["text"], shingle_words))
     )
     shared = texts.sparkSession.sparkContext.broadcast(rarity)
 
@@ -98,10 +103,11 @@ def _sketch(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                     "n_shingles": sets.sizes,
                     "prefix": pa.ListArray.from_arrays(offsets_of(lengths), prefixes),
                     "point": _packed_points(sets.count_vectors(N_GROUPS)),
+                    "fine": sets.fine_vectors(N_GROUPS),
                 }
             )
 
-    schema = "digest binary, n_shingles bigint, prefix array<bigint>, point binary"
+    schema = "digest binary, n_shingles bigint, prefix array<bigint>, point binary, fine binary"
     return texts.select("digest", "text").mapInArrow(sketch, schema)
 
 
@@ -115,12 +121,16 @@ def _unpacked_points(packed: pa.Array) -> np.ndarray:
     return np.stack([np.frombuffer(point, f"u{len(point) // N_GROUPS}") for point in as_bytes(packed)])
 
 
-def _hopeful_edges(classes: DataFrame, percent: int, block_texts: int) -> DataFrame:
-    """Edges that connect every two classes that share a cell and survive its R-tree."""
+def _shared_cells(classes: DataFrame) -> DataFrame:
+    """``(cell, node)`` for the prefix shingles that several classes have."""
     postings = classes.select(F.explode("prefix").alias("cell"), "node")
     shared = materialize(postings.groupBy("cell").count().where("count > 1").select("cell"))
-    crowded = materialize(postings.join(shared.hint("shuffle_hash"), "cell"))
-    tiles = cut_into_tiles(crowded, "cell", "node", F.lit(1), block_texts)
+    return materialize(postings.join(shared.hint("shuffle_hash"), "cell"))
+
+
+def _hopeful_edges(classes: DataFrame, cells: DataFrame, percent: int, block_texts: int) -> DataFrame:
+    """Edges that connect every two classes that share a cell and survive its R-tree."""
+    tiles = cut_into_tiles(cells, "cell", "node", F.lit(1), block_texts)
     # Near copies share many prefix shingles. Tiles with the same members are searched once.
     lists = tiles.groupBy("tile").agg(F.sort_array(F.collect_list(F.struct("side", "node"))).alias("members"))
     different = lists.select("members").distinct()
@@ -130,24 +140,28 @@ def _hopeful_edges(classes: DataFrame, percent: int, block_texts: int) -> DataFr
         for batch in whole_groups(batches, "tile"):
             blocks, sets = Blocks(batch), DisjointSets(batch["node"].to_numpy())
             forest = CountForest(_unpacked_points(batch["point"]), blocks.offsets)
+            fine = FinePoints(batch["fine"], N_GROUPS)
             for pairs in forest.surviving_pairs(blocks.left, blocks.right, percent, sets.apart):
-                sets.connect(*pairs)
+                sets.connect(*fine.surviving(*pairs, percent))
             yield sets.edges()
 
-    return by_tile(tiles.join(classes.select("node", "point"), "node")).mapInArrow(connect, ROOTS)
+    n_tiles = F.count("*").over(Window.partitionBy("node")).alias("n_tiles")
+    points = tiles.select("*", n_tiles).join(classes, "node")
+    fine = F.when(F.col("n_tiles") <= _MOST_FINE_TILES, F.col("fine")).alias("fine")
+    return by_tile(points.select("tile", "side", "node", "point", fine)).mapInArrow(connect, ROOTS)
 
 
 def _verify(
-    texts: DataFrame, hopeful: DataFrame, shingle_words: int, percent: int, block_texts: int
+    texts: DataFrame, hopeful: DataFrame, cells: DataFrame, shingle_words: int, percent: int, block_texts: int
 ) -> DataFrame:
     """Per class and tile: ``n_links`` to the documents of other classes, and its ``root`` in the tile."""
-    wanted = by_id(hopeful.withColumnsRenamed({"node": "doc_id", "digest": "wanted_digest"}))
+    wanted = by_id(hopeful.select("node", "digest").toDF("doc_id", "wanted_digest"))
     is_its_text = F.md5("text") == F.lower(F.hex("wanted_digest"))
     fetched = texts.drop("digest").join(wanted, "doc_id").where(is_its_text)
-    fetched = fetched.select(F.col("doc_id").alias("node"), "root", "n_copies", "n_shingles", "text")
+    fetched = fetched.select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_TEXT))
-    fetched = materialize(fetched.dropDuplicates(["node"]))
-    tiles = cut_into_tiles(fetched, "root", "node", weight, block_texts * _SHINGLES_PER_TEXT)
+    tiles = cut_into_tiles(hopeful, "root", "node", weight, block_texts * _SHINGLES_PER_TEXT, cells)
+    tiles = tiles.select("tile", "side", "node", "n_copies").join(fetched, "node")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(text_slices(batches), "tile"):

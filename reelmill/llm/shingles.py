@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmill.llm.arrays import hash_strings, offsets_of, ranges, run_numbers, scramble, split_words
+from reelmill.llm.arrays import (
+    binary_column,
+    hash_strings,
+    offsets_of,
+    ranges,
+    run_numbers,
+    scramble,
+    split_words,
+    text_slices,
+)
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BUCKETS = 1 << 20
@@ -16,6 +25,7 @@ _SHINGLE_BUCKETS = 1 << 22
 _RARITY_BITS = 7
 _RAREST = (1 << _RARITY_BITS) - 1
 _OFTEN = 3
+_MOST_PER_FINE_GROUP = 4
 
 
 class Rarity(NamedTuple):
@@ -28,12 +38,14 @@ class Rarity(NamedTuple):
     shingles: np.ndarray
 
     @classmethod
-    def of(cls, sample: pa.Array, size: int) -> Rarity:
+    def of(cls, sample: pa.Array | pa.ChunkedArray, size: int) -> Rarity:
         """Learn from the sample, for shingles of ``size`` words."""
-        windows = _Windows(sample, size)
-        word_counts = np.bincount(_bucket(windows.words, _WORD_BUCKETS), minlength=_WORD_BUCKETS)
-        counts = np.bincount(_bucket(windows.hashes(), _SHINGLE_BUCKETS), minlength=_SHINGLE_BUCKETS)
-        surprise = np.log2((len(windows.words) + 1) / np.arange(1, max(word_counts.max(), counts.max()) + 2))
+        word_counts, counts = np.zeros(_WORD_BUCKETS, np.int32), np.zeros(_SHINGLE_BUCKETS, np.int32)
+        for batch in text_slices(pa.table({"text": sample}).to_batches()):
+            windows = _Windows(batch["text"], size)
+            np.add.at(word_counts, _bucket(windows.words, _WORD_BUCKETS), np.int32(1))
+            np.add.at(counts, _bucket(windows.hashes(), _SHINGLE_BUCKETS), np.int32(1))
+        surprise = np.log2((word_counts.sum() + 1) / np.arange(1, max(word_counts.max(), counts.max()) + 2))
         surprise = surprise.astype(np.uint8)
         return cls(surprise[word_counts], np.where(counts >= _OFTEN, surprise[counts], np.uint8(_RAREST)))
 
@@ -73,6 +85,19 @@ class ShingleSets(NamedTuple):
         cells = run_numbers(self.offsets) * n_groups + _bucket(self.keys, n_groups)
         return np.bincount(cells, minlength=len(self.sizes) * n_groups).reshape(-1, n_groups)
 
+    def fine_vectors(self, n_groups: int) -> pa.Array:
+        """Count vectors whose groups are doubled until each holds few shingles, as one byte per group.
+
+        A set that ``n_groups`` are enough for gets no bytes.
+        """
+        doublings = np.ceil(np.log2(np.maximum(self.sizes / (_MOST_PER_FINE_GROUP * n_groups), 1)))
+        widths = np.where(doublings > 0, n_groups << doublings.astype(np.int64), 0)
+        firsts, counts = offsets_of(widths), np.zeros(widths.sum(), np.uint8)
+        for row in np.flatnonzero(widths):
+            groups = _bucket(self.keys[self.offsets[row] : self.offsets[row + 1]], widths[row])
+            counts[firsts[row] : firsts[row + 1]] = np.bincount(groups, minlength=widths[row])
+        return binary_column(counts, firsts)
+
 
 def _bucket(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes % np.uint64(n_buckets)).view(np.int64)

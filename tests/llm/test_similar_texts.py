@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.llm import queries
+from reelmill.llm import jaccard_join, queries
 from reelmill.llm.arrays import whole_groups
 from reelmill.llm.components import component_roots, id_component_roots
 from reelmill.llm.count_tree import CountForest
@@ -63,6 +63,38 @@ def test_the_join_finds_exactly_the_links_of_all_pairs(strained, size, percent,
     assert rows_of(joined) == by_all_pairs(texts, size, percent)
 
 
+@pytest.fixture
+def texts_shuffled(monkeypatch) -> list[int]:
+    """For each join, how many texts were sent to be verified."""
+    counts, by_tile = [], jaccard_join.by_tile
+
+    def counting(rows):
+        if "text" in rows.columns:
+            counts.append(rows.count())
+        return by_tile(rows)
+
+    monkeypatch.setattr(jaccard_join, "by_tile", counting)
+    return counts
+
+
+def test_a_chain_twice_as_long_shuffles_twice_as_many_texts(spark, texts_shuffled):
+    for n_texts in (400, 800):
+        rows = [(i, " ".join(f"w{3 * i + place}" for place in range(40))) for i in range(n_texts)]
+        found = Counter(
+            rows_of(similar_documents(documents(spark, rows), 5, 80, 8), "component_id", "n_links")
+        )
+        assert found == {(0, 1): 2, (0, 2): n_texts - 2}
+    assert texts_shuffled[1] < 2.4 * texts_shuffled[0]
+
+
+def test_long_texts_that_only_share_a_quote_are_not_fetched(spark, texts_shuffled):
+    quote = [f"quoted{place}" for place in range(2000)]
+    words = [[f"w{i}x{place}" for place in range(14_000 + 100 * i)] + quote for i in range(8)]
+    texts = dict(enumerate(map(" ".join, [*words, words[7][1500:]])))
+    assert rows_of(similar_documents(documents(spark, texts.items()))) == by_all_pairs(texts, 5, 80)
+    assert texts_shuffled == [2]
+
+
 def test_the_sample_agrees_with_sql(spark, sample_dir):
     assert_same_table(
         queries.jaccard_components(spark, sample_dir), run_sql(JACCARD_COMPONENTS_SQL, sample_dir)
