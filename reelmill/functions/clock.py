@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import floor_div
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+HOUR = timedelta(hours=1)
 
 
 def micros(value: timedelta | datetime) -> int:
@@ -60,3 +61,9 @@ def month_label(epoch_seconds: Column | str) -> Column:
     """The UTC month of a time in epoch seconds, as ``yyyy-MM``."""
     days = period_number(F.timestamp_seconds(epoch_seconds), timedelta(days=1))
     return F.substring(F.date_from_unix_date(days.cast("int")).cast("string"), 1, len("yyyy-MM"))
+
+
+def is_within(ts: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether the instant lies in a range that includes both ends. Either may be left open."""
+    from_start = F.lit(True) if start is None else F.col(ts) >= instant(start)
+    return from_start if end is None else from_start & (F.col(ts) <= instant(end))

@@ -13,6 +13,9 @@ from reelmill.functions.numbers import hash_bucket
 from reelmill.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from reelmill.sources.storage import materialize
 
+# Up to this many keys are handed to a scan one by one, and more as a range.
+LISTED_KEYS = 5000
+
 _SAMPLE_SHARE = 0.01
 _MOST_HOT_KEYS = 1000
 # More salts than partitions, so that a hot key's rows fill the partitions evenly.
@@ -138,3 +141,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join once as ``FactTable`` does. ``spread_by`` should tell apart the rows of one key."""
     return FactTable(facts, spread_by).join(lookup, key, how)
+
+
+def covering(keys: DataFrame) -> Column:
+    """A condition that holds for all the integer keys, and that Parquet can check against its statistics."""
+    (key,) = keys.columns
+    listed = [row[0] for row in keys.take(LISTED_KEYS + 1)]
+    if len(listed) > LISTED_KEYS:
+        return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    return F.expr(f"{key} IN ({', '.join(map(str, listed))})") if listed else F.lit(False)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.clock import micros, period_number, period_start
 from reelmill.functions.labels import bound_label, status_class
 from reelmill.functions.numbers import floor_div
+from reelmill.operators.joins import lookup_join
 from reelmill.operators.requests import COUNTER_LABELS, duration_totals
 from reelmill.session import shuffle_partitions
 from reelmill.sources.storage import materialize
@@ -35,50 +36,69 @@ def sample_counters(
     """Each instance's running ``total`` of events, or of their ``amount``, per combination of labels.
 
     A series has a row at every ``tick`` from its first event to its instance's last, counting the
-    events strictly before the tick. Time is cut into slices that each start from the total so far,
-    so the running sums and the filling of quiet ticks are spread over series and slices alike.
+    events strictly before the tick.
     """
     series = ["instance", *labels]
+    by_tick = events.groupBy(*series, (period_number("ts", interval) + 1).alias("tick"))
+    counts = by_tick.agg((F.count("*") if amount is None else F.sum(amount)).alias("total"))
+    return totals_at_ticks(counts, series, ["total"], interval)
+
+
+def totals_at_ticks(
+    counts: DataFrame,
+    series: Sequence[str],
+    amounts: Sequence[str],
+    interval: timedelta,
+    last_ticks: DataFrame | None = None,
+) -> DataFrame:
+    """Turn the ``amounts`` per series and number of a ``tick`` into running totals at every tick's time.
+
+    A series runs to the ``last_tick`` of its ``instance``: by default, the last that has a count. Time is
+    cut into slices that each start from the totals so far, so the running sums and the filling of quiet
+    ticks are spread over series and slices alike.
+    """
     tick, slice_no = F.col("tick"), F.col("slice_no")
-    counts = materialize(
-        events.groupBy(*series, (period_number("ts", interval) + 1).alias("tick"))
-        .agg((F.count("*") if amount is None else F.sum(amount)).alias("n"))
-        .withColumn("slice_no", floor_div(tick, _TICKS_PER_SLICE))
-    )
+    if last_ticks is not None:
+        limited = lookup_join(counts, last_ticks, "instance", spread_by=[*series, "tick"])
+        counts = limited.where(tick <= F.col("last_tick")).drop("last_tick")
+    counts = materialize(counts.withColumn("slice_no", floor_div(tick, _TICKS_PER_SLICE)))
+    if last_ticks is None:
+        last_ticks = counts.groupBy("instance").agg(F.max(tick).alias("last_tick"))
+    changes = counts.unionByName(materialize(_slice_limits(counts, series, amounts, last_ticks)))
     # Ranges leave each task with a short stretch of time, so the result can be written as it is.
-    changes = counts.unionByName(materialize(_slice_limits(counts, series))).repartitionByRange(
-        shuffle_partitions(events.sparkSession), "slice_no", *series
-    )
+    changes = changes.repartitionByRange(shuffle_partitions(counts.sparkSession), "slice_no", *series)
     in_slice = Window.partitionBy("slice_no", *series).orderBy("tick")
     next_change = F.coalesce(F.lead(tick).over(in_slice), (slice_no + 1) * _TICKS_PER_SLICE)
+    until = F.when(F.isnotnull(amounts[0]), next_change - 1).alias("until")
     return (
-        changes.withColumns({"total": F.sum("n").over(in_slice), "until": next_change - 1})
-        .where(F.col("n").isNotNull() & (tick <= F.col("until")))
-        .select(*series, F.explode(F.sequence(tick, "until")).alias("tick"), "total")
+        changes.select(*series, tick, until, *(F.sum(name).over(in_slice).alias(name) for name in amounts))
+        .where(tick <= F.col("until"))
+        .select(*series, F.explode(F.sequence(tick, "until")).alias("tick"), *amounts)
         .withColumn("tick", F.timestamp_micros(tick * micros(interval)))
     )
 
 
-def _slice_limits(counts: DataFrame, series: list[str]) -> DataFrame:
-    """Rows that open each later slice of a series with its total so far, and one that ends it.
+def _slice_limits(
+    counts: DataFrame, series: Sequence[str], amounts: Sequence[str], last_ticks: DataFrame
+) -> DataFrame:
+    """Rows that open each later slice of a series with its totals so far, and one that ends it.
 
-    The ending row has a null ``n``, and stands at the tick after the instance's last.
+    The ending row has null amounts, and stands at the tick after the instance's last.
     """
-    slice_no, end = F.col("slice_no"), F.col("end")
-    busy = counts.groupBy(*series, "slice_no").agg(F.sum("n").alias("n"), F.max("tick").alias("tick"))
-    ends = busy.groupBy("instance").agg((F.max("tick") + 1).alias("end"))
+    slice_no, end = F.col("slice_no"), F.col("last_tick") + 1
+    busy = counts.groupBy(*series, "slice_no").agg(*(F.sum(name).alias(name) for name in amounts))
     over_time = Window.partitionBy(*series).orderBy("slice_no")
     handed_on = busy.select(
         *series,
         "slice_no",
-        F.sum("n").over(over_time).alias("n"),
+        *(F.sum(name).over(over_time).alias(name) for name in amounts),
         F.lead(slice_no).over(over_time).alias("next_busy"),
-    ).join(ends, "instance")
+    ).join(last_ticks, "instance")
 
     until = F.coalesce("next_busy", floor_div(end - 1, _TICKS_PER_SLICE))
     openings = (
         handed_on.where(slice_no < until)
-        .select(*series, "n", F.explode(F.sequence(slice_no + 1, until)).alias("slice_no"))
+        .select(*series, *amounts, F.explode(F.sequence(slice_no + 1, until)).alias("slice_no"))
         .withColumn("tick", slice_no * _TICKS_PER_SLICE)
     )
     endings = handed_on.where(F.col("next_busy").isNull()).select(
@@ -87,10 +107,8 @@ def _slice_limits(counts: DataFrame, series: list[str]) -> DataFrame:
     return openings.unionByName(endings, allowMissingColumns=True)
 
 
-def handler_series(
-    requests: DataFrame, job: str, interval: timedelta = SCRAPE_INTERVAL
-) -> tuple[DataFrame, DataFrame]:
-    """A series index and its samples, with each server's request counter and duration histogram.
+def handler_increments(requests: DataFrame, job: str, interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
+    """The ``amount`` by which each server's request counter and duration histogram grow in each interval.
 
     A ``series_id`` is the hash of the metric and its labels, so it is the same in every run.
     """
@@ -120,14 +138,9 @@ def handler_series(
     )
     metrics = F.when(F.col("total_count") > 0, F.concat(counter, histogram)).otherwise(counter)
     route = ("instance", "endpoint", "http_method", status_class().alias("status"))
-    increments = materialize(
+    return (
         requests.groupBy(*route, period_start("ts", interval).alias("ts"))
         .agg(F.count("*").alias("n_requests"), *duration_totals(HANDLER_BOUNDS))
         .select("instance", "ts", F.inline(metrics))
         .withColumn("series_id", F.xxhash64("metric", "label_set"))
     )
-    samples = sample_counters(increments, interval, ["series_id"], "amount")
-    return (
-        increments.select("series_id", "metric", "label_set").distinct(),
-        samples.select("series_id", F.col("tick").alias("ts"), F.col("total").alias("val")),
-    )

@@ -5,17 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.functions.labels import label_text
 from reelmill.operators import requests
 from reelmill.operators.requests import COUNTER_LABELS, ROUTE_LABELS
-from reelmill.operators.scraping import SCRAPE_INTERVAL, handler_series, sample_counters
-from reelmill.session import concurrently
-from reelmill.sources.files import write_by_hour, write_table
+from reelmill.operators.scraped_log import ScrapedLog
+from reelmill.operators.scraping import SCRAPE_INTERVAL, sample_counters
+from reelmill.sources.files import write_by_hour
 from reelmill.sources.storage import child, output_folder
-from reelmill.sources.tables import read_table, table_path
-from reelmill.sources.versioned import VersionedTable
+from reelmill.sources.tables import read_table
 
 
 def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -77,24 +75,12 @@ def scrape_request_log(
     """Rebuild the servers' per-handler time series from the access log, and list what was stored.
 
     The output folder is a data folder for the time series jobs, so dashboards can be drawn for times
-    at which the monitor was down, or compared with what it scraped. It also keeps the requests, so that
-    a later run with more of the log gives the series of the whole log, with each request counted once.
+    at which the monitor was down, or compared with what it scraped. A later run with more of the log
+    gives the series of the whole log, and reads and writes only the hours from its earliest new request.
     """
     folder = output_folder(spark, output_dir, "scrape_request_log")
-    logged = _requests(spark, data_dir, "ts", "instance", *COUNTER_LABELS, "duration_s")
-    history = VersionedTable(spark, child(folder, "logged"), logged.schema, DataFrame.distinct)
-    history.upsert(logged)
-    index, samples = handler_series(history.read(), job, interval)
-    index, samples = concurrently(
-        spark,
-        lambda: write_table(index, table_path(folder, "metric_series")),
-        lambda: write_by_hour(samples, table_path(folder, "metric_samples"), "ts", rebalance=False),
-    )
-    extents = samples.groupBy("series_id").agg(
-        F.count("*").alias("n_samples"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.max_by("val", "ts").alias("last_val"),
-    )
+    scraped = ScrapedLog(spark, folder, job, interval)
+    scraped.add(read_table(spark, data_dir, "requests"))
+    index = read_table(spark, folder, "metric_series")
     named = index.select("series_id", "metric", label_text().alias("label_text"))
-    return named.join(extents, "series_id").drop("series_id")
+    return named.join(scraped.extents(), "series_id").drop("series_id")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmill.functions.clock import instant, period_number
+from reelmill.functions.clock import HOUR, instant, period_number
 from reelmill.session import concurrently
+from reelmill.sources.hourly import HOUR_COLUMN
 from reelmill.sources.storage import child, require_folder
 
 # The columns of rating and prediction files, in file order: header name, our name, type.
@@ -26,9 +27,6 @@ RATING_HEADER = ",".join(header for header, _, _ in RATING_FILE_COLUMNS)
 
 FILE_ORDER = ("file_path", "block_start", "place_in_block")
 
-_HOUR = timedelta(hours=1)
-_HOUR_COLUMN = "epoch_hour"
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as written."""
@@ -122,9 +120,9 @@ def write_by_hour(rows: DataFrame, path: str, time_column: str, rebalance: bool
     Every task writes a file for each hour it holds, so the rows are first gathered by hour. Turn
     ``rebalance`` off if they are partitioned by time already.
     """
-    hourly = rows.withColumn(_HOUR_COLUMN, period_number(time_column, _HOUR))
-    writer = (hourly.hint("rebalance", _HOUR_COLUMN) if rebalance else hourly).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", _HOUR_COLUMN)
+    hourly = rows.withColumn(HOUR_COLUMN, period_number(time_column, HOUR))
+    writer = (hourly.hint("rebalance", HOUR_COLUMN) if rebalance else hourly).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", HOUR_COLUMN)
     return read_by_hour(rows.sparkSession, path, time_column, schema=rows.schema)
 
 
@@ -139,10 +137,10 @@ def read_by_hour(
     """Read ``[start, end]`` of a table from ``write_by_hour``, opening only the hours in range."""
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(StructType(list(schema.fields)).add(_HOUR_COLUMN, "long"))
-    rows, hour, time = reader.parquet(path), F.col(_HOUR_COLUMN), F.col(time_column)
+        reader = reader.schema(StructType(list(schema.fields)).add(HOUR_COLUMN, "long"))
+    rows, hour, time = reader.parquet(path), F.col(HOUR_COLUMN), F.col(time_column)
     if start is not None:
-        rows = rows.where((hour >= period_number(instant(start), _HOUR)) & (time >= instant(start)))
+        rows = rows.where((hour >= period_number(instant(start), HOUR)) & (time >= instant(start)))
     if end is not None:
-        rows = rows.where((hour <= period_number(instant(end), _HOUR)) & (time <= instant(end)))
-    return rows.drop(_HOUR_COLUMN)
+        rows = rows.where((hour <= period_number(instant(end), HOUR)) & (time <= instant(end)))
+    return rows.drop(HOUR_COLUMN)

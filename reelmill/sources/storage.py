@@ -37,6 +37,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toUri().toString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``full_uri`` without the escaping of special characters, as Spark's readers take it."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def same_place(spark: SparkSession, path: str, other_path: str) -> bool:
     """Whether two paths name the same file or folder, however they are spelled."""
     file_system, target = _locate(spark, path)
@@ -140,6 +146,13 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return make_folder(spark, child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}"))
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new name in the shared folder. What is written there goes with the scope or the application."""
+    path = make_folder(spark, child(shared_folder(spark), f"scratch-{uuid.uuid4().hex}"))
+    _remove_later(spark, path, _scope.get())
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table in the shared folder, and read them from there.
 

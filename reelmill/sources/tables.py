@@ -45,6 +45,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
+def add_new_series(series: DataFrame, data_dir: str) -> None:
+    """Add the series whose ids a data folder's ``metric_series`` lacks. A listed one never changes."""
+    spark, path = series.sparkSession, table_path(data_dir, "metric_series")
+    new = series.select("series_id", "metric", "label_set").distinct()
+    if exists(spark, path):
+        new = new.join(read_table(spark, data_dir, "metric_series"), "series_id", "left_anti")
+        if new.isEmpty():
+            return
+    new.write.mode("append").parquet(path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

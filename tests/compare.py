@@ -6,6 +6,7 @@ import contextlib
 import io
 import math
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -75,3 +76,36 @@ def plan_of(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.select("*").explain()
     return printed.getvalue()
+
+
+class Shuffled(NamedTuple):
+    """What all shuffles of a query wrote."""
+
+    rows: int
+    bytes: int
+
+
+def metric_of(frame: DataFrame, name: str) -> int:
+    """The sum of one SQL metric over the plan of a DataFrame that has been collected."""
+    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.metrics().contains(name):
+            total += node.metrics().apply(name).value()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return total
+
+
+def shuffled(frame: DataFrame) -> Shuffled:
+    """Run the query, and measure its shuffles."""
+    frame.collect()
+    return Shuffled(metric_of(frame, "shuffleRecordsWritten"), metric_of(frame, "shuffleBytesWritten"))
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
