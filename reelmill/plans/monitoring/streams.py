@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.operators.scraping import SCRAPE_INTERVAL
 from reelmill.sources.storage import output_folder
 from reelmill.sources.tables import read_table, stream_table
+from reelmill.streaming.counters import ALLOWED_DELAY, CounterSamples
 from reelmill.streaming.monitoring import ErrorAlerts, IntervalCounts, LatestSamples, ServiceMetrics
 
 
@@ -23,6 +27,25 @@ def service_metrics_stream(
     return metrics.run(stream_table(spark, data_dir, "requests", files_per_batch), follow)
 
 
+def stream_counter_samples(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    follow: bool = False,
+    files_per_batch: int | None = None,
+    interval: timedelta = SCRAPE_INTERVAL,
+    allowed_delay: timedelta = ALLOWED_DELAY,
+) -> DataFrame:
+    """Extend each server's request counters in ``samples`` every ten seconds, through quiet periods.
+
+    A request that is logged over ten minutes late counts from then on, so history is not rewritten.
+    """
+    folder = output_folder(spark, output_dir, "stream_counter_samples")
+    samples = CounterSamples(spark, folder, interval, allowed_delay)
+    return samples.run(stream_table(spark, data_dir, "requests", files_per_batch), follow)
+
+
 def stream_interval_counts(
     spark: SparkSession,
     data_dir: str,

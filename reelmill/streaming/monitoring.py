@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.clock import micros, micros_between, period_number, period_start
+from reelmill.functions.clock import HOUR, micros, micros_between, period_number, period_start
 from reelmill.functions.labels import bound_label
 from reelmill.functions.numbers import is_finite
 from reelmill.operators.requests import (
@@ -21,6 +21,7 @@ from reelmill.operators.requests import (
 )
 from reelmill.operators.series import FIVE_MINUTES
 from reelmill.sources import storage
+from reelmill.sources.hourly import BatchLog
 from reelmill.sources.tables import SCHEMAS
 from reelmill.sources.versioned import VersionedTable
 from reelmill.streaming.base import TableStream, adding_up
@@ -29,9 +30,6 @@ from reelmill.streaming.base import TableStream, adding_up
 COUNTER_METRIC = "api_request_counter"
 HISTOGRAM_METRIC = "api_request_summary"
 
-_HOUR = "epoch_hour"
-_SEEN_SCHEMA = f"request_id bigint, ts timestamp, {_HOUR} bigint, batch_id bigint"
-
 
 class RequestStream(TableStream):
     """A stream in which each request counts once, however late it or its copies arrive.
@@ -42,6 +40,10 @@ class RequestStream(TableStream):
 
     columns: tuple[str, ...]
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._seen = BatchLog(spark, self.path("seen"), "request_id bigint, ts timestamp", "ts")
+
     @abstractmethod
     def add(self, requests: DataFrame, batch_id: int) -> None:
         """Count requests that are all new, ending with a commit that records ``batch_id``."""
@@ -51,33 +53,20 @@ class RequestStream(TableStream):
         if (seen := self.seen_before(batch, batch_id)) is not None:
             requests = requests.join(seen, "request_id", "left_anti")
         requests = storage.materialize(requests)
-        ids = requests.select("request_id", "ts", _hour().alias(_HOUR), F.lit(batch_id).alias("batch_id"))
-        writer = ids.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path("seen"), "overwrite", [_HOUR, "batch_id"])
+        self._seen.add(requests, batch_id)
         self.add(requests, batch_id)
 
     def seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """The ids that earlier batches brought for this one's times; ``None`` if those hours are new.
+        """The ids that earlier batches brought for this one's times; ``None`` for the first batch.
 
         An attempt at this batch that failed halfway may have left ids of its own, which do not count.
         """
         if batch_id == 0:
             return None
-        hours, first, last = batch.agg(F.collect_set(_hour()), *_time_range()).first()
-        folders = (storage.child(self.path("seen"), f"{_HOUR}={hour}") for hour in hours)
-        if not (folders := [folder for folder in folders if storage.exists(self.spark, folder)]):
-            return None
-        seen = self.spark.read.schema(_SEEN_SCHEMA).option("basePath", self.path("seen")).parquet(*folders)
-        in_range = F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        return seen.where(in_range & (F.col("batch_id") < batch_id)).select("request_id")
-
-
-def _hour() -> Column:
-    return period_number("ts", timedelta(hours=1))
-
-
-def _time_range() -> list[Column]:
-    return [F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))]
+        time = F.unix_micros("ts")
+        hours, *extent = batch.agg(F.collect_set(period_number("ts", HOUR)), F.min(time), F.max(time)).first()
+        in_range = F.col("ts").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in extent))
+        return self._seen.read(hours, batch_id).where(in_range).select("request_id")
 
 
 class ServiceMetrics(RequestStream):

@@ -21,6 +21,7 @@ from tests.parallel import started_cases
 
 STREAMED_TABLES = {
     "service_metrics_stream": "requests",
+    "stream_counter_samples": "requests",
     "stream_interval_counts": "requests",
     "stream_error_alerts": "requests",
     "stream_latest_samples": "metric_samples",
