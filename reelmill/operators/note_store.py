@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.note_calls import NOTE_FIELDS, OK, is_method, valid_creates, validate_keys
-from reelmill.operators.note_replay import replay_calls
-from reelmill.operators.notes import highest_id
+from reelmill.operators.joins import covering, lookup_join
+from reelmill.operators.note_calls import NOTE_FIELDS, OK, is_method, validate_keys
+from reelmill.operators.note_replay import check_calls, creates_note, replay_checked
+from reelmill.operators.notes import highest_id, lookup_records
 from reelmill.sources import storage
+from reelmill.sources.bucketed import KeyedTable
 from reelmill.sources.files import write_table
 from reelmill.sources.tables import SCHEMAS
 from reelmill.sources.versioned import VersionedTable
 
-_ROW_SCHEMA = f"{SCHEMAS['notes']}, version bigint, call_id bigint, deleted boolean"
-_LOG_SCHEMA = f"{SCHEMAS['note_calls']}, landing bigint"
+_ROW_SCHEMA = f"{SCHEMAS['notes']}, born bigint, call_id bigint, deleted boolean"
+_LOG_SCHEMA = f"{SCHEMAS['note_calls']}, {SCHEMAS['notes']}, fault string, landing bigint"
 _OUTCOME_SCHEMA = "call_id bigint, outcome string, reason string, id_text string, payload string"
-# Up to this many ids are handed to the scan one by one, and more as a range.
-_LISTED_IDS = 5000
 
 
-def _last_write(rows: DataFrame) -> DataFrame:
-    last = F.max(F.struct("version", "call_id", "deleted", *NOTE_FIELDS))
-    return rows.groupBy("id").agg(last.alias("last")).select("id", "last.*")
+def _deciding_write(rows: DataFrame) -> DataFrame:
+    """Per id the first delete, or else the last write, of the note that holds the id now.
 
-
-def _first_landing(calls: DataFrame) -> DataFrame:
-    return calls.groupBy(*calls.drop("landing").columns).agg(F.min("landing").alias("landing"))
+    A late create can only hand an id to a note that was ``born`` earlier, so that one holds it.
+    """
+    turn = F.when(F.col("deleted"), F.bitwise_not("call_id")).otherwise(F.col("call_id"))
+    rank = F.struct(F.bitwise_not("born"), "deleted", turn)
+    deciding = F.max_by(F.struct(*NOTE_FIELDS, "born", "call_id", "deleted"), rank)
+    return rows.groupBy("id").agg(deciding.alias("deciding")).select("id", "deciding.*")
 
 
 class NoteStore:
     """Notes under ``<folder>/notes``, the calls under ``log``, and what became of each under ``calls``.
 
-    Calls first land in the log. Then the earliest one that is new, and all that follow it, are replayed.
-    For calls that arrive in order those are just the new ones. A late call takes effect at its
-    ``call_id`` and corrects what followed, the ids of later notes included.
+    A call takes effect at its ``call_id``, however late it lands. Each note knows the calls that created
+    and deleted it, which decides a late call without looking at others. Earlier calls are replayed only
+    where their outcome can change:
 
-    Nothing has to be undone for that. More calls can only create more notes and delete notes earlier, so
-    every note that the replayed calls wrote before is written again by them.
+    * A late delete replays the calls that named its note after it.
+    * A late create shifts the ids of later notes, so it replays their creates and the calls that name them.
 
+    The notes lie in buckets by id, and a batch reads those that it names without a shuffle of the table.
     The highest id ever given and the last landing applied are committed together with the notes. So a
     deleted id is never given again, and calls can be offered any number of times.
     """
@@ -46,19 +49,24 @@ class NoteStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._journal = storage.child(folder, "calls")
-        log, notes = storage.child(folder, "log"), storage.child(folder, "notes")
-        self._log = VersionedTable(spark, log, _LOG_SCHEMA, _first_landing, sorted_by="call_id")
-        self.table = VersionedTable(spark, notes, _ROW_SCHEMA, _last_write, sorted_by="id")
+        self._log = VersionedTable(spark, storage.child(folder, "log"), _LOG_SCHEMA, sorted_by="call_id")
+        self.table = KeyedTable(spark, storage.child(folder, "notes"), _ROW_SCHEMA, _deciding_write, "id")
 
     def create_if_missing(self, notes: DataFrame) -> None:
         """Start the table from the given notes, unless it exists already."""
         if self.table.version == 0:
-            untouched = {"version": F.lit(1), "call_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
-            self.table.replace(notes.withColumns(untouched), last_id=highest_id(notes), landing=0)
+            no_call = F.lit(None).cast("bigint")
+            untouched = notes.withColumns({"born": no_call, "call_id": no_call, "deleted": F.lit(False)})
+            self.table.replace(untouched, last_id=highest_id(notes), landing=0)
 
-    def notes(self) -> DataFrame:
-        """The notes that exist now."""
-        return self.table.read().where(~F.col("deleted")).select("id", *NOTE_FIELDS)
+    def notes(self, ids: DataFrame | None = None) -> DataFrame:
+        """The notes that exist now, or those of them whose ``id`` is among the given ones."""
+        rows = self.table.read() if ids is None else self._rows_of(ids)
+        return rows.where(~F.col("deleted")).select("id", *NOTE_FIELDS)
+
+    def lookup(self, calls: DataFrame) -> DataFrame:
+        """Answer the reads by id among the calls from the notes as they are now."""
+        return lookup_records(self.notes(validate_keys(calls.where(is_method("GET")))), calls)
 
     def calls(self) -> DataFrame:
         """The ``outcome`` of every call so far; the ``reason`` and raw text of those turned down."""
@@ -75,37 +83,44 @@ class NoteStore:
 
     def apply(self, calls: DataFrame, **properties: int) -> None:
         """Add the calls, and commit as one version the notes that all calls so far lead to."""
-        self._log.upsert(calls.withColumn("landing", F.lit(self._log.version + 1)))
+        self._land(calls)
         applied, last_id = self.table.properties["landing"], self.table.properties["last_id"]
-        redone, existing = self._log.read(), self.table.read().select("id")
+        due = self._log.read(where=F.col("landing") > applied)
         if applied:
-            is_new = F.col("landing") > applied
-            offered = self._log.read(where=is_new).agg(F.min("call_id")).first()[0]
-            since = self._log.read(where=F.col("call_id") >= F.lit(offered))
-            # What was offered may begin with copies of calls that landed earlier.
-            first = since.where(is_new).agg(F.min("call_id")).first()[0]
-            redone = self._log.read(where=F.col("call_id") >= F.lit(first))
-            last_id -= valid_creates(redone.where(~is_new)).count()
-            existing = self._ids_before(first, last_id, redone)
-
-        outcomes, last_id = replay_calls(existing, last_id, redone.drop("landing"))
-        version = self.table.version + 1
-        written = write_table(outcomes, storage.child(self._journal, f"version={version}"))
+            affected, last_id = _affected_by(due, self._log.read(where=F.col("landing") <= applied), last_id)
+            due = storage.materialize(due.unionByName(affected))
+        named = self._rows_of(due.where(F.col("id") <= last_id)) if applied else self.table.read()
+        lives = named.select("id", "born", F.when(F.col("deleted"), F.col("call_id")).alias("died"))
+
+        outcomes, last_id = replay_checked(lives, last_id, due)
+        written = write_table(outcomes, storage.child(self._journal, f"version={self.table.version + 1}"))
         writes = written.where((F.col("outcome") == OK) & ~is_method("GET"))
-        marks = {"id": F.col("note_id"), "version": F.lit(version), "deleted": is_method("DELETE")}
-        self.table.upsert(writes.withColumns(marks), last_id=last_id, landing=self._log.version, **properties)
-
-    def _ids_before(self, call_id: int | None, last_id: int, calls: DataFrame) -> DataFrame:
-        """Of the notes that the calls name, those that existed just before ``call_id``."""
-        named = validate_keys(calls).where(F.col("id") <= last_id).select("id").distinct()
-        named = storage.materialize(named)
-        notes = self.table.read(named, _covering(named))
-        return notes.where(~F.col("deleted") | (F.col("call_id") >= F.lit(call_id))).select("id")
-
-
-def _covering(ids: DataFrame) -> Column:
-    """A condition that holds for all the ids, and that Parquet can check against its statistics."""
-    listed = [row.id for row in ids.take(_LISTED_IDS + 1)]
-    if len(listed) > _LISTED_IDS:
-        return F.col("id").between(*ids.agg(F.min("id"), F.max("id")).first())
-    return F.expr(f"id IN ({', '.join(map(str, listed or [0]))})")
+        marked = writes.withColumns({"id": F.col("note_id"), "deleted": is_method("DELETE")})
+        self.table.upsert(marked, last_id=last_id, landing=self._log.version, **properties)
+
+    def _land(self, calls: DataFrame) -> None:
+        """Parse the calls that the log does not have yet, and add them to it."""
+        if self._log.version:
+            offered = storage.materialize(calls.select("call_id").distinct())
+            calls = calls.join(self._log.read(offered, covering(offered)), "call_id", "left_anti")
+        self._log.upsert(check_calls(calls).withColumn("landing", F.lit(self._log.version + 1)))
+
+    def _rows_of(self, naming: DataFrame) -> DataFrame:
+        ids = storage.materialize(naming.select("id").dropna().distinct())
+        return self.table.read(ids, covering(ids))
+
+
+def _affected_by(new: DataFrame, applied: DataFrame, last_id: int) -> tuple[DataFrame, int]:
+    """The applied calls whose outcome the new ones may change, and the highest id that does not shift."""
+    call_id, deletes = F.col("call_id"), is_method("DELETE") & F.col("fault").isNull()
+    first_create, first_delete = new.agg(
+        *(F.min(F.when(kind, call_id)) for kind in (creates_note(), deletes))
+    ).first()
+    after_create = applied.where(call_id > F.lit(first_create))
+    last_id -= after_create.where(creates_note()).count()
+    shifted = after_create.where(creates_note() | (F.col("fault").isNull() & (F.col("id") > last_id)))
+
+    deaths = new.where(deletes & (F.col("id") <= last_id)).groupBy("id").agg(F.min(call_id).alias("died"))
+    after_delete = applied.where((call_id > F.lit(first_delete)) & F.col("fault").isNull() & ~creates_note())
+    orphaned = lookup_join(after_delete, deaths, "id", spread_by=["call_id"]).where(call_id > F.col("died"))
+    return shifted.unionByName(orphaned.drop("died")), last_id

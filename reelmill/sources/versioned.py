@@ -103,13 +103,13 @@ class VersionedTable:
     def _write_part(self, rows: DataFrame) -> dict[str, int]:
         """Write the rows to a new folder, and return its name with its size in bytes."""
         name = uuid.uuid4().hex
-        rows = rows.select(*self._schema.names).to(self._schema)
-        if self._sorted_by:
-            rows = rows.sortWithinPartitions(self._sorted_by)
-        rows.write.parquet(self._part_folder(name))
+        self._save(rows.select(*self._schema.names).to(self._schema), self._part_folder(name))
         self._own_parts.add(name)
         return {name: storage.bytes_in(self._spark, self._part_folder(name))}
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        (rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows).write.parquet(folder)
+
     def _commit(self, parts: dict[str, int], properties: dict[str, Any]) -> None:
         commit = {"version": self.version + 1, "parts": parts, "properties": self.properties | properties}
         storage.create_atomically(self._spark, self._commits, _file_name(commit), json.dumps(commit))
