@@ -6,29 +6,40 @@ same arithmetic, and the size of the catalogue decides between them:
 * While the movie vectors may be broadcast, a round is one pass over the ratings without a shuffle of
   them. A user has at most one pair per movie, so even the busiest fits into a row. A movie's equations
   are summed over all tasks, so the most popular is split like any other.
-* Beyond that, each half of a round is a join and an aggregate (``solve_side``), which spread hot ids.
+* Beyond that, the ratings stay in blocks, and a vector travels once to each block that needs it
+  (``RatingBlocks``).
 """
 
 from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import FactTable
-from reelmill.operators.least_squares import rated_pairs, solve_equations, solve_side, store_pairs
+from reelmill.operators.equations import (
+    Summed,
+    as_lists,
+    as_matrix,
+    n_terms,
+    pair_terms,
+    solve_sums,
+    sum_of_terms,
+    sum_rows,
+)
+from reelmill.operators.least_squares import rated_pairs
+from reelmill.operators.rating_blocks import RatingBlocks
+from reelmill.operators.sides import SIDES
 from reelmill.session import broadcast_limit
 from reelmill.sources.storage import materialize, release
 
 # The movies' equations come back in one piece, so they are bounded whatever the session allows.
 _MOST_EQUATION_BYTES = 64 << 20
-_PAIRS_AT_ONCE = 1 << 17
 _VECTORS = "{} bigint, features array<float>"
 
 
@@ -37,65 +48,63 @@ class Alternation:
 
     def __init__(self, ratings: DataFrame, n_movies: int) -> None:
         self._ratings, self._n_movies = ratings, n_movies
-        self._layouts: dict[Callable, DataFrame] = {}
+        self._layouts: dict[Callable, Any] = {}
         self._storing = threading.Lock()
 
     def run(
         self, movies: DataFrame, rank: int, rounds: int, regularisation: float
     ) -> tuple[DataFrame, DataFrame]:
         """The user and movie vectors after the rounds, from a starting vector for every movie."""
-        vector_bytes, equation_bytes = 8 + 4 * rank, 8 * _n_terms(rank)
+        vector_bytes, equation_bytes = 8 + 4 * rank, 8 * n_terms(rank)
         fits = self._n_movies * vector_bytes <= broadcast_limit(movies.sparkSession)
         fits &= self._n_movies * equation_bytes <= _MOST_EQUATION_BYTES
-        return (self._by_broadcast if fits else self._by_joins)(movies, rank, rounds, regularisation)
+        return (self._by_broadcast if fits else self._by_blocks)(movies, rank, rounds, regularisation)
 
-    def _stored(self, layout: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _stored(self, layout: Callable[[DataFrame], Any]) -> Any:
         """The ratings in a layout. Fits that run side by side store it once."""
         with self._storing:
             if layout not in self._layouts:
                 self._layouts[layout] = layout(self._ratings)
             return self._layouts[layout]
 
-    def _by_joins(
+    def _by_blocks(
         self, movies: DataFrame, rank: int, rounds: int, regularisation: float
     ) -> tuple[DataFrame, ...]:
-        def solve(key: str, fixed: DataFrame) -> DataFrame:
-            solved = solve_side(pairs, key, fixed, rank, regularisation)
-            return materialize(solved.select(key, F.col("features").cast("array<float>")))
-
-        users, movies = None, materialize(movies)
-        with FactTable(self._stored(_row_per_pair), ["user_id", "movie_id"]).reusing_shuffles() as pairs:
-            for _ in range(rounds):
-                release(users)
-                users = solve("user_id", movies)
-                release(movies)
-                movies = solve("movie_id", users)
+        (by_user, by_movie), users = self._stored(_blocks_of_both_sides), None
+        movies = materialize(movies)
+        for _ in range(rounds):
+            release(users)
+            users = by_user.solve(movies, rank, regularisation)
+            release(movies)
+            movies = by_movie.solve(users, rank, regularisation)
         return users, movies
 
     def _by_broadcast(
         self, movies: DataFrame, rank: int, rounds: int, regularisation: float
     ) -> tuple[DataFrame, DataFrame]:
         spark, start = movies.sparkSession, movies.toArrow().sort_by("movie_id")
-        movie_ids, vectors = start["movie_id"].to_numpy(), _matrix(start["features"], rank)
-        totals = F.expr(f"array({', '.join(f'sum(terms[{i}])' for i in range(_n_terms(rank)))})")
+        movie_ids, vectors = start["movie_id"].to_numpy(), as_matrix(start["features"], rank)
         by_user, step = self._stored(_row_per_user), None
         # The sums of a few tasks come back as they are, which saves a shuffle in every round.
-        all_bytes = by_user.rdd.getNumPartitions() * self._n_movies * 8 * _n_terms(rank)
+        all_bytes = by_user.rdd.getNumPartitions() * self._n_movies * 8 * n_terms(rank)
         for _ in range(rounds):
             if step:
                 step.catalogue.destroy()
             step = _Round(spark.sparkContext.broadcast((movie_ids, vectors)), regularisation)
             parts = by_user.mapInArrow(step.movie_terms, "place bigint, terms array<double>")
             if all_bytes > _MOST_EQUATION_BYTES:
-                parts = parts.groupBy("place").agg(totals.alias("terms"))
-            vectors = _solve(_add_up(parts.toArrow(), len(movie_ids), rank), rank, regularisation)
+                parts = parts.groupBy("place").agg(sum_of_terms(rank))
+            vectors = solve_sums(_add_up(parts.toArrow(), len(movie_ids), rank), rank, regularisation)
         users = by_user.mapInArrow(step.user_vectors, _VECTORS.format("user_id"))
-        movies = pa.table({"movie_id": movie_ids, "features": _lists(vectors)})
+        movies = pa.table({"movie_id": movie_ids, "features": as_lists(vectors)})
         return materialize(users), spark.createDataFrame(movies, _VECTORS.format("movie_id"))
 
 
-def _row_per_pair(ratings: DataFrame) -> DataFrame:
-    return store_pairs(ratings).rows
+def _blocks_of_both_sides(ratings: DataFrame) -> list[RatingBlocks]:
+    pairs = materialize(rated_pairs(ratings).drop("squares"))
+    sides = [RatingBlocks(pairs, key) for key in SIDES.values()]
+    release(pairs)
+    return sides
 
 
 def _row_per_user(ratings: DataFrame) -> DataFrame:
@@ -110,61 +119,26 @@ class _Round:
         self.catalogue, self._regularisation = catalogue, regularisation
 
     def user_vectors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users, vectors, *_ in self._solve_users(batches):
-            yield pa.record_batch({"user_id": users["user_id"], "features": _lists(vectors)})
+        for users, vectors in self._solve_users(batches):
+            yield pa.record_batch({"user_id": users.rows["user_id"], "features": as_lists(vectors)})
 
     def movie_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_movies, rank = self.catalogue.value[1].shape
-        sums = np.zeros((_n_terms(rank), n_movies))
-        for _, vectors, n_pairs, places, n, stars in self._solve_users(batches):
-            for total, term in zip(sums, _terms(np.repeat(vectors.T, n_pairs, axis=1), n, stars)):
-                total += np.bincount(places, term, n_movies)
+        sums = np.zeros((n_terms(rank), n_movies))
+        for users, vectors in self._solve_users(batches):
+            raters = np.repeat(vectors.T, users.n_pairs, axis=1)
+            for total, term in zip(sums, pair_terms(raters, users.n, users.stars)):
+                total += np.bincount(users.places, term, n_movies)
         rated = np.flatnonzero(sums[0])
-        yield pa.record_batch({"place": rated, "terms": _lists(sums.T[rated])})
+        yield pa.record_batch({"place": rated, "terms": as_lists(sums.T[rated])})
 
-    def _solve_users(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def _solve_users(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Summed, np.ndarray]]:
         movie_ids, movies = self.catalogue.value
-        by_element = np.ascontiguousarray(movies.T)
-        for batch in batches:
-            lengths = pc.list_value_length(batch["rated"]).to_numpy()
-            cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _PAIRS_AT_ONCE, prepend=-1))
-            for first, stop in zip(cuts, [*cuts[1:], len(batch)]):
-                users, n_pairs = batch[first:stop], lengths[first:stop]
-                rated, n, stars = (column.to_numpy() for column in users["rated"].flatten().flatten())
-                places, starts = np.searchsorted(movie_ids, rated), np.cumsum(n_pairs) - n_pairs
-                terms = _terms(by_element.take(places, axis=1), n, stars)
-                sums = np.array([np.add.reduceat(term, starts) for term in terms])
-                yield users, _solve(sums, len(by_element), self._regularisation), n_pairs, places, n, stars
-
-
-def _n_terms(rank: int) -> int:
-    return 1 + rank + rank * (rank + 1) // 2
-
-
-def _terms(partners: np.ndarray, n: np.ndarray, stars: np.ndarray) -> Iterator[np.ndarray]:
-    """What each pair adds to the normal equations: its count, the target, the upper Gram triangle."""
-    partners, n = partners.astype(np.float64), n.astype(np.float64)
-    yield n
-    yield from stars * partners
-    for row, weighted in enumerate(n * partners):
-        yield from (weighted * element for element in partners[row:])
+        for users in sum_rows(batches, movie_ids, movies):
+            yield users, solve_sums(users.sums, movies.shape[1], self._regularisation)
 
 
 def _add_up(parts: pa.Table, n_movies: int, rank: int) -> np.ndarray:
     """The sums of the ``terms`` for each ``place``, one column each."""
-    places, terms = parts["place"].to_numpy(), _matrix(parts["terms"], _n_terms(rank))
+    places, terms = parts["place"].to_numpy(), as_matrix(parts["terms"], n_terms(rank))
     return np.array([np.bincount(places, term, n_movies) for term in terms.T])
-
-
-def _solve(sums: np.ndarray, rank: int, regularisation: float) -> np.ndarray:
-    """The best vectors for the sums of ``_terms``, one column each, in the precision they are saved in."""
-    best, _ = solve_equations(sums[1 + rank :].T, sums[1 : 1 + rank].T, regularisation * sums[0])
-    return best.astype(np.float32)
-
-
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
-
-
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
