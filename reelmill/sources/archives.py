@@ -1,8 +1,8 @@
 """ZIP archives as rows.
 
-A ZIP cannot be split, so each is inflated by one task. That task does nothing else: it hands on the
-members in small chunks, which any executor can then parse. Member names stay data throughout and
-never become paths.
+A small archive is inflated by one task. Of a large one, only the directory is read at first, and then each
+member by a task of its own. Those tasks do nothing else: they hand on the members in small chunks, which
+any executor can then parse. Member names stay data throughout and never become paths.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,43 +23,62 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.session import estimated_bytes, task_slots
+from reelmill.sources.landed import (
+    CHUNK_BYTES,
+    WHOLE_FILE_BYTES,
+    StorageError,
+    in_batches,
+    landed_files,
+    open_ranges,
+)
+from reelmill.sources.storage import materialize
 
 UNREADABLE = 0
-# Spark reads stored rows 4,096 at a time, so this many bytes per row still fit a task easily.
-CHUNK_BYTES = 64 * 1024
 
 _FEW_BYTES_PER_SLOT = 128 * 1024 * 1024
-_BATCH_BYTES = 16 * 1024 * 1024
-_BATCH_ROWS = 4096
 _KEPT_BYTES = 64 * 1024 * 1024
 _LONGEST_HEADER = 1024
 _CHUNK_FIELDS = (
     "member_no int, member_name string, size_bytes bigint, sha256 string, "
     "header string, chunk_no int, content binary"
 )
+_DAMAGED = {"member_no": UNREADABLE, "chunk_no": 0}
+
 
+def read_archives(
+    spark: SparkSession, path: str, pattern: str = "*.zip", whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The archives that have landed in a folder, each under its path as ``archive_id``.
 
-def read_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
-    """The archives that have landed in a folder, each under its path as ``archive_id``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    return files.select(F.col("path").alias("archive_id"), F.col("content").alias("zip_bytes"))
+    One of more than ``whole_bytes`` is marked ``is_large`` and has no ``zip_bytes``. It is read in ranges.
+    """
+    files = landed_files(spark, path, pattern, whole_bytes)
+    return files.select(F.col("path").alias("archive_id"), F.col("content").alias("zip_bytes"), "is_large")
 
 
 def unpack_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """One row per chunk of each file in each archive of ``(archive_id, zip_bytes)``.
+    """One row per chunk of each file in each archive of ``(archive_id, zip_bytes)`` or ``read_archives``.
 
     Files are numbered from 1 in the archive's own order and their chunks from 0; an empty file has
     one empty chunk. Chunks of a CSV file end at line ends and all carry the file's ``header``. An
     archive that cannot be read in full gives a single row whose ``member_no`` is ``UNREADABLE``.
     """
+    if "is_large" in archives.columns:
+        small, large = archives.where("NOT is_large").drop("is_large"), archives.where("is_large")
+        chunks = unpack_archives(small, chunk_bytes)
+        return chunks if large.isEmpty() else chunks.union(_unpack_in_ranges(large, chunk_bytes))
+
+    def unpack(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            chunks = _chunks(row["zip_bytes"] or b"", chunk_bytes)
+            yield from ({"archive_id": row["archive_id"], **chunk} for chunk in chunks)
+
     archives = archives.select("archive_id", "zip_bytes")
     slots = task_slots(archives.sparkSession)
     if estimated_bytes(archives) < slots * _FEW_BYTES_PER_SLOT:
         # So little input would be read by a task or two, which would then inflate all of it.
         archives = archives.repartition(slots, "archive_id")
-    schema = StructType([archives.schema["archive_id"], *StructType.fromDDL(_CHUNK_FIELDS)])
-    unpack = partial(_unpack_batches, schema=to_arrow_schema(schema), chunk_bytes=chunk_bytes)
-    return archives.mapInArrow(unpack, schema)
+    return _map_rows(archives, unpack)
 
 
 def list_members(chunks: DataFrame) -> DataFrame:
@@ -65,34 +87,90 @@ def list_members(chunks: DataFrame) -> DataFrame:
     return first_chunks.select("archive_id", "member_no", "member_name", "size_bytes", "sha256")
 
 
-def _unpack_batches(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, chunk_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    rows, pending_bytes = [], 0
-    for batch in batches:
-        for archive_id, zip_bytes in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
-            for chunk in _chunks(zip_bytes.as_py() or b"", chunk_bytes):
-                rows.append({"archive_id": archive_id, **chunk})
-                pending_bytes += len(chunk.get("content", b""))
-                if pending_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, pending_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
+def _map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
+    """Let each task turn its rows, one at a time, into rows with some of the columns of a chunk."""
+    schema = StructType([rows.schema["archive_id"], *StructType.fromDDL(_CHUNK_FIELDS)])
+    arrow_schema = to_arrow_schema(schema)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        return in_batches(work(given), arrow_schema)
 
-def _chunks(zip_bytes: bytes, chunk_bytes: int) -> Iterator[dict]:
-    # Every member is verified before any is handed on, so a damaged archive leaves nothing behind.
-    # Damage surfaces as any of a dozen exception types, depending on the codec.
+    return rows.mapInArrow(run, schema)
+
+
+def _unpack_in_ranges(archives: DataFrame, chunk_bytes: int) -> DataFrame:
+    """List the members, verify each, and inflate those of the sound archives again to hand them on."""
+    listed = materialize(_map_rows(archives.select("archive_id"), _list_directories))
+    n_members, n_bytes = listed.agg(F.count("*"), F.try_sum("size_bytes")).first()
+    n_tasks = min(n_members, task_slots(archives.sparkSession) + (n_bytes or 0) // WHOLE_FILE_BYTES)
+
+    def for_each(members: DataFrame, work: Callable[..., Iterator[dict]]) -> DataFrame:
+        dealt = members.repartitionByRange(n_tasks, F.xxhash64("archive_id", "member_no"))
+        return _map_rows(dealt.sortWithinPartitions("archive_id", "member_no"), partial(_visit_members, work))
+
+    def verify(row: dict, archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
+        summary = _unless_damaged(lambda: _verify(archive.open(entry), entry))
+        yield {**row, **summary} if summary else {"archive_id": row["archive_id"], **_DAMAGED}
+
+    def inflate(row: dict, archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
+        with archive.open(entry) as member:
+            for chunk_no, content in enumerate(_read(member, chunk_bytes, _is_csv(entry))):
+                yield {**row, "chunk_no": chunk_no, "content": content}
+
+    is_damaged = F.col("member_no") == UNREADABLE
+    verified = materialize(for_each(listed.where(~is_damaged), verify))
+    unreadable = listed.union(verified).where(is_damaged).distinct()
+    return for_each(verified.join(unreadable, "archive_id", "left_anti"), inflate).union(unreadable)
+
+
+def _list_directories(archives: Iterator[dict]) -> Iterator[dict]:
+    for row in archives:
+        with open_ranges(row["archive_id"]) as file:
+            if (files := _unless_damaged(lambda: _files(zipfile.ZipFile(file)))) is None:
+                yield {**row, **_DAMAGED}
+        for member_no, entry in enumerate(files or [], start=1):
+            yield {**row, "member_no": member_no, "size_bytes": min(entry.file_size, 2**63 - 1)}
+
+
+def _visit_members(work: Callable[..., Iterator[dict]], members: Iterator[dict]) -> Iterator[dict]:
+    """Do the work for members that come archive by archive. A task reads each directory once."""
+    for path, rows in groupby(members, itemgetter("archive_id")):
+        with open_ranges(path) as file, zipfile.ZipFile(file) as archive:
+            files = _files(archive)
+            for row in rows:
+                yield from work(row, archive, files[row["member_no"] - 1])
+
+
+def _files(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [entry for entry in archive.infolist() if not entry.orig_filename.endswith("/")]
+
+
+def _unless_damaged(read: Callable[[], Any]) -> Any:
+    """What is read, or ``None``. Damage surfaces as any of a dozen exception types, depending on the codec.
+
+    Trouble with the machine or the storage is no damage. It fails the task, which Spark then tries again.
+    """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
-        files = [entry for entry in archive.infolist() if not entry.orig_filename.endswith("/")]
-        open_member = _opener(archive, files)
-        summaries = [_verify(open_member(entry), entry) for entry in files]
-    except MemoryError:
+        return read()
+    except (MemoryError, StorageError):
         raise
     except Exception:
-        yield {"member_no": UNREADABLE, "chunk_no": 0}
+        return None
+
+
+def _chunks(zip_bytes: bytes, chunk_bytes: int) -> Iterator[dict]:
+    def verify_all() -> tuple:
+        archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+        files = _files(archive)
+        open_member = _opener(archive, files)
+        return files, open_member, [_verify(open_member(entry), entry) for entry in files]
+
+    # Every member is verified before any is handed on, so a damaged archive leaves nothing behind.
+    if (verified := _unless_damaged(verify_all)) is None:
+        yield _DAMAGED
         return
+    files, open_member, summaries = verified
     for member_no, (entry, summary) in enumerate(zip(files, summaries), start=1):
         with open_member(entry) as member:
             for chunk_no, content in enumerate(_read(member, chunk_bytes, _is_csv(entry))):

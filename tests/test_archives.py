@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import zipfile
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill.operators.rating_files import split_archived_ratings
 from reelmill.plans.ingest.archives import extract_archive_members, ingest_split_publish
 from reelmill.sources import archives as zip_source
-from reelmill.sources.archives import unpack_archives
+from reelmill.sources.archives import read_archives, unpack_archives
 from reelmill.sources.files import read_ratings
+from reelmill.sources.landed import StorageError, open_ranges
 from reelmill.sources.storage import materialize
 from reelmill.sources.tables import read_table
 from tests import awkward, by_hand
@@ -94,3 +98,35 @@ def test_archives_can_come_from_a_folder_of_files(spark, tmp_path):
 
 def test_no_archives_give_no_ratings(spark, empty_dir):
     assert ingest_split_publish(spark, empty_dir).isEmpty()
+
+
+def test_archives_that_are_read_in_ranges_give_the_same_chunks(strained, tmp_path):
+    landed = tmp_path / "100% landed"
+    landed.mkdir()
+    for archive_id, _, content in ARCHIVES:
+        (landed / f"no {archive_id}.zip").write_bytes(content or b"")
+    whole, in_ranges = (read_archives(strained, str(landed), whole_bytes=limit) for limit in (10**6, 5))
+    assert in_ranges.dropna().isEmpty() and whole.where("is_large").isEmpty()
+    assert rows_of(unpack_archives(in_ranges, 40)) == rows_of(unpack_archives(whole, 40))
+
+
+def test_each_member_of_an_archive_beyond_four_gigabytes_has_its_own_task(spark, tmp_path):
+    with open(tmp_path / "huge.zip", "wb") as file, zipfile.ZipFile(
+        file, "w", zipfile.ZIP_DEFLATED
+    ) as archive:
+        for number in range(3):
+            archive.writestr(f"{number}/ratings.csv", f"{awkward.HEADER}\n{number},10,3.0,8")
+            # Holes between the members make the file huge without taking up room.
+            archive.start_dir += 2**31
+    chunks = unpack_archives(read_archives(spark, str(tmp_path))).withColumn("task", F.spark_partition_id())
+    assert len(set(rows_of(chunks, "task"))) == 3
+    ratings = ingest_split_publish(spark, str(tmp_path), zip_files=True)
+    assert rows_of(ratings, "pos", "user_id") == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_a_failing_storage_is_not_taken_for_a_damaged_archive(tmp_path):
+    (tmp_path / "a.zip").write_bytes(awkward.zipped({"a": "content"}))
+    file = open_ranges(f"file:{tmp_path}/a.zip")
+    file.raw._file = Mock(size=file.raw._file.size, read_at=Mock(side_effect=OSError("timed out")))
+    with pytest.raises(StorageError):
+        zip_source._unless_damaged(lambda: zipfile.ZipFile(file))
