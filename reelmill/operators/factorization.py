@@ -16,6 +16,7 @@ from reelmill.operators.least_squares import rated_pairs, solve_side
 from reelmill.operators.sides import SIDES
 from reelmill.session import concurrently
 from reelmill.sources import storage
+from reelmill.sources.mllib import is_mllib_folder, read_als_folder
 from reelmill.sources.tables import read_table, table_path
 
 _SETTINGS_FILE = "settings.json"
@@ -42,6 +43,7 @@ class FactorModel:
     users: DataFrame
     movies: DataFrame
     rank: int
+    settings: FitSettings | None = None
 
 
 def save_model(model: FactorModel, path: str, settings: FitSettings | None = None) -> FactorModel:
@@ -49,7 +51,7 @@ def save_model(model: FactorModel, path: str, settings: FitSettings | None = Non
 
     The folder is laid out like a data folder, so any job can take it as its saved model.
     """
-    spark = model.users.sparkSession
+    spark, settings = model.users.sparkSession, settings or model.settings
 
     def write(vectors: DataFrame, side: str) -> None:
         stored = vectors.select(SIDES[side], F.col("features").cast("array<float>"))
@@ -65,24 +67,34 @@ def save_model(model: FactorModel, path: str, settings: FitSettings | None = Non
 
 
 def load_vectors(spark: SparkSession, path: str, side: str) -> tuple[DataFrame, int]:
-    """The ``user`` or ``movie`` vectors of a saved model, and its rank.
+    """The ``user`` or ``movie`` vectors of a model that this library or MLlib has saved, and its rank.
 
     A vector that is not ``rank`` finite numbers counts as absent.
     """
-    rank, settings_path = FitSettings.rank, storage.child(path, _SETTINGS_FILE)
-    if storage.exists(spark, settings_path):
-        described = storage.read_text(spark, settings_path)
-        if not described:
-            raise RuntimeError(f"The model in {path} has not been saved completely")
-        rank = json.loads(described)["rank"]
-    return read_table(spark, path, f"{side}_factors").where(is_vector("features", rank)), rank
+    if not storage.exists(spark, table_path(path, f"{side}_factors")) and is_mllib_folder(spark, path):
+        sides, rank = read_als_folder(spark, path)
+        vectors = sides[side].withColumnRenamed("id", SIDES[side])
+    else:
+        rank = _description(spark, path).get("rank", FitSettings.rank)
+        vectors = read_table(spark, path, f"{side}_factors")
+    return vectors.where(is_vector("features", rank)), rank
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
-    """Both sides of a saved model."""
+    """Both sides of a saved model, and the settings that it was fitted with if they were saved too."""
     users, rank = load_vectors(spark, path, "user")
     movies, _ = load_vectors(spark, path, "movie")
-    return FactorModel(users, movies, rank)
+    described = _description(spark, path)
+    return FactorModel(users, movies, rank, FitSettings(**described) if "seed" in described else None)
+
+
+def _description(spark: SparkSession, path: str) -> dict:
+    settings_path = storage.child(path, _SETTINGS_FILE)
+    if not storage.exists(spark, settings_path):
+        return {}
+    if not (described := storage.read_text(spark, settings_path)):
+        raise RuntimeError(f"The model in {path} has not been saved completely")
+    return json.loads(described)
 
 
 def score_pairs(

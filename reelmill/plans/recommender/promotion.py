@@ -1,7 +1,7 @@
 """Retraining the recommender, and putting the new model into service only if it is better.
 
 Candidates lie under ``candidates``, and what is served under ``service``. Both are series of numbered
-runs, of which readers take the latest finished one (see ``refresh.current_run``). So a model, its
+runs, of which readers take the latest finished one (see ``sources.runs``). So a model, its
 predictions and its error appear together, and a stopped run changes nothing. Each stage can run alone.
 """
 
@@ -14,16 +14,18 @@ from reelmill.functions.numbers import root_mean_square
 from reelmill.functions.ratings import is_valid_rating
 from reelmill.operators.factorization import FactorModel, FitSettings, load_model, save_model, score_pairs
 from reelmill.operators.splits import BY_ROW, TRAIN_SHARE, cut
-from reelmill.plans.recommender.refresh import current_run, start_run
 from reelmill.plans.recommender.training import fit_and_save, score_holdout
 from reelmill.sources.files import write_json
+from reelmill.sources.runs import current_run, start_run
 from reelmill.sources.storage import child, mark_finished, output_folder
 from reelmill.sources.tables import read_table
 
+SERVICE = "service"
+
 
 def model_in_service(spark: SparkSession, root: str, first_model_dir: str) -> FactorModel:
     """The model that was last published under the root, or before that the one in ``first_model_dir``."""
-    run = current_run(spark, child(root, "service"))
+    run = current_run(spark, child(root, SERVICE))
     return load_model(spark, child(run, "model") if run else first_model_dir)
 
 
@@ -64,7 +66,7 @@ def publish_winner(candidate: str, saved: FactorModel, train: DataFrame, test: D
     spark = test.sparkSession
     promoted = spark.read.schema("promoted boolean").json(child(candidate, "decision")).first().promoted
     winner = load_model(spark, child(candidate, "model")) if promoted else saved
-    run = start_run(spark, child(root, "service"))
+    run = start_run(spark, child(root, SERVICE))
     score_holdout(save_model(winner, child(run, "model")), train, test, run)
     mark_finished(spark, run)
     return run
@@ -75,13 +77,17 @@ def retrain_and_promote(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     seed: int = FitSettings.seed,
     train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
-    """Fit a model on the first 80 percent of the ratings, and serve it if it beats the one in service."""
+    """Fit a model on the first 80 percent of the ratings, and serve it if it beats the one in service.
+
+    Until a model has been published, that is the one in ``model_dir``, which MLlib may have saved.
+    """
     root = output_folder(spark, output_dir, "retrain_and_promote")
     train, test = cut(read_table(spark, data_dir, "ratings"), BY_ROW, train_share)
-    saved = model_in_service(spark, root, data_dir)
+    saved = model_in_service(spark, root, model_dir or data_dir)
     candidate = train_candidate(train, root, FitSettings(seed=seed))
     decision = validate_candidate(candidate, saved, train, test)
     publish_winner(candidate, saved, train, test, root)

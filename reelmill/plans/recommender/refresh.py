@@ -1,7 +1,7 @@
 """The whole way from delivered archives to a model, its predictions and its error.
 
 Every run starts in a new, empty folder under the output root and is marked finished as its last
-step. Readers use ``current_run``, so they see one complete set of outputs whenever a run stops, and
+step. Readers use ``runs.current_run``, so they see one complete set of outputs whenever a run stops, and
 the service keeps its predictions while the next ones are being made. Each stage works on a run's
 folder and can be run alone.
 """
@@ -19,25 +19,7 @@ from reelmill.plans.recommender.training import fit_and_save, score_holdout, set
 from reelmill.session import concurrently
 from reelmill.sources import storage
 from reelmill.sources.files import read_predictions, read_ratings, write_table
-
-_RUN_PREFIX = "run-"
-
-
-def _run_names(spark: SparkSession, root: str) -> list[str]:
-    names = storage.names_in(spark, root)
-    return [name for name in names if name.startswith(_RUN_PREFIX) and name[len(_RUN_PREFIX) :].isdigit()]
-
-
-def start_run(spark: SparkSession, root: str) -> str:
-    """Create the root if it is missing, and in it the empty folder of the next run."""
-    last = max((int(name.removeprefix(_RUN_PREFIX)) for name in _run_names(spark, root)), default=0)
-    return storage.make_folder(spark, storage.child(root, f"{_RUN_PREFIX}{last + 1:06}"))
-
-
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """The folder of the latest finished run, if there is one."""
-    runs = (storage.child(root, name) for name in reversed(_run_names(spark, root)))
-    return next((run for run in runs if storage.is_finished(spark, run)), None)
+from reelmill.sources.runs import start_run
 
 
 def _published(spark: SparkSession, run: str) -> tuple[DataFrame, DataFrame]:

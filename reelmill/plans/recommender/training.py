@@ -43,7 +43,7 @@ def fit_and_save(ratings: DataFrame, folder: str, settings: FitSettings) -> Fact
 
 
 def score_holdout(
-    model: FactorModel, train: DataFrame, test: DataFrame, folder: str
+    model: FactorModel, train: DataFrame, test: DataFrame, folder: str, data_type: str = "float"
 ) -> tuple[DataFrame, DataFrame]:
     """Score the valid test rows that the model knows, and return the predictions and their metrics.
 
@@ -54,7 +54,7 @@ def score_holdout(
     spark = test.sparkSession
     predictions, (n_train, train_mean), n_test = concurrently(
         spark,
-        lambda: materialize(score_pairs(model, test.where(is_valid_rating()))),
+        lambda: materialize(score_pairs(model, test.where(is_valid_rating()), data_type=data_type)),
         train.agg(F.count("*"), F.avg(F.when(is_valid_rating(), F.col("rating")))).first,
         test.count,
     )

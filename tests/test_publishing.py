@@ -9,8 +9,8 @@ import pytest
 from reelmill.operators.factorization import load_model
 from reelmill.operators.prediction_store import PredictionStore
 from reelmill.plans.recommender import promotion, training
-from reelmill.plans.recommender.refresh import current_run, start_run
 from reelmill.sources.files import RATING_HEADER, read_predictions, read_ratings
+from reelmill.sources.runs import current_run, start_run
 from tests import awkward
 from tests.compare import assert_same_table, plan_of, rows_of
 from tests.test_training import PLANTED, read_metrics, valid

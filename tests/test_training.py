@@ -27,6 +27,7 @@ from reelmill.operators.factorization import (
 from reelmill.operators.splits import cut
 from reelmill.plans.recommender import refresh, selection, training
 from reelmill.session import concurrently
+from reelmill.sources import runs
 from reelmill.sources.files import read_predictions
 from reelmill.sources.tables import read_table
 from tests import awkward, by_hand
@@ -217,25 +218,25 @@ def test_a_refresh_after_a_stopped_one_leaves_one_current_set_of_outputs(spark,
     archive = awkward.zipped({"ratings.csv": "\n".join([awkward.HEADER, *lines])})
     awkward.add_file(tmp_path, "dataset_archives", [(1, "a.zip", archive), (2, "b.zip", archive[:99])])
     root = str(tmp_path / "new" / "root")
-    stopped = refresh.start_run(spark, root)
-    assert refresh.current_run(spark, root) is None
+    stopped = runs.start_run(spark, root)
+    assert runs.current_run(spark, root) is None
 
     report = refresh.full_refresh(spark, str(tmp_path), root).first()
-    run = refresh.current_run(spark, root)
+    run = runs.current_run(spark, root)
     assert run != stopped and read_metrics(run) == report.asDict()
     n_train = len(PLANTED) * 4 // 5
     n_scored = len(scorable(PLANTED[:n_train], PLANTED[n_train:]))
     assert (report.n_train, report.n_test, report.n_scored) == (n_train, len(PLANTED) - n_train, n_scored)
     assert report.rmse < 0.3 * report.baseline_rmse
 
-    refresh.start_run(spark, root)
-    assert refresh.current_run(spark, root) == run
+    runs.start_run(spark, root)
+    assert runs.current_run(spark, root) == run
     assert refresh.score_stage(spark, run).first() == pytest.approx(report)
 
 
 def test_the_answers_follow_the_order_of_the_published_predictions(spark, sample_dir, tmp_path):
     answers = refresh.refresh_and_serve(spark, sample_dir, str(tmp_path))
-    files = sorted(Path(refresh.current_run(spark, str(tmp_path)), "predictions").glob("*.csv"))
+    files = sorted(Path(runs.current_run(spark, str(tmp_path)), "predictions").glob("*.csv"))
     served = pd.concat(map(pd.read_csv, files), ignore_index=True)
     best = served.loc[served.groupby("userId", sort=False).prediction.idxmax()]
     expected = [(pos, row.userId, row.movieId, row.rating) for pos, row in enumerate(best.itertuples())]
