@@ -22,11 +22,13 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     "ingest.archives",
     "ingest.files",
+    "ingest.dataset",
     "ratings.splits",
     "ratings.reports",
     "recommender.training",
     "recommender.refresh",
     "recommender.promotion",
+    "recommender.adoption",
     "recommender.selection",
     "recommender.saved_model",
     "recommender.serving",

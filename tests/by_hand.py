@@ -95,3 +95,49 @@ def best_vectors(ratings: list[tuple], fixed: dict, weight: float = 0.1) -> dict
         penalty = weight * len(rows) * np.eye(others.shape[1])
         best[key] = nonnegative_minimum(others.T @ others + penalty, others.T @ stars)
     return best
+
+
+def csv_records(content: bytes) -> list[list[str]] | None:
+    """A file's records, read from start to end; ``None`` if it has a stray quote or invalid UTF-8."""
+    try:
+        text = content.decode()
+    except UnicodeDecodeError:
+        return None
+    cell = re.compile(r'(?:"((?:[^"]|"")*+)"|([^",\n]*?))(,|\r?\n|\Z)')
+    records, record, place = [], [], 0
+    while found := cell.match(text, place):
+        (quoted, plain, ending), place = found.groups(), found.end()
+        if record or plain != "" or ending == ",":
+            record.append(plain if quoted is None else quoted.replace('""', '"'))
+        if record and ending != ",":
+            records.append(record)
+            record = []
+        if not ending:
+            return records
+    return None
+
+
+def typed_cells(records: list[list[str]] | None) -> list[tuple]:
+    """``(record_no, column_no, column_name, int_value, real_value, text_value)`` below a header."""
+    header, *rows = records or [[]]
+    values = []
+    for place, name in enumerate(header):
+        cells = [row[place] if place < len(row) else "" for row in rows]
+        filled = list(filter(None, cells))
+        is_real = all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", cell) for cell in filled)
+        is_int = is_real and all("." not in cell and -(2**63) <= int(cell) < 2**63 for cell in filled)
+        kind = int if is_int else float if is_real else str
+        for record_no, cell in enumerate(cells, start=1):
+            typed = (kind(cell) if cell and kind is each else None for each in (int, float, str))
+            values.append((record_no, place + 1, name, *typed))
+    return sorted(values)
+
+
+def archived_values(archives: list[tuple]) -> list[tuple]:
+    """The ``typed_cells`` of every CSV file in the archives, under its archive and number."""
+    values = []
+    for archive_id, _, content in sorted(archives):
+        files = [data for name, data in members(content) or [] if name.endswith(".csv")]
+        for file_no, data in enumerate(files, start=1):
+            values += [(archive_id, file_no, *value) for value in typed_cells(csv_records(data))]
+    return values
