@@ -6,7 +6,7 @@ and the largest value counts where a series has several at one time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.clock import instant, period_start
 from reelmill.operators import counters, health, series
 from reelmill.operators.series import FIVE_MINUTES, Selector
+from reelmill.operators.series_store import LANES, SeriesStore
 from reelmill.sources.files import write_by_hour
 from reelmill.sources.storage import child, output_folder
 from reelmill.sources.tables import read_table
@@ -39,6 +40,26 @@ def _store(spark: SparkSession, data_dir: str, metric: str | None = None) -> tup
     return index, read_table(spark, data_dir, "metric_samples")
 
 
+def _selected(
+    spark: SparkSession, data_dir: str, selectors: Iterable[Selector], start: datetime, end: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The index and the samples; of a ``SeriesStore``, only the part that the selectors can match."""
+    store = SeriesStore(spark, data_dir)
+    return store.narrowed(selectors, start, end) if store.exists() else _store(spark, data_dir)
+
+
+def load_series_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, lanes: int = LANES
+) -> DataFrame:
+    """Merge the scraped samples, late and repeated ones too, into a store that selectors read cheaply.
+
+    The output folder is a data folder for the other time series jobs. Returns all that it holds.
+    """
+    store = SeriesStore(spark, output_folder(spark, output_dir, "load_series_store"), lanes)
+    store.load(*_store(spark, data_dir))
+    return store.select()
+
+
 def select_series(
     spark: SparkSession,
     data_dir: str,
@@ -49,7 +70,8 @@ def select_series(
     end: datetime = PANEL_END,
 ) -> DataFrame:
     """Select raw samples by metric, label values and time range; by default the API's server errors."""
-    return series.select_series(*_store(spark, data_dir), Selector(metric, labels), start, end)
+    selector = Selector(metric, labels)
+    return series.select_series(*_selected(spark, data_dir, [selector], start, end), selector, start, end)
 
 
 def range_query(
@@ -73,7 +95,8 @@ def dashboard_panel(
     step: timedelta = timedelta(seconds=15),
 ) -> DataFrame:
     """Compute a panel; by default the requests for the user list and the monitor's CPU seconds."""
-    return series.evaluate_panel(*_store(spark, data_dir), targets, start, end, step)
+    selected = _selected(spark, data_dir, targets.values(), start - FIVE_MINUTES, end)
+    return series.evaluate_panel(*selected, targets, start, end, step, FIVE_MINUTES)
 
 
 def downsample_samples(
