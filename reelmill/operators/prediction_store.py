@@ -1,26 +1,45 @@
-"""Published predictions as a table ordered by user, from which single users are answered cheaply."""
+"""Published predictions as tables ordered by user, from which single users are answered cheaply."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions.clock import micros
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import with_running_total
 from reelmill.operators.predictions import distinct_users
 from reelmill.operators.rating_files import with_row_ids
-from reelmill.sources.files import read_predictions
-from reelmill.sources.storage import materialize, scratch_scope
-from reelmill.sources.versioned import VersionedTable
+from reelmill.sources import storage
+from reelmill.sources.files import read_predictions, write_table
+from reelmill.sources.runs import finished_runs, start_run
 
 _SCHEMA = (
     "pos bigint, user_id bigint, movie_id bigint, rating float, rated_at int, prediction float, "
     "place bigint, is_answer boolean, list_pos bigint"
 )
+_ABOUT = "publication.json"
+
+
+class Publication(NamedTuple):
+    """One whole set of predictions, numbered from 1. ``effective_from`` is in microseconds, if it is set."""
+
+    folder: str
+    number: int
+    n_users: int
+    effective_from: int | None
 
 
 class PredictionStore:
-    """One row per published line with a user. Readers see the old or the new load, never a mix.
+    """One row per published line with a user, publication after publication.
+
+    Every read looks up the latest finished publication, so an open store follows another writer. The
+    DataFrame that it returns stays with that publication, and an unfinished one is never seen.
 
     ``pos`` is the line's number among all data lines, ``place`` its rank among the user's from 1, and
     ``list_pos`` the user's number in order of first appearance. ``is_answer`` marks a user's first place
@@ -28,35 +47,60 @@ class PredictionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._table = VersionedTable(spark, folder, _SCHEMA, sorted_by="user_id")
+        self._spark, self._folder = spark, folder
 
-    def load(self, published: str) -> None:
-        """Replace the store by the CSV parts at ``published``, in name order. A wrong header is an error."""
-        with scratch_scope(self._spark):
+    def load(self, published: str, effective_from: datetime | None = None) -> None:
+        """``publish`` the CSV parts at ``published``, in name order. A wrong header is an error."""
+        with storage.scratch_scope(self._spark):
             lines = with_row_ids(read_predictions(self._spark, published, file_order=True))
-            lines = lines.dropna(subset="user_id")
-            is_scored = F.col("prediction").isNotNull() & ~F.isnan("prediction")
-            order = {"unscored": ~is_scored, "lowness": F.when(is_scored, 0 - F.col("prediction"))}
+            self.publish(lines, effective_from)
+
+    def publish(self, predictions: DataFrame, effective_from: datetime | None = None) -> None:
+        """Make the predictions, in ``row_id`` order, the next publication.
+
+        Requests that were logged before ``effective_from`` keep getting the publications before it.
+        """
+        lines = predictions.dropna(subset="user_id")
+        is_scored = F.col("prediction").isNotNull() & ~F.isnan("prediction")
+        order = {"unscored": ~is_scored, "lowness": F.when(is_scored, 0 - F.col("prediction"))}
+        with storage.scratch_scope(self._spark):
             placed = with_running_total(lines.withColumns(order), [*order, "row_id"], F.lit(1), ["user_id"])
             users = distinct_users(lines).select("user_id", F.col("pos").alias("list_pos"))
-            rows = lookup_join(placed, users, "user_id", spread_by=["row_id"]).withColumns(
-                {
-                    "pos": F.col("row_id"),
-                    "place": F.col("total_before") + 1,
-                    "is_answer": (F.col("total_before") == 0) & is_scored,
-                }
+            rows = lookup_join(placed, users, "user_id", spread_by=["row_id"]).select(
+                F.col("row_id").alias("pos"),
+                *("user_id", "movie_id", "rating", "rated_at", "prediction"),
+                (F.col("total_before") + 1).alias("place"),
+                ((F.col("total_before") == 0) & is_scored).alias("is_answer"),
+                "list_pos",
             )
             # Ranges are chosen from a sample, which would otherwise compute the rows a second time.
-            self._table.replace(materialize(rows).repartitionByRange("user_id", "place"))
+            by_user = storage.materialize(rows).orderBy("user_id", "place")
+            run = start_run(self._spark, self._folder)
+            stored = write_table(by_user, storage.child(run, "rows"))
+        n_users = write_table(stored.where("place = 1"), storage.child(run, "first_places")).count()
+        number = 1 + next((earlier.number for earlier in self.publications()), 0)
+        about = {
+            "number": number, "n_users": n_users, "effective_from": effective_from and micros(effective_from)
+        }
+        storage.write_text(self._spark, storage.child(run, _ABOUT), json.dumps(about))
+        storage.mark_finished(self._spark, run)
+
+    def publications(self) -> Iterator[Publication]:
+        """Those that are finished now, the latest first."""
+        for run in finished_runs(self._spark, self._folder):
+            yield Publication(run, **json.loads(storage.read_text(self._spark, storage.child(run, _ABOUT))))
 
     def rows(self) -> DataFrame:
-        """Everything in the store."""
-        return self._table.read()
+        """Everything in the latest publication."""
+        return self._read("rows")
+
+    def first_places(self, publication: Publication | None = None) -> DataFrame:
+        """Each user's best row in a publication, by default the latest."""
+        return self._read("first_places", publication)
 
     def user_list(self) -> DataFrame:
         """``(list_pos, user_id)`` for each user."""
-        return self.rows().where(F.col("place") == 1).select("list_pos", "user_id")
+        return self.first_places().select("list_pos", "user_id")
 
     def of_user(self, user_id: int) -> DataFrame:
         """One user's rows. The files' statistics rule out nearly all others unread."""
@@ -64,4 +108,9 @@ class PredictionStore:
 
     def best_of(self, user_id: int) -> DataFrame:
         """The row that the service answers with, if the user has a prediction."""
-        return self.of_user(user_id).where("is_answer")
+        return self.first_places().where((F.col("user_id") == user_id) & F.col("is_answer"))
+
+    def _read(self, table: str, publication: Publication | None = None) -> DataFrame:
+        publication = publication or next(self.publications(), None)
+        folders = [storage.child(publication.folder, table)] if publication else []
+        return self._spark.read.schema(_SCHEMA).parquet(*folders)

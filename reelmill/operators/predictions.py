@@ -10,6 +10,8 @@ from reelmill.operators.joins import lookup_join
 from reelmill.operators.ordering import number_rows
 from reelmill.operators.requests import distinct_requests
 
+LISTING_PATH = "/predictions/"
+
 _PREDICTION_PATH = r"\A/predictions/([^/]+)/?\z"
 _USER_ID = r"\A-?[0-9]{1,18}\z"
 
@@ -56,7 +58,8 @@ def preview(predictions: DataFrame, n_rows: int = 20) -> DataFrame:
     return predictions.orderBy("row_id").limit(n_rows).select(place, "*")
 
 
-def _asked_user() -> Column:
+def asked_user() -> Column:
+    """The user whose prediction the request's path asks for; null if it names none."""
     segment = F.regexp_extract("url_path", _PREDICTION_PATH, 1)
     return F.when(segment.rlike(_USER_ID), segment.try_cast("bigint"))
 
@@ -65,10 +68,10 @@ def prediction_requests(requests: DataFrame) -> DataFrame:
     """Each request for a user's prediction once, with a null ``user_id`` if the path names none."""
     asking = requests.where(
         (F.col("http_method") == "GET")
-        & F.col("url_path").startswith("/predictions/")
+        & F.col("url_path").startswith(LISTING_PATH)
         & F.col("url_path").rlike(_PREDICTION_PATH)
     )
-    return distinct_requests(asking.withColumn("user_id", _asked_user()), "ts", "user_id")
+    return distinct_requests(asking.withColumn("user_id", asked_user()), "ts", "user_id")
 
 
 def answer_requests(asked: DataFrame, predictions: DataFrame) -> DataFrame:

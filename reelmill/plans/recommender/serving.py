@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import predictions
+from reelmill.operators.factorization import FactorModel, score_pairs
 from reelmill.operators.prediction_store import PredictionStore
+from reelmill.operators.splits import BY_ROW, TRAIN_SHARE, cut
 from reelmill.sources.files import write_table
-from reelmill.sources.storage import child, output_folder
-from reelmill.sources.tables import read_table
+from reelmill.sources.storage import child, materialize, output_folder, scratch_scope
+from reelmill.sources.tables import read_table, stream_table
+from reelmill.streaming.predictions import PredictionService
 
 
 def best_prediction_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +61,38 @@ def store_published_predictions(
     store = PredictionStore(spark, child(output_folder(spark, output_dir, "published_predictions"), "store"))
     store.load(published)
     return store.rows()
+
+
+def publish_scored_holdout(
+    model: FactorModel,
+    ratings: DataFrame,
+    store_dir: str,
+    effective_from: datetime | None = None,
+    train_share: float = TRAIN_SHARE,
+) -> None:
+    """Score the ratings after the first 80 percent, and publish them to whoever serves from the store."""
+    _, holdout = cut(ratings, BY_ROW, train_share)
+    with scratch_scope(ratings.sparkSession):
+        scored = materialize(score_pairs(model, holdout))
+        PredictionStore(ratings.sparkSession, store_dir).publish(scored, effective_from)
+
+
+def serve_across_publications(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    follow: bool = False,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep answering the user list and best predictions from a store, while others publish to it.
+
+    Without ``store_dir`` the store lies in the output folder, and starts from the table ``predictions``.
+    """
+    folder = output_folder(spark, output_dir, "serve_across_publications")
+    store = PredictionStore(spark, store_dir or child(folder, "store"))
+    if store_dir is None and not any(store.publications()):
+        store.publish(read_table(spark, data_dir, "predictions"))
+    service = PredictionService(spark, folder, store)
+    return service.run(stream_table(spark, data_dir, "requests", files_per_batch), follow)

@@ -46,9 +46,9 @@ class TableStream(ABC):
     def result(self) -> DataFrame:
         """What the table says now."""
 
-    def start(self, rows: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Catch up with the rows that are there. To ``follow`` is to go on every ten seconds."""
-        trigger = {"processingTime": TRIGGER_INTERVAL} if follow else {"availableNow": True}
+    def start(self, rows: DataFrame, follow: bool = False, every: str = TRIGGER_INTERVAL) -> StreamingQuery:
+        """Catch up with the rows that are there. To ``follow`` is to go on, by default every ten seconds."""
+        trigger = {"processingTime": every} if follow else {"availableNow": True}
         writer = self.transform(rows).writeStream.option("checkpointLocation", self.path("checkpoint"))
         return writer.trigger(**trigger).foreachBatch(self._apply_once).start()
 
