@@ -87,6 +87,7 @@ class ScrapedLog:
         samples = storage.materialize(totals.withColumnsRenamed({"tick": "ts", "total": "val"}))
 
         storage.write_text(self._spark, storage.child(self._notes(), str(min(touched))), "")
+        self._logged.append(new)
         hour = period_number("ts", HOUR)
 
         def store(table: HourlyTable, rows: DataFrame) -> None:
@@ -97,7 +98,6 @@ class ScrapedLog:
         closing = samples.where(period_number(self._shifted(F.col("ts"), 1), HOUR) > hour)
         concurrently(
             self._spark,
-            lambda: self._logged.append(new),
             lambda: add_new_series(increments, self._folder),
             lambda: store(self._samples, samples),
             lambda: store(self._closing_totals, closing),

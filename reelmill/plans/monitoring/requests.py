@@ -13,7 +13,7 @@ from reelmill.operators.scraped_log import ScrapedLog
 from reelmill.operators.scraping import SCRAPE_INTERVAL, sample_counters
 from reelmill.sources.files import write_by_hour
 from reelmill.sources.storage import child, output_folder
-from reelmill.sources.tables import read_table
+from reelmill.sources.tables import read_table, unread_rows
 
 
 def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -76,11 +76,13 @@ def scrape_request_log(
 
     The output folder is a data folder for the time series jobs, so dashboards can be drawn for times
     at which the monitor was down, or compared with what it scraped. A later run with more of the log
-    gives the series of the whole log, and reads and writes only the hours from its earliest new request.
+    gives the series of the whole log. It reads only the log's new files, and of the store only the hours
+    from its earliest new request.
     """
     folder = output_folder(spark, output_dir, "scrape_request_log")
     scraped = ScrapedLog(spark, folder, job, interval)
-    scraped.add(read_table(spark, data_dir, "requests"))
+    with unread_rows(spark, data_dir, "requests", child(folder, "read_files")) as delivered:
+        scraped.add(delivered)
     index = read_table(spark, folder, "metric_series")
     named = index.select("series_id", "metric", label_text().alias("label_text"))
     return named.join(scraped.extents(), "series_id").drop("series_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -14,6 +15,8 @@ from reelmill.sources import storage
 
 HOUR_COLUMN = "epoch_hour"
 MOST_BATCHES_PER_HOUR = 32
+# Replaced folders stay for running readers: for an hour, if a batch comes every ten seconds.
+KEPT_BATCHES = 360
 
 
 def hours_of(rows: DataFrame, time_column: str) -> list[int]:
@@ -77,14 +80,14 @@ class BatchLog:
 
     An hour's batches are merged once a later hour has begun, and whenever they have become many. The
     merged folder counts as soon as it is finished, so a stop loses nothing. Of the folders that it
-    replaces, those that this run wrote are removed, and those of earlier runs are no longer read.
+    replaces, those that this run wrote are removed later, and those of earlier runs are no longer read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
         self._spark, self._schema, self._time_column = spark, schema, time_column
         self._table = HourlyTable(spark, path, f"{schema}, batch_id bigint", time_column, ["batch_id"])
         self._written: set[str] = set()
-        self._replaced: set[str] = set()
+        self._replaced: deque[tuple[int, str]] = deque()
         self._newest_hour: int | None = None
         self.hours = self._table.hours
 
@@ -95,10 +98,8 @@ class BatchLog:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch. All earlier batches must have been committed."""
         self._table.replace_hours(rows.withColumn("batch_id", F.lit(batch_id)))
-        # Readers have had the time of one batch to finish with these.
-        for folder in self._replaced & self._written:
-            storage.remove_own(self._spark, folder)
-        self._written, self._replaced = self._written - self._replaced, set()
+        while self._replaced and self._replaced[0][0] + KEPT_BATCHES <= batch_id:
+            storage.remove_own(self._spark, self._replaced.popleft()[1])
 
         for hour in sorted(hours_of(rows, self._time_column)):
             self._written.add(storage.child(self._table.folder_of(hour), f"batch_id={batch_id}"))
@@ -127,5 +128,5 @@ class BatchLog:
             merged = storage.child(self._table.folder_of(hour), f"before_batch={before_batch}")
             self._read(folders).orderBy(self._time_column).write.mode("overwrite").parquet(merged)
             storage.mark_finished(self._spark, merged)
-            self._written.add(merged)
-            self._replaced.update(folders)
+            self._replaced += [(before_batch, folder) for folder in self._written.intersection(folders)]
+            self._written = self._written.difference(folders) | {merged}

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.sources.storage import child, exists
@@ -45,6 +50,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
+@contextmanager
+def unread_rows(spark: SparkSession, data_dir: str, name: str, ledger: str) -> Iterator[DataFrame]:
+    """The rows in those files of a growing table that are new or changed since the ``ledger`` saw them.
+
+    The files are entered there once the block has ended without an error.
+    """
+    listed = spark.read.load(table_path(data_dir, name), "binaryFile", recursiveFileLookup=True)
+    files = listed.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+    if exists(spark, ledger):
+        files = files.subtract(spark.read.schema(files.schema).parquet(ledger))
+    unread = files.toArrow()
+    patterns = (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in unread["path"].to_pylist())
+    yield spark.read.schema(SCHEMAS[name]).parquet(*patterns)
+    if len(unread):
+        spark.createDataFrame(unread).coalesce(1).write.mode("append").parquet(ledger)
+
+
 def add_new_series(series: DataFrame, data_dir: str) -> None:
     """Add the series whose ids a data folder's ``metric_series`` lacks. A listed one never changes."""
     spark, path = series.sparkSession, table_path(data_dir, "metric_series")

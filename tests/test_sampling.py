@@ -6,6 +6,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,8 @@ from tests import awkward
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
 
 REQUESTS = awkward.tables()["requests"]
+# No hour is a whole number of these.
+INTERVAL = timedelta(seconds=70)
 FIRST_HOUR = micros(awkward.EVENING) // micros(HOUR)
 
 
@@ -33,7 +36,7 @@ def request(request_id: int, seconds: float, instance: str = "main", logged_afte
     ), instance, "GET", "/", "/notes", 200, 0.25, 1, 1
 
 
-def scrape(spark, folder: Path, rows: list[tuple], interval: timedelta = timedelta(seconds=70)) -> None:
+def scrape(spark, folder: Path, rows: list[tuple], interval: timedelta = INTERVAL) -> None:
     ScrapedLog(spark, str(folder), "api", interval).add(spark.createDataFrame(rows, SCHEMAS["requests"]))
 
 
@@ -60,11 +63,16 @@ def test_later_runs_leave_the_earlier_hours_unread_and_unchanged(spark, tmp_path
     store, day = tmp_path / "store", 24 * 3600
     next_day = [request(1, day), request(2, day + 5000, "early"), request(3, day + 9000, "new")]
     late = [request(4, 6100), request(5, 6200, "gone"), next_day[0]]
-    scrape(spark, store, REQUESTS)
+
+    def deliver(rows: list[tuple]) -> None:
+        awkward.add_file(tmp_path, "requests", rows)
+        scrape_request_log(spark, str(tmp_path), str(store), interval=INTERVAL).collect()
+
+    deliver(REQUESTS)
     with unreadable_before(store, FIRST_HOUR + 24):
-        scrape(spark, store, next_day)
+        deliver(next_day)
     with unreadable_before(store, FIRST_HOUR + 1):
-        scrape(spark, store, late)
+        deliver(late)
     before = files_in(store)
     scrape(spark, store, late + REQUESTS)
     assert files_in(store) == before
@@ -94,10 +102,9 @@ def test_the_run_after_a_stopped_one_finishes_its_hours(spark, tmp_path, monkeyp
 
 
 def test_in_logged_order_a_written_sample_never_changes(spark, tmp_path):
-    in_order, output = sorted(REQUESTS, key=lambda row: row[2]), tmp_path / "output"
-    written, files = [], {}
-    for start in range(0, len(in_order), 300):
-        awkward.add_file(tmp_path, "requests", in_order[start : start + 300])
+    output, written, files = tmp_path / "output", [], {}
+    for start, stop in pairwise(awkward.EVENING + timedelta(seconds=cut) for cut in (-10, 3100, 9700, 10**5)):
+        awkward.add_file(tmp_path, "requests", [row for row in REQUESTS if start <= row[2] < stop])
         result = stream_counter_samples(spark, str(tmp_path), str(output))
         written.append(set(rows_of(CounterSamples(spark, str(output)).final_samples())))
         earlier_files, files = files, files_in(output / "samples")
@@ -135,6 +142,7 @@ def test_the_batches_of_an_hour_are_merged(spark, tmp_path, monkeypatch):
         log.add(spark.range(batch_id, batch_id + 1, 1, 1).selectExpr("id AS number", ts), batch_id)
 
     monkeypatch.setattr(hourly, "MOST_BATCHES_PER_HOUR", 2)
+    monkeypatch.setattr(hourly, "KEPT_BATCHES", 1)
     add(opened(), 0)
     log = opened()
     for batch_id, hours_later in [(1, 0), (2, 0), (3, 0), (3, 0), (4, 1), (5, 1)]:
