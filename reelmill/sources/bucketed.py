@@ -6,7 +6,6 @@ random name for as long as it takes to write it or to plan its scan, so the cata
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,12 +14,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmill.session import estimated_bytes, task_slots
 from reelmill.sources import storage
 from reelmill.sources.versioned import Merge, VersionedTable
 
-_BUCKET_BYTES = 128 << 20
-_MOST_BUCKETS = 100_000
+_BUCKET_ROWS = 2_000_000
+_LEAST_BUCKETS, _MOST_BUCKETS = 8, 100_000
 
 
 @contextmanager
@@ -68,9 +66,7 @@ class KeyedTable(VersionedTable):
         self._key, self._n_buckets = key, self.properties.get("n_buckets", 1)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
-        by_size = min(math.ceil(estimated_bytes(rows) / _BUCKET_BYTES), _MOST_BUCKETS)
-        # Only the size of files is known. Spark takes all other rows to be immense.
-        self._n_buckets = max(task_slots(self._spark), by_size if rows.inputFiles() else 1)
+        self._n_buckets = min(_LEAST_BUCKETS + rows.count() // _BUCKET_ROWS, _MOST_BUCKETS)
         super().replace(rows, n_buckets=self._n_buckets, **properties)
 
     def _save(self, rows: DataFrame, folder: str) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.note_calls import NOTE_FIELDS, is_method, valid_changes
 from reelmill.operators.note_store import NoteStore
+from reelmill.sources.bucketed import KeyedTable
 from reelmill.sources.tables import SCHEMAS
-from reelmill.sources.versioned import VersionedTable
 from reelmill.streaming.base import TableStream
 
 
@@ -38,7 +38,7 @@ class NoteMerge(TableStream):
     def __init__(self, spark: SparkSession, folder: str, notes: DataFrame) -> None:
         super().__init__(spark, folder)
         schema = f"{SCHEMAS['notes']}, last_call_id bigint, stored boolean, deleted boolean"
-        self.table = VersionedTable(spark, self.path("notes"), schema, self._per_note)
+        self.table = KeyedTable(spark, self.path("notes"), schema, self._per_note, "id")
         if self.table.version == 0:
             marks = {"last_call_id": F.lit(None), "stored": F.lit(True), "deleted": F.lit(False)}
             self.table.replace(notes.withColumns(marks))
