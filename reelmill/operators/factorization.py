@@ -13,6 +13,7 @@ from reelmill.functions.vectors import dot, is_vector
 from reelmill.operators.alternation import Alternation
 from reelmill.operators.joins import FactTable, lookup_join
 from reelmill.operators.least_squares import rated_pairs, solve_side
+from reelmill.operators.rating_blocks import RatingBlocks
 from reelmill.operators.sides import SIDES
 from reelmill.session import concurrently
 from reelmill.sources import storage
@@ -158,3 +159,21 @@ def fold_in_users(
     )
     pairs = FactTable(rated_pairs(unknown), ["user_id"])
     return solve_side(pairs, "user_id", model.movies, model.rank, regularisation)
+
+
+def fold_in_movies(
+    model: FactorModel, ratings: DataFrame, regularisation: float = FitSettings.regularisation
+) -> DataFrame:
+    """Solve for the movies that the model lacks, from their ratings by users that it knows.
+
+    A new release may be rated by a large part of all users, so its ratings are spread over blocks.
+    """
+    unknown = lookup_join(
+        ratings, model.movies.select("movie_id"), "movie_id", "left_anti", spread_by=["row_id"]
+    )
+    pairs = lookup_join(
+        rated_pairs(unknown), model.users.select("user_id"), "user_id", spread_by=["movie_id"]
+    )
+    pairs = storage.materialize(pairs)
+    solved = RatingBlocks(pairs, "movie_id").solve(model.users, model.rank, regularisation)
+    return pairs.groupBy("movie_id").agg(F.sum("n").alias("n_ratings")).join(solved, "movie_id")

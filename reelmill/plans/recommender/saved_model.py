@@ -15,6 +15,7 @@ from reelmill.operators.cooccurrence import co_liked_movies as co_liked
 from reelmill.operators.factorization import (
     FactorModel,
     FitSettings,
+    fold_in_movies,
     fold_in_users,
     load_model,
     load_vectors,
@@ -93,6 +94,12 @@ def user_taste_clusters(
     return clusters.distances_to_centres(members, centres, rank)
 
 
+def _model_to_extend(spark: SparkSession, model_dir: str, target: str) -> FactorModel:
+    if same_place(spark, model_dir, target):
+        raise ValueError(f"The model in {target} cannot be replaced while it is being read")
+    return load_model(spark, model_dir)
+
+
 def fold_in_new_users(
     spark: SparkSession,
     data_dir: str,
@@ -103,9 +110,7 @@ def fold_in_new_users(
 ) -> DataFrame:
     """Give users whom the model lacks their own vectors without retraining, and save ``model`` with them."""
     target = child(output_folder(spark, output_dir, "fold_in_new_users"), "model")
-    if same_place(spark, model_dir or data_dir, target):
-        raise ValueError(f"The model in {target} cannot be replaced while it is being read")
-    model = load_model(spark, model_dir or data_dir)
+    model = _model_to_extend(spark, model_dir or data_dir, target)
     ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating())
     added = materialize(
         fold_in_users(model, ratings, regularisation).select(
@@ -117,6 +122,24 @@ def fold_in_new_users(
     return added
 
 
+def fold_in_new_movies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    regularisation: float = FitSettings.regularisation,
+) -> DataFrame:
+    """Give movies that the model lacks their own vectors without retraining, and save ``model`` with them."""
+    target = child(output_folder(spark, output_dir, "fold_in_new_movies"), "model")
+    model = _model_to_extend(spark, model_dir or data_dir, target)
+    ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating())
+    added = fold_in_movies(model, ratings, regularisation)
+    movies = model.movies.unionByName(added.select("movie_id", "features"))
+    save_model(FactorModel(model.users, movies, model.rank), target)
+    return added
+
+
 def warm_start_refit(
     spark: SparkSession,
     data_dir: str,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from reelmill.operators.factorization import load_model
 from reelmill.operators.least_squares import solve_nonnegative
-from reelmill.plans.recommender.saved_model import fold_in_new_users, warm_start_refit
+from reelmill.plans.recommender.saved_model import fold_in_new_movies, fold_in_new_users, warm_start_refit
 from tests import awkward, by_hand
 from tests.compare import rows_of
 
@@ -45,6 +47,20 @@ def test_new_users_get_their_best_vectors_and_old_ones_keep_theirs(strained, awk
     assert all((saved[user] == vector).all() for user, vector in USERS.items())
 
 
+def test_new_movies_get_their_best_vectors_and_join_the_saved_model(strained, awkward_dir, tmp_path):
+    ratings = [
+        (movie, user, float(np.float32(rating)))
+        for _, user, movie, rating, _ in TABLES["ratings"]
+        if by_hand.is_valid(user, movie, rating) and user in USERS and movie not in MOVIES
+    ]
+    added = fold_in_new_movies(strained, awkward_dir, str(tmp_path))
+    assert dict(rows_of(added, "movie_id", "n_ratings")) == Counter(row[0] for row in ratings) != {}
+    expected = MOVIES | by_hand.best_vectors(ratings, USERS)
+    saved = by_hand.vectors(load_model(strained, str(tmp_path / "model")).movies.collect())
+    assert saved.keys() == expected.keys()
+    np.testing.assert_allclose([saved[movie] for movie in expected], list(expected.values()), atol=1e-5)
+
+
 def test_a_model_is_not_overwritten_with_itself(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="being read"):
         fold_in_new_users(spark, awkward_dir, str(tmp_path), model_dir=f"file:{tmp_path}/model/")
@@ -79,6 +95,6 @@ def test_a_refit_on_other_ratings_starts_afresh_in_the_same_folder(spark, awkwar
     assert rows_of(load_model(spark, str(tmp_path / "out" / "model")).users, "user_id") == [(77,)]
 
 
-@pytest.mark.parametrize("job", [fold_in_new_users, warm_start_refit])
+@pytest.mark.parametrize("job", [fold_in_new_users, fold_in_new_movies, warm_start_refit])
 def test_having_no_ratings_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
