@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.llm.conversation_repair import repair_conversations
 from reelmill.llm.corpus import text
 from reelmill.llm.embedding_dedup import near_duplicate_vectors
 from reelmill.llm.jaccard_join import similar_documents
@@ -17,6 +18,7 @@ from reelmill.llm.mixing import Recipe, mix_sources
 from reelmill.llm.packing import pack_documents
 from reelmill.llm.quality import judge_quality
 from reelmill.llm.sharding import shard_documents
+from reelmill.llm.spelling import group_spellings, word_occurrences
 from reelmill.llm.tables import read_table
 from reelmill.llm.token_counts import count_tokens
 from reelmill.llm.token_files import read_token_files, write_token_files
@@ -152,3 +154,13 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's messages after the cheapest repair, with the faults that it had."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of five letters and three uses or more, with the form and root that it is a variant of."""
+    return group_spellings(word_occurrences(read_table(spark, data_dir, "documents")))

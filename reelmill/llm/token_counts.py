@@ -32,7 +32,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     or end tokens. A special string within a text is one token to the first, and plain text to the second.
 
     Null and empty texts have no tokens, and a text of any length is counted whole. Repeated rows and
-    rows without a ``doc_id`` are counted like all others.
+    rows without a ``doc_id`` are counted like all others. An unbroken word is passed over once for each
+    different merge that applies in it, so a megabyte of random letters takes about half a minute.
     """
     if tokenizer_file.endswith(".model"):
         kind, tokenizer = PieceCounter, SharedDefinition(docs.sparkSession, Path(tokenizer_file).read_bytes())

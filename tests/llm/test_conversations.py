@@ -12,9 +12,10 @@ from itertools import pairwise, product
 
 import pytest
 
+from reelmill.llm import queries
 from reelmill.llm.conversation_repair import repair_conversations, repair_report
 from reelmill.llm.repair_agenda import segment_repairs
-from reelmill.llm.tables import SCHEMAS, read_table
+from reelmill.llm.tables import SCHEMAS
 from tests.compare import plan_of, rows_of
 from tests.llm.rows import ODD_TEXTS, with_clashing_columns
 
@@ -134,7 +135,7 @@ def test_no_segment_of_a_huge_conversation_is_large(spark):
 
 
 def test_short_conversations_are_shuffled_once(spark, sample_dir):
-    repaired = repair_conversations(read_table(spark, sample_dir, "conversations"))
+    repaired = queries.repaired_conversations(spark, sample_dir)
     assert plan_of(repaired).count("Exchange hashpartitioning") == 1
     assert all(
         SHAPE.fullmatch("".join(role[0] for role in roles)) for (roles,) in rows_of(repaired, "messages.role")

@@ -9,7 +9,9 @@ from collections.abc import Iterable
 
 import pytest
 
+from reelmill.llm import queries
 from reelmill.llm.spelling import group_spellings, word_occurrences
+from reelmill.llm.tables import read_table
 from tests.compare import rows_of
 from tests.llm.rows import ODD_TEXTS, documents, with_clashing_columns
 
@@ -85,3 +87,9 @@ def test_odd_texts_repeated_rows_and_very_long_words(spark):
 def test_no_words_give_no_rows(spark):
     for rows in ([], [(1, None), (2, "too few")]):
         assert rows_of(group_spellings(word_occurrences(documents(spark, rows)))) == []
+
+
+def test_the_sample_is_grouped_as_by_hand(spark, sample_dir):
+    texts = rows_of(read_table(spark, sample_dir, "documents"), "text")
+    expected = variants_by_hand(word for (text,) in texts for word in words_of(text))
+    assert rows_of(queries.spelling_groups(spark, sample_dir)) == expected

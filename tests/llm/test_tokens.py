@@ -83,6 +83,12 @@ def test_overlapping_pairs_merge_from_the_left_and_sequences_stay_apart():
     assert table.surviving_symbols(symbols, lengths).tolist() == [2, 2, 2, 1, 0, 1, 3]
 
 
+def test_a_long_unbroken_word_is_counted_whole():
+    word = "".join(random.Random(0).choices("etaoinshrdlu", k=40_000))
+    counter = TokenCounter(Path(BYTES).read_text(encoding="utf-8"))
+    assert counter.count(pa.array([word])).tolist() == list(map(len, library_ids(BYTES, [word])))
+
+
 def test_odd_rows_are_counted_without_a_shuffle(spark):
     rows = [*enumerate(ODD_TEXTS), (3, "a"), (None, "no id")]
     counts = count_tokens(documents(spark, rows), BYTES)
