@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +27,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import hash_bucket
-from reelmill.llm.arrays import binary_column, find, raw_bytes, run_offsets, sorted_groups
+from reelmill.llm.arrays import binary_column, raw_bytes, run_offsets, sorted_groups
 from reelmill.llm.corpus import all_texts, named_texts
 from reelmill.llm.memory import shuffles_removed
 from reelmill.llm.ngrams import FINGERPRINT_BYTES, KeySpace, WordSlice, count_words, word_slices
-from reelmill.llm.packed_counts import from_cells, single_rows, sums_by_key, to_cells
+from reelmill.llm.packed_counts import (
+    ascending_order,
+    from_cells,
+    pack,
+    places_among,
+    single_rows,
+    sums_by_key,
+    to_cells,
+    unpack,
+)
 from reelmill.sources.storage import materialize, scratch_scope
 
 ORDER = 3
@@ -38,18 +48,17 @@ ORDER = 3
 UNSEEN_WORDS = 1 << 22
 SHARD_WORDS = 1 << 19
 LANE_WORDS = 1 << 22
-PASSES = 3
+PASSES = 6
 
 # Discounts are whole multiples of one over this, so that the order of their sums cannot change a result.
 _UNIT = 1 << 16
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _KEYS_BEFORE_ADDING = 1 << 19
+_FEW_SHARDS = 8
 _LISTED, _CONTINUED, _FOLLOWED = range(3)
 _CELLS = ("keys", "contexts", "suffixes", "counts", "totals", "masses")
 _MESSAGES = "shard bigint, kind bigint, " + ", ".join(f"{name} binary" for name in _CELLS)
-_COUNTS = "shard bigint, n_by_count array<bigint>, total bigint, " + ", ".join(
-    f"{n} binary" for n in _CELLS[1:]
-)
+_COUNTS = "shard bigint, n_by_count array<bigint>, total bigint, columns array<binary>"
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -96,7 +105,7 @@ class Estimator(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per shard and length, a row of ``keys`` and their ``values``: discounted count, total and mass."""
+    """A row per shard and length has each key's discounted count, and its total and mass as a context."""
 
     shards: DataFrame
     estimator: Estimator
@@ -119,12 +128,14 @@ def fit_language_model(
         for length in range(order, 0, -1):
             listed = slices.mapInArrow(partial(_list_ngrams, estimator, length), _MESSAGES)
             messages = reduce(DataFrame.union, from_longer, listed)
-            in_order = messages.repartition("shard").sortWithinPartitions("shard", "kind")
-            counts = materialize(in_order.mapInArrow(partial(_add_up, space), _COUNTS))
+            # N-grams that have both longer and shorter ones get the most messages, and take them in halves.
+            counts = _counted(
+                messages, space, 2 if 1 < length < order and space.n_shards > _FEW_SHARDS else 1
+            )
             summary = _Summary.of(counts)
             from_longer = [counts.mapInArrow(partial(_tell_shorter, space, summary), _MESSAGES)]
             entries = partial(_entries, space, summary)
-            finished.append(counts.mapInArrow(entries, "shard bigint, keys binary, values binary"))
+            finished.append(counts.mapInArrow(entries, "shard bigint, columns array<binary>"))
         shards = scope.keep(materialize(reduce(DataFrame.union, finished)))
     if summary.total:
         spare = summary.n_by_count @ summary.taken(np.arange(6)) / _UNIT / summary.total
@@ -161,15 +172,20 @@ def _tell_shorter(
 ) -> Iterator[pa.RecordBatch]:
     """An n-gram adds one to the count of its suffix, and its count and discount to its context."""
     for row in single_rows(batches):
-        contexts, suffixes, counts = _ngrams_in(row, space)
+        contexts, suffixes, counts = islice(_unpacked(row), 3)
         one, n_preceding = sums_by_key(suffixes, counts > 0)
         yield _messages(space, _CONTINUED, suffixes[one], keys=suffixes[one], counts=n_preceding)
         one, totals, masses = sums_by_key(contexts, counts, summary.taken(counts))
         yield _messages(space, _FOLLOWED, contexts[one], keys=contexts[one], totals=totals, masses=masses)
 
 
-def _ngrams_in(rows: pa.RecordBatch, space: KeySpace) -> list[np.ndarray]:
-    return [from_cells(rows[name], space.width) for name in ("contexts", "suffixes", "counts")]
+def _packed(*columns: np.ndarray) -> pa.Array:
+    """A shard's columns as the one cell in which they are stored."""
+    return pa.array([list(map(pack, columns))])
+
+
+def _unpacked(row: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return map(unpack, row["columns"][0].as_py())
 
 
 def _different_ngrams(listed: Iterable[pa.RecordBatch], space: KeySpace) -> list[np.ndarray]:
@@ -183,13 +199,22 @@ def _different_ngrams(listed: Iterable[pa.RecordBatch], space: KeySpace) -> list
 
     waiting, n_new = [], 0
     for batch in listed:
-        waiting.append(_ngrams_in(batch, space))
+        waiting.append([from_cells(batch[name], space.width) for name in ("contexts", "suffixes", "counts")])
         n_new += len(waiting[-1][0])
         if n_new > max(_KEYS_BEFORE_ADDING, len(waiting[0][0])):
             waiting, n_new = [merged()], 0
     return merged()
 
 
+def _counted(messages: DataFrame, space: KeySpace, passes: int) -> DataFrame:
+    """The stored sums of the messages. The shards take turns, which bounds the scratch space."""
+    turns = (messages.where(F.col("shard") % passes == number) for number in range(passes))
+    in_order = (own.repartition("shard").sortWithinPartitions("shard", "kind") for own in turns)
+    return reduce(
+        DataFrame.union, (materialize(own.mapInArrow(partial(_add_up, space), _COUNTS)) for own in in_order)
+    )
+
+
 def _add_up(space: KeySpace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per shard: the n-grams that were listed, with what the longer ones had for them."""
     for shard, messages in sorted_groups(batches, "shard"):
@@ -198,27 +223,33 @@ def _add_up(space: KeySpace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         keys = space.of_ngrams(contexts, suffixes)
         sums = {"counts": counts, "totals": np.zeros_like(counts), "masses": np.zeros_like(counts)}
         for batch in (batch for _, of_kind in kinds for batch in of_kind):
-            places = np.searchsorted(keys, from_cells(batch["keys"], space.width))
+            places = places_among(keys, from_cells(batch["keys"], space.width))
             for name in (name for name in sums if not batch[name].null_count):
                 np.add.at(sums[name], places, from_cells(batch[name], space.width))
         about = {"n_by_count": [np.bincount(np.minimum(counts, 5), minlength=6)], "total": [counts.sum()]}
-        columns = {"contexts": contexts, "suffixes": suffixes, **sums}
-        cells = {name: to_cells(values, [0, len(keys)], space.width) for name, values in columns.items()}
-        yield pa.record_batch({"shard": [shard], **about, **cells})
+        columns = _packed(contexts, suffixes, *sums.values())
+        yield pa.record_batch({"shard": [shard], **about, "columns": columns})
 
 
 def _entries(
     space: KeySpace, summary: _Summary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for row in single_rows(batches):
-        contexts, suffixes, counts = _ngrams_in(row, space)
-        totals, masses = (from_cells(row[name], space.width) for name in ("totals", "masses"))
-        values = np.stack([counts - summary.taken(counts) / _UNIT, totals, masses / _UNIT], 1, dtype="<f4")
-        keys = to_cells(space.of_ngrams(contexts, suffixes), [0, len(counts)], FINGERPRINT_BYTES)
-        whole = np.array([0, values.size])
-        yield pa.record_batch(
-            {"shard": row["shard"], "keys": keys, "values": binary_column(values.ravel(), whole)}
-        )
+        contexts, suffixes, counts, totals, masses = _unpacked(row)
+        steps = np.diff(space.of_ngrams(contexts, suffixes) % 256**FINGERPRINT_BYTES, prepend=0)
+        values = np.array([counts - summary.taken(counts) / _UNIT, totals, masses / _UNIT], "<f4")
+        yield pa.record_batch({"shard": row["shard"], "columns": _packed(steps, *values.view("<u4"))})
+
+
+def _held_entries(rows: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's ascending fingerprints, and a row of values for each. The last is a stop, with zeros."""
+    keys, values = [np.array([256**FINGERPRINT_BYTES])], [np.zeros((1, 3), "<u4")]
+    for steps, *columns in map(_unpacked, single_rows(rows)):
+        keys.append(steps.cumsum())
+        values.append(np.stack(columns, 1).astype("<u4"))
+    keys, values = np.concatenate(keys), np.concatenate(values)
+    order = keys.argsort(kind="stable")
+    return keys[order], values.take(order, axis=0).view("<f4")
 
 
 def text_costs(
@@ -239,7 +270,7 @@ def text_costs(
         n_lanes = n_words // (passes * estimator.space.n_shards * lane_words) + 1
         held = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
         for number in range(passes):
-            own = slices.where(hash_bucket(passes, "slice", F.lit("pass")) == number)
+            own = slices.where(F.col("turn") % passes == number)
             asked = own.mapInArrow(partial(_ask, estimator), "shard bigint, slice bigint, keys binary")
             asked = asked.withColumn("lane", hash_bucket(n_lanes, "slice"))
             met = _after(held, asked, "shard", "lane")
@@ -281,17 +312,15 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The three values of each key that is asked for; zeros if the model does not have it."""
     lanes = (lane for _, shard in sorted_groups(batches, "shard") for _, lane in sorted_groups(shard, "lane"))
     for lane in lanes:
-        keys, values = np.zeros(0, np.int64), np.zeros((0, 3), "<f4")
+        keys, values = _held_entries([])
         for is_question, rows in sorted_groups(lane, "follows"):
             if not is_question:
-                held = pa.concat_batches(list(rows))
-                keys, order = np.unique(from_cells(held["keys"], FINGERPRINT_BYTES), return_index=True)
-                values = _values_in(held)[order]
+                keys, values = _held_entries(rows)
                 continue
             for batch in rows:
-                found, places = find(keys, from_cells(batch["keys"], FINGERPRINT_BYTES))
-                answers = np.zeros((len(found), 3), "<f4")
-                answers[found] = values[places]
+                asked = from_cells(batch["keys"], FINGERPRINT_BYTES)
+                places = places_among(keys, asked)
+                answers = values.take(np.where(keys[places] == asked, places, -1), axis=0)
                 cells = binary_column(answers.ravel(), raw_bytes(batch["keys"])[1] // FINGERPRINT_BYTES * 3)
                 yield pa.record_batch({"slice": batch["slice"], "shard": batch["shard"], "values": cells})
 
@@ -318,7 +347,7 @@ def _settle(estimator: Estimator, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _dense_ranks(keys: np.ndarray) -> np.ndarray:
-    order, ranks = keys.argsort(axis=None), np.empty(keys.size, np.int32)
+    order, ranks = ascending_order(keys.ravel()), np.empty(keys.size, np.int32)
     ascending = keys.ravel()[order]
     ranks[order[0]], ranks[order[1:]] = 0, np.cumsum(ascending[1:] != ascending[:-1], dtype=np.int32)
     return ranks.reshape(keys.shape)

@@ -17,6 +17,7 @@ from reelmill.sources.storage import materialize
 FINGERPRINT_BYTES = 5
 
 _FINGERPRINT_BITS = 8 * FINGERPRINT_BYTES
+_WORD_BITS = 48
 _SLICES = "n_words bigint, doc_ids binary, offsets binary, hashes binary, index binary"
 
 
@@ -85,7 +86,10 @@ class WordSlice(NamedTuple):
 
 
 def word_slices(texts: DataFrame) -> DataFrame:
-    """Split ``(doc_id, text)`` into words once, and store them as a numbered ``slice`` per row."""
+    """Split ``(doc_id, text)`` into words once, and store them as a numbered ``slice`` per row.
+
+    Dealing the slices by their ``turn`` gives shares of nearly equal size.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -95,13 +99,14 @@ def word_slices(texts: DataFrame) -> DataFrame:
                     "n_words": [len(words.index)],
                     "doc_ids": [packed.pack_steps(batch["doc_id"].fill_null(0).to_numpy())],
                     "offsets": [packed.pack_steps(words.offsets)],
-                    "hashes": [packed.pack(hash_strings(words.distinct))],
+                    "hashes": [packed.pack(hash_strings(words.distinct) >> (64 - _WORD_BITS))],
                     "index": [packed.pack(words.index)],
                 }
             )
 
     slices = texts.select("doc_id", "text").mapInArrow(split, _SLICES)
-    return materialize(slices.withColumn("slice", F.monotonically_increasing_id()))
+    numbered = slices.withColumn("slice", F.monotonically_increasing_id())
+    return materialize(numbered.withColumn("turn", F.spark_partition_id() + F.col("slice") % 2**32))
 
 
 def count_words(slices: DataFrame) -> int:

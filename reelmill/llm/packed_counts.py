@@ -30,9 +30,28 @@ def from_cells(cells: pa.Array, width: int) -> np.ndarray:
     return values.view("<i8").ravel()
 
 
+def ascending_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` for evenly spread keys that are not negative, in a fraction of the time.
+
+    Sorting plain numbers is far faster, so each key's place rides below its leading bits. That leaves
+    hardly anything for the second, stable sort to do.
+    """
+    place_bits = len(keys).bit_length()
+    spare_bits = max(0, int(keys.max(initial=0)).bit_length() + place_bits - 63)
+    order = np.sort(keys >> spare_bits << place_bits | np.arange(len(keys))) & ((1 << place_bits) - 1)
+    return order[keys[order].argsort(kind="stable")] if spare_bits else order
+
+
+def places_among(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``searchsorted`` for many such keys. In ascending order, each search finds the cache warm."""
+    order, places = ascending_order(keys), np.empty(len(keys), np.int64)
+    places[order] = np.searchsorted(sorted_keys, keys[order])
+    return places
+
+
 def sums_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The place of one element with each key, in ascending order of the keys, and each column's sums."""
-    order = np.argsort(keys)
+    order = ascending_order(keys)
     starts = run_offsets(keys[order])[:-1]
     return order[starts], *(np.add.reduceat(column[order], starts, dtype=np.int64) for column in columns)
 
