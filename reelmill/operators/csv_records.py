@@ -92,9 +92,8 @@ def infer_types(records: DataFrame) -> DataFrame:
     kind = F.when(holds_for_all(is_integer), INTEGER).when(holds_for_all(is_real), REAL).otherwise(TEXT)
     cells = records.select("file_id", "record_no", F.posexplode("cells").alias("place", "cell"))
     columns = cells.groupBy("file_id", (F.col("place") + 1).alias("column_no"))
-    return columns.agg(
-        F.max(F.when(is_header, cell)).alias("column_name"), kind.alias("column_type")
-    ).dropna()
+    name = F.max(F.when(is_header, cell))
+    return columns.agg(name.alias("column_name"), kind.alias("column_type")).dropna()
 
 
 def typed_values(records: DataFrame, types: DataFrame) -> DataFrame:

@@ -113,9 +113,8 @@ class NoteStore:
 def _affected_by(new: DataFrame, applied: DataFrame, last_id: int) -> tuple[DataFrame, int]:
     """The applied calls whose outcome the new ones may change, and the highest id that does not shift."""
     call_id, deletes = F.col("call_id"), is_method("DELETE") & F.col("fault").isNull()
-    first_create, first_delete = new.agg(
-        *(F.min(F.when(kind, call_id)) for kind in (creates_note(), deletes))
-    ).first()
+    firsts = (F.min(F.when(kind, call_id)) for kind in (creates_note(), deletes))
+    first_create, first_delete = new.agg(*firsts).first()
     after_create = applied.where(call_id > F.lit(first_create))
     last_id -= after_create.where(creates_note()).count()
     shifted = after_create.where(creates_note() | (F.col("fault").isNull() & (F.col("id") > last_id)))

@@ -111,9 +111,7 @@ def test_archives_that_are_read_in_ranges_give_the_same_chunks(strained, tmp_pat
 
 
 def test_each_member_of_an_archive_beyond_four_gigabytes_has_its_own_task(spark, tmp_path):
-    with open(tmp_path / "huge.zip", "wb") as file, zipfile.ZipFile(
-        file, "w", zipfile.ZIP_DEFLATED
-    ) as archive:
+    with zipfile.ZipFile(tmp_path / "huge.zip", "w", zipfile.ZIP_DEFLATED) as archive:
         for number in range(3):
             archive.writestr(f"{number}/ratings.csv", f"{awkward.HEADER}\n{number},10,3.0,8")
             # Holes between the members make the file huge without taking up room.

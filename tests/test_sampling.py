@@ -31,9 +31,8 @@ FIRST_HOUR = micros(awkward.EVENING) // micros(HOUR)
 
 def request(request_id: int, seconds: float, instance: str = "main", logged_after: float = 0) -> tuple:
     ts = awkward.EVENING + timedelta(seconds=seconds)
-    return request_id, ts, ts + timedelta(
-        seconds=logged_after
-    ), instance, "GET", "/", "/notes", 200, 0.25, 1, 1
+    logged_at = ts + timedelta(seconds=logged_after)
+    return request_id, ts, logged_at, instance, "GET", "/", "/notes", 200, 0.25, 1, 1
 
 
 def scrape(spark, folder: Path, rows: list[tuple], interval: timedelta = INTERVAL) -> None:
