@@ -125,9 +125,7 @@ def test_thresholds_are_the_blended_quantiles(spark):
 
     def threshold(lang: str | None, n_words: int) -> float:
         own = [row for row in good if row[1] == lang]
-        median, fence = (
-            len(own) * median_and_fence(own or good) + 10 * median_and_fence(good)
-        ) / (len(own) + 10)
+        median, fence = np.average([median_and_fence(own or good), median_and_fence(good)], 0, [len(own), 10])
         return math.exp(fence + 8 * (fence - median) / n_words)
 
     tried = [(i, lang, 5 + 50 * i, 1.0) for i, lang in enumerate([*sizes, "other"])]

@@ -103,9 +103,8 @@ def test_a_conversation_worked_out_by_hand(spark):
     said = [
         ("system", "Be brief."), ("user", "Hi?"), ("user", "Hello."), ("user", "Hi?"), ("user", "And the")
     ]
-    (repaired,) = repair_conversations(
-        turns_table(spark, [(1, 2 * i, *x) for i, x in enumerate(said)])
-    ).collect()
+    turns = turns_table(spark, [(1, 2 * place, *message) for place, message in enumerate(said)])
+    (repaired,) = repair_conversations(turns).collect()
     assert tuple(repaired)[:-1] == (1, 0, True, 4, 0, 1, 1, 3, 11, "KKRDD")
     assert list(map(tuple, repaired.messages)) == [*said[:2], ("assistant", "Hello.")]
 
