@@ -124,7 +124,7 @@ def test_the_equations_may_be_summed_before_or_after_they_come_back(spark, monke
     prepared, settings = TrainingSet(ratings), FitSettings(rank=3, iterations=2)
     direct = rows_of(prepared.fit(settings).movies)
     # Room for the equations of all movies once, but not once for each task.
-    monkeypatch.setattr(alternation, "_MOST_EQUATION_BYTES", len(direct) * 8 * alternation._n_terms(3))
+    monkeypatch.setattr(alternation, "_MOST_EQUATION_BYTES", len(direct) * 8 * alternation.n_terms(3))
     shuffled = rows_of(prepared.fit(settings).movies)
     np.testing.assert_allclose([row[1] for row in shuffled], [row[1] for row in direct], atol=1e-5)
 
