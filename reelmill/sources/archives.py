@@ -103,7 +103,7 @@ def _unpack_in_ranges(archives: DataFrame, chunk_bytes: int) -> DataFrame:
     """List the members, verify each, and inflate those of the sound archives again to hand them on."""
     listed = materialize(_map_rows(archives.select("archive_id"), _list_directories))
     n_members, n_bytes = listed.agg(F.count("*"), F.try_sum("size_bytes")).first()
-    n_tasks = min(n_members, task_slots(archives.sparkSession) + (n_bytes or 0) // WHOLE_FILE_BYTES)
+    n_tasks = min(n_members or 1, task_slots(archives.sparkSession) + (n_bytes or 0) // WHOLE_FILE_BYTES)
 
     def for_each(members: DataFrame, work: Callable[..., Iterator[dict]]) -> DataFrame:
         dealt = members.repartitionByRange(n_tasks, F.xxhash64("archive_id", "member_no"))
