@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.numbers import hash_bucket
-from reelmill.llm.arrays import binary_column, offsets_of, run_numbers, text_slices
+from reelmill.llm.arrays import binary_column, offsets_of, raw_bytes, run_numbers, sorted_groups, text_slices
 from reelmill.llm.corpus import all_texts
 from reelmill.llm.vocabulary import Encoder, SharedTokenizer
 
@@ -23,6 +22,7 @@ SHARD_BYTES = 16 << 20
 
 _ROW_BYTES = 64
 _SHARD_SHIFT = 32
+_DOCUMENTS = "doc_id bigint, digest bigint, shard bigint, doc_tokens bigint, ids binary"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, context bigint, step_id bigint, token_ids binary"
@@ -62,6 +62,9 @@ def pack_documents(
     by itself, with padding in one sequence at most. The result does not depend on the partitioning. Ids
     of sequences and steps are unique but not consecutive.
 
+    Texts are tokenized where they lie. A shard's task first receives the lengths of its documents and
+    plans from those alone; then it cuts their ids as they stream past, and never holds them all.
+
     A null or empty text is the end id alone. A text of any length is packed whole. Repeated rows are
     packed as often as they occur, and rows without a ``doc_id`` like all others.
     """
@@ -71,37 +74,57 @@ def pack_documents(
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
     texts = all_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-
-    def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        encoder = tokenizer.in_task(Encoder)
-        encoded = [encoder.encode(batch["text"], end_id) for batch in text_slices(shard.to_batches())]
-        ids = np.concatenate([ids for ids, _ in encoded]).astype("<u4", copy=False)
-        doc_tokens = np.concatenate([np.diff(offsets) for _, offsets in encoded])
-
-        windows = list(fill_windows(doc_tokens.tolist(), tiers))
-        length, document, start = np.array([piece for window in windows for piece in window.pieces]).T
-        firsts = offsets_of([len(window.pieces) for window in windows])
-        window, before = run_numbers(firsts), offsets_of(length)
-        in_text_order = np.lexsort((start, document))
-        ids_of_pieces = binary_column(ids, offsets_of(length[in_text_order]))
-        first_id = key[0].as_py() << _SHARD_SHIFT
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(document),
-                "start": start,
-                "length": length,
-                "doc_tokens": doc_tokens[document],
-                "sequence_id": first_id + window,
-                "offset": before[:-1] - before[firsts[window]],
-                "context": np.array([each.context for each in windows])[window],
-                "step_id": first_id + balance_steps(windows, step_tokens)[window],
-                "token_ids": ids_of_pieces.take(in_text_order.argsort()),
-            }
-        )
-
-    sharded = texts.withColumn("shard", hash_bucket(math.ceil(n_bytes / shard_bytes), "doc_id", "text"))
-    return sharded.groupBy("shard").applyInArrow(pack, _PIECES)
+    id_type = np.min_scalar_type(max(tokenizer.vocabulary_size - 1, end_id))
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            ids, offsets = tokenizer.in_task(Encoder).encode(batch["text"], end_id)
+            sized = batch.drop_columns("text").append_column("doc_tokens", pa.array(np.diff(offsets)))
+            yield sized.append_column("ids", pa.nulls(len(batch), pa.binary()))
+            yield sized.append_column("ids", binary_column(ids.astype(id_type), offsets))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in sorted_groups(batches, "shard"):
+            lengths_then_ids = sorted_groups(rows, "has_ids")
+            doc_tokens = np.concatenate([batch["doc_tokens"] for batch in next(lengths_then_ids)[1]])
+            pieces, first_pieces = _plan_shard(shard, doc_tokens, tiers, step_tokens)
+            for batch in next(lengths_then_ids)[1]:
+                offsets, first_pieces = first_pieces[: len(batch) + 1], first_pieces[len(batch) :]
+                own, ids = pieces[offsets[0] : offsets[-1]], raw_bytes(batch["ids"])[0].view(id_type)
+                own = own.add_column(0, "doc_id", batch["doc_id"].take(run_numbers(offsets)))
+                yield own.append_column(
+                    "token_ids", binary_column(ids.astype("<u4"), offsets_of(own["length"]))
+                )
+
+    digest = F.xxhash64("doc_id", "text")
+    dealt = texts.withColumns({"digest": digest, "shard": F.pmod(digest, math.ceil(n_bytes / shard_bytes))})
+    rows = dealt.mapInArrow(tokenize, _DOCUMENTS).withColumn("has_ids", F.isnotnull("ids").cast("int"))
+    in_order = rows.repartition("shard").sortWithinPartitions(
+        "shard", "has_ids", "doc_id", "digest", "doc_tokens"
+    )
+    return in_order.mapInArrow(cut, _PIECES)
+
+
+def _plan_shard(
+    shard: int, doc_tokens: np.ndarray, tiers: Sequence[int], step_tokens: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The pieces of documents with these lengths, in the order of their text, and each document's run."""
+    windows = list(fill_windows(doc_tokens.tolist(), tiers))
+    length, document, start = np.array([piece for window in windows for piece in window.pieces]).T
+    firsts = offsets_of([len(window.pieces) for window in windows])
+    window, before, first_id = run_numbers(firsts), offsets_of(length), shard << _SHARD_SHIFT
+    pieces = pa.record_batch(
+        {
+            "start": start,
+            "length": length,
+            "doc_tokens": doc_tokens[document],
+            "sequence_id": first_id + window,
+            "offset": before[:-1] - before[firsts[window]],
+            "context": np.array([each.context for each in windows])[window],
+            "step_id": first_id + balance_steps(windows, step_tokens)[window],
+        }
+    )
+    return pieces.take(np.lexsort((start, document))), offsets_of(np.bincount(document))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelmill.llm.jaccard_join import similar_documents
+from reelmill.llm.queries import BYTE_TOKENIZER
 from reelmill.llm.tables import SCHEMAS, read_table
+from reelmill.llm.vocabulary import tokenizer_path
 from reelmill.sources.storage import materialize
 from tests.compare import rows_of
 from tests.llm.rows import ODD_TEXTS, documents
@@ -34,18 +38,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, sample_dir), "doc_id")} == ids[-1]
 
 
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Odd texts, one of them larger than a task's slice, a repeated row, two copies and a row without id."""
+    rows = [(-1 - i, text, None, None) for i, text in enumerate([*ODD_TEXTS, "very long " * 450_000])]
+    return materialize(documents(spark, [*rows, rows[4], (-31, "b c"), (-32, "b c"), (None, "no id")]))
+
+
 @pytest.mark.parametrize(
-    ("name", "gone"), [("toxicity", []), ("quality", [0, 1, 2]), ("near_duplicates", [30]), ("mixing", None)]
+    ("name", "gone"), [
+        ("toxicity", []), ("quality", [0, 1, 2]), ("near_duplicates", [30]), ("mixing", [0, 1, 2])
+    ]
 )
-def test_a_stage_keeps_odd_rows_as_they_are(spark, sample_dir, name, gone):
-    rows = [(-1 - i, text, None, None) for i, text in enumerate(ODD_TEXTS)]
-    docs = documents(spark, [*rows, rows[4], (-31, "b c"), (-32, "b c"), (None, "no id")])
-    kept = FILTERS[name](spark, docs, sample_dir)
-    assert kept.columns == docs.columns
-    missing = Counter(rows_of(docs)) - Counter(rows_of(kept))
-    assert kept.count() == docs.count() - missing.total()
-    if gone is not None:
-        assert sorted(-1 - row[0] for row in missing) == gone
+def test_a_stage_keeps_odd_rows_as_they_are(spark, sample_dir, odd_docs, monkeypatch, name, gone):
+    monkeypatch.setattr(corpus_pipeline, "RECIPE", replace(corpus_pipeline.RECIPE, budget_share=1.0))
+    kept = FILTERS[name](spark, odd_docs, sample_dir)
+    assert kept.columns == odd_docs.columns
+    missing = Counter(rows_of(odd_docs)) - Counter(rows_of(kept))
+    assert kept.count() == odd_docs.count() - missing.total()
+    assert sorted(-1 - row[0] for row in missing) == gone
+
+
+def test_odd_rows_are_packed_whole(spark, sample_dir, odd_docs):
+    tokenizer, wanted = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER)), Counter()
+    for doc_id, text in rows_of(odd_docs, "doc_id", "text"):
+        wanted[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    pieces = corpus_pipeline.pack(spark, odd_docs, sample_dir)
+    assert dict(rows_of(pieces.groupBy("doc_id").sum("length"))) == wanted
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
