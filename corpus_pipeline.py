@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
 that holds the tables. All stages but the last return documents with their columns unchanged. Decisions
 are applied by ``doc_id``, so rows with the same id share their fate and rows without one pass the filters.
+No stage minds further columns, whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.llm.corpus import without
 from reelmill.llm.jaccard_join import drop_near_duplicates
+from reelmill.llm.memory import use_small_batches
 from reelmill.llm.mixing import mix_sources
 from reelmill.llm.packing import pack_documents
 from reelmill.llm.quality import judge_quality
@@ -24,27 +26,50 @@ from reelmill.sources.storage import materialize, release, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the toxicity classifier rejects."""
+    """Remove the documents that the toxicity classifier rejects.
+
+    A null or empty text is scored as one without a telling word, and a long one whole. Without labels of
+    both classes all documents share one score.
+    """
+    use_small_batches(spark)
     return without(docs, judge_toxicity(docs, read_table(spark, sf_dir, "labels")).where("rejected"))
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents without words, and those that are too surprising for their language."""
+    """Remove the documents that are too surprising for their language.
+
+    Null, empty and blank texts go too, and long ones are scored whole. A null ``lang`` is a language of its
+    own. Without trusted documents, every text that has a word stays.
+    """
+    use_small_batches(spark)
     return without(docs, judge_quality(docs, trusted_documents(spark, sf_dir)).where("rejected"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80 percent of its five-word shingles."""
+    """Keep the smallest id of each group that shares 80 percent of its five-word shingles.
+
+    Null, empty and blank texts are copies of nothing and stay. Long ones are compared whole.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. No document is repeated, so ids stay unique."""
+    """Bring the sources to their target weights. No document is repeated, so ids stay unique.
+
+    Null, empty and blank texts have no tokens and go. A long text is taken whole or not at all, and a null
+    ``lang`` or ``source`` counts as the empty name.
+    """
     return mix_sources(docs, replace(RECIPE, max_epochs=1), epoch_column=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into pieces and place them in sequences."""
+    """Cut the documents' token ids into pieces and place them in sequences.
+
+    A null or empty text is the end id alone, and a long one spans many sequences. Every row is packed,
+    also a repeated one or one without an id.
+    """
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), PACKING_END_ID)
 
 
