@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 
 from reelmill.session import build_session
 from tests import awkward
+from tests.parallel import SideBySide
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.register(SideBySide())
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,17 @@
-"""Running the cases of a parametrised test side by side. On small tables, Spark jobs mostly wait."""
+"""Running tests and their cases side by side. On small tables, Spark jobs mostly wait."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
+_THREADS = 6
+_SHAREABLE = {"spark", "strained", "sample_dir", "awkward_dir", "empty_dir"}
+
 
 @contextmanager
 def started_cases(
@@ -19,8 +23,50 @@ def started_cases(
     """
     items = [item for item in request.session.items if request.fixturename in item.fixturenames]
     checks = {item.nodeid: prepare(**item.callspec.params) for item in items}
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(_THREADS)
     try:
         yield {node_id: pool.submit(check) for node_id, check in checks.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+class SideBySide:
+    """A plugin that runs a folder's tests with the mark ``side_by_side`` together, when the first is due.
+
+    That leaves out those that need more than the sessions, the tables and a ``tmp_path``.
+    """
+
+    def __init__(self) -> None:
+        self._finished: dict[str, Future] = {}
+
+    @pytest.hookimpl(tryfirst=True)
+    def pytest_pyfunc_call(self, pyfuncitem: pytest.Function) -> bool | None:
+        if not _may_share(pyfuncitem):
+            return None
+        if pyfuncitem.nodeid not in self._finished:
+            items = (item for item in pyfuncitem.session.items if item.path.parent == pyfuncitem.path.parent)
+            calls = {item: _arguments(item, pyfuncitem._request) for item in filter(_may_share, items)}
+            with ThreadPoolExecutor(_THREADS) as pool:
+                self._finished |= {item.nodeid: pool.submit(item.obj, **calls[item]) for item in calls}
+        self._finished[pyfuncitem.nodeid].result()
+        return True
+
+
+def _parameters(item: pytest.Function) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _fixtures(item: pytest.Function) -> set[str]:
+    return inspect.signature(item.obj).parameters.keys() - _parameters(item).keys()
+
+
+def _may_share(item: pytest.Function) -> bool:
+    needs = _fixtures(item) - {"tmp_path"}
+    return bool(item.get_closest_marker("side_by_side") and needs) and needs <= _SHAREABLE
+
+
+def _arguments(item: pytest.Function, request: pytest.FixtureRequest) -> dict:
+    arguments = {name: request.getfixturevalue(name) for name in _fixtures(item) & _SHAREABLE}
+    if "tmp_path" in _fixtures(item):
+        arguments["tmp_path"] = request.getfixturevalue("tmp_path_factory").mktemp("test")
+    return arguments | _parameters(item)

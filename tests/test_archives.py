@@ -21,6 +21,8 @@ from reelmill.sources.tables import read_table
 from tests import awkward, by_hand
 from tests.compare import rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 ARCHIVES = awkward.tables()["dataset_archives"]
 
 

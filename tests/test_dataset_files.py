@@ -15,6 +15,8 @@ from reelmill.sources.storage import materialize
 from tests import awkward, by_hand
 from tests.compare import rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 CELLS = [
     "", "plain", " é ", "a,b", 'say "hi"', '"', "two\nlines", "\r\n\n\n", '\n","\n', "\r", "-7", "1,2\n3,4"
 ]

@@ -13,6 +13,8 @@ from reelmill.plans.recommender.saved_model import fold_in_new_movies, fold_in_n
 from tests import awkward, by_hand
 from tests.compare import rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 TABLES = awkward.tables()
 USERS, MOVIES = (by_hand.vectors(TABLES[name]) for name in ("user_factors", "movie_factors"))
 RATINGS = [

@@ -21,6 +21,8 @@ from reelmill.plans.ratings.reports import approx_active_raters
 from tests import awkward
 from tests.compare import assert_same_table, rows_of, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 
 def at(seconds):
     return EPOCH + timedelta(seconds=seconds)

@@ -18,6 +18,8 @@ from reelmill.sources.tables import read_table
 from tests import awkward, by_hand
 from tests.compare import assert_same_table, rows_of, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 
 def vector_frame(session, key, vectors):
     rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]

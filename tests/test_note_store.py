@@ -15,6 +15,8 @@ from tests import awkward
 from tests.compare import assert_same_table, plan_of, rows_of, run_sql, shuffled
 from tests.test_notes import NOW, STORED, body
 
+pytestmark = pytest.mark.side_by_side
+
 
 def calls_at(spark, *calls):
     rows = [(call_id, NOW, *rest) for call_id, *rest in calls]

@@ -18,6 +18,8 @@ from reelmill.sources.tables import SCHEMAS
 from tests import awkward
 from tests.compare import rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 NOW = datetime(2024, 1, 1, 22, 30, 59, tzinfo=UTC)
 STAMP = "2024-01-01 22:30"
 STORED = [(1, "first", "stored", "True", "2023-05-06 07:08"), (2, "second", "stored", "False", None)]

@@ -15,6 +15,8 @@ from tests import awkward
 from tests.compare import assert_same_table, plan_of, rows_of
 from tests.test_training import PLANTED, read_metrics, valid
 
+pytestmark = pytest.mark.side_by_side
+
 HEADER = "userId,movieId,rating,timestamp,prediction\n"
 
 

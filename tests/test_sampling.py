@@ -23,6 +23,8 @@ from reelmill.streaming.counters import CounterSamples
 from tests import awkward
 from tests.compare import assert_same_table, files_in, rows_of, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 REQUESTS = awkward.tables()["requests"]
 # No hour is a whole number of these.
 INTERVAL = timedelta(seconds=70)

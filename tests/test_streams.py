@@ -19,6 +19,8 @@ from tests import awkward, by_hand
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.parallel import started_cases
 
+pytestmark = pytest.mark.side_by_side
+
 STREAMED_TABLES = {
     "service_metrics_stream": "requests",
     "stream_counter_samples": "requests",

@@ -33,6 +33,8 @@ from reelmill.sources.tables import read_table
 from tests import awkward, by_hand
 from tests.compare import assert_same_table, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def planted_ratings():
     """Ratings that one hidden factor explains, with ids beyond 32 bits, repeats and invalid rows."""
