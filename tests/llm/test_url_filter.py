@@ -5,11 +5,15 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from reelmill.llm import queries
 from reelmill.llm.url_filter import judge_urls, rule_table
 from tests.compare import plan_of, rows_of
 from tests.llm.rows import run_sql, smallest_reachable, with_clashing_columns
 
+pytestmark = pytest.mark.side_by_side
+
 
 def by_rules(url: str | None) -> tuple:
     host, path = re.search(r"://([^/?#]*)([^?#]*)|$", url or "").groups("")
