@@ -17,10 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import as_bytes, offsets_of, ranges, run_offsets, run_sums, text_slices, whole_groups
+from reelmill.llm.arrays import (
+    as_bytes,
+    offsets_of,
+    ranges,
+    run_offsets,
+    run_sums,
+    stretches,
+    text_slices,
+    whole_groups,
+)
 from reelmill.llm.components import ROOTS, DisjointSets, id_component_roots
 from reelmill.llm.corpus import by_id, named_texts, sample_texts, without
 from reelmill.llm.count_tree import CountForest, FinePoints, is_similar
@@ -36,6 +46,7 @@ N_GROUPS = 256
 _SHINGLES_PER_TEXT = 1024
 # For more tiles than this, a text's fine count vector would outweigh the text, and stays behind.
 _MOST_FINE_TILES = 16
+_BYTES_AT_ONCE, _SHINGLES_AT_ONCE = 1 << 20, 1 << 18
 
 
 def similar_documents(
@@ -165,9 +176,8 @@ def _verify(
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(text_slices(batches), "tile"):
-            shingles, blocks = ShingleSets.of(batch["text"], shingle_words), Blocks(batch)
-            forest = CountForest(shingles.count_vectors(N_GROUPS), blocks.offsets)
-            overlaps, sizes = _Overlaps(shingles), shingles.sizes
+            overlaps, blocks = _Overlaps(batch["text"], shingle_words), Blocks(batch)
+            forest, sizes = CountForest(overlaps.points, blocks.offsets), overlaps.sizes
             sets, n_copies = DisjointSets(batch["node"].to_numpy()), batch["n_copies"].to_numpy()
             n_links = np.zeros(len(batch), np.int64)
             for one, other in forest.surviving_pairs(blocks.left, blocks.right, percent):
@@ -182,22 +192,34 @@ def _verify(
 
 
 class _Overlaps:
-    """The exact sizes of intersections among some sets."""
+    """The exact sizes of intersections among the shingle sets of some texts, and their count vectors.
 
-    def __init__(self, sets: ShingleSets) -> None:
-        distinct, self._elements = np.unique(sets.keys, return_inverse=True)
-        self._offsets, self._sizes = sets.offsets, sets.sizes
-        self._marked = np.zeros(len(distinct), bool)
+    A tile's texts are taken a few at a time, since the working arrays are many times their size.
+    """
+
+    def __init__(self, texts: pa.Array, shingle_words: int) -> None:
+        some_texts = stretches(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)
+        parts = [ShingleSets.of(texts[some], shingle_words) for some in some_texts]
+        self.points = np.concatenate([part.count_vectors(N_GROUPS) for part in parts])
+        self.sizes = np.concatenate([part.sizes for part in parts])
+        keys = np.concatenate([part.keys for part in parts])
+        keys.sort()
+        self._elements = np.concatenate([keys.searchsorted(part.keys).astype(np.uint32) for part in parts])
+        self._offsets, self._marked = offsets_of(self.sizes), np.zeros(len(keys), bool)
 
     def of(self, rows: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
         """Each set is marked once, and looked up by the elements of all its partners."""
         overlaps, order = np.zeros(len(rows), np.int64), np.argsort(rows, kind="stable")
         runs = run_offsets(rows[order])
         for start, stop in zip(runs[:-1], runs[1:]):
-            row, partners = rows[order[start]], other_rows[order[start:stop]]
+            row, places = rows[order[start]], order[start:stop]
             own = self._elements[self._offsets[row] : self._offsets[row + 1]]
             self._marked[own] = True
-            hits = self._marked[self._elements[ranges(self._offsets[partners], self._sizes[partners])]]
-            overlaps[order[start:stop]] = run_sums(hits, offsets_of(self._sizes[partners]))
+            for some in stretches(self.sizes[other_rows[places]], _SHINGLES_AT_ONCE):
+                partners = other_rows[places[some]]
+                hits = self._marked.take(
+                    self._elements[ranges(self._offsets[partners], self.sizes[partners])]
+                )
+                overlaps[places[some]] = run_sums(hits, offsets_of(self.sizes[partners]))
             self._marked[own] = False
         return overlaps
