@@ -101,7 +101,7 @@ class Alternation:
 
 
 def _blocks_of_both_sides(ratings: DataFrame) -> list[RatingBlocks]:
-    pairs = materialize(rated_pairs(ratings).drop("squares"))
+    pairs = materialize(rated_pairs(ratings))
     sides = [RatingBlocks(pairs, key) for key in SIDES.values()]
     release(pairs)
     return sides

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmill.operators.least_squares import solve_equations
+from reelmill.operators.least_squares import solution_columns, solve_equations
 
 _PAIRS_AT_ONCE = 1 << 17
 
@@ -71,6 +71,14 @@ def solve_sums(sums: np.ndarray, rank: int, regularisation: float) -> np.ndarray
     return best.astype(np.float32)
 
 
+def solve_terms(summed: pa.RecordBatch, rank: int, regularisation: float) -> pa.RecordBatch:
+    """The ``solution_schema`` of rows with an ``id``, its ``terms`` and the ``squares`` of its ratings."""
+    terms, squares = as_matrix(summed["terms"], n_terms(rank)), summed["squares"].to_numpy()
+    n_ratings, targets, upper = terms[:, 0].astype(np.int64), terms[:, 1 : 1 + rank], terms[:, 1 + rank :]
+    solved = solution_columns(n_ratings, squares, upper, targets, regularisation)
+    return pa.record_batch({"id": summed["id"], **solved})
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(-1, width)

@@ -12,9 +12,8 @@ from reelmill.functions.numbers import uniform_hash
 from reelmill.functions.vectors import dot, is_vector
 from reelmill.operators.alternation import Alternation
 from reelmill.operators.joins import FactTable, lookup_join
-from reelmill.operators.least_squares import rated_pairs, solve_side
-from reelmill.operators.rating_blocks import RatingBlocks
-from reelmill.operators.sides import SIDES
+from reelmill.operators.rating_blocks import SideSolver
+from reelmill.operators.sides import OTHER_KEY, SIDES
 from reelmill.session import concurrently
 from reelmill.sources import storage
 from reelmill.sources.mllib import is_mllib_folder, read_als_folder
@@ -154,11 +153,8 @@ def fold_in_users(
     model: FactorModel, ratings: DataFrame, regularisation: float = FitSettings.regularisation
 ) -> DataFrame:
     """Solve for the users that the model lacks, from their ratings of movies that it knows."""
-    unknown = lookup_join(
-        ratings, model.users.select("user_id"), "user_id", "left_anti", spread_by=["row_id"]
-    )
-    pairs = FactTable(rated_pairs(unknown), ["user_id"])
-    return solve_side(pairs, "user_id", model.movies, model.rank, regularisation)
+    usable = _of_newcomers(ratings, "user_id", model.users, model.movies)
+    return SideSolver(usable, model.rank, regularisation).solve("user_id", model.movies)
 
 
 def fold_in_movies(
@@ -166,14 +162,14 @@ def fold_in_movies(
 ) -> DataFrame:
     """Solve for the movies that the model lacks, from their ratings by users that it knows.
 
-    A new release may be rated by a large part of all users, so its ratings are spread over blocks.
+    A new release may be rated by a large part of all users. Its equations are summed in many tasks.
     """
-    unknown = lookup_join(
-        ratings, model.movies.select("movie_id"), "movie_id", "left_anti", spread_by=["row_id"]
-    )
-    pairs = lookup_join(
-        rated_pairs(unknown), model.users.select("user_id"), "user_id", spread_by=["movie_id"]
-    )
-    pairs = storage.materialize(pairs)
-    solved = RatingBlocks(pairs, "movie_id").solve(model.users, model.rank, regularisation)
-    return pairs.groupBy("movie_id").agg(F.sum("n").alias("n_ratings")).join(solved, "movie_id")
+    usable = _of_newcomers(ratings, "movie_id", model.movies, model.users)
+    return SideSolver(usable, model.rank, regularisation).solve("movie_id", model.users)
+
+
+def _of_newcomers(ratings: DataFrame, key: str, own_side: DataFrame, other_side: DataFrame) -> DataFrame:
+    """The ratings whose ``key`` has no vector, but whose other id has one."""
+    other = OTHER_KEY[key]
+    unknown = lookup_join(ratings, own_side.select(key), key, "left_anti", spread_by=["row_id"])
+    return lookup_join(unknown, other_side.select(other), other, "left_semi", spread_by=["row_id"])

@@ -101,22 +101,27 @@ def _solve_batches(
     for batch in batches:
         size = batch.num_rows
         upper = batch["gram"].flatten().to_numpy().reshape(size, rank * (rank + 1) // 2)
-        target = batch["target"].flatten().to_numpy().reshape(size, rank)
-        penalty = regularisation * batch["n_ratings"].to_numpy()
-
-        best, gram = solve_equations(upper, target, penalty)
-        explained = 2 * np.einsum("ni,ni->n", best, target) - np.einsum("ni,nij,nj->n", best, gram, best)
-        squared_error = np.maximum(batch["squares"].to_numpy() - explained, 0)
-        yield pa.record_batch(
-            {
-                key: batch[key],
-                "n_ratings": batch["n_ratings"],
-                "features": pa.ListArray.from_arrays(np.arange(size + 1) * rank, best.ravel()),
-                "squared_error": squared_error,
-                "loss": squared_error + penalty * np.square(best).sum(axis=1),
-                "other_penalty": regularisation * np.trace(gram, axis1=1, axis2=2),
-            }
-        )
+        targets = batch["target"].flatten().to_numpy().reshape(size, rank)
+        n_ratings, squares = batch["n_ratings"].to_numpy(), batch["squares"].to_numpy()
+        solved = solution_columns(n_ratings, squares, upper, targets, regularisation)
+        yield pa.record_batch({key: batch[key], **solved})
+
+
+def solution_columns(
+    n_ratings: np.ndarray, squares: np.ndarray, upper: np.ndarray, targets: np.ndarray, regularisation: float
+) -> dict[str, np.ndarray | pa.Array]:
+    """All of ``solution_schema`` but the key. The errors follow from the sums, without the ratings."""
+    (size, rank), penalties = targets.shape, regularisation * n_ratings
+    best, gram = solve_equations(upper, targets, penalties)
+    explained = 2 * np.einsum("ni,ni->n", best, targets) - np.einsum("ni,nij,nj->n", best, gram, best)
+    squared_error = np.maximum(squares - explained, 0)
+    return {
+        "n_ratings": n_ratings,
+        "features": pa.ListArray.from_arrays(np.arange(size + 1) * rank, best.ravel()),
+        "squared_error": squared_error,
+        "loss": squared_error + penalties * np.square(best).sum(axis=1),
+        "other_penalty": regularisation * np.trace(gram, axis1=1, axis2=2),
+    }
 
 
 def solve_equations(upper: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:

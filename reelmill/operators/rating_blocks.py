@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmill.functions.numbers import hash_bucket
-from reelmill.operators.equations import as_lists, as_matrix, solve_sums, sum_of_terms, sum_rows
+from reelmill.operators.equations import as_lists, as_matrix, solve_terms, sum_of_terms, sum_rows
 from reelmill.operators.joins import lookup_join
+from reelmill.operators.least_squares import solution_schema, solve_side, store_pairs
 from reelmill.operators.sides import OTHER_KEY
-from reelmill.session import task_slots
+from reelmill.session import broadcast_limit, estimated_bytes, task_slots
 from reelmill.sources.bucketed import materialize_bucketed
 from reelmill.sources.storage import materialize, release
 
 BLOCK_PAIRS = 1 << 20
 # A user or movie with more than this share of a block's pairs is cut into pieces.
 _PIECES_PER_BLOCK = 8
-_SOLVED = pa.schema({"id": pa.int64(), "features": pa.list_(pa.float32()), "terms": pa.list_(pa.float64())})
+
+# Writes rows and returns them as written.
+Store = Callable[[DataFrame], DataFrame]
 
 
 class RatingBlocks:
@@ -44,7 +49,8 @@ class RatingBlocks:
         piece = hash_bucket(F.coalesce("n_pieces", F.lit(1)), self._other)
         place = hash_bucket(n_blocks, key, piece).alias("block"), F.col(key).alias("id")
         rated = F.collect_list(F.struct(self._other, "n", "stars")).alias("rated")
-        rows = sized.groupBy(*place, F.isnull("n_pieces").alias("whole")).agg(rated)
+        squares = F.sum("squares").alias("squares")
+        rows = sized.groupBy(*place, F.isnull("n_pieces").alias("whole")).agg(rated, squares)
         self._blocks = materialize_bucketed(rows, "block", n_blocks)
         needs = self._blocks.select("block", F.explode(f"rated.{self._other}").alias(self._other))
         routes = needs.groupBy(self._other).agg(F.collect_set("block").alias("blocks"))
@@ -58,38 +64,69 @@ class RatingBlocks:
         )
 
     def in_blocks(self, fixed: DataFrame, rank: int, regularisation: float) -> DataFrame:
-        """The ``features`` of each ``id`` that lies in one block, and the partial ``terms`` of the others."""
+        """The solution of each ``id`` that lies in one block; partial ``squares`` and ``terms`` of others."""
+        schema = StructType.fromDDL(f"{solution_schema('id')}, squares double, terms array<double>")
+        arrow_schema = to_arrow_schema(schema)
 
         def solve_block(rows: pa.Table, partners: pa.Table) -> pa.Table:
-            partners, solved = partners.sort_by("partner"), [_SOLVED.empty_table()]
+            partners, found = partners.sort_by("partner"), [arrow_schema.empty_table()]
             ids, vectors = partners["partner"].to_numpy(), as_matrix(partners["features"], rank)
             for some, sums, *_ in sum_rows(rows.to_batches(), ids, vectors):
-                own, whole = some["id"].to_numpy(), np.array(some["whole"])
-                features = as_lists(solve_sums(sums[:, whole], rank, regularisation))
-                solved.append(pa.table({"id": own[whole], "features": features}))
-                solved.append(pa.table({"id": own[~whole], "terms": as_lists(sums.T[~whole])}))
-            return pa.concat_tables(solved, promote_options="default").combine_chunks()
+                summed = some.select(["id", "squares"]).append_column("terms", as_lists(sums.T))
+                found.append(pa.table(solve_terms(summed.filter(some["whole"]), rank, regularisation)))
+                found.append(pa.table(summed.filter(pc.invert(some["whole"]))))
+            return pa.concat_tables(found, promote_options="default").combine_chunks()
 
         met = self._blocks.groupBy("block").cogroup(self.routed(fixed).groupBy("block"))
-        return met.applyInArrow(solve_block, "id bigint, features array<float>, terms array<double>")
+        return met.applyInArrow(solve_block, schema)
 
-    def solve(self, fixed: DataFrame, rank: int, regularisation: float) -> DataFrame:
-        """The stored ``features`` of every id, given a ``fixed`` vector for every id of the other side."""
+    def solutions(
+        self, fixed: DataFrame, rank: int, regularisation: float, store: Store = materialize
+    ) -> DataFrame:
+        """The stored ``solution_schema`` of every id, given a ``fixed`` vector for each of the other side."""
 
         def solve_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums = np.stack(batch["terms"].to_numpy(zero_copy_only=False), axis=1)
-                features = as_lists(solve_sums(sums, rank, regularisation))
-                yield pa.record_batch({"id": batch["id"], "features": features})
+            return (solve_terms(batch, rank, regularisation) for batch in batches)
 
         if regularisation <= 0:
             raise ValueError("The regularisation must be positive for the solution to be unique")
-        solved, stored = self.in_blocks(fixed, rank, regularisation), None
+        found = self.in_blocks(fixed, rank, regularisation)
         if self._has_pieces:
-            stored = materialize(solved)
-            added = stored.dropna(subset="terms").groupBy("id").agg(sum_of_terms(rank))
-            whole = stored.select("id", "features").dropna()
+            found = materialize(found)
+            totals = F.sum("squares").alias("squares"), sum_of_terms(rank)
+            added = found.dropna(subset="terms").groupBy("id").agg(*totals)
+            whole = found.where(F.isnull("terms")).drop("squares", "terms")
             solved = whole.union(added.mapInArrow(solve_pieces, whole.schema))
-        vectors = materialize(solved.select(F.col("id").alias(self._key), "features"))
-        release(stored)
-        return vectors
+        else:
+            solved = found.drop("squares", "terms")
+        stored = store(solved.withColumnRenamed("id", self._key))
+        release(found)
+        return stored
+
+    def solve(self, fixed: DataFrame, rank: int, regularisation: float) -> DataFrame:
+        """Just the stored ``features`` of the ``solutions``, in the precision that they are saved in."""
+        features = F.col("features").cast("array<float>")
+        return self.solutions(
+            fixed, rank, regularisation, lambda solved: materialize(solved.select(self._key, features))
+        )
+
+
+class SideSolver:
+    """Ratings from which either side can be solved any number of times, with each one's loss.
+
+    While the fixed vectors may be broadcast, they are joined to the ratings where those lie. Beyond that,
+    the side is laid out in ``RatingBlocks``, once. So a small catalogue and its many users each get their
+    plan, and no plan shuffles a vector or a partial sum for every rating.
+    """
+
+    def __init__(self, ratings: DataFrame, rank: int, regularisation: float) -> None:
+        self._pairs, self._rank, self._regularisation = store_pairs(ratings), rank, regularisation
+        self._blocks: dict[str, RatingBlocks] = {}
+
+    def solve(self, key: str, fixed: DataFrame, store: Store = materialize) -> DataFrame:
+        """The stored ``solution_schema`` of every ``key``. Each rating needs its ``fixed`` vector."""
+        if estimated_bytes(fixed) <= broadcast_limit(fixed.sparkSession):
+            return store(solve_side(self._pairs, key, fixed, self._rank, self._regularisation))
+        if key not in self._blocks:
+            self._blocks[key] = RatingBlocks(self._pairs.rows, key)
+        return self._blocks[key].solutions(fixed, self._rank, self._regularisation, store)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
+from functools import partial, reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.factorization import FactorModel
-from reelmill.operators.joins import FactTable, lookup_join
-from reelmill.operators.least_squares import solution_schema, solve_side, store_pairs, total_loss
+from reelmill.operators.joins import lookup_join
+from reelmill.operators.least_squares import solution_schema, total_loss
+from reelmill.operators.rating_blocks import SideSolver
 from reelmill.operators.sides import SIDES
 from reelmill.sources import storage
 from reelmill.sources.files import write_table
@@ -35,19 +36,18 @@ def refit(
     def saved(place: str, side: str) -> DataFrame:
         return spark.read.schema(solution_schema(SIDES[side])).parquet(storage.child(place, side))
 
-    def solve(pairs: FactTable, place: str, side: str, fixed: DataFrame) -> DataFrame:
-        solved = solve_side(pairs, SIDES[side], fixed, rank, regularisation)
-        return write_table(solved, storage.child(place, side))
+    def solve(solver: SideSolver, place: str, side: str, fixed: DataFrame) -> DataFrame:
+        return solver.solve(SIDES[side], fixed, partial(write_table, path=storage.child(place, side)))
 
     finished = list(takewhile(lambda place: storage.is_finished(spark, place), places))
     if finished != places:
         movies = saved(finished[-1], "movie") if finished else start
         known = start.select("movie_id")
         used = lookup_join(ratings, known, "movie_id", "left_semi", spread_by=["row_id"])
-        with store_pairs(used).reusing_shuffles() as pairs:
-            for place in places[len(finished) :]:
-                movies = solve(pairs, place, "movie", solve(pairs, place, "user", movies))
-                storage.mark_finished(spark, place)
+        solver = SideSolver(used, rank, regularisation)
+        for place in places[len(finished) :]:
+            movies = solve(solver, place, "movie", solve(solver, place, "user", movies))
+            storage.mark_finished(spark, place)
 
     losses = (
         total_loss(saved(place, "movie")).select(F.lit(number).alias("round_no"), "*")

@@ -24,7 +24,7 @@ from reelmill.operators.factorization import (
 )
 from reelmill.operators.refit import refit
 from reelmill.sources.files import write_table
-from reelmill.sources.storage import child, materialize, output_folder, same_place
+from reelmill.sources.storage import child, output_folder, same_place
 from reelmill.sources.tables import read_table
 
 
@@ -112,11 +112,8 @@ def fold_in_new_users(
     target = child(output_folder(spark, output_dir, "fold_in_new_users"), "model")
     model = _model_to_extend(spark, model_dir or data_dir, target)
     ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating())
-    added = materialize(
-        fold_in_users(model, ratings, regularisation).select(
-            "user_id", "n_ratings", "loss", F.col("features").cast("array<float>")
-        )
-    )
+    solved = fold_in_users(model, ratings, regularisation)
+    added = solved.select("user_id", "n_ratings", "loss", F.col("features").cast("array<float>"))
     users = model.users.unionByName(added.select("user_id", "features"))
     save_model(FactorModel(users, model.movies, model.rank), target)
     return added
@@ -134,7 +131,8 @@ def fold_in_new_movies(
     target = child(output_folder(spark, output_dir, "fold_in_new_movies"), "model")
     model = _model_to_extend(spark, model_dir or data_dir, target)
     ratings = read_table(spark, data_dir, "ratings").where(is_valid_rating())
-    added = fold_in_movies(model, ratings, regularisation)
+    solved = fold_in_movies(model, ratings, regularisation)
+    added = solved.select("movie_id", "n_ratings", F.col("features").cast("array<float>"))
     movies = model.movies.unionByName(added.select("movie_id", "features"))
     save_model(FactorModel(model.users, movies, model.rank), target)
     return added

@@ -86,6 +86,19 @@ def test_a_refit_reports_its_losses_and_resumes_after_the_last_iteration(spark,
         np.testing.assert_allclose(features, movies[movie], atol=1e-5)
 
 
+def test_a_refit_in_blocks_gives_the_losses_and_the_model_of_one_by_broadcast(
+    spark, strained, awkward_dir, tmp_path
+):
+    def refitted(session, name: str) -> tuple[list, dict]:
+        losses = rows_of(warm_start_refit(session, awkward_dir, str(tmp_path / name), iterations=2))
+        return losses, dict(rows_of(load_model(session, str(tmp_path / name / "model")).users))
+
+    (losses, users), (block_losses, block_users) = refitted(spark, "broadcast"), refitted(strained, "blocks")
+    np.testing.assert_allclose(block_losses, losses, rtol=1e-9)
+    assert list(block_users) == list(users) != []
+    np.testing.assert_allclose(list(block_users.values()), list(users.values()), atol=1e-6)
+
+
 def test_a_refit_on_other_ratings_starts_afresh_in_the_same_folder(spark, awkward_dir, tmp_path):
     warm_start_refit(spark, awkward_dir, str(tmp_path / "out"), iterations=1)
     movie = next(iter(MOVIES))
@@ -98,5 +111,5 @@ def test_a_refit_on_other_ratings_starts_afresh_in_the_same_folder(spark, awkwar
 
 
 @pytest.mark.parametrize("job", [fold_in_new_users, fold_in_new_movies, warm_start_refit])
-def test_having_no_ratings_gives_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).isEmpty()
+def test_having_no_ratings_gives_no_rows(spark, strained, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty() and job(strained, empty_dir).isEmpty()

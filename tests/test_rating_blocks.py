@@ -41,6 +41,14 @@ def test_blocks_give_the_vectors_of_the_join_also_for_ids_in_pieces(pairs, key):
     assert set(in_pieces) == ({(-7,)} if key == "movie_id" else set()) and len(in_pieces) != 1
 
 
+def test_blocks_give_the_losses_of_the_join_also_for_ids_in_pieces(pairs):
+    fixed, figures = vectors_of(pairs, "user_id"), ("n_ratings", "squared_error", "loss", "other_penalty")
+    found = RatingBlocks(pairs, "movie_id", block_pairs=9000).solutions(fixed, RANK, 0.1)
+    wanted = solve_side(FactTable(pairs, OTHER_KEY), "movie_id", fixed, RANK, 0.1)
+    assert found.dtypes == wanted.dtypes
+    np.testing.assert_allclose(*(rows_of(each, "movie_id", *figures) for each in (found, wanted)), rtol=1e-9)
+
+
 def test_a_round_shuffles_each_vector_once_per_block_and_no_rating(pairs):
     fixed, blocks = vectors_of(pairs, "movie_id"), RatingBlocks(pairs, "user_id")
     sent = rows_of(blocks.routed(fixed), "block", "partner")
