@@ -34,6 +34,7 @@ _MODULES = (
     "recommender.serving",
     "recommender.evaluation",
     "notes.batch",
+    "notes.reconciliation",
     "notes.streams",
     "monitoring.requests",
     "monitoring.series",

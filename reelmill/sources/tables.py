@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from reelmill.sources.storage import child, exists
 
 _RATING = "row_id bigint, user_id bigint, movie_id bigint, rating float, rated_at int"
+_NOTE = "title string, description string, completed string, created_date string"
 
 SCHEMAS = {
     "ratings": _RATING,
@@ -22,7 +23,8 @@ SCHEMAS = {
     "movie_factors": "movie_id bigint, features array<float>",
     "dataset_archives": "archive_id bigint, file_name string, zip_bytes binary",
     "rating_lines": "file_id bigint, line_no bigint, line_text string",
-    "notes": "id bigint, title string, description string, completed string, created_date string",
+    "notes": f"id bigint, {_NOTE}",
+    "note_live_writes": f"id bigint, deleted boolean, {_NOTE}",
     "note_calls": (
         "call_id bigint, called_at timestamp, http_method string, id_text string, payload string"
     ),

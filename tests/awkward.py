@@ -24,6 +24,7 @@ ODD_FLOATS = [None, math.nan, math.inf, -math.inf]
 _LONG, _INT, _TEXT, _TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us", "UTC")
 _RATING = {"row_id": _LONG, "user_id": _LONG, "movie_id": _LONG, "rating": pa.float32(), "rated_at": _INT}
 _LABELS = pa.list_(pa.struct({"label_name": _TEXT, "label_value": _TEXT}))
+_NOTE = dict.fromkeys(("title", "description", "completed", "created_date"), _TEXT)
 SCHEMAS = {
     "ratings": _RATING,
     "predictions": {**_RATING, "prediction": pa.float32()},
@@ -32,7 +33,8 @@ SCHEMAS = {
     "movie_factors": {"movie_id": _LONG, "features": pa.list_(pa.float32())},
     "dataset_archives": {"archive_id": _LONG, "file_name": _TEXT, "zip_bytes": pa.binary()},
     "rating_lines": {"file_id": _LONG, "line_no": _LONG, "line_text": _TEXT},
-    "notes": {"id": _LONG, **dict.fromkeys(("title", "description", "completed", "created_date"), _TEXT)},
+    "notes": {"id": _LONG, **_NOTE},
+    "note_live_writes": {"id": _LONG, "deleted": pa.bool_(), **_NOTE},
     "note_calls": {
         "call_id": _LONG,
         "called_at": _TIME,
@@ -101,6 +103,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "metric_series": series,
         "metric_samples": samples,
     }
+    content["note_live_writes"] = _live_writes(content["notes"])
     for rows in content.values():
         rng.shuffle(rows)
     return content
@@ -195,6 +198,13 @@ def _notes(rng: random.Random) -> list[tuple]:
     return [(i, rng.choice(texts), rng.choice(texts), rng.choice(flags), rng.choice(dates)) for i in ids]
 
 
+def _live_writes(notes: Sequence[tuple]) -> list[tuple]:
+    """Writes that change nothing, edits and deletes of stored notes, and new notes, the last one gone."""
+    unchanged = [(i, False, *fields) for i, *fields in notes if i in (1, 2, 3)]
+    edited = [(i, False, f"live 😀 {i}", None, "", "2024-12-21 00:00") for i in (-3, 4, 5, 6, 17, 18, 21, 23)]
+    return [*unchanged, *edited, *((i, True, "left over", None, None, None) for i in (0, 7, 8, 9, 22, 25))]
+
+
 def _payload(rng: random.Random) -> str | None:
     if rng.random() < 0.1:
         good = '{"title": "abc", "description": "def"}'
