@@ -16,7 +16,7 @@ from reelmill.operators.splits import BY_ROW, TRAIN_SHARE, cut
 from reelmill.plans.recommender.promotion import SERVICE
 from reelmill.plans.recommender.training import score_holdout
 from reelmill.sources.files import write_table
-from reelmill.sources.mllib import read_als_folder
+from reelmill.sources.mllib import lost_block, read_als_folder
 from reelmill.sources.runs import start_run
 from reelmill.sources.storage import child, mark_finished, output_folder
 from reelmill.sources.tables import read_table
@@ -56,6 +56,9 @@ def adopt_saved_model(
     model_dir = model_dir or child(data_dir, "model")
     offered = inspect_saved_model(spark, model_dir)
     train, test = cut(read_table(spark, data_dir, "ratings"), BY_ROW, train_share)
+    for side, key in SIDES.items():
+        if (block := lost_block(spark, model_dir, side, train.select(key))) is not None:
+            raise ValueError(f"The model in {model_dir} is incomplete: its {side} factors lack part {block}")
 
     run = start_run(spark, child(output_folder(spark, output_dir, "adopt_saved_model"), SERVICE))
     rejected = write_table(offered.dropna(subset="fault"), child(run, "rejected_vectors"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+import re
 import time
 import uuid
 from collections.abc import Mapping
@@ -19,8 +21,15 @@ _FACTORS = {"user": "userFactors", "movie": "itemFactors"}
 _FACTOR_TYPES = {"id": "int", "features": "array<float>"}
 # A model that is handed back scores rating files by their own headers.
 _PARAMETERS = {
-    "userCol": "userId", "itemCol": "movieId", "predictionCol": "prediction", "coldStartStrategy": "drop"
+    "userCol": "userId",
+    "itemCol": "movieId",
+    "predictionCol": "prediction",
+    "coldStartStrategy": "drop",
 }
+_PART_NAME = r"^part-(\d+)"
+_IDS_AT_ONCE = 1000
+# A block without a file counts as lost if it is less likely than this to have been empty.
+_LEAST_CHANCE = 1e-6
 
 
 def is_mllib_folder(spark: SparkSession, path: str) -> bool:
@@ -57,6 +66,42 @@ def read_als_folder(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame
     return sides, about["rank"]
 
 
+def lost_block(spark: SparkSession, path: str, side: str, rated_ids: DataFrame) -> int | None:
+    """The number of a part file that the side has lost since it was saved, if that can be told.
+
+    The folder does not list its files. But ALS saves a file per block that is not empty, and an id's block
+    is its remainder by the number of blocks. So a loss shows as a remainder without a file that many of the
+    ``rated_ids`` have, while the model knows so many of the others that this cannot be chance. With ten
+    blocks, that takes some 130 known ids. Files that are cut in another way are not judged.
+    """
+    folder = storage.child(path, _FACTORS[side])
+    names = (re.match(_PART_NAME, name) for name in storage.names_in(spark, folder))
+    parts = {int(name[1]) for name in names if name}
+    part = F.regexp_extract("_metadata.file_name", _PART_NAME, 1).try_cast("long")
+    saved = spark.read.parquet(folder).select(F.col("id").cast("long"), part.alias("part"))
+    n_blocks = _common_divisor(saved.select((F.col("id") - F.col("part")).alias("number")))
+    if n_blocks <= max([len(parts), *parts]):
+        return None
+
+    rated = rated_ids.toDF("id").dropna().distinct().join(saved, "id", "left")
+    blocks = rated.groupBy(F.pmod("id", F.lit(n_blocks)).alias("block")).agg(
+        F.count("*").alias("n_rated"), F.count("part").alias("n_known")
+    )
+    gap = F.when(~F.col("block").isin(parts), F.struct("n_rated", "block"))
+    n_rated, n_known, widest = blocks.agg(F.sum("n_rated"), F.sum("n_known"), F.max(gap)).first()
+    is_lost = widest is not None and (1 - widest.n_rated / n_rated) ** n_known < _LEAST_CHANCE
+    return widest.block if is_lost else None
+
+
+def _common_divisor(numbers: DataFrame) -> int:
+    """The greatest common divisor of all ``number``. Each pass but the first and last at least halves it."""
+    divisor, undivided = 0, numbers.where("number != 0")
+    while divisor != 1 and (some := undivided.take(_IDS_AT_ONCE)):
+        divisor = math.gcd(divisor, *(row.number for row in some))
+        undivided = numbers.where(F.col("number") % divisor != 0)
+    return divisor
+
+
 def write_als_folder(sides: Mapping[str, DataFrame], rank: int, path: str) -> None:
     """Write both sides' ``(id, features)`` to a new folder that ``ALSModel.load`` accepts.
 

@@ -18,7 +18,7 @@ from reelmill.operators.splits import BY_ROW, cut
 from reelmill.plans.recommender.adoption import adopt_saved_model
 from reelmill.plans.recommender.promotion import retrain_and_promote
 from reelmill.sources.files import read_predictions
-from reelmill.sources.mllib import write_als_folder
+from reelmill.sources.mllib import lost_block, write_als_folder
 from reelmill.sources.runs import current_run
 from reelmill.sources.tables import read_table
 from tests import awkward
@@ -63,7 +63,17 @@ def test_an_adopted_model_scores_as_in_mllib_and_retraining_starts_from_it(spark
     assert promoted.settings == FitSettings(seed=7)
 
 
-@pytest.mark.parametrize("lost", ["metadata", "itemFactors", "userFactors/_SUCCESS", "userFactors/part-*"])
+@pytest.mark.parametrize(
+    "lost",
+    [
+        "metadata",
+        "itemFactors",
+        "userFactors/_SUCCESS",
+        "userFactors/part-*",
+        "userFactors/part-00000-*",
+        "userFactors/part-00001-*",
+    ],
+)
 def test_an_incomplete_folder_fails_before_anything_is_published(spark, trained, tmp_path, lost):
     def is_lost(folder: str, names: list[str]) -> list[str]:
         return [name for name in names if Path(folder, name).match(lost)]
@@ -74,6 +84,15 @@ def test_an_incomplete_folder_fails_before_anything_is_published(spark, trained,
     assert not (tmp_path / "root").exists()
 
 
+def test_a_block_that_no_rated_id_belongs_to_is_not_taken_for_lost(spark, tmp_path):
+    ratings = spark.range(900).selectExpr("int(2 * id) AS user", "int(id % 3 * 4) AS item", "3.0 AS rating")
+    ALS(rank=1, maxIter=1, seed=1).setNumBlocks(4).fit(ratings).save(str(tmp_path / "model"))
+    assert len(list((tmp_path / "model" / "userFactors").glob("part-*"))) == 2
+    assert lost_block(spark, str(tmp_path / "model"), "user", ratings.select("user")) is None
+    # Three movies may well all fall into one block, however many others have been rated since.
+    assert lost_block(spark, str(tmp_path / "model"), "movie", spark.range(900)) is None
+
+
 def test_another_kind_of_model_is_refused(spark, trained, tmp_path):
     ALS().save(str(tmp_path / "estimator"))
     with pytest.raises(ValueError, match="another kind"):
