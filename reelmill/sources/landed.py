@@ -2,7 +2,8 @@
 
 Spark reads a small file into one value. A value holds 2 GB at most, so tasks open a large file themselves
 and read just the range that they need. That goes through ``pyarrow.fs``, which reaches local and mounted
-disks, HDFS, S3 and other object stores with the credentials of the executors' environment.
+disks, HDFS, S3 and other object stores with the credentials of the executors' environment. From any other
+store that Hadoop can open, Spark reads every file whole that fits a value.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmill.sources.storage import full_path
+
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 # Spark reads stored rows 4,096 at a time, so this many bytes per row still fit a task easily.
 CHUNK_BYTES = 64 * 1024
@@ -25,12 +28,27 @@ CHUNK_BYTES = 64 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 4096
 _READ_AHEAD_BYTES = 4 * 1024 * 1024
+# 2 GB, less room for the rest of the row.
+_MOST_VALUE_BYTES = 2**31 - 2**20
+# The schemes of Hadoop's paths that ``pyarrow.fs`` can open too, each with its name there.
+_RANGED_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
 
 
 def landed_files(
     spark: SparkSession, path: str, pattern: str, whole_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """``(path, length, is_large, content)`` of a file or a folder's matching ones. Large ones stay unread."""
+    if full_path(spark, path).partition(":")[0] not in _RANGED_SCHEMES:
+        whole_bytes = _MOST_VALUE_BYTES
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     # With a constant for each half, a filter on ``is_large`` spares the scan of the other.
     small = files.where(F.col("length") <= whole_bytes).select("path", "length", F.lit(False), "content")
@@ -47,7 +65,9 @@ class _RemoteFile(io.RawIOBase):
 
     def __init__(self, path: str) -> None:
         scheme, authority, place = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.S).groups("")
-        file_system, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/")
+        if scheme not in _RANGED_SCHEMES:
+            raise StorageError(f"{path} is too large to be read whole, and its store offers no ranges")
+        file_system, root = FileSystem.from_uri(f"{_RANGED_SCHEMES[scheme]}://{authority}/")
         self._file, self._place = file_system.open_input_file(root.rstrip("/") + place), 0
 
     def readable(self) -> bool:

@@ -124,6 +124,15 @@ def test_each_member_of_an_archive_beyond_four_gigabytes_has_its_own_task(spark,
     assert rows_of(ratings, "pos", "user_id") == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_a_store_that_only_hadoop_can_open_has_its_large_archives_read_whole(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(awkward.zipped({"a": "content"}))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./landed", tmp_path.as_uri())
+    archives = read_archives(spark, "viewfs://deliveries/landed", whole_bytes=5)
+    assert rows_of(unpack_archives(archives), "member_name", "content") == [("a", b"content")]
+    with pytest.raises(StorageError, match="no ranges"):
+        open_ranges("viewfs://deliveries/landed/a.zip")
+
+
 def test_a_failing_storage_is_not_taken_for_a_damaged_archive(tmp_path):
     (tmp_path / "a.zip").write_bytes(awkward.zipped({"a": "content"}))
     file = open_ranges(f"file:{tmp_path}/a.zip")
