@@ -122,14 +122,11 @@ class ScrapedLog:
         """The extents after these samples, which reach to the end of their series."""
         added = samples.select("series_id", "instance", "ts", "ts", "val", F.lit(True))
         both = self._extents.read().withColumn("is_new", F.lit(False)).union(added)
+        newly_sampled = F.max_by("last_val", F.when(F.col("is_new"), F.col("last_ts")))
         return both.groupBy("series_id", "instance").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
-            F.coalesce(
-                F.max_by("last_val", F.when(F.col("is_new"), F.col("last_ts"))), F.max_by(
-                    "last_val", "last_ts"
-                )
-            ).alias("last_val"),
+            F.coalesce(newly_sampled, F.max_by("last_val", "last_ts")).alias("last_val"),
         )
 
     def _notes(self) -> str:
