@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import floor_div, uniform_hash
 from reelmill.operators.joins import lookup_join
-from reelmill.operators.ordering import number_rows, with_running_total
+from reelmill.operators.ordering import Numbered, number_rows, with_running_total
 from reelmill.sources.storage import materialize
 
 _IDENTITY = ["draw", "copy"]
 _PLACE = ["shard", "slot"]
 
 
-def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
+def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0, size: Column | None = None) -> DataFrame:
     """The documents with all their columns, and with a ``shard`` and a gapless ``slot`` in it, both from 0.
 
     The rows of each ``source`` are shuffled by the seed and ranked. All rows are then sorted by their
@@ -22,6 +22,10 @@ def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     most one apart. So every shard, and every longer run of slots, has the mixture of the whole. Each
     source's fractions start at a seeded phase, or all the smallest sources would meet in the middle.
 
+    With a ``size``, such as a document's number of tokens, ranks and cuts count that instead of rows. The
+    shards then have the mixture in tokens, and each is off its share by less than the largest document. A
+    size that is null or below 1 counts as 1.
+
     Ranks come from ranges and their offsets, so no task holds a source. They need ids and sources only;
     the texts are shuffled once, to meet their places. The result does not depend on the partitioning.
 
@@ -31,15 +35,14 @@ def shard_documents(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    rows = _told_apart(docs.drop(*_PLACE), seed)
-    ranked = with_running_total(rows.select("stratum", *_IDENTITY), _IDENTITY, F.lit(1), ["stratum"])
-    fraction = (F.col("total_before") + uniform_hash(seed, "stratum")) / F.col("total")
-    fractions = materialize(ranked.select(fraction.alias("fraction"), *_IDENTITY))
-    interleaved, n_rows = number_rows(fractions, ["fraction", *_IDENTITY])
-
-    shard = floor_div(F.col("pos") * n_shards, max(n_rows, 1))
-    slot = F.col("pos") - floor_div(shard * n_rows + n_shards - 1, n_shards)
-    places = interleaved.select(*_IDENTITY, shard.cast("int").alias("shard"), slot.alias("slot"))
+    weight = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
+    rows = _told_apart(docs.drop(*_PLACE), seed, weight)
+    drawn = rows.select("stratum", "size", *_IDENTITY)
+    ranked = with_running_total(drawn, _IDENTITY, F.col("size"), ["stratum"])
+    fraction = (F.col("total_before") + uniform_hash(seed, "stratum") * F.col("size")) / F.col("total")
+    fractions = materialize(ranked.select(fraction.alias("fraction"), "size", *_IDENTITY))
+    interleaved = number_rows(fractions, ["fraction", *_IDENTITY])
+    places = (_cut_by_rows if size is None else _cut_by_size)(interleaved, n_shards)
     return rows.join(places, _IDENTITY).select("document.*", *_PLACE)
 
 
@@ -49,12 +52,31 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     in_order.write.parquet(folder, partitionBy="shard")
 
 
-def _told_apart(docs: DataFrame, seed: int) -> DataFrame:
-    """Each ``document`` with its ``stratum``, its seeded ``draw``, and which ``copy`` of that draw it is."""
+def _cut_by_rows(interleaved: Numbered, n_shards: int) -> DataFrame:
+    """Each row's place, which follows from its position alone."""
+    rows, n_rows = interleaved
+    shard = floor_div(F.col("pos") * n_shards, max(n_rows, 1))
+    slot = F.col("pos") - floor_div(shard * n_rows + n_shards - 1, n_shards)
+    return rows.select(*_IDENTITY, shard.cast("int").alias("shard"), slot.alias("slot"))
+
+
+def _cut_by_size(interleaved: Numbered, n_shards: int) -> DataFrame:
+    """Each row's place. It belongs to the shard in whose share of the total ``size`` it begins."""
+    totalled = with_running_total(interleaved.rows, ["pos"], F.col("size"))
+    shard = F.call_function("div", F.col("total_before").cast("decimal(20)") * n_shards, F.col("total"))
+    cut = materialize(totalled.select(*_IDENTITY, "pos", shard.cast("int").alias("shard")))
+    starts = cut.groupBy("shard").agg(F.min("pos").alias("start"))
+    slot = (F.col("pos") - F.col("start")).alias("slot")
+    return lookup_join(cut, starts, "shard", spread_by=["pos"]).select(*_IDENTITY, "shard", slot)
+
+
+def _told_apart(docs: DataFrame, seed: int, size: Column) -> DataFrame:
+    """Each ``document`` with its ``stratum``, ``size`` and seeded ``draw``, and its ``copy`` of that draw."""
     stratum = F.to_json(F.array(F.col("source").cast("string")))
     rows = docs.select(
         F.struct("*").alias("document"),
         stratum.alias("stratum"),
+        size.alias("size"),
         F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"), stratum).alias("draw"),
         F.xxhash64("text").alias("digest"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +65,31 @@ def test_every_shard_has_the_mixture_and_only_the_seed_changes_it(spark):
     assert placed(corpus()[::-1], 1, 1) == first != placed(corpus(), 3, 2)
 
 
+def test_shards_by_size_have_equal_totals_and_the_mixture_in_that_size(strained):
+    chance = random.Random(1)
+    longest = {"hot": 20, "middling": 200}
+    rows = [
+        (doc_id, "x" * chance.randint(0, longest.get(source, 60)) or None, lang, source)
+        for doc_id, _, lang, source in corpus()
+    ]
+    sharded = shard_documents(documents(strained, rows + rows[:5]), 4, size=F.length("text"))
+    placed = [(*row[:3], len(row[3] or "x")) for row in rows_of(sharded, "shard", "slot", "source", "text")]
+    total, n_rows = sum(row[3] for row in placed), Counter(row[0] for row in placed)
+    starts = accumulate((row[3] for row in placed[:-1]), initial=0)
+    assert len(placed) == len(rows) + 5
+    assert [row[0] for row in placed] == [start * 4 // total for start in starts]
+    assert [row[1] for row in placed] == [slot for shard in range(4) for slot in range(n_rows[shard])]
+    for source in SIZES:
+        shares = [sum(row[3] for row in placed if (row[0], row[2]) == (shard, source)) for shard in range(4)]
+        assert max(abs(share - sum(shares) / 4) for share in shares) < 2 * longest.get(source, 60)
+
+
+def test_a_document_beyond_a_share_leaves_shards_empty_and_no_documents_leave_all(spark):
+    docs = documents(spark, [(1, "x" * 1000)])
+    assert rows_of(shard_documents(docs, 4, size=F.length("text")), "shard", "slot") == [(0, 0)]
+    assert rows_of(shard_documents(documents(spark, []), 4, size=F.length("text"))) == []
+
+
 def test_many_tiny_sources_do_not_crowd_out_a_large_one(spark):
     rows = [(i, "text", "en", "large" if i % 2 else f"site {i}") for i in range(4000)]
     large = shard_documents(documents(spark, rows), 4).where("source = 'large'")
