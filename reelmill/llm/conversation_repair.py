@@ -79,6 +79,19 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     return repaired
 
 
+def repaired_turns(segments: DataFrame) -> DataFrame:
+    """The repaired messages as rows ``(conv_id, turn, role, text)`` again, numbered from 0 without gaps.
+
+    Inserted turns have an empty text, and a conversation of which nothing is left has no row. Each segment
+    of a long conversation only learns how many messages came before it, so no task numbers them all.
+    """
+    parts = segments.where("NOT whole").select("conv_id", "segment", "messages")
+    placed = with_running_total(parts, ["segment"], F.size("messages"), ["conv_id"])
+    whole = segments.where("whole").select("conv_id", "messages", F.lit(0).alias("total_before"))
+    messages = whole.union(placed.select(*whole.columns)).select("*", F.posexplode("messages"))
+    return messages.select("conv_id", (F.col("total_before") + F.col("pos")).alias("turn"), "col.*")
+
+
 def repair_report(segments: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Per conversation, its counts, ``cost`` and ``audit``, and the ``repaired_sha256`` of its transcript.
 

@@ -13,7 +13,7 @@ from itertools import pairwise, product
 import pytest
 
 from reelmill.llm import queries
-from reelmill.llm.conversation_repair import repair_conversations, repair_report
+from reelmill.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from reelmill.llm.repair_agenda import segment_repairs
 from reelmill.llm.tables import SCHEMAS
 from tests.compare import plan_of, rows_of
@@ -135,6 +135,24 @@ def test_no_segment_of_a_huge_conversation_is_large(spark):
     assert "".join(segment.audit for segment in segments) == "K" * 3001 + "I" + "K" * 2998
 
 
+def test_the_repaired_turns_are_numbered_on_across_segments(spark):
+    chance = random.Random(2)
+    rows = [
+        (conv_id, 3 * turn, chance.choice(NEW_ROLES), chance.choice([f"Turn {turn}.", f"Turn {turn}?", None]))
+        for conv_id, n_turns in enumerate([60, 25, 5, 1])
+        for turn in range(n_turns)
+    ]
+    rows += [(4, turn, "user", " ") for turn in range(20)]
+    turns = repaired_turns(repair_conversations(turns_table(spark, rows), 8))
+    assert ", ".join(map(" ".join, turns.dtypes)) == SCHEMAS["conversations"]
+    transcripts = defaultdict(list)
+    for conv_id, turn, role, text in rows_of(turns):
+        assert turn == len(transcripts[conv_id])
+        transcripts[conv_id].append(f"{role}:{text}")
+    digests = [hashlib.sha256("\n".join(transcripts[conv_id]).encode()).hexdigest() for conv_id in range(5)]
+    assert digests == [row[-1] for row in report_by_hand(rows)]
+
+
 def test_short_conversations_are_shuffled_once(spark, sample_dir):
     repaired = queries.repaired_conversations(spark, sample_dir)
     assert plan_of(repaired).count("Exchange hashpartitioning") == 1
@@ -144,4 +162,5 @@ def test_short_conversations_are_shuffled_once(spark, sample_dir):
 
 
 def test_no_turns_give_no_conversations(spark):
-    assert rows_of(repair_report(repair_conversations(turns_table(spark, [])))) == []
+    segments = repair_conversations(turns_table(spark, []))
+    assert rows_of(repair_report(segments)) == rows_of(repaired_turns(segments)) == []
