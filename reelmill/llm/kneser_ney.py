@@ -245,8 +245,8 @@ def _held_entries(rows: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarra
     """A shard's ascending fingerprints, and a row of values for each. The last is a stop, with zeros."""
     keys, values = [np.array([256**FINGERPRINT_BYTES])], [np.zeros((1, 3), "<u4")]
     for steps, *columns in map(_unpacked, single_rows(rows)):
-        keys.append(steps.cumsum())
-        values.append(np.stack(columns, 1).astype("<u4"))
+        keys.append(steps.cumsum(out=steps))
+        values.append(np.stack(columns, 1, dtype="<u4", casting="unsafe"))
     keys, values = np.concatenate(keys), np.concatenate(values)
     order = keys.argsort(kind="stable")
     return keys[order], values.take(order, axis=0).view("<f4")
@@ -335,11 +335,12 @@ def _settle(estimator: Estimator, batches: Iterator[pa.RecordBatch]) -> Iterator
         rows = list(rows)
         words, values = WordSlice.of_row(rows[0]), np.concatenate(list(map(_values_in, rows)))
         rows.clear()
-        places, (discounted, totals, masses) = _dense_ranks(estimator.keys(words)), values.T
-        chances = discounted[places[0, 1:]] * np.float64(estimator.word_share) + estimator.uniform_chance
-        for contexts, ngrams in zip(places[:-1, :-1], places[1:, 1:]):
-            total = totals[contexts]
-            np.divide(discounted[ngrams] + masses[contexts] * chances, total, out=chances, where=total > 0)
+        by_length = (values.take(places, axis=0).T for places in _dense_ranks(estimator.keys(words)))
+        discounted, totals, masses = next(by_length)
+        chances = discounted[1:] * np.float64(estimator.word_share) + estimator.uniform_chance
+        for discounted, *as_contexts in by_length:
+            np.divide(discounted[1:] + masses[:-1] * chances, totals[:-1], out=chances, where=totals[:-1] > 0)
+            totals, masses = as_contexts
         chances = np.concatenate([[1], chances])
         chances[words.starts] = 1
         costs = np.add.reduceat(-np.log(chances), words.starts)

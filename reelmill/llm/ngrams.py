@@ -18,6 +18,8 @@ FINGERPRINT_BYTES = 5
 
 _FINGERPRINT_BITS = 8 * FINGERPRINT_BYTES
 _WORD_BITS = 48
+# The intermediate results for this many keys stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 13
 _SLICES = "n_words bigint, doc_ids binary, offsets binary, hashes binary, index binary"
 
 
@@ -33,11 +35,18 @@ class KeySpace(NamedTuple):
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The keys of unsigned 64-bit hashes."""
-        return (hashes % np.uint64(self.n_shards << _FINGERPRINT_BITS)).view(np.int64)
+        n_keys = np.uint64(self.n_shards << _FINGERPRINT_BITS)
+        # NumPy divides by a constant several times as fast as it takes the remainder.
+        return (hashes - hashes // n_keys * n_keys).view(np.int64)
 
     def of_ngrams(self, contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """An n-gram's key, from the keys of all its words but the last and of all but the first."""
-        return self.of(scramble(scramble(~contexts.view(np.uint64)) + suffixes.view(np.uint64)))
+        keys = np.empty(len(contexts), np.int64)
+        contexts, suffixes = contexts.view(np.uint64), suffixes.view(np.uint64)
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            some = slice(start, start + _KEYS_AT_ONCE)
+            keys[some] = self.of(scramble(scramble(~contexts[some]) + suffixes[some]))
+        return keys
 
     def shards(self, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shards that the keys belong to, and the offsets of each one's run."""

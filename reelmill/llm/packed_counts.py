@@ -18,16 +18,17 @@ from reelmill.llm.arrays import binary_column, raw_bytes, run_offsets
 
 def to_cells(values: np.ndarray, offsets: np.ndarray, width: int) -> pa.Array:
     """Each run of the numbers as one cell, which keeps the lowest ``width`` bytes of each."""
-    low_bytes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return binary_column(low_bytes.ravel(), np.asarray(offsets) * width)
+    low_bytes = np.ndarray(len(values), f"V{width}", np.ascontiguousarray(values, "<i8"), strides=8)
+    return binary_column(low_bytes.copy().view(np.uint8), np.asarray(offsets) * width)
 
 
 def from_cells(cells: pa.Array, width: int) -> np.ndarray:
     """The numbers of all the cells in a row."""
-    low_bytes = raw_bytes(cells)[0].reshape(-1, width)
-    values = np.zeros((len(low_bytes), 8), np.uint8)
-    values[:, :width] = low_bytes
-    return values.view("<i8").ravel()
+    low_bytes = raw_bytes(cells)[0]
+    # Each number is read with the bytes that follow it, which are then masked out.
+    padded = np.concatenate([low_bytes, np.zeros(8, np.uint8)])
+    overlapping = np.ndarray(len(low_bytes) // width, "<u8", padded, strides=width)
+    return (overlapping & np.uint64(256**width - 1)).view(np.int64)
 
 
 def ascending_order(keys: np.ndarray) -> np.ndarray:
@@ -38,7 +39,11 @@ def ascending_order(keys: np.ndarray) -> np.ndarray:
     """
     place_bits = len(keys).bit_length()
     spare_bits = max(0, int(keys.max(initial=0)).bit_length() + place_bits - 63)
-    order = np.sort(keys >> spare_bits << place_bits | np.arange(len(keys))) & ((1 << place_bits) - 1)
+    order = keys >> spare_bits
+    order <<= place_bits
+    order |= np.arange(len(keys), dtype=np.min_scalar_type(-len(keys)))
+    order.sort()
+    order &= (1 << place_bits) - 1
     return order[keys[order].argsort(kind="stable")] if spare_bits else order
 
 
@@ -64,7 +69,7 @@ def pack(values: np.ndarray) -> bytes:
     stream, blocks = zstandard.ZstdCompressor(level=1).compressobj(planes.size), [bytes([width])]
     for plane in planes:
         # A block of its own gives each plane its own entropy code.
-        blocks += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        blocks += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*blocks, stream.flush()])
 
 
@@ -73,7 +78,8 @@ def unpack(packed: bytes) -> np.ndarray:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(packed[1:])
     planes = np.frombuffer(data, np.uint8).reshape(packed[0], -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : packed[0]] = planes.T
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
     return values.view("<i8").ravel()
 
 
