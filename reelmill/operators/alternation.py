@@ -6,8 +6,11 @@ same arithmetic, and the size of the catalogue decides between them:
 * While the movie vectors may be broadcast, a round is one pass over the ratings without a shuffle of
   them. A user has at most one pair per movie, so even the busiest fits into a row. A movie's equations
   are summed over all tasks, so the most popular is split like any other.
-* Beyond that, the ratings stay in blocks, and a vector travels once to each block that needs it
+* Beyond that, the users stay in blocks, and a movie's vector travels once to each block that needs it
   (``RatingBlocks``).
+
+In both, the users' vectors stay in the task that solves them, and only its ``shares`` of the movies'
+equations leave it. So what a round moves grows no faster than the ratings.
 """
 
 from __future__ import annotations
@@ -22,19 +25,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.equations import (
-    Summed,
-    as_lists,
-    as_matrix,
-    n_terms,
-    pair_terms,
-    solve_sums,
-    sum_of_terms,
-    sum_rows,
-)
+from reelmill.operators.equations import as_lists, as_matrix, n_terms, solve_rows, solve_terms
 from reelmill.operators.least_squares import rated_pairs
 from reelmill.operators.rating_blocks import RatingBlocks
-from reelmill.operators.sides import SIDES
+from reelmill.operators.shares import SHARES, add_shares, most_share_bytes, shares_of, solve_shares
 from reelmill.session import broadcast_limit
 from reelmill.sources.storage import materialize, release
 
@@ -44,10 +38,10 @@ _VECTORS = "{} bigint, features array<float>"
 
 
 class Alternation:
-    """Ratings, prepared once for any number of fits. ``n_movies`` is the number of different movies."""
+    """Ratings, prepared once for any number of fits. ``counts`` has the ``n`` of each of the ``n_movies``."""
 
-    def __init__(self, ratings: DataFrame, n_movies: int) -> None:
-        self._ratings, self._n_movies = ratings, n_movies
+    def __init__(self, ratings: DataFrame, counts: DataFrame, n_movies: int) -> None:
+        self._ratings, self._counts, self._n_movies = ratings, counts, n_movies
         self._layouts: dict[Callable, Any] = {}
         self._storing = threading.Lock()
 
@@ -70,13 +64,12 @@ class Alternation:
     def _by_blocks(
         self, movies: DataFrame, rank: int, rounds: int, regularisation: float
     ) -> tuple[DataFrame, ...]:
-        (by_user, by_movie), users = self._stored(_blocks_of_both_sides), None
-        movies = materialize(movies)
+        by_user, earlier, movies = self._stored(_blocks_of_users), None, materialize(movies)
         for _ in range(rounds):
-            release(users)
-            users = by_user.solve(movies, rank, regularisation)
-            release(movies)
-            movies = by_movie.solve(users, rank, regularisation)
+            release(earlier)
+            earlier, movies = movies, by_user.next_partners(movies, rank, regularisation)
+        users = by_user.solve(earlier, rank, regularisation)
+        release(earlier)
         return users, movies
 
     def _by_broadcast(
@@ -85,26 +78,35 @@ class Alternation:
         spark, start = movies.sparkSession, movies.toArrow().sort_by("movie_id")
         movie_ids, vectors = start["movie_id"].to_numpy(), as_matrix(start["features"], rank)
         by_user, step = self._stored(_row_per_user), None
-        # The sums of a few tasks come back as they are, which saves a shuffle in every round.
-        all_bytes = by_user.rdd.getNumPartitions() * self._n_movies * 8 * n_terms(rank)
+        n_tasks = by_user.rdd.getNumPartitions()
+        # Shares that are small come back as they are, which saves a shuffle in every round.
+        come_back = self._shares_are_small(n_tasks, rank)
         for _ in range(rounds):
             if step:
                 step.catalogue.destroy()
             step = _Round(spark.sparkContext.broadcast((movie_ids, vectors)), regularisation)
-            parts = by_user.mapInArrow(step.movie_terms, "place bigint, terms array<double>")
-            if all_bytes > _MOST_EQUATION_BYTES:
-                parts = parts.groupBy("place").agg(sum_of_terms(rank))
-            vectors = solve_sums(_add_up(parts.toArrow(), len(movie_ids), rank), rank, regularisation)
+            shares = by_user.mapInArrow(step.movie_shares, SHARES)
+            if come_back:
+                solved = solve_terms(add_shares(shares.toArrow(), rank), rank, regularisation)
+            else:
+                solved = solve_shares(shares, n_tasks, rank, regularisation).toArrow().sort_by("id")
+            vectors = as_matrix(solved["features"], rank).astype(np.float32)
         users = by_user.mapInArrow(step.user_vectors, _VECTORS.format("user_id"))
         movies = pa.table({"movie_id": movie_ids, "features": as_lists(vectors)})
         return materialize(users), spark.createDataFrame(movies, _VECTORS.format("movie_id"))
 
+    def _shares_are_small(self, n_tasks: int, rank: int) -> bool:
+        if n_tasks * self._n_movies * 8 * n_terms(rank) <= _MOST_EQUATION_BYTES:
+            return True
+        (most,) = self._counts.agg(F.sum(most_share_bytes(F.col("n"), n_tasks, rank))).first()
+        return most <= _MOST_EQUATION_BYTES
+
 
-def _blocks_of_both_sides(ratings: DataFrame) -> list[RatingBlocks]:
+def _blocks_of_users(ratings: DataFrame) -> RatingBlocks:
     pairs = materialize(rated_pairs(ratings))
-    sides = [RatingBlocks(pairs, key) for key in SIDES.values()]
+    blocks = RatingBlocks(pairs, "user_id")
     release(pairs)
-    return sides
+    return blocks
 
 
 def _row_per_user(ratings: DataFrame) -> DataFrame:
@@ -119,26 +121,10 @@ class _Round:
         self.catalogue, self._regularisation = catalogue, regularisation
 
     def user_vectors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users, vectors in self._solve_users(batches):
+        for users, vectors in solve_rows(batches, *self.catalogue.value, self._regularisation):
             yield pa.record_batch({"user_id": users.rows["user_id"], "features": as_lists(vectors)})
 
-    def movie_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_movies, rank = self.catalogue.value[1].shape
-        sums = np.zeros((n_terms(rank), n_movies))
-        for users, vectors in self._solve_users(batches):
-            raters = np.repeat(vectors.T, users.n_pairs, axis=1)
-            for total, term in zip(sums, pair_terms(raters, users.n, users.stars)):
-                total += np.bincount(users.places, term, n_movies)
-        rated = np.flatnonzero(sums[0])
-        yield pa.record_batch({"place": rated, "terms": as_lists(sums.T[rated])})
-
-    def _solve_users(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Summed, np.ndarray]]:
+    def movie_shares(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         movie_ids, movies = self.catalogue.value
-        for users in sum_rows(batches, movie_ids, movies):
-            yield users, solve_sums(users.sums, movies.shape[1], self._regularisation)
-
-
-def _add_up(parts: pa.Table, n_movies: int, rank: int) -> np.ndarray:
-    """The sums of the ``terms`` for each ``place``, one column each."""
-    places, terms = parts["place"].to_numpy(), as_matrix(parts["terms"], n_terms(rank))
-    return np.array([np.bincount(places, term, n_movies) for term in terms.T])
+        users = solve_rows(batches, movie_ids, movies, self._regularisation)
+        yield from shares_of(users, movie_ids, movies.shape[1]).to_batches()

@@ -20,11 +20,10 @@ from reelmill.operators.least_squares import solution_columns, solve_equations
 _PAIRS_AT_ONCE = 1 << 17
 
 
-class Summed(NamedTuple):
-    """Some rows and their equations; for each pair its partner's place, and its count and stars."""
+class Pairs(NamedTuple):
+    """Some rows and their numbers of pairs; for each pair its partner's place, and its count and stars."""
 
     rows: pa.RecordBatch
-    sums: np.ndarray
     n_pairs: np.ndarray
     places: np.ndarray
     n: np.ndarray
@@ -36,28 +35,40 @@ def n_terms(rank: int) -> int:
     return 1 + rank + rank * (rank + 1) // 2
 
 
-def pair_terms(partners: np.ndarray, n: np.ndarray, stars: np.ndarray) -> Iterator[np.ndarray]:
-    """What each pair adds to the normal equations: its count, the target, the upper Gram triangle."""
-    partners, n = partners.astype(np.float64), n.astype(np.float64)
-    yield n
-    yield from stars * partners
-    for row, weighted in enumerate(n * partners):
-        yield from (weighted * element for element in partners[row:])
+def sum_runs(
+    vectors: np.ndarray, lengths: np.ndarray, places: np.ndarray, n: np.ndarray, stars: np.ndarray
+) -> np.ndarray:
+    """For each run of consecutive pairs its terms: the count, the target, the upper Gram triangle."""
+    partners, starts = vectors[places].T.astype(np.float64), np.cumsum(lengths) - lengths
+    gram = (n * partners[i] * partners[j] for i, j in zip(*np.triu_indices(len(partners))))
+    return np.array([np.add.reduceat(term, starts) for term in (n, *(stars * partners), *gram)])
 
 
-def sum_rows(batches: Iterable[pa.RecordBatch], ids: np.ndarray, vectors: np.ndarray) -> Iterator[Summed]:
-    """The equations of the rows, a bounded number of pairs at a time, given the partners in id order."""
-    by_element = np.ascontiguousarray(vectors.T)
+def pairs_of(batches: Iterable[pa.RecordBatch], ids: np.ndarray) -> Iterator[Pairs]:
+    """The pairs of the rows, a bounded number at a time, given the partners' ids in order."""
     for batch in batches:
         lengths = pc.list_value_length(batch["rated"]).to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _PAIRS_AT_ONCE, prepend=-1))
         for first, stop in zip(cuts, [*cuts[1:], len(batch)]):
-            rows, n_pairs = batch[first:stop], lengths[first:stop]
+            rows = batch[first:stop]
             rated, n, stars = (column.to_numpy() for column in rows["rated"].flatten().flatten())
-            places, starts = np.searchsorted(ids, rated), np.cumsum(n_pairs) - n_pairs
-            terms = pair_terms(by_element.take(places, axis=1), n, stars)
-            sums = np.array([np.add.reduceat(term, starts) for term in terms])
-            yield Summed(rows, sums, n_pairs, places, n, stars)
+            yield Pairs(rows, lengths[first:stop], np.searchsorted(ids, rated), n, stars)
+
+
+def sum_rows(
+    batches: Iterable[pa.RecordBatch], ids: np.ndarray, vectors: np.ndarray
+) -> Iterator[tuple[Pairs, np.ndarray]]:
+    """The ``pairs_of`` the rows, with the rows' equations."""
+    for pairs in pairs_of(batches, ids):
+        yield pairs, sum_runs(vectors, pairs.n_pairs, pairs.places, pairs.n, pairs.stars)
+
+
+def solve_rows(
+    batches: Iterable[pa.RecordBatch], ids: np.ndarray, vectors: np.ndarray, regularisation: float
+) -> Iterator[tuple[Pairs, np.ndarray]]:
+    """The ``pairs_of`` the rows, with the rows' best vectors."""
+    for pairs, sums in sum_rows(batches, ids, vectors):
+        yield pairs, solve_sums(sums, vectors.shape[1], regularisation)
 
 
 def sum_of_terms(rank: int) -> Column:

@@ -130,7 +130,7 @@ class TrainingSet:
         n_movies, n_ratings, stars = self._movies.agg(F.count("*"), F.sum("n"), F.sum("stars")).first()
         self.n_ratings: int = n_ratings or 0
         self.mean_rating: float | None = stars / n_ratings if n_ratings else None
-        self._alternation = Alternation(ratings, n_movies)
+        self._alternation = Alternation(ratings, self._movies, n_movies)
 
     def fit(self, settings: FitSettings = FitSettings()) -> FactorModel:
         """Fit non-negative factors to the ratings as explicit ones; repeats all count."""

@@ -5,17 +5,27 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.functions.numbers import hash_bucket
-from reelmill.operators.equations import as_lists, as_matrix, solve_terms, sum_of_terms, sum_rows
+from reelmill.operators.equations import (
+    as_lists,
+    as_matrix,
+    pairs_of,
+    solve_rows,
+    solve_terms,
+    sum_of_terms,
+    sum_rows,
+)
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.least_squares import solution_schema, solve_side, store_pairs
+from reelmill.operators.shares import SHARES, shares_of, solve_shares
 from reelmill.operators.sides import OTHER_KEY
 from reelmill.session import broadcast_limit, estimated_bytes, task_slots
 from reelmill.sources.bucketed import materialize_bucketed
@@ -36,6 +46,9 @@ class RatingBlocks:
     round sends each vector along its routes, once per block however many of the block's ratings need it,
     and the block's task sums and solves the equations. Nothing else is shuffled, but for the partial sums
     of ids so busy that they are spread over several blocks.
+
+    The other side is solved from the same blocks, by their ``shares`` of its equations. Blocks of movies
+    would need nearly every user's vector once per rating, as soon as they outnumber a user's ratings.
     """
 
     def __init__(self, pairs: DataFrame, key: str, block_pairs: int = BLOCK_PAIRS) -> None:
@@ -43,17 +56,17 @@ class RatingBlocks:
         n_blocks = max(task_slots(pairs.sparkSession), math.ceil(pairs.count() / block_pairs))
         n_pieces = F.ceil(F.count("*") * _PIECES_PER_BLOCK / block_pairs).alias("n_pieces")
         busy = materialize(pairs.groupBy(key).agg(n_pieces).where("n_pieces > 1"))
-        self._has_pieces = not busy.isEmpty()
+        self._n_blocks, self._busy, self._has_pieces = n_blocks, busy, not busy.isEmpty()
 
         sized = lookup_join(pairs, busy, key, "left", spread_by=[self._other])
         piece = hash_bucket(F.coalesce("n_pieces", F.lit(1)), self._other)
-        place = hash_bucket(n_blocks, key, piece).alias("block"), F.col(key).alias("id")
+        place = self._block(piece), F.col(key).alias("id")
         rated = F.collect_list(F.struct(self._other, "n", "stars")).alias("rated")
         squares = F.sum("squares").alias("squares")
         rows = sized.groupBy(*place, F.isnull("n_pieces").alias("whole")).agg(rated, squares)
         self._blocks = materialize_bucketed(rows, "block", n_blocks)
         needs = self._blocks.select("block", F.explode(f"rated.{self._other}").alias(self._other))
-        routes = needs.groupBy(self._other).agg(F.collect_set("block").alias("blocks"))
+        routes = needs.distinct().groupBy(self._other).agg(F.collect_list("block").alias("blocks"))
         self._routes = materialize_bucketed(routes, self._other, n_blocks)
 
     def routed(self, fixed: DataFrame) -> DataFrame:
@@ -69,16 +82,14 @@ class RatingBlocks:
         arrow_schema = to_arrow_schema(schema)
 
         def solve_block(rows: pa.Table, partners: pa.Table) -> pa.Table:
-            partners, found = partners.sort_by("partner"), [arrow_schema.empty_table()]
-            ids, vectors = partners["partner"].to_numpy(), as_matrix(partners["features"], rank)
-            for some, sums, *_ in sum_rows(rows.to_batches(), ids, vectors):
+            found = [arrow_schema.empty_table()]
+            for (some, *_), sums in sum_rows(rows.to_batches(), *_by_id(partners, "partner", rank)):
                 summed = some.select(["id", "squares"]).append_column("terms", as_lists(sums.T))
                 found.append(pa.table(solve_terms(summed.filter(some["whole"]), rank, regularisation)))
                 found.append(pa.table(summed.filter(pc.invert(some["whole"]))))
             return pa.concat_tables(found, promote_options="default").combine_chunks()
 
-        met = self._blocks.groupBy("block").cogroup(self.routed(fixed).groupBy("block"))
-        return met.applyInArrow(solve_block, schema)
+        return self._meet(self.routed(fixed), solve_block, schema)
 
     def solutions(
         self, fixed: DataFrame, rank: int, regularisation: float, store: Store = materialize
@@ -88,8 +99,7 @@ class RatingBlocks:
         def solve_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (solve_terms(batch, rank, regularisation) for batch in batches)
 
-        if regularisation <= 0:
-            raise ValueError("The regularisation must be positive for the solution to be unique")
+        _require_positive(regularisation)
         found = self.in_blocks(fixed, rank, regularisation)
         if self._has_pieces:
             found = materialize(found)
@@ -105,10 +115,70 @@ class RatingBlocks:
 
     def solve(self, fixed: DataFrame, rank: int, regularisation: float) -> DataFrame:
         """Just the stored ``features`` of the ``solutions``, in the precision that they are saved in."""
-        features = F.col("features").cast("array<float>")
-        return self.solutions(
-            fixed, rank, regularisation, lambda solved: materialize(solved.select(self._key, features))
-        )
+        return self.solutions(fixed, rank, regularisation, lambda solved: _stored_vectors(solved, self._key))
+
+    def partner_solutions(
+        self, own: DataFrame, rank: int, regularisation: float, squares: DataFrame | None = None
+    ) -> DataFrame:
+        """The ``solution_schema`` of the other side, given the ``own`` vector of every id in the blocks.
+
+        Its errors and losses need the ``squares`` of the ratings for each id of that side.
+        """
+
+        def share_block(rows: pa.Table, owners: pa.Table) -> pa.Table:
+            ids, vectors = _by_id(owners, "id", rank)
+            partners = np.sort(pc.unique(pc.struct_field(pc.list_flatten(rows["rated"]), [0])).to_numpy())
+            chunks = pairs_of(rows.to_batches(), partners)
+            solved = ((some, vectors[np.searchsorted(ids, some.rows["id"].to_numpy())]) for some in chunks)
+            return shares_of(solved, partners, rank)
+
+        _require_positive(regularisation)
+        piece = F.explode(F.sequence(F.lit(0), F.coalesce("n_pieces", F.lit(1)) - 1))
+        pieces = own.join(self._busy, self._key, "left").withColumn("piece", piece)
+        placed = pieces.select(self._block(F.col("piece")), F.col(self._key).alias("id"), "features")
+        shares = self._meet(placed, share_block, SHARES)
+        if squares is not None:
+            shares = shares.union(squares.select(self._other, "squares", F.array(), F.array()))
+        return solve_shares(shares, self._n_blocks, rank, regularisation).withColumnRenamed("id", self._other)
+
+    def next_partners(self, fixed: DataFrame, rank: int, regularisation: float) -> DataFrame:
+        """The other side's stored vectors after a whole round: the best for those that ``solve`` gives."""
+
+        def share_block(rows: pa.Table, partners: pa.Table) -> pa.Table:
+            ids, vectors = _by_id(partners, "partner", rank)
+            return shares_of(solve_rows(rows.to_batches(), ids, vectors, regularisation), ids, rank)
+
+        # The vector of an id in pieces is known only once all of its blocks have been summed.
+        if self._has_pieces:
+            own = self.solve(fixed, rank, regularisation)
+            stored = _stored_vectors(self.partner_solutions(own, rank, regularisation), self._other)
+            release(own)
+            return stored
+        _require_positive(regularisation)
+        shares = self._meet(self.routed(fixed), share_block, SHARES)
+        solved = solve_shares(shares, self._n_blocks, rank, regularisation)
+        return _stored_vectors(solved.withColumnRenamed("id", self._other), self._other)
+
+    def _block(self, piece: Column) -> Column:
+        return hash_bucket(self._n_blocks, F.col(self._key).cast("long"), piece.cast("long")).alias("block")
+
+    def _meet(self, vectors: DataFrame, task: Callable, schema: StructType | str) -> DataFrame:
+        """Give each block's rows and the vectors sent to it to a ``task``."""
+        return self._blocks.groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(task, schema)
+
+
+def _by_id(vectors: pa.Table, key: str, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    ordered = vectors.sort_by(key)
+    return ordered[key].to_numpy(), as_matrix(ordered["features"], rank)
+
+
+def _stored_vectors(solved: DataFrame, key: str) -> DataFrame:
+    return materialize(solved.select(key, F.col("features").cast("array<float>")))
+
+
+def _require_positive(regularisation: float) -> None:
+    if regularisation <= 0:
+        raise ValueError("The regularisation must be positive for the solution to be unique")
 
 
 class SideSolver:

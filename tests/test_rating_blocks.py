@@ -56,3 +56,17 @@ def test_a_round_shuffles_each_vector_once_per_block_and_no_rating(pairs):
     assert in_blocks.rows == fixed.count() + len(set(sent))
     with FactTable(pairs, OTHER_KEY).reusing_shuffles() as placed:
         assert in_blocks.bytes < shuffled(solve_side(placed, "user_id", fixed, RANK, 0.1)).bytes / 2
+
+
+@pytest.mark.parametrize("block_pairs", [20_000, 160])
+def test_a_round_from_the_users_blocks_gives_the_movies_of_two_joins(pairs, block_pairs):
+    """Every ninth movie is split into a long tail. In the small blocks the busier users are in pieces."""
+    tail = "if(movie_id % 9 = 0, 1000 + pmod(xxhash64(user_id, movie_id), 300), movie_id) AS movie_id"
+    some = pairs.where(f"user_id < {100 << 32}").selectExpr("user_id", tail, "stars / n AS rating")
+    some = materialize(rated_pairs(some))
+    start, joined = vectors_of(some, "movie_id"), FactTable(some, OTHER_KEY)
+    found = rows_of(RatingBlocks(some, "user_id", block_pairs).next_partners(start, RANK, 0.1))
+    users = solve_side(joined, "user_id", start, RANK, 0.1)
+    wanted = rows_of(solve_side(joined, "movie_id", users, RANK, 0.1), "movie_id", "features")
+    assert [row[0] for row in found] == [row[0] for row in wanted]
+    np.testing.assert_allclose([row[1] for row in found], [row[1] for row in wanted], atol=1e-5)
