@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.functions.clock import HOUR, micros, period_number
+from reelmill.functions.numbers import hash_bucket
 from reelmill.sources import storage
 
 HOUR_COLUMN = "epoch_hour"
 MOST_BATCHES_PER_HOUR = 32
 # Replaced folders stay for running readers: for an hour, if a batch comes every ten seconds.
 KEPT_BATCHES = 360
+# A task sorts the rows that it writes. Samples pack so well that their bytes say little about that.
+ROWS_PER_TASK = 500_000
 
 
 def hours_of(rows: DataFrame, time_column: str) -> list[int]:
@@ -24,6 +29,11 @@ def hours_of(rows: DataFrame, time_column: str) -> list[int]:
     return rows.agg(F.collect_set(period_number(time_column, HOUR))).first()[0]
 
 
+def hour_sizes(rows: DataFrame, time_column: str) -> dict[int, int]:
+    """The number of rows in each hour since the epoch."""
+    return dict(rows.groupBy(period_number(time_column, HOUR)).count().collect())
+
+
 def _values_in(spark: SparkSession, folder: str, column: str) -> list[int]:
     """The numbers in the names ``<column>=<number>`` in a folder, in ascending order."""
     names = (name.partition("=") for name in storage.names_in(spark, folder))
@@ -31,13 +41,23 @@ def _values_in(spark: SparkSession, folder: str, column: str) -> list[int]:
 
 
 class HourlyTable:
-    """A table that is partitioned by the hour of ``time_column``, and below that by the ``inner`` columns."""
+    """A table that is partitioned by the hour of ``time_column``, and below that by the ``inner`` columns.
+
+    An hour that is too large for one task is cut by a hash of ``spread_by``, by default of all columns.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, time_column: str, inner: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        time_column: str,
+        inner: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
     ) -> None:
         self._spark, self._path, self._time_column = spark, path, time_column
         self._schema, self._partitions = StructType.fromDDL(schema), [HOUR_COLUMN, *inner]
+        self._spread_by = list(spread_by or self._schema.names)
 
     def hours(self, start: datetime | None = None, end: datetime | None = None) -> list[int]:
         """The hours that have rows, or those of them that overlap a range."""
@@ -64,15 +84,41 @@ class HourlyTable:
         """Add files, sorted in the given order. Each appears whole or not at all."""
         self._writer(rows, order).mode("append").parquet(self._path)
 
-    def replace_hours(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, and keep all others."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
+    def replace_hours(self, rows: DataFrame) -> list[int]:
+        """Replace the partitions that the rows fall in, and keep all others. Returns the rows' hours.
 
-    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
-        """Spark gathers each partition into few tasks, and splits those that are large."""
+        The rows are read twice, first to count them, so they should be stored ones.
+        """
+        sizes = hour_sizes(rows, self._time_column)
+        writer = self._writer(rows, sizes=sizes)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
+        return sorted(hour for hour in sizes if hour is not None)
+
+    def _writer(
+        self, rows: DataFrame, order: Sequence[str] = (), sizes: Mapping[int, int] | None = None
+    ) -> DataFrameWriter:
+        """Gather each partition into few tasks, and split those that are large.
+
+        Spark does so by their shuffled bytes. With the ``sizes`` of the hours, it is done by rows.
+        """
         hourly = rows.select(*self._schema.names, period_number(self._time_column, HOUR).alias(HOUR_COLUMN))
-        gathered = hourly.hint("rebalance", *self._partitions).sortWithinPartitions(*self._partitions, *order)
-        return gathered.write.partitionBy(*self._partitions)
+        if sizes and sum(sizes.values()) > ROWS_PER_TASK:
+            gathered = self._dealt(hourly, sizes)
+        else:
+            gathered = hourly.hint("rebalance", *self._partitions)
+        return gathered.sortWithinPartitions(*self._partitions, *order).write.partitionBy(*self._partitions)
+
+    def _dealt(self, hourly: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+        """Some ``ROWS_PER_TASK`` to a task: a large hour has several, and small ones share theirs."""
+        tasks, n_tasks, room = {}, 0, 0
+        for hour, size in sizes.items():
+            n_pieces = math.ceil(size / ROWS_PER_TASK)
+            if size > room:
+                n_tasks, room = n_tasks + n_pieces, ROWS_PER_TASK
+            tasks[hour], room = [n_tasks - n_pieces, n_pieces], room - size
+        by_hour = F.from_json(F.lit(json.dumps(tasks)), "map<string, array<int>>")
+        own = by_hour[F.coalesce(F.col(HOUR_COLUMN).cast("string"), F.lit("null"))]
+        return hourly.repartitionById(n_tasks, (own[0] + hash_bucket(own[1], *self._spread_by)).cast("int"))
 
 
 class BatchLog:
@@ -83,9 +129,12 @@ class BatchLog:
     replaces, those that this run wrote are removed later, and those of earlier runs are no longer read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time_column: str, spread_by: Sequence[str] = ()
+    ) -> None:
         self._spark, self._schema, self._time_column = spark, schema, time_column
-        self._table = HourlyTable(spark, path, f"{schema}, batch_id bigint", time_column, ["batch_id"])
+        stamped = f"{schema}, batch_id bigint"
+        self._table = HourlyTable(spark, path, stamped, time_column, ["batch_id"], spread_by)
         self._written: set[str] = set()
         self._replaced: deque[tuple[int, str]] = deque()
         self._newest_hour: int | None = None
@@ -97,11 +146,11 @@ class BatchLog:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch. All earlier batches must have been committed."""
-        self._table.replace_hours(rows.withColumn("batch_id", F.lit(batch_id)))
+        hours = self._table.replace_hours(rows.withColumn("batch_id", F.lit(batch_id)))
         while self._replaced and self._replaced[0][0] + KEPT_BATCHES <= batch_id:
             storage.remove_own(self._spark, self._replaced.popleft()[1])
 
-        for hour in sorted(hours_of(rows, self._time_column)):
+        for hour in hours:
             self._written.add(storage.child(self._table.folder_of(hour), f"batch_id={batch_id}"))
             if self._newest_hour is None or hour > self._newest_hour:
                 if self._newest_hour is not None:

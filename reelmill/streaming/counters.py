@@ -51,7 +51,7 @@ class CounterSamples(RequestStream):
         super().__init__(spark, folder)
         self._interval, self._delay = interval, micros(allowed_delay)
         self._samples, self._corrections = (
-            BatchLog(spark, self.path(name), _COLUMNS.format("tick timestamp"), "tick")
+            BatchLog(spark, self.path(name), _COLUMNS.format("tick timestamp"), "tick", _SERIES)
             for name in ("samples", "corrections")
         )
         self.table = VersionedTable(spark, self.path("state"), _COLUMNS.format("tick bigint"))

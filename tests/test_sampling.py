@@ -9,6 +9,7 @@ from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmill.functions.clock import HOUR, micros
@@ -152,3 +153,17 @@ def test_the_batches_of_an_hour_are_merged(spark, tmp_path, monkeypatch):
     assert len(log.read([FIRST_HOUR], 6).inputFiles()) == 1
     left = sorted(path.name for path in (tmp_path / f"epoch_hour={FIRST_HOUR}").iterdir())
     assert left == ["batch_id=0", "before_batch=4"]
+
+
+def test_a_large_hour_is_written_by_several_tasks_however_well_it_packs(spark, tmp_path):
+    hour = f"{FIRST_HOUR} + greatest(id - 1199997, 0)"
+    rows = spark.range(0, 1_200_000, 1, 1).selectExpr(
+        "id div 360 AS series", f"timestamp_seconds(({hour}) * 3600 + id % 360 * 10) AS ts"
+    )
+    log = BatchLog(spark, str(tmp_path), "series bigint, ts timestamp", "ts")
+    log.add(rows, 0)
+    sizes = [pq.read_metadata(path).num_rows for path in files_in(tmp_path / f"epoch_hour={FIRST_HOUR}")]
+    assert sum(sizes) == 1_199_998 and max(sizes) <= 500_000
+    assert log.hours() == [FIRST_HOUR, FIRST_HOUR + 1, FIRST_HOUR + 2]
+    digest = "count(*)", "bit_xor(xxhash64(series, ts))"
+    assert log.read(log.hours(), 1).selectExpr(*digest).first() == rows.selectExpr(*digest).first()
