@@ -64,15 +64,16 @@ def best_matches(
 
     tiles = _tile_rows(queries, items, F.lit(query_blocks), F.lit(item_blocks))
     if excluded is not None:
-        pairs = excluded.select("query_id", "item_id").dropna().distinct()
-        in_their_tile = pairs.select(
+        pairs = excluded.select("query_id", "item_id").dropna()
+        # One list per query and tile takes 8 bytes a pair, in the shuffle and in the task.
+        lists = pairs.groupBy("query_id", hash_bucket(item_blocks, "item_id").alias("item_block"))
+        in_their_tile = lists.agg(F.collect_set("item_id").alias("excluded")).select(
             "*",
             hash_bucket(query_blocks, "query_id").alias("query_block"),
-            hash_bucket(item_blocks, "item_id").alias("item_block"),
-            # Spark converts a long run of null arrays to Arrow in quadratic time.
             F.array().alias("features"),
         )
-        tiles = tiles.unionByName(in_their_tile)
+        # Empty arrays, as Spark converts a long run of null ones to Arrow in quadratic time.
+        tiles = tiles.withColumn("excluded", F.array()).unionByName(in_their_tile, allowMissingColumns=True)
 
     # Tiles are small in bytes and large in work, so they are dealt out in turn and not by size.
     n_tasks = min(query_blocks * item_blocks, _MOST_TASKS)
@@ -147,7 +148,8 @@ def _match_tiles(tiles: DataFrame, group: str, ranking: Ranking) -> DataFrame:
         return match_tile(rows, ranking)
 
     tile = [group, "query_block", "item_block"]
-    rows = tiles.select(*tile, "query_id", "item_id", "features")
+    excluded = F.col("excluded") if "excluded" in tiles.columns else F.array().cast("array<bigint>")
+    rows = tiles.select(*tile, "query_id", "item_id", "features", excluded.alias("excluded"))
     return rows.groupBy(*tile).applyInArrow(match, MATCH_SCHEMA)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MATCH_SCHEMA = "query_id bigint, place int, item_id bigint, score double"
 
@@ -13,6 +15,7 @@ _ARROW_SCHEMA = pa.schema(
     {"query_id": pa.int64(), "place": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
 )
 _SCORES_IN_CACHE = 131_072
+_NO_IDS = np.empty(0, np.int64)
 
 
 @dataclass(frozen=True)
@@ -36,21 +39,31 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
 def match_tile(rows: pa.Table, ranking: Ranking) -> pa.Table:
     """Rank a tile's items for its queries.
 
-    A row with only a ``query_id`` is a query, one with only an ``item_id`` an item, and one with both
-    a pair that must not be returned.
+    A row with an ``item_id`` is an item. One with a ``query_id`` is a query, unless it lists items that
+    are ``excluded`` for that query; a query has at most one such list.
     """
-    has_query, has_item = (rows[key].is_valid().to_numpy() for key in ("query_id", "item_id"))
-    query_rows, item_rows = rows.filter(has_query & ~has_item), rows.filter(has_item & ~has_query)
+    has_item = rows["item_id"].is_valid().to_numpy()
+    is_list = pc.list_value_length(rows["excluded"]).to_numpy() > 0
+    is_query = rows["query_id"].is_valid().to_numpy() & ~is_list
+    vectors = rows.drop_columns("excluded")
+    query_rows, item_rows = vectors.filter(is_query), vectors.filter(has_item)
     if query_rows.num_rows == 0 or item_rows.num_rows == 0:
         return _ARROW_SCHEMA.empty_table()
     query_ids, queries = _by_id(query_rows, "query_id")
     item_ids, items = _by_id(item_rows, "item_id")
 
-    pairs = rows.filter(has_query & has_item)
-    banned = [pairs[key].to_numpy() for key in ("query_id", "item_id")]
-    if ranking.skip_self:
-        banned = [np.concatenate([ids, query_ids]) for ids in banned]
-    best, found = _best_columns(queries, items, _flat_cells(query_ids, item_ids, *banned), ranking)
+    lists = _excluded_lists(rows)
+
+    def banned(start: int, stop: int) -> np.ndarray:
+        ids = query_ids[start:stop]
+        listed = [lists.get(query_id, _NO_IDS) for query_id in ids.tolist()]
+        row_at, barred = np.repeat(np.arange(len(ids)), list(map(len, listed))), np.concatenate(listed)
+        if ranking.skip_self:
+            row_at, barred = np.append(row_at, np.arange(len(ids))), np.append(barred, ids)
+        column_at = np.searchsorted(item_ids, barred).clip(max=len(item_ids) - 1)
+        return (row_at * len(item_ids) + column_at)[item_ids[column_at] == barred]
+
+    best, found = _best_columns(queries, items, banned, ranking)
 
     # A matrix product may round a pair differently from one tile to the next. This sum does not.
     scores = ranking.rounded(sum(queries[:, [i]] * items[best, i] for i in range(items.shape[1])))
@@ -67,23 +80,25 @@ def _by_id(rows: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray]:
     return ids, as_matrix(rows["features"].combine_chunks())[first]
 
 
-def _flat_cells(
-    row_ids: np.ndarray, column_ids: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """The sorted positions of id pairs in the flattened score matrix, for those that are in it."""
-    row_at = np.searchsorted(row_ids, rows).clip(max=len(row_ids) - 1)
-    column_at = np.searchsorted(column_ids, columns).clip(max=len(column_ids) - 1)
-    inside = (row_ids[row_at] == rows) & (column_ids[column_at] == columns)
-    return np.sort((row_at * len(column_ids) + column_at)[inside])
+def _excluded_lists(rows: pa.Table) -> dict[int, np.ndarray]:
+    """The ``excluded`` items by query, as views of the rows. They can be many, so they are never copied."""
+    lists = {}
+    for batch in rows.to_batches():
+        offsets, item_ids = batch["excluded"].offsets.to_numpy(), batch["excluded"].values.to_numpy()
+        listing = np.flatnonzero(np.diff(offsets))
+        for query_id, at in zip(batch["query_id"].take(listing).to_pylist(), listing):
+            lists[query_id] = item_ids[offsets[at] : offsets[at + 1]]
+    return lists
 
 
 def _best_columns(
-    queries: np.ndarray, items: np.ndarray, banned: np.ndarray, ranking: Ranking
+    queries: np.ndarray, items: np.ndarray, banned: Callable[[int, int], np.ndarray], ranking: Ranking
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query the columns of its best items, and which of those places could be filled.
 
-    The scores exist for a few queries at a time. Taking the maximum ``k`` times is faster than
-    sorting them, and gives ties to the leftmost column, which has the lowest id.
+    The scores exist for a few queries at a time, and so do the ``banned`` positions among them. Taking the
+    maximum ``k`` times is faster than sorting them, and gives ties to the leftmost column, which has the
+    lowest id.
     """
     width = len(items)
     _, first, group = np.unique(items, axis=0, return_index=True, return_inverse=True)
@@ -97,8 +112,7 @@ def _best_columns(
         scores = ranking.rounded(queries[start:stop] @ items.T)
         # Equal vectors must tie exactly, wherever in the matrix they stand.
         scores[:, copies] = scores[:, originals]
-        low, high = np.searchsorted(banned, [start * width, stop * width])
-        np.put(scores, banned[low:high] - start * width, -np.inf)
+        np.put(scores, banned(start, stop), -np.inf)
         each = np.arange(stop - start)
         for place in range(best.shape[1]):
             winners = scores.argmax(axis=1)

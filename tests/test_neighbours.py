@@ -9,14 +9,16 @@ import numpy as np
 import pytest
 
 from reelmill.operators.cooccurrence import co_liked_movies
+from reelmill.operators.factorization import FactorModel
 from reelmill.operators.graphs import components, support_core
 from reelmill.operators.matching import approximate_neighbours, best_matches
+from reelmill.operators.recommendations import find_audiences
 from reelmill.operators.tile_scores import Ranking
 from reelmill.plans import equivalent_sql
 from reelmill.plans.recommender import saved_model
 from reelmill.sources.tables import read_table
 from tests import awkward, by_hand
-from tests.compare import assert_same_table, rows_of, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql, shuffled
 
 pytestmark = pytest.mark.side_by_side
 
@@ -63,6 +65,22 @@ def test_tiles_give_the_exact_top_list_with_ties_by_id(strained):
     assert rows_of(found, "query_id", "place", "item_id") == expected
 
 
+def nearly_all_rated(session):
+    """A model of 400 users and 300 movies, and ratings of all pairs but those whose ids end alike."""
+    users = vector_frame(session, "user_id", np.arange(1.0, 401)[:, None])
+    movies = vector_frame(session, "movie_id", np.arange(1.0, 301)[:, None])
+    pairs = session.range(0, 120_000, 1, 2).selectExpr("id div 300 AS user_id", "id % 300 AS movie_id")
+    return FactorModel(users, movies, 1), pairs.where("user_id % 100 != movie_id % 100")
+
+
+def test_the_raters_of_a_movie_reach_a_tile_as_one_list(spark):
+    model, rated = nearly_all_rated(spark)
+    found = find_audiences(model, rated, k=2)
+    assert shuffled(found).rows < rated.count()
+    wanted = [(movie, place, 400 - 100 * place + movie % 100) for movie in range(300) for place in (1, 2)]
+    assert rows_of(found, "movie_id", "place", "user_id") == wanted
+
+
 def test_most_neighbours_are_true_ones_also_when_a_third_of_the_vectors_are_equal(strained):
     vectors = np.random.default_rng(0).random((4500, 10))
     vectors[::3] = vectors[0]
