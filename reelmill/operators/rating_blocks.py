@@ -185,18 +185,25 @@ class SideSolver:
     """Ratings from which either side can be solved any number of times, with each one's loss.
 
     While the fixed vectors may be broadcast, they are joined to the ratings where those lie. Beyond that,
-    the side is laid out in ``RatingBlocks``, once. So a small catalogue and its many users each get their
-    plan, and no plan shuffles a vector or a partial sum for every rating.
+    the users are laid out in ``RatingBlocks``, once, and both sides are solved from there. So no plan
+    shuffles a vector or a partial sum for every rating.
     """
 
     def __init__(self, ratings: DataFrame, rank: int, regularisation: float) -> None:
         self._pairs, self._rank, self._regularisation = store_pairs(ratings), rank, regularisation
-        self._blocks: dict[str, RatingBlocks] = {}
+        self._blocks: RatingBlocks | None = None
+        self._movie_squares: DataFrame | None = None
 
     def solve(self, key: str, fixed: DataFrame, store: Store = materialize) -> DataFrame:
         """The stored ``solution_schema`` of every ``key``. Each rating needs its ``fixed`` vector."""
-        if estimated_bytes(fixed) <= broadcast_limit(fixed.sparkSession):
-            return store(solve_side(self._pairs, key, fixed, self._rank, self._regularisation))
-        if key not in self._blocks:
-            self._blocks[key] = RatingBlocks(self._pairs.rows, key)
-        return self._blocks[key].solutions(fixed, self._rank, self._regularisation, store)
+        settings = self._rank, self._regularisation
+        if self._blocks is None:
+            if estimated_bytes(fixed) <= broadcast_limit(fixed.sparkSession):
+                return store(solve_side(self._pairs, key, fixed, *settings))
+            self._blocks = RatingBlocks(self._pairs.rows, "user_id")
+        if key == "user_id":
+            return self._blocks.solutions(fixed, *settings, store)
+        if self._movie_squares is None:
+            squares = F.sum("squares").alias("squares")
+            self._movie_squares = materialize(self._pairs.rows.groupBy(key).agg(squares))
+        return store(self._blocks.partner_solutions(fixed, *settings, self._movie_squares))

@@ -7,7 +7,7 @@ import pytest
 
 from reelmill.operators.joins import FactTable
 from reelmill.operators.least_squares import rated_pairs, solve_side
-from reelmill.operators.rating_blocks import RatingBlocks
+from reelmill.operators.rating_blocks import RatingBlocks, SideSolver
 from reelmill.operators.sides import OTHER_KEY
 from reelmill.sources.storage import materialize
 from tests.compare import rows_of, shuffled
@@ -70,3 +70,20 @@ def test_a_round_from_the_users_blocks_gives_the_movies_of_two_joins(pairs, bloc
     wanted = rows_of(solve_side(joined, "movie_id", users, RANK, 0.1), "movie_id", "features")
     assert [row[0] for row in found] == [row[0] for row in wanted]
     np.testing.assert_allclose([row[1] for row in found], [row[1] for row in wanted], atol=1e-5)
+
+
+def test_solving_the_movies_sends_each_users_vector_once_and_gives_the_losses_of_the_join(pairs):
+    ratings = pairs.selectExpr("user_id", "movie_id", "stars / n AS rating")
+    users, moved = vectors_of(pairs, "user_id"), []
+
+    def store(solved):
+        moved.append(shuffled(solved).rows)
+        return materialize(solved)
+
+    found = SideSolver(ratings, RANK, 0.1).solve("movie_id", users, store)
+    wanted = solve_side(FactTable(rated_pairs(ratings), OTHER_KEY), "movie_id", users, RANK, 0.1)
+    figures = ("movie_id", "n_ratings", "squared_error", "loss", "other_penalty")
+    np.testing.assert_allclose(rows_of(found, *figures), rows_of(wanted, *figures), rtol=1e-9)
+    # The users are joined to the busy ones and placed. A movie has its squares and a share per block.
+    n_blocks = pairs.sparkSession.sparkContext.defaultParallelism
+    assert moved[0] <= 2 * users.count() + (1 + n_blocks) * found.count()
