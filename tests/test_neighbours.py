@@ -12,7 +12,7 @@ from reelmill.operators.cooccurrence import co_liked_movies
 from reelmill.operators.factorization import FactorModel
 from reelmill.operators.graphs import components, support_core
 from reelmill.operators.matching import approximate_neighbours, best_matches
-from reelmill.operators.recommendations import find_audiences
+from reelmill.operators.recommendations import find_audiences, recommend_unseen
 from reelmill.operators.tile_scores import Ranking
 from reelmill.plans import equivalent_sql
 from reelmill.plans.recommender import saved_model
@@ -81,6 +81,14 @@ def test_the_raters_of_a_movie_reach_a_tile_as_one_list(spark):
     assert rows_of(found, "movie_id", "place", "user_id") == wanted
 
 
+def test_the_movies_that_a_user_has_rated_reach_a_tile_as_one_list(spark):
+    model, rated = nearly_all_rated(spark)
+    found = recommend_unseen(model, rated.union(rated), k=5)
+    assert shuffled(found).rows < rated.count() / 10
+    wanted = [(user, place, 300 - 100 * place + user % 100) for user in range(400) for place in (1, 2, 3)]
+    assert rows_of(found, "user_id", "place", "movie_id") == wanted
+
+
 def test_most_neighbours_are_true_ones_also_when_a_third_of_the_vectors_are_equal(strained):
     vectors = np.random.default_rng(0).random((4500, 10))
     vectors[::3] = vectors[0]
