@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.equations import as_lists, as_matrix, n_terms, solve_rows, solve_terms
+from reelmill.operators.equations import as_lists, as_matrix, n_terms, packed, solve_rows, solve_terms
 from reelmill.operators.least_squares import rated_pairs
 from reelmill.operators.rating_blocks import RatingBlocks
 from reelmill.operators.shares import SHARES, add_shares, most_share_bytes, shares_of, solve_shares
@@ -111,7 +111,7 @@ def _blocks_of_users(ratings: DataFrame) -> RatingBlocks:
 
 def _row_per_user(ratings: DataFrame) -> DataFrame:
     rated = F.collect_list(F.struct("movie_id", "n", "stars")).alias("rated")
-    return materialize(rated_pairs(ratings).groupBy("user_id").agg(rated))
+    return materialize(packed(rated_pairs(ratings).groupBy("user_id").agg(rated)))
 
 
 class _Round:

@@ -1,7 +1,8 @@
 """The normal equations of users or movies whose ratings lie together in a row, as a task sums them.
 
 A row's ``rated`` lists ``(partner, n, stars)``: an id of the other side, and the count and sum of the
-ratings that the two share. Equations travel as flat ``terms``, one column per user or movie.
+ratings that the two share. It is stored ``packed``. Equations travel as flat ``terms``, one column per
+user or movie.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.least_squares import solution_columns, solve_equations
 
 _PAIRS_AT_ONCE = 1 << 17
+_PAIRS_IN_CACHE = 1 << 12
+_PACKED = {"partners": "<i8", "n": "<i8", "stars": "<f8"}
 
 
 class Pairs(NamedTuple):
@@ -35,23 +38,69 @@ def n_terms(rank: int) -> int:
     return 1 + rank + rank * (rank + 1) // 2
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """The rows with each field of ``rated`` as the bytes of its numbers.
+
+    Spark hands lists to a task element by element, which in every round costs more than the arithmetic.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.list_value_length(batch["rated"]).to_numpy(), dtype=np.int64) * 8
+            offsets, others = pa.array(np.append(0, ends), pa.int32()), batch.drop_columns("rated")
+            for (name, kind), values in zip(_PACKED.items(), batch["rated"].flatten().flatten()):
+                buffers = [None, offsets.buffers()[1], pa.py_buffer(values.to_numpy().astype(kind))]
+                others = others.append_column(name, pa.Array.from_buffers(pa.binary(), len(batch), buffers))
+            yield others
+
+    fields = (f"{name} binary" for name in _PACKED)
+    return rows.mapInArrow(pack, ", ".join([rows.drop("rated").schema.toDDL(), *fields]))
+
+
+def partners_of(rows: pa.Table) -> np.ndarray:
+    """The different partners of ``packed`` rows, in ascending order."""
+    return np.sort(pc.unique(_unpacked(rows, "partners")).to_numpy())
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_numpy(zero_copy_only=False)), _PACKED[name])
+
+
 def sum_runs(
     vectors: np.ndarray, lengths: np.ndarray, places: np.ndarray, n: np.ndarray, stars: np.ndarray
 ) -> np.ndarray:
-    """For each run of consecutive pairs its terms: the count, the target, the upper Gram triangle."""
-    partners, starts = vectors[places].T.astype(np.float64), np.cumsum(lengths) - lengths
-    gram = (n * partners[i] * partners[j] for i, j in zip(*np.triu_indices(len(partners))))
-    return np.array([np.add.reduceat(term, starts) for term in (n, *(stars * partners), *gram)])
+    """For each run of consecutive pairs its terms: the count, the target, the upper Gram triangle.
+
+    Runs of about one length are padded with pairs of no weight, and summed by a stack of matrix products.
+    """
+    rank, starts = vectors.shape[1], np.cumsum(lengths) - lengths
+    rows, columns = np.triu_indices(rank)
+    sums = np.empty((len(lengths), n_terms(rank)))
+    sums[:, 0] = np.add.reduceat(n, starts)
+    # Rounding up to three binary digits leaves few widths, and pads by less than a quarter.
+    unit = 1 << np.maximum(np.frexp(lengths)[1] - 3, 0)
+    widths = -(-lengths // unit) * unit
+    vectors, n = vectors.astype(np.float64, copy=False), n.astype(np.float64)
+    for width in np.unique(widths):
+        alike, step = np.flatnonzero(widths == width), max(_PAIRS_IN_CACHE // width, 1)
+        for runs in (alike[first : first + step] for first in range(0, len(alike), step)):
+            inside = np.arange(width) < lengths[runs, None]
+            at = starts[runs, None] + np.arange(width) * inside
+            partners = vectors.take(places.take(at), axis=0)
+            weighted = np.einsum("rpi,rp->rpi", partners, n.take(at) * inside)
+            sums[runs, 1 : 1 + rank] = ((stars.take(at) * inside)[:, None, :] @ partners)[:, 0]
+            sums[runs, 1 + rank :] = (weighted.transpose(0, 2, 1) @ partners)[:, rows, columns]
+    return sums.T
 
 
 def pairs_of(batches: Iterable[pa.RecordBatch], ids: np.ndarray) -> Iterator[Pairs]:
-    """The pairs of the rows, a bounded number at a time, given the partners' ids in order."""
+    """The pairs of the ``packed`` rows, a bounded number at a time, given the partners' ids in order."""
     for batch in batches:
-        lengths = pc.list_value_length(batch["rated"]).to_numpy()
+        lengths = pc.binary_length(batch["partners"]).to_numpy() // 8
         cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _PAIRS_AT_ONCE, prepend=-1))
         for first, stop in zip(cuts, [*cuts[1:], len(batch)]):
             rows = batch[first:stop]
-            rated, n, stars = (column.to_numpy() for column in rows["rated"].flatten().flatten())
+            rated, n, stars = (_unpacked(rows, name) for name in _PACKED)
             yield Pairs(rows, lengths[first:stop], np.searchsorted(ids, rated), n, stars)
 
 
@@ -59,6 +108,7 @@ def sum_rows(
     batches: Iterable[pa.RecordBatch], ids: np.ndarray, vectors: np.ndarray
 ) -> Iterator[tuple[Pairs, np.ndarray]]:
     """The ``pairs_of`` the rows, with the rows' equations."""
+    vectors = vectors.astype(np.float64)
     for pairs in pairs_of(batches, ids):
         yield pairs, sum_runs(vectors, pairs.n_pairs, pairs.places, pairs.n, pairs.stars)
 

@@ -17,7 +17,9 @@ from reelmill.functions.numbers import hash_bucket
 from reelmill.operators.equations import (
     as_lists,
     as_matrix,
+    packed,
     pairs_of,
+    partners_of,
     solve_rows,
     solve_terms,
     sum_of_terms,
@@ -64,9 +66,10 @@ class RatingBlocks:
         rated = F.collect_list(F.struct(self._other, "n", "stars")).alias("rated")
         squares = F.sum("squares").alias("squares")
         rows = sized.groupBy(*place, F.isnull("n_pieces").alias("whole")).agg(rated, squares)
-        self._blocks = materialize_bucketed(rows, "block", n_blocks)
-        needs = self._blocks.select("block", F.explode(f"rated.{self._other}").alias(self._other))
-        routes = needs.distinct().groupBy(self._other).agg(F.collect_list("block").alias("blocks"))
+        self._blocks = materialize_bucketed(packed(rows), "block", n_blocks)
+        needs = self._blocks.select("block", "partners").groupBy("block")
+        needs = needs.applyInArrow(_needs, "block int, partner bigint")
+        routes = needs.groupBy("partner").agg(F.collect_list("block")).toDF(self._other, "blocks")
         self._routes = materialize_bucketed(routes, self._other, n_blocks)
 
     def routed(self, fixed: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ class RatingBlocks:
 
         def share_block(rows: pa.Table, owners: pa.Table) -> pa.Table:
             ids, vectors = _by_id(owners, "id", rank)
-            partners = np.sort(pc.unique(pc.struct_field(pc.list_flatten(rows["rated"]), [0])).to_numpy())
+            partners = partners_of(rows)
             chunks = pairs_of(rows.to_batches(), partners)
             solved = ((some, vectors[np.searchsorted(ids, some.rows["id"].to_numpy())]) for some in chunks)
             return shares_of(solved, partners, rank)
@@ -167,6 +170,11 @@ class RatingBlocks:
         return self._blocks.groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(task, schema)
 
 
+def _needs(block: pa.Table) -> pa.Table:
+    partners = partners_of(block)
+    return pa.table({"block": pa.repeat(block["block"][0], len(partners)), "partner": partners})
+
+
 def _by_id(vectors: pa.Table, key: str, rank: int) -> tuple[np.ndarray, np.ndarray]:
     ordered = vectors.sort_by(key)
     return ordered[key].to_numpy(), as_matrix(ordered["features"], rank)
