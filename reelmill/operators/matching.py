@@ -2,7 +2,8 @@
 
 Queries and items are hashed into blocks of bounded size, and one task takes a tile: a block of
 queries with a block of items. Pairs never become rows, since each tile returns only its best ``k``
-per query. Neither side is broadcast, so either may grow without limit.
+per query. Neither side is broadcast, so either may grow without limit, and a task's Python holds
+only one block of items and a batch of queries.
 
 Queries are ``(query_id, features)``, items ``(item_id, features)``, and results
 ``(query_id, place, item_id, score)`` with the lowest ``item_id`` first among equal scores.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.numbers import hash_bucket
 from reelmill.functions.vectors import dot
 from reelmill.operators.ordering import top_k
-from reelmill.operators.tile_scores import MATCH_SCHEMA, Ranking, as_matrix, match_tile
+from reelmill.operators.tile_scores import MATCH_SCHEMA, Ranking, as_matrix, match_tiles
 from reelmill.session import concurrently, task_slots
 from reelmill.sources.storage import materialize
 
@@ -144,13 +145,12 @@ def _tile_rows(queries: DataFrame, items: DataFrame, query_blocks: Column, item_
 
 
 def _match_tiles(tiles: DataFrame, group: str, ranking: Ranking) -> DataFrame:
-    def match(rows: pa.Table) -> pa.Table:
-        return match_tile(rows, ranking)
-
+    """The best of each tile. The caller has dealt the rows out so that no tile lies in two partitions."""
     tile = [group, "query_block", "item_block"]
     excluded = F.col("excluded") if "excluded" in tiles.columns else F.array().cast("array<bigint>")
     rows = tiles.select(*tile, "query_id", "item_id", "features", excluded.alias("excluded"))
-    return rows.groupBy(*tile).applyInArrow(match, MATCH_SCHEMA)
+    in_order = rows.sortWithinPartitions(*tile, F.asc_nulls_first("query_id"))
+    return in_order.mapInArrow(partial(match_tiles, tile=tile, ranking=ranking), MATCH_SCHEMA)
 
 
 def _best_of_tiles(matches: DataFrame, k: int) -> DataFrame:

@@ -1,9 +1,14 @@
-"""What one task does with a tile of ``matching``: a matrix product, and the best of each row."""
+"""What one task does with a tile of ``matching``: a matrix product, and the best of each row.
+
+The task keeps the tile's items and lets the queries pass by, so its memory does not grow with their number.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +36,92 @@ class Ranking:
         return scores if self.decimals is None else np.round(scores, self.decimals)
 
 
+@dataclass(frozen=True)
+class _Items:
+    """A tile's items by ascending id. The vectors at ``copies`` repeat the earlier ones at ``originals``."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    copies: np.ndarray
+    originals: np.ndarray
+
+
 def as_matrix(vectors: pa.Array) -> np.ndarray:
     """Arrays of equal length as the rows of a matrix of doubles."""
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def match_tile(rows: pa.Table, ranking: Ranking) -> pa.Table:
-    """Rank a tile's items for its queries.
+def match_tiles(
+    batches: Iterable[pa.RecordBatch], tile: Sequence[str], ranking: Ranking
+) -> Iterator[pa.RecordBatch]:
+    """Rank one tile after the other. The rows come in order of the ``tile`` columns."""
+    for _, pieces in groupby(_cut_between_tiles(batches, tile), key=itemgetter(0)):
+        yield from match_tile(map(itemgetter(1), pieces), ranking)
+
 
-    A row with an ``item_id`` is an item. One with a ``query_id`` is a query, unless it lists items that
-    are ``excluded`` for that query; a query has at most one such list.
+def match_tile(batches: Iterable[pa.RecordBatch], ranking: Ranking) -> Iterator[pa.RecordBatch]:
+    """Rank a tile's items for its queries, a batch at a time.
+
+    The items come first and have no ``query_id``; the other rows follow in order of it. Each of those is a
+    query, unless it lists items that are ``excluded`` for that query; a query has at most one such list.
     """
-    has_item = rows["item_id"].is_valid().to_numpy()
-    is_list = pc.list_value_length(rows["excluded"]).to_numpy() > 0
-    is_query = rows["query_id"].is_valid().to_numpy() & ~is_list
-    vectors = rows.drop_columns("excluded")
-    query_rows, item_rows = vectors.filter(is_query), vectors.filter(has_item)
-    if query_rows.num_rows == 0 or item_rows.num_rows == 0:
+    items = None
+    for rows in _whole_queries(batches):
+        if rows["query_id"].null_count:
+            items = _read_items(rows)
+        elif items is not None:
+            yield from _match_queries(rows, items, ranking).to_batches()
+
+
+def _cut_between_tiles(
+    batches: Iterable[pa.RecordBatch], tile: Sequence[str]
+) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Pieces of the batches that each lie in one tile, with that tile's key."""
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy() for name in tile])
+        cuts = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for start, stop in pairwise([0, *cuts, len(batch)]):
+            yield keys[start].tolist(), batch[start:stop]
+
+
+def _whole_queries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows without a ``query_id`` as one table, then the others in tables that part no query's rows."""
+    unnamed, waiting = [], []
+    for batch in batches:
+        if n_unnamed := batch["query_id"].null_count:
+            unnamed.append(batch[:n_unnamed])
+        if n_unnamed == len(batch):
+            continue
+        if unnamed:
+            yield pa.Table.from_batches(unnamed)
+            unnamed = []
+        rows = pa.Table.from_batches([*waiting, batch[n_unnamed:]])
+        # The last query may go on in the next batch.
+        ids = rows["query_id"].to_numpy()
+        last = np.searchsorted(ids, ids[-1])
+        waiting = rows[last:].to_batches()
+        if last:
+            yield rows[:last]
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _read_items(rows: pa.Table) -> _Items | None:
+    item_rows = rows.select(["item_id", "features"]).filter(rows["item_id"].is_valid())
+    if item_rows.num_rows == 0:
+        return None
+    ids, vectors = _by_id(item_rows, "item_id")
+    _, first, group = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+    copies = np.flatnonzero(first[group] != np.arange(len(ids)))
+    return _Items(ids, vectors, copies, first[group[copies]])
+
+
+def _match_queries(rows: pa.Table, items: _Items, ranking: Ranking) -> pa.Table:
+    is_query = pc.list_value_length(rows["excluded"]).to_numpy() == 0
+    query_rows = rows.select(["query_id", "features"]).filter(is_query)
+    if query_rows.num_rows == 0:
         return _ARROW_SCHEMA.empty_table()
     query_ids, queries = _by_id(query_rows, "query_id")
-    item_ids, items = _by_id(item_rows, "item_id")
-
     lists = _excluded_lists(rows)
 
     def banned(start: int, stop: int) -> np.ndarray:
@@ -60,17 +130,17 @@ def match_tile(rows: pa.Table, ranking: Ranking) -> pa.Table:
         row_at, barred = np.repeat(np.arange(len(ids)), list(map(len, listed))), np.concatenate(listed)
         if ranking.skip_self:
             row_at, barred = np.append(row_at, np.arange(len(ids))), np.append(barred, ids)
-        column_at = np.searchsorted(item_ids, barred).clip(max=len(item_ids) - 1)
-        return (row_at * len(item_ids) + column_at)[item_ids[column_at] == barred]
+        column_at = np.searchsorted(items.ids, barred).clip(max=len(items.ids) - 1)
+        return (row_at * len(items.ids) + column_at)[items.ids[column_at] == barred]
 
     best, found = _best_columns(queries, items, banned, ranking)
 
     # A matrix product may round a pair differently from one tile to the next. This sum does not.
-    scores = ranking.rounded(sum(queries[:, [i]] * items[best, i] for i in range(items.shape[1])))
+    scores = ranking.rounded(sum(queries[:, [i]] * items.vectors[best, i] for i in range(queries.shape[1])))
     order = np.lexsort((best, np.where(found, -scores, np.inf)))
     best, found, scores = (np.take_along_axis(values, order, axis=1) for values in (best, found, scores))
     query_at, place = np.nonzero(found)
-    columns = [query_ids[query_at], place + 1, item_ids[best[found]], scores[found]]
+    columns = [query_ids[query_at], place + 1, items.ids[best[found]], scores[found]]
     return pa.table(columns, schema=_ARROW_SCHEMA)
 
 
@@ -92,7 +162,7 @@ def _excluded_lists(rows: pa.Table) -> dict[int, np.ndarray]:
 
 
 def _best_columns(
-    queries: np.ndarray, items: np.ndarray, banned: Callable[[int, int], np.ndarray], ranking: Ranking
+    queries: np.ndarray, items: _Items, banned: Callable[[int, int], np.ndarray], ranking: Ranking
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query the columns of its best items, and which of those places could be filled.
 
@@ -100,18 +170,15 @@ def _best_columns(
     maximum ``k`` times is faster than sorting them, and gives ties to the leftmost column, which has the
     lowest id.
     """
-    width = len(items)
-    _, first, group = np.unique(items, axis=0, return_index=True, return_inverse=True)
-    copies = np.flatnonzero(first[group] != np.arange(width))
-    originals = first[group[copies]]
+    width = len(items.ids)
     best = np.empty((len(queries), min(ranking.k, width)), dtype=np.int64)
     found = np.empty(best.shape, dtype=bool)
     step = max(_SCORES_IN_CACHE // width, 4)
     for start in range(0, len(queries), step):
         stop = min(start + step, len(queries))
-        scores = ranking.rounded(queries[start:stop] @ items.T)
+        scores = ranking.rounded(queries[start:stop] @ items.vectors.T)
         # Equal vectors must tie exactly, wherever in the matrix they stand.
-        scores[:, copies] = scores[:, originals]
+        scores[:, items.copies] = scores[:, items.originals]
         np.put(scores, banned(start, stop), -np.inf)
         each = np.arange(stop - start)
         for place in range(best.shape[1]):

@@ -89,6 +89,46 @@ def test_the_movies_that_a_user_has_rated_reach_a_tile_as_one_list(spark):
     assert rows_of(found, "user_id", "place", "movie_id") == wanted
 
 
+def with_batches_of(session, n_rows):
+    session = session.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", n_rows)
+    return session
+
+
+def test_a_task_ranks_a_batch_of_queries_at_a_time_however_many_its_tile_has(spark):
+    class FewAtOnce(Ranking):
+        def rounded(self, scores):
+            assert len(scores) <= 100, f"{len(scores)} queries are held at once"
+            return scores
+
+    session, n_queries = with_batches_of(spark, 100), 2000 * spark.sparkContext.defaultParallelism
+    queries = session.range(n_queries).selectExpr("id AS query_id", "array(id + 1D) AS features")
+    items = session.range(2000).selectExpr("id AS item_id", "array(id + 1D) AS features")
+    excluded = queries.selectExpr("query_id", "1999 - query_id % 2 AS item_id")
+    found = best_matches(queries, items, FewAtOnce(k=1), excluded)
+    assert rows_of(found, "query_id", "item_id") == [(query, 1998 + query % 2) for query in range(n_queries)]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 5])
+def test_top_lists_do_not_depend_on_where_a_batch_ends(spark, batch_rows):
+    session, far = with_batches_of(spark, batch_rows), 2**62
+    users = [(far + user, [user + 1.0]) for user in range(30) for _ in range(1 + user % 3)]
+    movies = [(movie, [float(movie // 2)]) for movie in range(12) for _ in range(1 + movie % 2)]
+    rated = [(far + user, movie) for user in range(-3, 35) for movie in range(12) if user * movie % 5 == 2]
+    found = best_matches(
+        session.createDataFrame([*users, (None, [1.0])], "query_id bigint, features array<double>"),
+        session.createDataFrame([*movies, (None, [9.0])], "item_id bigint, features array<double>"),
+        Ranking(k=3),
+        session.createDataFrame(rated, "query_id bigint, item_id bigint"),
+        block_rows=16,
+    )
+    by_score, expected = sorted(range(12), key=lambda movie: -(movie // 2)), []
+    for user in range(far, far + 30):
+        unseen = [movie for movie in by_score if (user, movie) not in rated]
+        expected += [(user, place, movie) for place, movie in enumerate(unseen[:3], start=1)]
+    assert rows_of(found, "query_id", "place", "item_id") == expected
+
+
 def test_most_neighbours_are_true_ones_also_when_a_third_of_the_vectors_are_equal(strained):
     vectors = np.random.default_rng(0).random((4500, 10))
     vectors[::3] = vectors[0]
